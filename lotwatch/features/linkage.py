@@ -31,6 +31,7 @@ from lotwatch.session import materialize
 
 ADDRESS, PIN_LIST, LOCATION = "address", "pin_list", "location"
 
+TARGET = ["tier", "target"]
 NUMBER = "permit_"
 POINT = "geom_3435"
 
@@ -59,6 +60,10 @@ class Targets:
         on_lots = self.lots.select(PIN, *_link(LOCATION, F.col("lot")))
         return union_all([match_by_address(self.active, [PIN]), on_lots])
 
+    def routes_to(self, pins: DataFrame) -> DataFrame:
+        """Each row of a table with distinct PINs once per ``tier`` and ``target`` that leads to its PIN."""
+        return union_all([pins.select("*", *_link(PIN_LIST, F.col(PIN))), skew_join(self.members, pins, [PIN])])
+
 
 def numbered(permits: DataFrame) -> DataFrame:
     return permits.where(F.col(NUMBER).isNotNull())
@@ -150,7 +155,7 @@ def to_parcels(links: DataFrame, targets: Targets) -> DataFrame:
     return union_all(
         [
             links.where(named).withColumnRenamed("target", PIN),
-            skew_join(links.where(~named), targets.members, ["tier", "target"]).drop("target"),
+            skew_join(links.where(~named), targets.members, TARGET).drop("target"),
         ]
     )
 
@@ -174,13 +179,13 @@ def summarise_links(
     total = F.sum("total").alias("total")
 
     dated = links.withColumns({"first_date": F.col("issue_date"), "last_date": F.col("issue_date")})
-    distinct = materialize(dated.groupBy(*scope, "tier", "target", "item").agg(*dates))
+    distinct = materialize(dated.groupBy(*scope, *TARGET, "item").agg(*dates))
     may_repeat = item.isNotNull() & ((tier == PIN_LIST) | ((tier == LOCATION) & ~sole_route))
 
     per_target = (
         distinct.where(~may_repeat)
         .withColumn("total", F.when(item.isNotNull(), worth))
-        .groupBy(*scope, "tier", "target")
+        .groupBy(*scope, *TARGET)
         .agg(*dates, total)
     )
 

@@ -35,10 +35,10 @@ def shape_id(shape: str) -> Column:
     )
 
 
-def _ring_edges(ring: str) -> str:
+def _ring_edges(ring: str, x0: str = "0D", y0: str = "0D") -> str:
     count = f"greatest(size({ring}) - 1, 0)"
     return f"""zip_with(slice({ring}, 1, {count}), slice({ring}, 2, {count}),
-                        (a, b) -> struct(a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2))"""
+        (a, b) -> struct(a.x - {x0} AS x1, a.y - {y0} AS y1, b.x - {x0} AS x2, b.y - {y0} AS y2))"""
 
 
 def edges_of(shape: str) -> Column:
@@ -70,48 +70,46 @@ def locate(edges: str, x: str, y: str) -> Column:
     )
 
 
-def distance_to(edges: str, x: str, y: str) -> Column:
-    """The distance from a point to the nearest point of a shape, which is 0 inside."""
+def distance_to_edges(edges: str, x: str, y: str) -> Column:
+    """The distance from a point to the nearest of the edges."""
     side = _side(x, y)
 
     def squared(dx: str, dy: str) -> str:
-        return f"(({dx}) * ({dx}) + ({dy}) * ({dy}))"
+        return f"(power({dx}, 2) + power({dy}, 2))"
 
-    nearest_edge = F.expr(
+    return F.expr(
         f"""sqrt(array_min(transform({edges}, e -> CASE
               WHEN ({x} - e.x1) * (e.x2 - e.x1) + ({y} - e.y1) * (e.y2 - e.y1) <= 0D
                 THEN {squared(f"{x} - e.x1", f"{y} - e.y1")}
               WHEN ({x} - e.x2) * (e.x2 - e.x1) + ({y} - e.y2) * (e.y2 - e.y1) >= 0D
                 THEN {squared(f"{x} - e.x2", f"{y} - e.y2")}
-              ELSE try_divide({side} * {side}, {squared("e.x2 - e.x1", "e.y2 - e.y1")}) END)))"""
+              ELSE try_divide(power({side}, 2), {squared("e.x2 - e.x1", "e.y2 - e.y1")}) END)))"""
     )
-    return F.when(locate(edges, x, y) != OUTSIDE, 0.0).otherwise(nearest_edge)
 
 
-def centre_of_mass(shape: str) -> Column:
+def centre_of_mass(shape: str, x0: str, y0: str) -> Column:
     """``(x, y, area)`` of the region that a shape covers; null if it has no area.
 
-    The shoelace sums are taken relative to the first vertex, which keeps them exact far from the
-    origin. Shells add and holes subtract, whichever way their vertices run.
+    The shoelace sums are taken relative to the nearby point ``(x0, y0)``, which keeps them exact far
+    from the origin. Shells add and holes subtract, whichever way their vertices run.
     """
-    start = "struct(0D AS area2, 0D AS mx, 0D AS my)"
-    cross = "((e.x1 - o.x) * (e.y2 - o.y) - (e.x2 - o.x) * (e.y1 - o.y))"
-    ring_sums = f"""aggregate({_ring_edges("ring")}, {start}, (s, e) -> struct(
-        s.area2 + {cross} AS area2,
-        s.mx + (e.x1 - o.x + (e.x2 - o.x)) * {cross} AS mx,
-        s.my + (e.y1 - o.y + (e.y2 - o.y)) * {cross} AS my),
-        s -> struct(s AS sums, signum(s.area2) * if(position = 0, 1D, -1D) AS sign))"""
-    rings = f"""flatten(transform({shape},
-        polygon -> transform(polygon, (ring, position) -> {ring_sums})))"""
-    centre = f"""aggregate({rings}, {start}, (t, r) -> struct(
-        t.area2 + r.sign * r.sums.area2 AS area2,
-        t.mx + r.sign * r.sums.mx AS mx,
-        t.my + r.sign * r.sums.my AS my),
-        t -> CASE WHEN t.area2 > 0D AND t.area2 < double('inf') THEN struct(
-            o.x + t.mx / (3D * t.area2) AS x,
-            o.y + t.my / (3D * t.area2) AS y,
-            t.area2 / 2D AS area) END)"""
-    return F.expr(f"get(transform(slice(flatten(flatten({shape})), 1, 1), o -> {centre}), 0)")
+    nothing = "struct(0D AS twice_area, 0D AS mx, 0D AS my)"
+    cross = "(e.x1 * e.y2 - e.x2 * e.y1)"
+    ring_sums = f"""aggregate({_ring_edges("ring", x0, y0)}, {nothing},
+        (s, e) -> struct(s.twice_area + {cross} AS twice_area,
+                         s.mx + (e.x1 + e.x2) * {cross} AS mx,
+                         s.my + (e.y1 + e.y2) * {cross} AS my),
+        s -> struct(s AS sums, signum(s.twice_area) * if(position = 0, 1D, -1D) AS sign))"""
+    rings = f"flatten(transform({shape}, polygon -> transform(polygon, (ring, position) -> {ring_sums})))"
+    return F.expr(
+        f"""aggregate({rings}, {nothing},
+            (t, r) -> struct(t.twice_area + r.sign * r.sums.twice_area AS twice_area,
+                             t.mx + r.sign * r.sums.mx AS mx,
+                             t.my + r.sign * r.sums.my AS my),
+            t -> CASE WHEN t.twice_area > 0D THEN struct({x0} + t.mx / (3D * t.twice_area) AS x,
+                                                         {y0} + t.my / (3D * t.twice_area) AS y,
+                                                         t.twice_area / 2D AS area) END)"""
+    )
 
 
 def point_from_geojson(text: Column) -> Column:

@@ -128,8 +128,8 @@ def numeric_summary(features: DataFrame, names: Sequence[str] = NUMERIC_FEATURES
     )
 
 
-def category_levels(features: DataFrame) -> DataFrame:
-    """One row per parcel and category: ``pin14``, the ``column`` and its pooled ``level``."""
+def category_levels(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per parcel and category: the ``column`` and its pooled ``level``."""
 
     def level_of(category: Category) -> Column:
         value = F.col(category.column)
@@ -139,11 +139,11 @@ def category_levels(features: DataFrame) -> DataFrame:
         return F.coalesce(value, F.lit(category.missing))
 
     levels = {category.column: level_of(category) for category in CATEGORIES}
-    return stack_columns(features, [PIN], levels, "column", "level")
+    return stack_columns(features, keep, levels, "column", "level")
 
 
 def _collect_levels(features: DataFrame) -> dict[str, list[str]]:
-    found = category_levels(features).select("column", "level").distinct().take(MAX_INDICATORS + 1)
+    found = category_levels(features).distinct().take(MAX_INDICATORS + 1)
     if len(found) > MAX_INDICATORS:
         raise ValueError(f"The categories have more than {MAX_INDICATORS} values; clean them first.")
     return {c.column: sorted(row.level for row in found if row.column == c.column) for c in CATEGORIES}

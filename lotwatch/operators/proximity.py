@@ -80,7 +80,7 @@ def shrink_to_grid(df: DataFrame, shape: str, max_shift_ft: float) -> DataFrame:
     farthest = F.hypot(
         F.greatest(node.x - west, east - node.x), F.greatest(node.y - south, north - node.y)
     )
-    dot = F.array(F.array(F.array(node, node)))
+    dot = F.array(F.array(F.array_repeat(node, 5)))
     shrunk = F.when(farthest <= max_shift_ft, dot).otherwise(F.col(shape))
     return with_box(df, shape).withColumn(shape, shrunk).select(*df.columns)
 

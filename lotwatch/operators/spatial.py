@@ -5,11 +5,16 @@ pair meets exactly once. Three things keep the work in proportion to the result:
 
 * The grid has levels, each four times as coarse as the one before, and a shape goes to the level
   that suits its size. A lot and a township in one table both take a bounded number of cells.
-* A cell carries only the edges that can matter to its points, and none if it lies wholly inside.
 * A box test inside the join discards most candidates before any edge is looked at.
+* A cell carries only the edges that can matter to its points. It carries none if the box alone
+  gives the answer, because the shape is a rectangle or the cell lies wholly inside it.
 
-Nothing is broadcast by force, and a cell crowded with points is split by adaptive execution. The
-two inputs must not share column names. The result has all their columns except the shape.
+The shapes are measured first. The levels that fit under the session's broadcast threshold are
+broadcast, so a few outsized shapes do not multiply the shuffle. For the others both sides are
+shuffled by cell, and adaptive execution splits a crowded one.
+
+The two inputs must not share column names. The result has all their columns except the shape, and
+copies of a shape's row count once.
 """
 
 from __future__ import annotations
@@ -20,27 +25,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions import geometry
-from lotwatch.operators.frames import with_column_once
+from lotwatch.operators.frames import union_all, with_column_once
+from lotwatch.session import broadcast_threshold
 
 # The finest grid suits lots. A wider search distance coarsens it.
 LOT_CELL_FT = 128.0
 MIN_CELLS_ACROSS = 8
 
+# Testing this many edges is cheaper than sorting them out per cell.
+FEW_EDGES = 12
+
+# What a cell's row and one of its edges take in memory. Spark's broadcast threshold is meant for
+# compressed bytes.
+CELL_BYTES = 160
+EDGE_BYTES = 48
+COMPRESSION_RATIO = 6
+
 # Working columns are scalars, because Spark mis-prunes struct fields that pass through generators.
 BOX = ("_west", "_south", "_east", "_north")
 _WORKING = (*BOX, "_x", "_y", "_edges")
 
+_GAP_X, _GAP_Y = "greatest(_west - _x, _x - _east, 0D)", "greatest(_south - _y, _y - _north, 0D)"
+_BOX_DISTANCE = f"sqrt({_GAP_X} * {_GAP_X} + {_GAP_Y} * {_GAP_Y})"
+
 
 def intersects_join(
     points: DataFrame, point: str, shapes: DataFrame, shape: str, cell_ft: float = LOT_CELL_FT
 ) -> DataFrame:
     """Pair points with the shapes that cover them, boundary included. Adds ``strictly_inside``."""
     pairs = _candidates(points, point, shapes, shape, 0.0, cell_ft)
-    place = _unless_interior(geometry.locate("_edges", "_x", "_y"), geometry.INSIDE)
+    place = (
+        F.when(F.expr("_edges IS NOT NULL"), geometry.locate("_edges", "_x", "_y"))
+        .when(F.expr("_west < _x AND _x < _east AND _south < _y AND _y < _north"), geometry.INSIDE)
+        .otherwise(geometry.ON_BOUNDARY)
+    )
     return (
         with_column_once(pairs, "_place", place)
-        .where(F.col("_place") != geometry.OUTSIDE)
-        .withColumn("strictly_inside", F.col("_place") == geometry.INSIDE)
+        .where(f"_place != {geometry.OUTSIDE}")
+        .selectExpr("*", f"_place = {geometry.INSIDE} AS strictly_inside")
         .drop(*_WORKING, "_place")
     )
 
@@ -54,73 +76,66 @@ def contains_join(
 
 
 def distance_join(
-    points: DataFrame,
-    point: str,
-    shapes: DataFrame,
-    shape: str,
-    max_ft: float,
-    cell_ft: float = LOT_CELL_FT,
+    points: DataFrame, point: str, shapes: DataFrame, shape: str, max_ft: float, cell_ft: float = LOT_CELL_FT
 ) -> DataFrame:
     """Pair points with the shapes at most ``max_ft`` away. Adds ``distance_ft``, 0 inside."""
     pairs = _candidates(points, point, shapes, shape, max_ft, cell_ft)
-    return (
-        with_column_once(pairs, "distance_ft", _distance())
-        .where(F.col("distance_ft") <= max_ft)
-        .drop(*_WORKING)
-    )
+    distance = F.when(F.expr("_edges IS NULL"), F.expr(_BOX_DISTANCE)).otherwise(_edge_distance())
+    return with_column_once(pairs, "distance_ft", distance).where(F.col("distance_ft") <= max_ft).drop(*_WORKING)
 
 
 def within_distance_join(
-    points: DataFrame,
-    point: str,
-    shapes: DataFrame,
-    shape: str,
-    max_ft: float,
-    cell_ft: float = LOT_CELL_FT,
+    points: DataFrame, point: str, shapes: DataFrame, shape: str, max_ft: float, cell_ft: float = LOT_CELL_FT
 ) -> DataFrame:
     """The pairs of ``distance_join``, without measuring those that are plainly near enough."""
     if max_ft == 0:
         return intersects_join(points, point, shapes, shape, cell_ft).drop("strictly_inside")
     pairs = _candidates(points, point, shapes, shape, max_ft, cell_ft)
-    whole_box_near = _no_longer_than(
-        "greatest(_x - _west, _east - _x)", "greatest(_y - _south, _north - _y)", max_ft
-    )
-    near = whole_box_near | (_distance() <= max_ft)
+    # The shape touches every side of its box, so it is near if a whole side is.
+    to_x, to_y = "(abs(_x - _west), abs(_x - _east))", "(abs(_y - _south), abs(_y - _north))"
+    nearest_side = f"least(hypot(least{to_x}, greatest{to_y}), hypot(greatest{to_x}, least{to_y}))"
+    near = F.expr(f"_edges IS NULL OR {nearest_side} < {float(max_ft)}D") | (_edge_distance() <= max_ft)
     return with_column_once(pairs, "_near", near).where("_near").drop(*_WORKING, "_near")
 
 
 def with_centroid(df: DataFrame, shape: str) -> DataFrame:
     """Replace a shape by its ``centroid``, ``(x, y, area)``. Shapes without area are dropped."""
-    centred = with_column_once(df, "centroid", geometry.centre_of_mass(shape))
-    return centred.where(geometry.is_located("centroid")).drop(shape)
+    of_box = F.expr(
+        "struct((_west + _east) / 2 AS x, (_south + _north) / 2 AS y, (_east - _west) * (_north - _south) AS area)"
+    )
+    centroid = F.when(F.col("_rectangle"), of_box).otherwise(geometry.centre_of_mass(shape, "_west", "_south"))
+    return (
+        with_column_once(with_box(df, shape), "centroid", centroid)
+        .where("centroid.area > 0")
+        .select(*(column for column in df.columns if column != shape), "centroid")
+    )
 
 
 def with_box(df: DataFrame, shape: str) -> DataFrame:
-    """Add the ``BOX`` columns and ``_vertex_count``. Shapes without a usable box are dropped."""
-    usable = " AND ".join(f"abs({side}) < {geometry.MAX_COORDINATE}D" for side in BOX)
+    """Add the ``BOX`` columns, ``_vertex_count``, and whether the shape is that very ``_rectangle``.
+
+    Shapes without a usable box are dropped.
+    """
+    first, opposite = "get(_vertices, 0)", "get(_vertices, 2)"
+    corners = f"""array({first}, struct({first}.x AS x, {opposite}.y AS y), {opposite},
+                        struct({opposite}.x AS x, {first}.y AS y), {first})"""
     return (
         with_column_once(df, "_vertices", geometry.vertices_of(shape))
         .selectExpr(
             "* EXCEPT (_vertices)",
-            """inline(array(struct(
+            f"""inline(array(struct(
                 array_min(_vertices.x) AS _west, array_min(_vertices.y) AS _south,
                 array_max(_vertices.x) AS _east, array_max(_vertices.y) AS _north,
-                size(_vertices) AS _vertex_count)))""",
+                size(_vertices) AS _vertex_count,
+                {corners} IN (_vertices, reverse(_vertices)) AS _rectangle)))""",
         )
-        .where(usable)
+        .where(" AND ".join(f"abs({side}) < {geometry.MAX_COORDINATE}D" for side in BOX))
     )
 
 
-def _unless_interior(from_edges: Column, interior: float) -> Column:
-    return F.when(F.col("_edges").isNull(), interior).otherwise(from_edges)
-
-
-def _distance() -> Column:
-    return _unless_interior(geometry.distance_to("_edges", "_x", "_y"), 0.0)
-
-
-def _no_longer_than(dx: str, dy: str, length: float) -> Column:
-    return F.expr(f"{dx} * {dx} + {dy} * {dy} <= {float(length) ** 2}D")
+def _edge_distance() -> Column:
+    covered = F.expr(f"{_BOX_DISTANCE} = 0") & (geometry.locate("_edges", "_x", "_y") != geometry.OUTSIDE)
+    return F.when(covered, 0.0).otherwise(geometry.distance_to_edges("_edges", "_x", "_y"))
 
 
 def _candidates(
@@ -131,58 +146,76 @@ def _candidates(
         raise ValueError("The distance must not be negative and the cell size must be positive.")
     # With a power of two, dividing a coordinate by the cell size never rounds.
     finest = 2 ** math.ceil(math.log2(max(cell_ft, 2 * reach, 1)))
-    cells = _cells(_with_cell_size(shapes.distinct(), shape, finest), shape, reach)
-
-    # A point probes only the levels that hold a shape. Coordinates allow for 25 at most.
-    sizes_in_use = _with_cell_size(shapes, shape, finest).agg(F.collect_set("_size")).scalar()
-    probes = (
-        points.where(geometry.is_located(point))
-        .withColumns({"_x": F.col(f"{point}.x"), "_y": F.col(f"{point}.y"), "_size": sizes_in_use})
-        .withColumn("_size", F.explode_outer("_size"))
-        .selectExpr("*", "floor(_y / _size) AS _row", "floor(_x / _size) AS _column")
-    )
-    near_box = _no_longer_than(
-        "greatest(_west - _x, _x - _east, 0D)", "greatest(_south - _y, _y - _north, 0D)", reach
-    )
+    pad = f"{float(reach)}D"
+
+    cells = _cells(_on_grid(shapes.distinct(), shape, finest, pad), shape, pad)
+    located = points.where(geometry.is_located(point)).selectExpr("*", f"{point}.x AS _x", f"{point}.y AS _y")
     cell = ["_size", "_row", "_column"]
-    return probes.join(cells, cell).where(near_box).drop(*cell)
 
+    def join(strategy: str, sizes: list[int]) -> DataFrame:
+        probes = located.withColumn("_size", F.explode(F.lit(sizes).cast("array<long>")))
+        probes = probes.selectExpr("*", "floor(_y / _size) AS _row", "floor(_x / _size) AS _column")
+        return probes.join(cells.where(F.col("_size").isin(sizes)).hint(strategy), cell)
+
+    strategies = _join_strategies(_on_grid(shapes, shape, finest, pad)) or {"broadcast": [finest]}
+    pairs = union_all(join(strategy, sizes) for strategy, sizes in strategies.items())
+    return pairs.where(f"{_BOX_DISTANCE} <= {pad}").drop(*cell)
 
-def _with_cell_size(shapes: DataFrame, shape: str, finest: int) -> DataFrame:
-    """Add the box and the ``_size`` of the shape's cells. More vertices earn a finer grid."""
+
+def _on_grid(shapes: DataFrame, shape: str, finest: int, pad: str) -> DataFrame:
+    """Add the box, the cell ``_size``, and the ``_rows`` and ``_columns`` in reach.
+
+    More vertices earn a finer grid.
+    """
     across = f"greatest({MIN_CELLS_ACROSS}, sqrt(_vertex_count))"
     extent = "greatest(_east - _west, _north - _south)"
     level = f"ceil(log(4, greatest({extent} / ({across} * {finest}), 1D)))"
     return with_box(shapes, shape).selectExpr(
-        "* EXCEPT (_vertex_count)", f"shiftleft({finest}L, 2 * int({level})) AS _size"
+        "*",
+        f"shiftleft({finest}L, 2 * int({level})) AS _size",
+        f"sequence(floor((_south - {pad}) / _size), floor((_north + {pad}) / _size)) AS _rows",
+        f"sequence(floor((_west - {pad}) / _size), floor((_east + {pad}) / _size)) AS _columns",
     )
 
 
-def _cells(shapes: DataFrame, shape: str, reach: float) -> DataFrame:
-    """One row per shape and cell within its reach. ``_edges`` is null in a cell wholly inside."""
-    pad = f"{float(reach)}D"
+def _join_strategies(gridded: DataFrame) -> dict[str, list[int]]:
+    """The cell sizes in use, of which there are 25 at most, under the join hint that suits them."""
+    # At worst each column of cells holds every edge, and each cell a few that it could have shed.
+    per_column = f"if(_rectangle, 0, _vertex_count + size(_rows) * least(_vertex_count, {FEW_EDGES}D))"
+    footprint = F.expr(f"sum(size(_columns) * (size(_rows) * {CELL_BYTES}D + {per_column} * {EDGE_BYTES}))")
+    levels = gridded.groupBy("_size").agg(footprint).collect()
+
+    budget = COMPRESSION_RATIO * broadcast_threshold(gridded.sparkSession)
+    strategies: dict[str, list[int]] = {}
+    for size, needed in sorted(levels, key=lambda level: level[1]):
+        budget -= needed
+        strategies.setdefault("broadcast" if budget >= 0 else "merge", []).append(size)
+    return strategies
+
+
+def _cells(gridded: DataFrame, shape: str, pad: str) -> DataFrame:
+    """One row per shape and cell in its reach. ``_edges`` is null where the box stands for the shape."""
 
-    def steps(low: str, high: str) -> Column:
-        first, last = f"floor(({low} - {pad}) / _size)", f"floor(({high} + {pad}) / _size)"
-        return F.expr(f"explode(sequence({first}, {last}))")
+    def narrowed(keep: str) -> Column:
+        return F.expr(f"if(size(_edges) > {FEW_EDGES}, filter(_edges, e -> {keep}), _edges)")
 
-    level_with_row = f"""filter(_edges, e -> greatest(e.y1, e.y2) + {pad} >= _row * _size
-                                         AND least(e.y1, e.y2) - {pad} <= (_row + 1) * _size)"""
-    not_west_of_cell = f"filter(_edges, e -> greatest(e.x1, e.x2) + {pad} >= _column * _size)"
-    near_edge = f"exists(_edges, e -> least(e.x1, e.x2) - {pad} <= (_column + 1) * _size)"
+    level_with_row = f"""greatest(e.y1, e.y2) + {pad} >= _row * _size
+                     AND least(e.y1, e.y2) - {pad} <= (_row + 1) * _size"""
+    not_west_of_cell = f"greatest(e.x1, e.x2) + {pad} >= _column * _size"
+    all_east_of_cell = f"forall(_edges, e -> least(e.x1, e.x2) - {pad} > (_column + 1) * _size)"
     centre = geometry.locate("_edges", "((_column + 0.5D) * _size)", "((_row + 0.5D) * _size)")
 
     cells = (
-        shapes.withColumn("_edges", geometry.edges_of(shape))
-        .drop(shape)
-        .withColumn("_row", steps("_south", "_north"))
-        .withColumn("_edges", F.expr(level_with_row))
-        .withColumn("_column", steps("_west", "_east"))
-        .withColumn("_edges", F.expr(not_west_of_cell))
+        gridded.withColumn("_edges", F.when(~F.col("_rectangle"), geometry.edges_of(shape)))
+        .selectExpr(f"* EXCEPT ({shape}, _rectangle, _vertex_count, _rows)", "explode_outer(_rows) AS _row")
+        .withColumn("_edges", narrowed(level_with_row))
+        .selectExpr("* EXCEPT (_columns)", "explode_outer(_columns) AS _column")
+        .withColumn("_edges", narrowed(not_west_of_cell))
     )
+    # A cell that no edge comes near lies wholly on the side of its centre.
+    whole_cell = F.when(F.expr(all_east_of_cell), centre).otherwise(geometry.ON_BOUNDARY)
     return (
-        with_column_once(cells, "_near_edge", F.expr(near_edge))
-        .where(F.col("_near_edge") | (centre == geometry.INSIDE))
-        .withColumn("_edges", F.when(F.col("_near_edge"), F.col("_edges")))
-        .drop("_near_edge")
+        with_column_once(cells, "_place", whole_cell)
+        .where(f"_place != {geometry.OUTSIDE}")
+        .selectExpr("* EXCEPT (_edges, _place)", f"if(_place = {geometry.INSIDE}, NULL, _edges) AS _edges")
     )

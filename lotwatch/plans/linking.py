@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.features import linkage, permits
+from lotwatch.features import linkage, permits, rebuilds
 from lotwatch.features.cohort import active_parcels, lots_of, with_pin_state
 from lotwatch.features.columns import PIN
 from lotwatch.features.linkage import ADDRESS, LOCATION, NUMBER, PIN_LIST, POINT, Targets, numbered
@@ -15,7 +15,6 @@ from lotwatch.operators.components import connected_components
 from lotwatch.operators.frames import skew_join, union_all
 from lotwatch.operators.spatial import intersects_join
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
-from lotwatch.session import materialize
 from lotwatch.sources.tables import SourceFolder
 from lotwatch.study import Study
 
@@ -156,26 +155,7 @@ def geocode_agreement(spark: SparkSession, folder: str, study: Study = Study())
 
 def teardown_rebuilds(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
     """Find for each PIN ever demolished whether, and how soon, new construction followed."""
-    history, targets = _history(spark, folder, study)
-    events = (
-        history.where((permits.is_demolition() | permits.is_new_construction()) & F.col("issue_date").isNotNull())
-        .select(NUMBER, "issue_date", permits.is_demolition().alias("demolition"))
-        .distinct()
-    )
-    # Any row of a permit can link it, including an amendment of another type.
-    rows = skew_join(history, events.select(NUMBER).distinct(), [NUMBER], "left_semi")
-    links = skew_join(linkage.link_events(rows, targets, [NUMBER]).distinct(), events, [NUMBER])
-    # From here on a parcel has at most two rows per calendar day, however busy its address is.
-    days = materialize(linkage.to_parcels(materialize(links.drop(NUMBER).distinct()), targets))
-
-    demolished = days.where("demolition").groupBy(PIN).agg(F.min("issue_date").alias("demolished_on"))
-    afterwards = F.when(F.col("issue_date") >= F.col("demolished_on"), F.col("issue_date"))
-    return (
-        demolished.join(days.where("NOT demolition"), PIN, "left")
-        .groupBy(PIN, "demolished_on")
-        .agg(F.min(afterwards).alias("rebuilt_on"))
-        .withColumn("days_to_rebuild", F.datediff("rebuilt_on", "demolished_on"))
-    )
+    return rebuilds.teardown_rebuilds(*_history(spark, folder, study))
 
 
 def permit_site_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH claimed AS (
     WHERE year(issue_date) <= 2023 AND _permit_type <> 'PERMIT - WRECKING/DEMOLITION'
 ),
 charges AS (
-    SELECT pin14, permit_, issue_date, nullif(_estimated_cost, 'NaN') AS cost
+    SELECT pin14, permit_, issue_date, if(isnan(_estimated_cost), NULL, _estimated_cost) AS cost
     FROM (
         FROM addressed_permits
         UNION ALL BY NAME FROM listed_permits

@@ -2,10 +2,8 @@
 SELECT
     pin AS pin14,
     year AS assessment_year,
-    coalesce(nullif(board_land, 'NaN'), nullif(certified_land, 'NaN'), nullif(mailed_land, 'NaN'))
-        AS land_val,
-    coalesce(nullif(board_tot, 'NaN'), nullif(certified_tot, 'NaN'), nullif(mailed_tot, 'NaN'))
-        AS total_val
+    list_filter([board_land, certified_land, mailed_land], lambda v: NOT isnan(v))[1] AS land_val,
+    list_filter([board_tot, certified_tot, mailed_tot], lambda v: NOT isnan(v))[1] AS total_val
 FROM assessed_values
 WHERE pin IS NOT NULL AND year IS NOT NULL
 QUALIFY row_number() OVER (

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -25,6 +26,19 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A run compiles several hundred classes, many of them more than once, and builds thousands of
+# column expressions. These two settings only take effect when a session starts.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one with the given settings on top of the library's."""
+    builder = SparkSession.builder.appName("lotwatch").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Turn on the session settings that the library's plans rely on."""
@@ -33,6 +47,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit, in bytes, on a broadcast side of a join. It is negative if none is allowed."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -54,9 +54,9 @@ class SourceFolder(Mapping[str, DataFrame]):
         path = f"{self.folder}/{name}.parquet"
         if not paths.exists(self.spark, path):
             raise SourceError(f"Table {name} is missing: nothing at {path}.")
-        table = self.spark.read.parquet(path)
-        check_schema(name, table.schema)
-        return table.selectExpr(*declared.names)
+        # Read by a declared schema alone, a missing column would silently come back null.
+        check_schema(name, self.spark.read.parquet(path).schema)
+        return self.spark.read.schema(declared).parquet(path)
 
 
 def check_schema(name: str, found: StructType) -> None:

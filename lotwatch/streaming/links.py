@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotwatch.features import linkage
 from lotwatch.features.cohort import active_parcels
 from lotwatch.features.columns import PIN
-from lotwatch.features.linkage import LOCATION, NUMBER, PIN_LIST, Targets
+from lotwatch.features.linkage import LOCATION, NUMBER, TARGET, Targets
 from lotwatch.features.permits import outcome_permits, renovation_permits, summarise_renovations
 from lotwatch.operators.frames import skew_join, union_all
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
@@ -65,7 +65,7 @@ def _link_stream(
     spark = permits.sparkSession
     link_ledger, claim_ledger = BatchLog(spark, f"{folder}/links"), BatchLog(spark, f"{folder}/claims")
     result = KeyedTable(spark, f"{folder}/result", schema)
-    target, provisional = ["tier", "target"], F.col("tier") == LOCATION
+    provisional = F.col("tier") == LOCATION
 
     def merge(rows: DataFrame, batch: int) -> None:
         found = linkage.link_events(rows, targets, [SNAPSHOT_YEAR, NUMBER, "issue_date", "item"])
@@ -76,12 +76,10 @@ def _link_stream(
         links = link_ledger.read()
 
         withdrawn = skew_join(links.where(provisional), new_claims, [NUMBER], "left_semi")
-        changed = union_all([new_links, withdrawn]).select(*target).distinct()
+        changed = union_all([new_links, withdrawn]).select(*TARGET).distinct()
         touched = materialize(linkage.to_parcels(changed, targets).select(PIN).distinct())
 
-        by_name = touched.select(F.lit(PIN_LIST).alias("tier"), F.col(PIN).alias("target"))
-        routes = union_all([by_name, targets.members.join(touched, PIN, "left_semi").drop(PIN)])
-        relevant = skew_join(links, routes.distinct(), target, "left_semi")
+        relevant = skew_join(links, targets.routes_to(touched).select(*TARGET).distinct(), TARGET, "left_semi")
         standing = skew_join(relevant.where(provisional), claim_ledger.read(), [NUMBER], "left_anti")
         summary = summarise(union_all([relevant.where(~provisional), standing]), targets)
 

@@ -1,29 +1,33 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.session import configure
+from lotwatch.features.table import labelled_features
+from lotwatch.session import create_session
+from lotwatch.sources.tables import SourceFolder
+from lotwatch.study import Study
 
 pytest.register_assert_rewrite("tests.helpers")
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {
-        "spark.driver.memory": "8g",
+    local = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = create_session(local)
     session.sparkContext.setLogLevel("ERROR")
-    yield configure(session)
+    yield session
     session.stop()
 
 
@@ -33,15 +37,33 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def city(data_dir: Path) -> str:
+    """A sample city of 2,500 parcels."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def features(spark: SparkSession, city: str) -> DataFrame:
+    """The sample city's feature table."""
+    return labelled_features(SourceFolder(spark, city), Study())
+
+
 @pytest.fixture
-def like_a_cluster(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes session settings until the test ends."""
+    earlier: dict[str, str] = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(earlier))
+
+
+@pytest.fixture
+def like_a_cluster(settings: Callable[[dict[str, str]], None]) -> None:
     """Plan small inputs as if they were large: no broadcasts, and no merging of small partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

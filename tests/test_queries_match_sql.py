@@ -7,7 +7,8 @@ import inspect
 import pytest
 
 from lotwatch.plans import audits, baseline, extracts, geography, linking, market, parcels, preparation, sql, streams
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, write_sources
+from tests.messy_town import messy_town
 
 QUERIES = {
     name: query
@@ -16,8 +17,34 @@ QUERIES = {
     if name in sql.names() and query.__module__ == module.__name__
 }
 
+# One query for each way in which a job might trip over an empty table.
+ON_EMPTY_TABLES = (
+    "assessment_yearly_merge",
+    "baseline_top_decile_lift",
+    "class_balance",
+    "design_matrix",
+    "feature_table_csv_export",
+    "land_ratio_profile",
+    "stream_demolition_labels",
+)
+
+
+@pytest.fixture(scope="module")
+def messy(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("messy"), **messy_town())
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_the_sample_city(spark, city, name):
+    assert_matches_sql(QUERIES[name](spark, city), city, name)
+
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_city(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), folder, name)
+def test_on_messy_records(spark, messy, name):
+    assert_matches_sql(QUERIES[name](spark, messy), messy, name)
+
+
+@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
+def test_on_empty_tables(spark, tmp_path, name):
+    empty = write_sources(tmp_path)
+    assert_matches_sql(QUERIES[name](spark, empty), empty, name)
