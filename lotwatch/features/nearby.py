@@ -43,16 +43,8 @@ def count_around(
     The parcel's own permits count too. Parcels with none near are left out.
     """
     lots = lots_of(parcels)
-    near = count_within(
-        recent, NUMBER, POINT, lots.select("lot", "geom"), "geom", radius_ft, [by, "_permit_type"]
-    )
-    of_type = {
-        name: F.when(F.col("_permit_type") == COUNTED_TYPES[name], F.col("event_count")).otherwise(0)
-        for name in counts
-    }
-    per_lot = near.groupBy("lot", by).agg(
-        *(F.sum(count).alias(name) for name, count in of_type.items())
-    )
+    of_type = {name: F.col("_permit_type") == COUNTED_TYPES[name] for name in counts}
+    per_lot = count_within(recent, NUMBER, POINT, lots.select("lot", "geom"), "geom", radius_ft, of_type, [by])
     return skew_join(lots.select(PIN, "lot"), per_lot, ["lot"]).drop("lot")
 
 

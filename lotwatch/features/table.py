@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.features import assessments, buildings, distress, nearby, permits, places, sales
-from lotwatch.features.cohort import active_parcels, cohort_parcels, parcel_cohort
-from lotwatch.features.columns import FEATURE_TABLE_COLUMNS, LABEL, NUMERIC_FEATURES, PIN
+from lotwatch.features.cohort import parcel_cohort
+from lotwatch.features.columns import FEATURE_TABLE_COLUMNS, LABEL, PIN
+from lotwatch.features.parts import PARTS, Part
 from lotwatch.functions.numbers import ratio
 from lotwatch.operators.metrics import class_balance
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
-from lotwatch.session import concurrently, materialize
+from lotwatch.session import concurrently, configure, materialize
 from lotwatch.sources.tables import Sources
 from lotwatch.study import Study
 
@@ -34,13 +35,13 @@ DEFAULTS = {
     "has_open_violation": 0.0,
     "years_since_renovation": NEVER_RENOVATED,
     "renovation_investment": 0.0,
-    nearby.DEMOLITIONS: 0.0,
-    nearby.CONSTRUCTION: 0.0,
+    "nearby_demo_count_2yr": 0.0,
+    "nearby_new_construction_count": 0.0,
     "is_vacant": 0.0,
     "in_tax_sale": 0.0,
 }
 
-# Columns that combine several sources: their inputs and their formula.
+# Columns that combine several parts: their inputs and their formula.
 DERIVED: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = {
     "lot_size_sf": (("char_land_sf",), lambda land: land),
     "underbuilt_ratio": (
@@ -51,37 +52,29 @@ DERIVED: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = {
 }
 
 
-def build_feature_table(
-    sources: Sources, study: Study, columns: Sequence[str] = FEATURE_TABLE_COLUMNS
-) -> DataFrame:
+def build_feature_table(sources: Sources, study: Study, columns: Sequence[str] = FEATURE_TABLE_COLUMNS) -> DataFrame:
     """The given columns of the feature table. Only the sources behind them are read.
 
-    A study of several years gives a row per year; ask for ``snapshot_year`` to tell them apart.
+    The parts are computed side by side and materialized. They are narrow, and a failure in one then
+    does not repeat the others. A study of several years gives a row per year; ask for
+    ``snapshot_year`` to tell them apart.
     """
     derived = {name: DERIVED[name] for name in columns if name in DERIVED}
-    needed = {*columns, *(name for inputs, _ in derived.values() for name in inputs)}
-
-    def stored(build: Callable[[], DataFrame], offered: Sequence[str]) -> Callable[[], DataFrame]:
-        def run() -> DataFrame:
-            part = build()
-            return materialize(part.select(*_keys(part), *(c for c in offered if c in needed)))
-
-        return run
-
-    cohort = parcel_cohort(sources["parcels"], study)
-    steps = [
-        stored(build, offered)
-        for offered, build in _parts(sources, study).items()
-        if needed.intersection(offered)
-    ]
-    table = fill_defaults(assemble_features(cohort, concurrently(cohort.sparkSession, steps), study))
+    needed = {PIN, SNAPSHOT_YEAR, *columns, *(name for inputs, _ in derived.values() for name in inputs)}
+
+    def compute(part: Part) -> DataFrame:
+        rows = part.build(sources, study)
+        kept = needed.intersection([PIN, SNAPSHOT_YEAR, *part.columns])
+        return materialize(rows.select(*(column for column in rows.columns if column in kept)))
+
+    spark = configure(sources["parcels"].sparkSession)
+    parts = concurrently(spark, [partial(compute, part) for part in PARTS if needed.intersection(part.columns)])
+    table = fill_defaults(assemble_features(parcel_cohort(sources["parcels"], study), parts, study))
     formulas = {name: formula(*map(F.col, inputs)) for name, (inputs, formula) in derived.items()}
     return table.withColumns(formulas).select(*columns)
 
 
-def labelled_features(
-    sources: Sources, study: Study, columns: Sequence[str] = FEATURE_TABLE_COLUMNS
-) -> DataFrame:
+def labelled_features(sources: Sources, study: Study, columns: Sequence[str] = FEATURE_TABLE_COLUMNS) -> DataFrame:
     """``build_feature_table``, materialized for repeated use. Logs its size and its demolitions."""
     table = materialize(build_feature_table(sources, study, columns))
     counts = class_balance(table, LABEL).first()
@@ -90,66 +83,19 @@ def labelled_features(
 
 
 def assemble_features(cohort: DataFrame, parts: Sequence[DataFrame], study: Study) -> DataFrame:
-    """Left-join parts, unique by ``pin14`` or by that and ``snapshot_year``, onto the cohort."""
-    table = cohort
-    for part in (part for part in parts if SNAPSHOT_YEAR not in part.columns):
-        table = table.join(part, PIN, "left")
-    table = table.withColumn(SNAPSHOT_YEAR, F.explode(F.lit(study.years)))
-    for part in (part for part in parts if SNAPSHOT_YEAR in part.columns):
-        table = table.join(part, [PIN, SNAPSHOT_YEAR], "left")
+    """Left-join parts onto the cohort by PIN and snapshot year. An undated part holds for every year."""
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows if SNAPSHOT_YEAR in rows.columns else rows.withColumn(SNAPSHOT_YEAR, F.explode(F.lit(study.years)))
+
+    table = dated(cohort)
+    for part in parts:
+        table = table.join(dated(part), [PIN, SNAPSHOT_YEAR], "left")
     return table
 
 
 def fill_defaults(table: DataFrame) -> DataFrame:
-    """Make the label and the joined features doubles, and apply ``DEFAULTS`` to their gaps."""
-    present = set(table.columns)
-    numbers = [c for c in (LABEL, *NUMERIC_FEATURES) if c in present and c != "is_llc_owner"]
-    return table.withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.lit(DEFAULTS.get(c))) for c in numbers}
-    )
-
-
-def _keys(part: DataFrame) -> list[str]:
-    return [key for key in (PIN, SNAPSHOT_YEAR) if key in part.columns]
-
-
-def _parts(sources: Sources, study: Study) -> dict[tuple[str, ...], Callable[[], DataFrame]]:
-    """How to build each part of the table, keyed by the columns that it offers."""
-    active = active_parcels(sources["parcels"], study)
-    cohort = cohort_parcels(sources["parcels"], study)
-
-    def values() -> DataFrame:
-        return assessments.assessment_snapshot(sources["assessed_values"], study)
-
-    by_radius = (nearby.CONSTRUCTION,) if study.nearby_by_area else nearby.BOTH_COUNTS
-    by_area = (nearby.DEMOLITIONS,) if study.nearby_by_area else ()
-    return {
-        ("years_since_renovation", "renovation_investment"): lambda: permits.renovation_features(
-            sources["permits"], active, study
-        ),
-        (LABEL,): lambda: permits.demolition_labels(
-            sources["permits"], active, sources["parcel_shapes"], study
-        ),
-        by_radius: lambda: nearby.nearby_permits(sources["permits"], cohort, study, by_radius),
-        by_area: lambda: nearby.area_demolition_counts(
-            sources["permits"], active, sources["community_areas"], study
-        ),
-        ("zone_class", "max_far"): lambda: places.assign_zoning(
-            cohort, sources["zoning_districts"], sources["zoning_lookup"]
-        ),
-        ("community_area",): lambda: places.assign_area(cohort, sources["community_areas"]),
-        ("land_ratio", "land_val", "building_val", "total_val"): values,
-        ("land_val_change_pct", "building_val_change_pct"): lambda: assessments.value_change(
-            values(), sources["assessed_values"], study
-        ),
-        ("building_age", "char_bldg_sf", "char_land_sf", "char_ext_wall"): lambda: (
-            buildings.building_snapshot(sources["building_characteristics"], study)
-        ),
-        ("violation_count_5yr", "has_open_violation"): lambda: distress.violation_features(
-            sources["violations"], cohort, study
-        ),
-        ("sale_year", "sale_price"): lambda: sales.latest_sale(sources["property_sales"], study),
-        ("is_vacant", "in_tax_sale"): lambda: distress.registry_flags(
-            sources["vacancy_registry"], sources["tax_sales"]
-        ),
-    }
+    """Make the joined counts, flags and years doubles, and apply ``DEFAULTS`` to their gaps."""
+    present = [name for name in (*DEFAULTS, "sale_year") if name in table.columns]
+    doubles = table.withColumns({name: F.col(name).cast("double") for name in present})
+    return doubles.fillna({name: DEFAULTS[name] for name in present if name in DEFAULTS})

@@ -78,6 +78,17 @@ def feature_importance(explained: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def main_reasons(explained: DataFrame, key: str, names: Sequence[str], k: int = 3) -> DataFrame:
+    """Per row, up to ``k`` features that raised its log-odds most: ``reason_rank``, ``feature``, ``contribution``."""
+    named = explained.select(key, F.col("contributions").alias("contribution"), F.lit(list(names)).alias("feature"))
+    largest = F.slice(F.sort_array(F.arrays_zip("contribution", "feature"), asc=False), 1, k)
+    return (
+        named.select(key, F.posexplode(largest).alias("position", "reason"))
+        .select(key, (F.col("position") + 1).alias("reason_rank"), "reason.feature", "reason.contribution")
+        .where(F.col("contribution") > 0)
+    )
+
+
 def _contributions(ensemble: Ensemble, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     columns = np.ascontiguousarray(rows.T)
     result = np.zeros_like(columns)

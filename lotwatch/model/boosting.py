@@ -5,8 +5,8 @@ which every block sums its gradients and Spark adds the histograms up; rows neve
 only histograms, whose size is fixed by the settings, come back.
 
 Thousands of such jobs would dwarf the work on a training set that is counted and found to fit a
-single block. Such a set is instead sent to one task per model, which runs the same steps without
-the round trips, as in PLANET (Panda et al., 2009). Both ways grow exactly the same trees.
+single block. Such a set is instead sent to one task per model, which runs the same steps on the
+spot, as in PLANET (Panda et al., 2009). Both ways grow exactly the same trees.
 """
 
 from __future__ import annotations

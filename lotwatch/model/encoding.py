@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +81,7 @@ class Encoder:
         """Per feature, the thresholds worth trying. An indicator has just one."""
         return [self.quantiles.get(name, [0.0]) for name in self.feature_names]
 
+    @cached_property
     def vector(self) -> Column:
         """A feature-table row as an array in the order of ``feature_names``."""
         numbers = [F.coalesce(F.col(n).cast("double"), F.lit(self.medians[n])) for n in NUMERIC_FEATURES]
@@ -87,7 +89,7 @@ class Encoder:
 
     def design_matrix(self, features: DataFrame) -> DataFrame:
         """``pin14``, ``label`` and ``features``."""
-        return features.select(PIN, F.col(LABEL).cast("int").alias("label"), self.vector().alias("features"))
+        return features.select(PIN, F.col(LABEL).cast("int").alias("label"), self.vector.alias("features"))
 
     def _indicators(self, category: Category) -> Column:
         """A value without an indicator of its own sets ``OTHER`` if that exists, else none."""

@@ -17,6 +17,8 @@ GRADIENT_UNIT = 2.0**-20
 
 MAX_SPLIT_POINTS = 255
 
+_ROWS_IN_CACHE = 1024
+
 
 class Candidates:
     """All splits that a tree may choose from, numbered feature by feature, thresholds ascending."""
@@ -46,7 +48,7 @@ class Block:
     A gradient and its Hessian always travel together, as the real and imaginary part of one number.
 
     Attributes:
-        bins: The binned features.
+        bins: The binned features, one row per feature.
         cells: Per row, the highest candidate it exceeds in each feature where it exceeds any.
             Leaving out the others makes indicators nearly free. Rows are padded with a spare cell.
         label: Whether each row is a positive.
@@ -71,7 +73,7 @@ class Block:
         cells = np.where(bins > 0, candidates.first.astype(kind) + (bins - 1), kind.type(spare))
         width = max(1, np.count_nonzero(bins, axis=1).max())
         cells = np.ascontiguousarray(np.sort(cells, axis=1)[:, :width])
-        return cls(bins, cells, spare + 1, label == 1, draw.view(np.uint64), np.zeros(len(bins)))
+        return cls(bins.T.copy(), cells, spare + 1, label == 1, draw.view(np.uint64), np.zeros(len(bins)))
 
     def start_tree(self, salt: int, row_share: float, positive_weight: float) -> None:
         """Put all rows at the root, draw the tree's sample and take the log loss's derivatives."""
@@ -85,7 +87,7 @@ class Block:
 
     def descend(self, feature: np.ndarray, rank: np.ndarray) -> None:
         """Move the rows down one level, given the split of each node of the current one."""
-        position = np.arange(0, self.bins.size, self.bins.shape[1]) + feature.take(self.node)
+        position = (feature * len(self.node)).take(self.node) + np.arange(len(self.node))
         self.node = 2 * self.node + (self.bins.take(position) > rank.take(self.node))
 
     def finish_tree(self, leaf_values: np.ndarray) -> None:
@@ -94,11 +96,14 @@ class Block:
 
     def histograms(self, wanted: np.ndarray) -> np.ndarray:
         """Per ``wanted`` node of this level, its sample's gradient sums by cell, then their total."""
-        rows = np.flatnonzero(wanted.take(self.node) & self.sampled)
-        offset = (wanted.cumsum() - 1) * self.cell_count
-        cells = self.cells.take(rows, axis=0) + offset.take(self.node.take(rows))[:, None]
+        chosen = np.flatnonzero(wanted.take(self.node) & self.sampled)
+        offset, width = (wanted.cumsum() - 1) * self.cell_count, self.cells.shape[1]
         sums = np.zeros(np.count_nonzero(wanted) * self.cell_count, complex)
-        np.add.at(sums, cells.ravel(), self.gradient.take(rows).repeat(cells.shape[1]))
+        for start in range(0, len(chosen), _ROWS_IN_CACHE):
+            rows = chosen[start : start + _ROWS_IN_CACHE]
+            cells = offset.take(self.node.take(rows)).repeat(width)
+            cells += self.cells.take(rows, axis=0).ravel()
+            np.add.at(sums, cells, self.gradient.take(rows).repeat(width))
         sums = sums.reshape(-1, self.cell_count)
-        sums[:, -1] = (sums.sum(axis=1).view(float) / cells.shape[1]).view(complex)
+        sums[:, -1] = (sums.sum(axis=1).view(float) / width).view(complex)
         return sums

@@ -50,7 +50,7 @@ def demolition_profiles(features: DataFrame, seed: int = SEED) -> DataFrame:
 
     if varying:
         points = rows.withColumn("features", array_to_vector("standardised"))
-        k_means = KMeans(k=2, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="cluster")
+        k_means = KMeans(k=2, seed=seed, initSteps=4, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="cluster")
         clustered = k_means.fit(points).transform(points).drop("features")
     else:
         clustered = rows.withColumn("cluster", F.lit(0))

@@ -43,7 +43,7 @@ class RiskModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``demolition_probability``. The table's own gaps stay as they are."""
-        log_odds = predict_log_odds([self.ensemble], self.encoder.vector())[0]
+        log_odds = predict_log_odds([self.ensemble], self.encoder.vector)[0]
         return spread(features).withColumn(PROBABILITY, to_probability(log_odds))
 
     def explain(self, training: DataFrame, features: DataFrame | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ class RiskModel:
         positive_weight = checked_balance(training, LABEL).positive_weight
         weights = attribution.leaf_weights(self.ensemble, matrix, positive_weight)
         if features is not None:
-            matrix = spread(features).select(PIN, self.encoder.vector().alias("features"))
+            matrix = spread(features).select(PIN, self.encoder.vector.alias("features"))
         explained = attribution.explain_rows(self.ensemble, weights, matrix, PIN)
         return explained.withColumn(PROBABILITY, to_probability(F.col("log_odds")))
 

@@ -42,11 +42,13 @@ def running_totals(
     )
 
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{amount}": F.sum(amount).over(so_far) + F.coalesce(f"_before.{amount}", F.lit(0))
-        for amount in amounts
-    }
-    return ranged.join(offsets, "_part").withColumns(running).drop("_range", "_part", "_before")
+    running = {amount: f"running_{amount}" for amount in amounts}
+    return (
+        ranged.withColumns({name: F.sum(amount).over(so_far) for amount, name in running.items()})
+        .join(offsets, "_part")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_before.{amount}") for amount, name in running.items()})
+        .drop("_range", "_part", "_before")
+    )
 
 
 def with_rank(

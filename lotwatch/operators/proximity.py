@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from lotwatch.functions import geometry
 from lotwatch.operators.components import connected_components
 from lotwatch.operators.frames import skew_join, union_all
 from lotwatch.operators.spatial import BOX, with_box, within_distance_join
+from lotwatch.operators.temporal import tag_rows
 from lotwatch.session import materialize
 
 # Two patches are compared point by point only if that takes at most this many comparisons.
@@ -27,38 +28,48 @@ def count_within(
     shapes: DataFrame,
     shape: str,
     max_ft: float,
+    counts: Mapping[str, Column],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per shape and ``by`` group, the ``event_count`` of distinct keys at most ``max_ft`` away.
+    """Per shape and ``by`` group, the distinct keys at most ``max_ft`` away.
 
-    An event may have several rows and points, and counts once if any is near. Events with the same
-    points are merged into one weighted event first, so a spot with a million events costs the
-    shapes around it no more than a spot with one. Shapes with nothing near are left out.
+    ``counts`` names each count and gives the condition that a row must meet for it. An event may
+    have several rows and points, and counts once if any is near. Shapes with nothing near are left out.
+
+    Events with the same points are merged into one weighted event first, so a spot with a million
+    events costs the shapes around it no more than a spot with one.
     """
-    sites = _located(events, key, point).select(*by, key, point).distinct()
+    event = [*by, "_count", key]
+    sites = tag_rows(_located(events, key, point), "_count", counts).select(*event, point).distinct()
     x, y = F.col(f"{point}.x"), F.col(f"{point}.y")
     merged = (
-        sites.groupBy(*by, key)
+        sites.groupBy(*event)
         .agg(
             F.count("*").alias("_points"),
             F.bit_xor(F.xxhash64(x, y)).alias("_hash_a"),
             F.bit_xor(F.xxhash64(F.lit(1), y, x)).alias("_hash_b"),
         )
-        .groupBy(*by, "_points", "_hash_a", "_hash_b")
+        .groupBy(*by, "_count", "_points", "_hash_a", "_hash_b")
         .agg(F.min(key).alias(key), F.count("*").alias("_weight"))
     )
-    # Only an event with several points can meet a shape twice, so only it needs to keep its key.
-    weighted = sites.join(merged, [*by, key]).select(
-        *by, point, "_weight", F.when(F.col("_points") > 1, F.col(key)).alias("_scattered")
+    weighted = skew_join(sites, merged, event).select(
+        *by,
+        point,
+        *(F.when(F.col("_count") == name, F.col("_weight")).otherwise(0).alias(name) for name in counts),
+        # Only an event with several points can meet a shape twice, so only it needs to keep its key.
+        F.when(F.col("_points") > 1, F.col(key)).alias("_scattered"),
     )
+    # Each point meets hundreds of shapes, so even few bytes of them are worth many tasks.
+    weighted = weighted.repartition(events.sparkSession.sparkContext.defaultParallelism, point)
+
     groups = [*(column for column in shapes.columns if column != shape), *by]
-    once = F.when(F.col("_scattered").isNull(), F.sum("_weight")).otherwise(F.max("_weight"))
+    single = F.col("_scattered").isNull()
     return (
         within_distance_join(weighted, point, shapes, shape, max_ft)
         .groupBy(*groups, "_scattered")
-        .agg(once.alias("_weight"))
+        .agg(*(F.when(single, F.sum(name)).otherwise(F.max(name)).alias(name) for name in counts))
         .groupBy(*groups)
-        .agg(F.sum("_weight").alias("event_count"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 

@@ -92,8 +92,8 @@ def within_distance_join(
         return intersects_join(points, point, shapes, shape, cell_ft).drop("strictly_inside")
     pairs = _candidates(points, point, shapes, shape, max_ft, cell_ft)
     # The shape touches every side of its box, so it is near if a whole side is.
-    to_x, to_y = "(abs(_x - _west), abs(_x - _east))", "(abs(_y - _south), abs(_y - _north))"
-    nearest_side = f"least(hypot(least{to_x}, greatest{to_y}), hypot(greatest{to_x}, least{to_y}))"
+    to_x, to_y = "(power(_x - _west, 2), power(_x - _east, 2))", "(power(_y - _south, 2), power(_y - _north, 2))"
+    nearest_side = f"sqrt(least(least{to_x} + greatest{to_y}, greatest{to_x} + least{to_y}))"
     near = F.expr(f"_edges IS NULL OR {nearest_side} < {float(max_ft)}D") | (_edge_distance() <= max_ft)
     return with_column_once(pairs, "_near", near).where("_near").drop(*_WORKING, "_near")
 
@@ -144,7 +144,7 @@ def _candidates(
     """Pairs whose point is within ``reach`` of the shape's box, with the working columns."""
     if reach < 0 or cell_ft <= 0:
         raise ValueError("The distance must not be negative and the cell size must be positive.")
-    # With a power of two, dividing a coordinate by the cell size never rounds.
+    # With a power of two, dividing a coordinate by the cell size is exact.
     finest = 2 ** math.ceil(math.log2(max(cell_ft, 2 * reach, 1)))
     pad = f"{float(reach)}D"
 

@@ -32,13 +32,13 @@ from lotwatch.study import OUTCOME_YEARS, Study
 
 def model_parcel_scores(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
     """Train on all cohort parcels, and give each its probability of demolition."""
-    model, features = _trained(spark, folder, study)
+    model, features = trained_model(spark, folder, study)
     return model.score(features).select(PIN, F.col(LABEL).cast("int"), PROBABILITY)
 
 
 def parcel_attributions(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
     """Explain every parcel's score: how much each feature raised or lowered its log-odds."""
-    model, features = _trained(spark, folder, study)
+    model, features = trained_model(spark, folder, study)
     return model.explain(features)
 
 
@@ -46,7 +46,7 @@ def model_feature_importance(
     spark: SparkSession, folder: str, study: Study = Study(), output: str | None = None
 ) -> DataFrame:
     """Rank the features by mean absolute Shapley contribution, and write the importance file."""
-    model, features = _trained(spark, folder, study)
+    model, features = trained_model(spark, folder, study)
     return _outputs(spark, output).write_importance(model.importance(features))
 
 
@@ -54,7 +54,7 @@ def model_metrics_report(
     spark: SparkSession, folder: str, study: Study = Study(), output: str | None = None
 ) -> DataFrame:
     """Evaluate the model on its own training parcels, and write the metrics report."""
-    model, features = _trained(spark, folder, study)
+    model, features = trained_model(spark, folder, study)
     outputs = _outputs(spark, output)
     importance, report = concurrently(
         spark,
@@ -71,19 +71,13 @@ def model_validation_export(
     spark: SparkSession, folder: str, study: Study = Study(), output: str | None = None
 ) -> DataFrame:
     """Write the review file: known demolitions from all over the ranking, and the top false alarms."""
-    model, features = _trained(spark, folder, study, FEATURE_TABLE_COLUMNS)
+    model, features = trained_model(spark, folder, study, FEATURE_TABLE_COLUMNS)
     return _outputs(spark, output).write_validation(materialize(model.score(features)))
 
 
-def model_top_list_profile(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
-    """Profile the model's top list by neighbourhood, to see where each kind of risk gathers."""
-    model, features = _trained(spark, folder, study)
-    return reports.area_profile(features, reports.top_risk(model.score(features), PROBABILITY))
-
-
 def boosting_progress(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
     """Trace the training loss after each tree, to see how many trees the model needs."""
-    model, features = _trained(spark, folder, study)
+    model, features = trained_model(spark, folder, study)
     losses = loss_by_tree_count(model.ensemble, model.encoder.design_matrix(spread(features)))
     return losses.withColumnRenamed("row_count", "parcel_count")
 
@@ -113,6 +107,11 @@ def out_of_fold_scores(spark: SparkSession, folder: str, study: Study = Study())
     )
 
 
+def held_out_metrics_report(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+    """Compute the metrics report from out-of-fold scores, to show how much the in-sample one flatters."""
+    return reports.evaluation_report(out_of_fold_scores(spark, folder, study), PROBABILITY, study)
+
+
 def out_of_time_backtest(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
     """Train on the snapshot whose outcomes were known a year before the study's, then score the study's."""
     training_year = study.snapshot_year - OUTCOME_YEARS - 1
@@ -179,9 +178,10 @@ def _features(spark: SparkSession, folder: str, study: Study, columns: Sequence[
     return labelled_features(SourceFolder(spark, folder), study.alone, columns)
 
 
-def _trained(
+def trained_model(
     spark: SparkSession, folder: str, study: Study, columns: Sequence[str] = MODEL_COLUMNS
 ) -> tuple[RiskModel, DataFrame]:
+    """The model with its default settings, and the feature table that it was trained on."""
     features = _features(spark, folder, study, columns)
     return RiskModel.train(features), features
 

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwatch.sources import paths
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -60,11 +62,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    setting, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if setting and not (current and paths.is_inside(spark, current, setting)):
+        context.setCheckpointDir(setting)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lotwatch-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotwatch-"))
     return context.getCheckpointDir()
 
 

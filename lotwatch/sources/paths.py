@@ -12,6 +12,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is directly in ``folder``, however either is spelled."""
+    return _resolve(spark, path)[1].getParent().equals(_resolve(spark, folder)[1])
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -50,6 +55,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,10 +31,12 @@ class SourceFolder(Mapping[str, DataFrame]):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: Lock() for name in SCHEMAS}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open(name)
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

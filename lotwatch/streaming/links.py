@@ -73,8 +73,12 @@ def _link_stream(
         new_links, new_claims = concurrently(
             spark, [lambda: link_ledger.append(batch, found), lambda: claim_ledger.append(batch, claimed)]
         )
-        links = link_ledger.read()
+        if batch == 0:
+            # The first load, usually by far the largest, has no earlier links to reckon with.
+            result.upsert(summarise(new_links, targets), batch)
+            return
 
+        links = link_ledger.read()
         withdrawn = skew_join(links.where(provisional), new_claims, [NUMBER], "left_semi")
         changed = union_all([new_links, withdrawn]).select(*TARGET).distinct()
         touched = materialize(linkage.to_parcels(changed, targets).select(PIN).distinct())

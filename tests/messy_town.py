@@ -16,7 +16,8 @@ NAN = float("nan")
 LOTS = 40
 PINS = [f"{number:03d}" for number in range(70)]
 ADDRESSES = [f"{number} Élm St" for number in range(45)]
-EDGE_DAYS = [date(year, *day) for year in (2017, 2018, 2021, 2022, 2023, 2024, 2026, 2027) for day in ((1, 1), (12, 31))]
+EDGE_YEARS = (2017, 2018, 2021, 2022, 2023, 2024, 2026, 2027)
+EDGE_DAYS = [date(year, *day) for year in EDGE_YEARS for day in ((1, 1), (12, 31))]
 
 
 def messy_town(seed: int = 0) -> dict[str, list[dict]]:

@@ -95,7 +95,8 @@ def test_a_held_out_fold_has_no_influence(matrix):
 
 
 def test_every_setting_has_an_effect(matrix):
-    changes = [{}, {"subsample": 0.5}, {"subsample": 0.5, "seed": 1}, {"colsample_bytree": 0.2}, {"min_child_weight": 999}]
+    changes = [{}, {"subsample": 0.5}, {"subsample": 0.5, "seed": 1}]
+    changes += [{"colsample_bytree": 0.2}, {"min_child_weight": 999}]
     ensembles = fitted(matrix, *(Fit(replace(FULL_SAMPLES, **change), WEIGHT) for change in changes))
     assert len({ensemble.value.tobytes() for ensemble in ensembles}) == len(changes)
     *_, narrow, stumps = ensembles
@@ -120,7 +121,8 @@ def test_contributions_are_shapley_values(matrix, depth):
         assert row.contributions[4:] == [0, 0]
     players = range(4)
     for row in explained[:8]:
-        worth = {team: expected_output(ensemble, X[row.id], set(team)) for k in range(5) for team in combinations(players, k)}
+        teams = (team for size in range(5) for team in combinations(players, size))
+        worth = {team: expected_output(ensemble, X[row.id], set(team)) for team in teams}
         for player in players:
             gains = [
                 (worth[tuple(sorted((*team, player)))] - value) / 4 / math.comb(3, len(team))
@@ -136,5 +138,6 @@ def test_the_loss_after_each_tree_is_that_of_the_shorter_ensemble(matrix):
     assert [row.tree_count for row in losses] == [1, 2, 3, 4]
     for count, rows, positive, negative, weighted in losses:
         p = 1 / (1 + np.exp(-Ensemble(whole.feature[:count], whole.threshold[:count], whole.value[:count]).log_odds(X)))
-        assert (rows, positive, negative) == pytest.approx((len(X), -np.log(p[Y == 1]).mean(), -np.log1p(-p[Y == 0]).mean()))
+        assert rows == len(X)
+        assert (positive, negative) == pytest.approx((-np.log(p[Y == 1]).mean(), -np.log1p(-p[Y == 0]).mean()))
         assert weighted == pytest.approx((positive + negative) / 2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from datetime import date
 
@@ -14,7 +15,18 @@ from lotwatch.features.table import build_feature_table
 from lotwatch.plans import linking, parcels, preparation, sql
 from lotwatch.sources.tables import SourceFolder
 from lotwatch.study import DateRange, Study
-from tests.helpers import assert_same_rows, demolition, lot, on_lot, parcel, permit, point, rows_of, run_sql, write_sources
+from tests.helpers import (
+    assert_same_rows,
+    demolition,
+    lot,
+    on_lot,
+    parcel,
+    permit,
+    point,
+    rows_of,
+    run_sql,
+    write_sources,
+)
 
 STREET = [parcel(number) for number in range(8)]
 MAP = [{"pin14": f"P{number}", "geom": lot(number)} for number in range(8)]
@@ -73,10 +85,11 @@ def test_the_latest_assessment_wins_whole_and_stages_fall_back_separately(spark,
         {"pin": "P0", "year": 2021, "board_land": 1.0, "board_tot": 2.0},
         {"pin": "P0", "year": 2023},
         {"pin": "P0", "year": 2024, "board_land": 1.0, "board_tot": 2.0},
-        {"pin": "P1", "year": 2023, "board_land": 60.0, "mailed_land": 1.0, "board_tot": float("nan"), "mailed_tot": 40.0},
+        {"pin": "P1", "year": 2023, "board_land": 60.0, "mailed_land": 1.0, "board_tot": math.nan, "mailed_tot": 40.0},
         {"pin": "P2", "year": 2023, "board_land": 5.0, "board_tot": 0.0, "mailed_tot": 9.0},
     ]
-    assert rows_of(parcels.assessment_snapshot(spark, write_sources(tmp_path, parcels=STREET, assessed_values=assessed))) == [
+    folder = write_sources(tmp_path, parcels=STREET, assessed_values=assessed)
+    assert rows_of(parcels.assessment_snapshot(spark, folder)) == [
         ("P0", 2023, None, None, None, None),
         ("P1", 2023, 60.0, 40.0, -20.0, 1.5),
         ("P2", 2023, 5.0, 0.0, -5.0, None),
@@ -88,7 +101,10 @@ def test_city_baseline_and_outcome_window_are_parameters(spark, tmp_path):
         tmp_path,
         parcels=[parcel(0), parcel(1, city="ELSEWHERE"), parcel(2, city="ELSEWHERE")],
         permits=[demolition("in", "2021-06-30", pins='["P1"]'), demolition("out", "2021-07-01", pins='["P2"]')],
-        assessed_values=[{"pin": "P1", "year": year, "board_land": land} for year, land in ((2015, 100.0), (2020, 150.0))],
+        assessed_values=[
+            {"pin": "P1", "year": 2015, "board_land": 100.0},
+            {"pin": "P1", "year": 2020, "board_land": 150.0},
+        ],
     )
     study = Study("ELSEWHERE", 2020, baseline_year=2015, outcome=DateRange(date(2021, 1, 1), date(2021, 6, 30)))
     table = build_feature_table(SourceFolder(spark, folder), study, [PIN, LABEL, "land_val_change_pct"])
@@ -119,13 +135,6 @@ def test_each_year_of_the_panel_is_the_feature_table_of_that_year(spark, city):
     assert_same_rows(rows_of(panel), expected)
 
 
-def test_neighbourhood_counts_can_stand_in_for_the_radius(spark, city):
-    table = build_feature_table(SourceFolder(spark, city), Study(nearby_by_area=True), [PIN, "nearby_demo_count_2yr"])
-    by_area = {pin: count for pin, _, count in run_sql(city, sql.statement("area_demolition_counts"))[1]}
-    counts = dict(rows_of(table))
-    assert any(counts.values()) and counts == {pin: by_area.get(pin, 0) for pin in counts}
-
-
 def test_only_the_sources_behind_the_wanted_columns_are_read(spark, city):
     folder = SourceFolder(spark, city)
     sources = {name: folder[name] for name in ("parcels", "building_characteristics")}

@@ -39,7 +39,8 @@ def test_addresses_differ_by_anything_but_case(spark):
 
 def test_only_a_top_level_member_of_an_object_is_read(spark):
     found = {'{"agent": {"name": "A"}, "name": " B\\u00e9\\n"} ': " Bé\n", '{"name": ""}': ""}
-    lacking = ['{"agent": {"name": "A"}}', '{"name": null}', '[{"name": "A"}]', "{'name': 'A'}", '{"name": "A"} x', None]
+    lacking = ['{"agent": {"name": "A"}}', '{"name": null}', None]
+    lacking += ['[{"name": "A"}]', "{'name': 'A'}", '{"name": "A"} x']
     names = applied(spark, lambda record: json_member(record, "name"), [*found, *lacking])
     assert names == [*found.values(), *[None] * len(lacking)]
 

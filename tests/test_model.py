@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN, PROBABILITY
@@ -15,7 +16,7 @@ from lotwatch.model.encoding import Encoder
 from lotwatch.model.profiles import PROFILE_FEATURES, demolition_profiles
 from lotwatch.model.risk import RiskModel
 from lotwatch.model.validation import SEARCH_SPACE, Search, out_of_fold_scores
-from lotwatch.plans import modelling
+from lotwatch.plans import modelling, top_list
 from tests import brute_force
 from tests.helpers import rows_of
 
@@ -30,6 +31,13 @@ def scores(model, features) -> dict[str, float]:
     return dict(rows_of(model.score(features), PIN, PROBABILITY))
 
 
+@pytest.fixture(scope="module")
+def riskiest(features, scores) -> list[Row]:
+    """The top list, worked out by hand."""
+    standing = features.where(F.col(LABEL) == 0).collect()
+    return sorted(standing, key=lambda row: (-scores[row.pin14], row.pin14))[:500]
+
+
 @pytest.fixture(scope="module")
 def large_city(data_dir) -> str:
     """A city with enough demolitions for held-out accuracy to mean something."""
@@ -51,14 +59,20 @@ def test_a_saved_model_scores_the_same(spark, model, features, scores, tmp_path)
 
 def test_gaps_and_unseen_values_are_encoded_from_what_training_saw(spark):
     def parcels(*rows):
-        known = spark.createDataFrame(rows, "land_ratio double, community_area string, property_class string, char_ext_wall string")
+        schema = "land_ratio double, community_area string, property_class string, char_ext_wall string"
+        known = spark.createDataFrame(rows, schema)
         return known.withColumns({name: F.lit(None).cast("double") for name in NUMERIC_FEATURES[1:]})
 
-    training = [(1.0, "B", "2-01", "Brick"), (2.0, None, "2-01", "BRICK"), (3.0, "É", "2-01", None), (10.0, "B", "2-01", None)]
+    training = [
+        (1.0, "B", "2-01", "Brick"),
+        (2.0, None, "2-01", "BRICK"),
+        (3.0, "É", "2-01", None),
+        (10.0, "B", "2-01", None),
+    ]
     encoder = Encoder.fit(parcels(*training))
     assert encoder.feature_names[20:] == ["ca_B", "ca_OTHER", "ca_É", "pc_2-01", "ew_BRICK", "ew_Brick", "ew_UNKNOWN"]
 
-    unseen, known = parcels((None, "New", "2-02", "Glass"), (7.0, "É", "2-01", None)).select(encoder.vector()).collect()
+    unseen, known = parcels((None, "New", "2-02", "Glass"), (7.0, "É", "2-01", None)).select(encoder.vector).collect()
     assert unseen[0] == [2.5] + [0] * 19 + [0, 1, 0, 0, 0, 0, 0]
     assert known[0] == [7.0] + [0] * 19 + [0, 0, 1, 1, 0, 0, 1]
 
@@ -101,6 +115,13 @@ def test_held_out_scores_still_rank_demolitions(spark, large_city):
     assert 0.70 < brute_force.roc_auc(scored) < 0.95
 
 
+def test_held_out_metrics_are_humbler_than_in_sample_ones(spark, city, features, scores):
+    report = modelling.held_out_metrics_report(spark, city).first()
+    in_sample = brute_force.roc_auc([(label, scores[pin]) for pin, label in rows_of(features, PIN, LABEL)])
+    assert report.parcel_count == len(scores)
+    assert 0.5 < report.roc_auc < in_sample
+
+
 def test_a_model_from_four_years_earlier_still_ranks_demolitions(spark, large_city):
     scored = rows_of(modelling.out_of_time_backtest(spark, large_city), "training_label", LABEL, PROBABILITY)
     assert any(earlier and not later for earlier, later, _ in scored)
@@ -111,11 +132,12 @@ def test_a_later_snapshot_is_scored_without_retraining(spark, city, features, sc
     later = modelling.score_later_snapshot(spark, city).join(features, PIN).collect()
     assert {row.pin14: row.probability_2023 for row in later} == scores
     assert any(row.probability_2026 != row.probability_2023 for row in later)
-    aged = Counter(row.building_age_2026 - row.building_age for row in later if row.building_age_2026 and row.building_age)
+    with_ages = [row for row in later if row.building_age_2026 and row.building_age]
+    aged = Counter(row.building_age_2026 - row.building_age for row in with_ages)
     assert aged.most_common(1)[0][0] == 3
 
 
-def test_each_scope_is_evaluated_on_its_own_parcels(spark, city, features, scores):
+def test_each_scope_is_evaluated_on_its_own_parcels(spark, city, scores):
     with_condos, without = modelling.condo_scope_comparison(spark, city).orderBy("scope").collect()
     assert with_condos.parcel_count > without.parcel_count == len(scores)
     assert without.tp + without.fp == sum(score >= 0.15 for score in scores.values())
@@ -124,17 +146,53 @@ def test_each_scope_is_evaluated_on_its_own_parcels(spark, city, features, score
         assert row.roc_auc > 0.80
 
 
-def test_the_top_list_profile_counts_the_top_list(spark, city, features, scores):
-    standing = sorted(features.where(F.col(LABEL) == 0).collect(), key=lambda row: (-scores[row.pin14], row.pin14))
-    profile = modelling.model_top_list_profile(spark, city).collect()
+def test_the_top_list_profile_counts_the_top_list(spark, city, scores, riskiest):
+    profile = top_list.model_top_list_profile(spark, city).collect()
     assert sum(row.cohort_count for row in profile) == len(scores)
     for area in profile:
-        listed = [row for row in standing[:500] if (row.community_area or "UNKNOWN") == area.community_area]
+        listed = [row for row in riskiest if (row.community_area or "UNKNOWN") == area.community_area]
         ages = [row.building_age for row in listed if row.building_age is not None]
         assert (area.listed_count, area.corporate_count) == (len(listed), sum(row.is_llc_owner for row in listed))
         assert area.median_building_age == (np.median(ages) if ages else None)
 
 
+def test_the_top_list_is_broken_down_by_class(spark, city, riskiest):
+    segments = top_list.model_top_list_segments(spark, city).where("dimension = 'property_class'")
+    assert dict(rows_of(segments, "segment", "parcel_count")) == Counter(row.property_class for row in riskiest)
+
+
+def test_the_leading_areas_show_their_five_riskiest(spark, city, riskiest):
+    sizes = Counter(row.community_area for row in riskiest if row.community_area)
+    leading = sorted(sizes, key=lambda area: (-sizes[area], area))[:3]
+    expected = [pin for area in leading for pin in [row.pin14 for row in riskiest if row.community_area == area][:5]]
+    found = rows_of(top_list.model_top_parcels_per_area(spark, city), "area_rank", "rank_in_area", PIN)
+    assert [pin for _, _, pin in found] == expected
+
+
+def test_the_top_list_is_compared_with_the_cohort(spark, city, riskiest):
+    compared = top_list.model_top_list_vs_cohort(spark, city).where("measure = 'land_ratio'")
+    cohort, listed = rows_of(compared, "population", "p25", "median", "p75")
+    ratios = [row.land_ratio for row in riskiest if row.land_ratio is not None]
+    assert listed[1:] == pytest.approx(np.quantile(ratios, [0.25, 0.5, 0.75]).tolist())
+    assert listed[2] > cohort[2]
+
+
+def test_the_validation_sample_is_counted_by_area(spark, city, riskiest):
+    counted = rows_of(top_list.validation_sample_by_area(spark, city), "sample_type", "community_area", "parcel_count")
+    alarms = {area: count for kind, area, count in counted if kind == "false_positive"}
+    assert alarms == Counter(row.community_area or "UNKNOWN" for row in riskiest[:10])
+    assert sum(count for _, _, count in counted) == 40
+
+
+def test_reasons_are_each_listed_parcel_s_largest_contributions(spark, city, model, features, riskiest):
+    contributions = dict(rows_of(model.explain(features), PIN, "contributions"))
+    expected = []
+    for rank, row in enumerate(riskiest, start=1):
+        largest = sorted(zip(contributions[row.pin14], model.encoder.feature_names), reverse=True)[:3]
+        expected += [(rank, place, row.pin14, name) for place, (value, name) in enumerate(largest, 1) if value > 0]
+    assert rows_of(top_list.top_list_reasons(spark, city), "risk_rank", "reason_rank", PIN, "feature") == expected
+
+
 def test_the_logistic_yardstick_is_linear_and_balanced(spark, city, model, features):
     _, labels, log_odds, p = map(np.array, zip(*rows_of(modelling.logistic_baseline_scores(spark, city))))
     vectors = np.array([[1, *vector] for _, _, vector in rows_of(model.encoder.design_matrix(features))])

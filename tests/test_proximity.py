@@ -2,10 +2,10 @@ from __future__ import annotations
 
 import json
 import random
-from dataclasses import replace
 from itertools import combinations_with_replacement, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwatch.operators.components import connected_components
 from lotwatch.operators.proximity import cluster_by_distance, count_within
@@ -17,16 +17,19 @@ from tests.helpers import demolition, parcel, permit, point, rectangle, ring, ro
 
 def clusters_of(sites: list[tuple], max_ft: float) -> list[tuple]:
     pairs = combinations_with_replacement(sites, 2)
-    return brute_force.components((a, b) for (a, ax, ay), (b, bx, by) in pairs if (ax - bx) ** 2 + (ay - by) ** 2 <= max_ft**2)
+    neighbours = [(a, b) for (a, ax, ay), (b, bx, by) in pairs if (ax - bx) ** 2 + (ay - by) ** 2 <= max_ft**2]
+    return brute_force.components(neighbours)
 
 
 def test_events_count_once_per_shape_however_their_points_repeat(spark):
     chance = random.Random(2)
     places = [point(chance.randrange(0, 400, 5), chance.randrange(0, 400, 5)) for _ in range(12)]
-    events = [permit(chance.choice([None, *map(str, range(80))]), at=chance.choice([None, *places])) for _ in range(200)]
+    names = [None, *map(str, range(80))]
+    events = [permit(chance.choice(names), at=chance.choice([None, *places])) for _ in range(200)]
     shapes = [{"pin14": str(x), "geom": [[ring((x, 100), (x + 30, 120), (x, 250))]]} for x in range(-200, 600, 40)]
 
-    counts = count_within(table(spark, "permits", events), "permit_", "geom_3435", table(spark, "parcel_shapes", shapes), "geom", 100)
+    permits, lots = table(spark, "permits", events), table(spark, "parcel_shapes", shapes)
+    counts = count_within(permits, "permit_", "geom_3435", lots, "geom", 100, {"all": F.lit(True)})
 
     expected = []
     for shape in shapes:
@@ -41,13 +44,15 @@ def test_estimated_counts_lie_between_those_of_a_smaller_and_a_larger_radius(spa
     estate = [[rectangle(0, 300, 2_000, 1_500)]]
     parcels = [*map(parcel, range(30)), parcel(30, geom_2025=estate), parcel(31, geom_2025=[]), parcel(900)]
     permits = [
-        demolition(str(chance.randrange(400)), "2023-01-01", at=point(chance.uniform(-2e3, 5e3), chance.uniform(-2e3, 3e3)))
+        demolition(
+            str(chance.randrange(400)), "2023-01-01", at=point(chance.uniform(-2e3, 5e3), chance.uniform(-2e3, 3e3))
+        )
         for _ in range(500)
     ]
     folder = write_sources(tmp_path, parcels=parcels, permits=[*permits, demolition("unplaced", "2023-01-01")])
 
     estimates = dict(rows_of(geography.approx_nearby_demolitions(spark, folder)))
-    low, high = (dict(rows_of(geography.nearby_demolitions(spark, folder, replace(Study(), radius_ft=r)))) for r in (1476, 1804))
+    low, high = (dict(rows_of(geography.nearby_demolitions(spark, folder, Study(radius_ft=r)))) for r in (1476, 1804))
     assert set(estimates) == {row["pin14"] for row in parcels} - {"P31"}
     assert all(low.get(pin, 0) <= estimate <= high.get(pin, 0) for pin, estimate in estimates.items())
 
@@ -70,14 +75,19 @@ def test_site_groups_equal_brute_force(spark, city):
 def test_junk_lists_name_no_site(spark, tmp_path):
     lists = ['["b", null, "c"]', '["c", "a", "a"]', '["z"]', "[null]", "[]", "junk", '"q"', None]
     folder = write_sources(tmp_path, permits=[permit(None, None, None, pins=text) for text in lists])
-    assert rows_of(linking.permit_site_groups(spark, folder)) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("z", "z", 1)]
+    sites = rows_of(linking.permit_site_groups(spark, folder))
+    assert sites == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("z", "z", 1)]
 
 
 @pytest.mark.parametrize("max_comparisons", [1024, 2])
 def test_clusters_equal_brute_force_whether_cells_count_as_sparse_or_crowded(spark, max_comparisons):
     chance = random.Random(5)
     centres = [(chance.randrange(-3_000, 3_000), chance.randrange(-3_000, 3_000)) for _ in range(60)]
-    sites = [(f"B{i}-{j}", x + chance.randrange(150), y + chance.randrange(150)) for i, (x, y) in enumerate(centres) for j in range(8)]
+    sites = [
+        (f"B{i}-{j}", x + chance.randrange(150), y + chance.randrange(150))
+        for i, (x, y) in enumerate(centres)
+        for j in range(8)
+    ]
     sites += [("exact", 9_000, 0), ("tied", 9_300, 400), ("apart", 9_300, 901), ("two", 0, 9_000), ("two", 9_000, -10)]
     events = table(spark, "permits", [permit(name, at=point(x, y)) for name, x, y in [*sites, (None, 9_300, 650)]])
 

@@ -26,7 +26,8 @@ def all_metrics() -> metrics.Metrics:
 
 def random_scores(count: int, digits: int) -> list[tuple[int, float]]:
     chance = random.Random(6)
-    return [(int(chance.random() < score), round(score, digits)) for score in (chance.random() ** 3 for _ in range(count))]
+    scores = (chance.random() ** 3 for _ in range(count))
+    return [(int(chance.random() < score), round(score, digits)) for score in scores]
 
 
 def assert_estimates_quantile(estimate: float, values: list[float], q: float) -> None:

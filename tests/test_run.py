@@ -50,7 +50,8 @@ def test_the_top_list_holds_the_riskiest_standing_parcels_with_their_gaps(result
     standing.sort(key=lambda row: (-row[PROBABILITY], row[PIN]))
     written = read_rows(result.outputs.path("top500"))
     assert tuple(written[0]) == TOP_LIST_COLUMNS
-    assert [(row[PIN], float(row[PROBABILITY])) for row in written] == [(r[PIN], r[PROBABILITY]) for r in standing[:500]]
+    expected = [(row[PIN], row[PROBABILITY]) for row in standing[:500]]
+    assert [(row[PIN], float(row[PROBABILITY])) for row in written] == expected
     assert [row["sale_price"] == "nan" for row in written] == [row.sale_price is None for row in standing[:500]]
 
 
@@ -67,7 +68,8 @@ def test_the_report_measures_the_scores_and_lists_the_numeric_importances(result
     assert (report["parcel_count"], report["outcome_end"]) == (len(scored), "2026-12-31")
     assert report["roc_auc"] == pytest.approx(brute_force.roc_auc(scored))
 
-    importances = [(row["feature"], float(row["mean_abs_shap"])) for row in read_rows(result.outputs.path("importance"))]
+    written = read_rows(result.outputs.path("importance"))
+    importances = [(row["feature"], float(row["mean_abs_shap"])) for row in written]
     assert importances == sorted(importances, key=lambda row: (-row[1], row[0]))
     assert {name for name, _ in importances} == set(result.model.encoder.feature_names)
     listed = [(row["feature"], row["mean_abs_shap"]) for row in report["importances"]]
@@ -103,7 +105,8 @@ def test_a_timestamped_run_can_reuse_the_importances_of_an_earlier_one(spark, vi
     saved = 'feature,mean_abs_shap\n"ca_É, +x",0.5\nland_ratio,0.25\n'
     (tmp_path / "importance_20200101_000000.csv").write_text(saved, encoding="utf-8")
     sources = SourceFolder(spark, village)
-    result = run_risk_job(sources, str(tmp_path), reuse_importance=True, timestamp=True, started_at=datetime(2021, 2, 3))
+    started_at = datetime(2021, 2, 3)
+    result = run_risk_job(sources, str(tmp_path), reuse_importance=True, timestamp=True, started_at=started_at)
     assert rows_of(result.importance) == [("ca_É, +x", False, 0.5, 1), ("land_ratio", True, 0.25, 2)]
     assert (tmp_path / "importance_20210203_000000.csv").read_text(encoding="utf-8") == saved
 

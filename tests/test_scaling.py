@@ -22,7 +22,13 @@ def executed_plan(df: DataFrame) -> str:
 
 
 @pytest.mark.parametrize(
-    "query", [linking.permit_parcel_links, geography.nearby_demolitions, geography.area_demolition_counts, parcels.parcel_zoning]
+    "query",
+    [
+        linking.permit_parcel_links,
+        geography.nearby_demolitions,
+        geography.area_demolition_counts,
+        parcels.parcel_zoning,
+    ],
 )
 def test_joins_work_by_shuffling_on_keys_and_stay_in_the_jvm(spark, city, like_a_cluster, query):
     plan = executed_plan(query(spark, city))

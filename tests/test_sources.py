@@ -21,7 +21,8 @@ from tests.helpers import demolition, parcel, permit, rows_of, write_sources
 from tests.messy_town import messy_town
 
 # Awkward text, made up for the test.
-TEXTS = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "cr\r", "#x", "Öl", "x" * 50_000]
+TEXTS = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "#x", "Öl", "x" * 50_000]
+TEXTS += ["two\nlines", "cr\r\nlf", "cr\r"]
 
 
 @pytest.mark.parametrize(
@@ -59,7 +60,8 @@ def test_the_audit_counts_nulls_and_blanks(spark, tmp_path):
 
 def test_csv_reads_back_exactly_and_in_order(spark, tmp_path, like_a_cluster):
     rows = [(i, text, 0.1 * i**9) for i, text in enumerate(TEXTS)] + [(97, None, None)]
-    table = spark.createDataFrame([*rows, (98, "", -0.5), (99, "nan", None)][::-1], "id int, text string, number double")
+    written = [*rows, (98, "", -0.5), (99, "nan", None)]
+    table = spark.createDataFrame(written[::-1], "id int, text string, number double")
     folder = write_table_csv(table, str(tmp_path / "table"), "id")
     write_list_csv(table, str(tmp_path / "list.csv"), "id", table.columns)
 
@@ -114,7 +116,8 @@ def test_a_keyed_table_applies_upserts_and_removals_across_compactions(spark, tm
     for number, changes in enumerate(batches):
         table = KeyedTable(spark, str(tmp_path), "key string, value int")
         before = sorted(expected.items())
-        rows = spark.createDataFrame([(k, v, v is None) for k, v in changes.items()], "key string, value int, gone boolean")
+        marked = [(key, value, value is None) for key, value in changes.items()]
+        rows = spark.createDataFrame(marked, "key string, value int, gone boolean")
         table.upsert(rows, number, removed="gone")
         table.upsert(rows.fillna(7), number)
         expected = {key: value for key, value in (expected | changes).items() if value is not None}

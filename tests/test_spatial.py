@@ -5,6 +5,7 @@ import random
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotwatch.operators import spatial
 from lotwatch.sources.schemas import POINT, SHAPE
@@ -53,7 +54,7 @@ def spots() -> list[dict]:
 @pytest.fixture(scope="module")
 def measured(spots) -> list[tuple]:
     """Per point and shape: the exact squared distance, and whether the point is off the boundary."""
-    gaps = [(i, name, brute_force.squared_gap(spot, shape)) for i, spot in enumerate(spots) for name, shape in SHAPES.items()]
+    gaps = [(i, name, brute_force.squared_gap(spot, SHAPES[name])) for i, spot in enumerate(spots) for name in SHAPES]
     return [(i, name, 0 if brute_force.is_within(spots[i], SHAPES[name]) else gap, gap > 0) for i, name, gap in gaps]
 
 
@@ -77,6 +78,12 @@ def test_containment_excludes_the_boundary_and_holes(spark):
     assert rows_of(inside, "id") == [(0,)]
 
 
+def test_fields_of_the_point_can_be_picked_from_the_pairs(spark):
+    spots = points_frame(spark, [point(4, 2)]).withColumn("note", F.lit("kept")).checkpoint()
+    pairs = spatial.distance_join(spots, "spot", shapes_frame(spark, {"ell": [[ELL]]}), "geom", 5)
+    assert rows_of(pairs, "spot.x", "spot.y", "note", "name", "distance_ft") == [(4, 2, "kept", "ell", 1)]
+
+
 def test_missing_and_malformed_geometry_does_not_stop_a_join(spark):
     nan, huge = float("nan"), 1e300
     broken = [None, [], [[]], [[[]]], [None], [[None]], [[[None]]], [[[point(1, 1)]]], [[ELL[:-2]]]]
@@ -84,7 +91,8 @@ def test_missing_and_malformed_geometry_does_not_stop_a_join(spark):
     shapes = shapes_frame(spark, {"square": SHAPES["square"]} | {str(i): shape for i, shape in enumerate(broken)})
     spots = points_frame(spark, [point(5, 5), None, point(None, 5), point(nan, 5), point(huge, -huge)])
 
-    for pairs in (spatial.intersects_join(spots, "spot", shapes, "geom"), spatial.distance_join(spots, "spot", shapes, "geom", 10)):
+    inputs = (spots, "spot", shapes, "geom")
+    for pairs in (spatial.intersects_join(*inputs), spatial.distance_join(*inputs, 10)):
         found = rows_of(pairs, "id", "name")
         assert (0, "square") in found and {i for i, _ in found} == {0}
     assert ("square",) in rows_of(spatial.with_centroid(shapes, "geom"), "name")
@@ -111,4 +119,5 @@ def test_centroid_is_the_centre_of_mass(spark):
         ("two_pieces", 8.0, 0.5, 4.0),
         ("rectangle", -1.5, 2.5, 15.0),
     ]
-    assert_same_rows(rows_of(spatial.with_centroid(shapes_frame(spark, shapes), "geom"), "name", "centroid.*"), expected)
+    centred = spatial.with_centroid(shapes_frame(spark, shapes), "geom")
+    assert_same_rows(rows_of(centred, "name", "centroid.*"), expected)

@@ -15,7 +15,17 @@ from lotwatch.plans import streams
 from lotwatch.sources.store import KeyedTable
 from lotwatch.sources.tables import SourceFolder
 from lotwatch.streaming.assessments import current_assessments, merge_roll
-from tests.helpers import arrow_table, assert_matches_sql, demolition, lot, on_lot, parcel, permit, rows_of, write_sources
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    demolition,
+    lot,
+    on_lot,
+    parcel,
+    permit,
+    rows_of,
+    write_sources,
+)
 from tests.messy_town import messy_town
 
 STREAMED_TABLES = {
@@ -74,7 +84,8 @@ def test_a_label_goes_when_its_only_link_is_withdrawn(spark, tmp_path):
 def test_a_withdrawn_renovation_takes_its_date_and_cost_along(spark, tmp_path):
     feed = Feed(spark, tmp_path, "stream_renovation_features", parcels=[parcel(0)])
     firm = permit("firm", "2019-12-31", address="0 MAIN ST", cost=5.0)
-    assert rows_of(feed.deliver([firm, permit("A", "2022-12-31", at=on_lot(0), cost=70.0)])) == [("P0", date(2022, 12, 31), 1.0, 75.0)]
+    located = permit("A", "2022-12-31", at=on_lot(0), cost=70.0)
+    assert rows_of(feed.deliver([firm, located])) == [("P0", date(2022, 12, 31), 1.0, 75.0)]
     assert rows_of(feed.deliver([firm, permit("A", pins="[]")])) == [("P0", date(2019, 12, 31), 4.0, 5.0)]
 
 
