@@ -12,6 +12,7 @@ spot, as in PLANET (Panda et al., 2009). Both ways grow exactly the same trees.
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -36,6 +37,7 @@ send_with_tasks(__name__)
 MAX_ROWS_IN_ONE_TASK = 500_000
 ROWS_PER_BLOCK = 65_536
 TREES_PER_CHECKPOINT = 25
+HISTOGRAMS_PER_MERGE = 64
 CONCURRENT_FITS = 4
 
 _BINNED = "fold int, bins binary, label binary, draw binary"
@@ -158,6 +160,7 @@ class _SpreadRows:
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
         self._steps: tuple[Callable[[Block], None], ...] = ()
         self._trees = 0
+        self._merge_levels = math.ceil(math.log(blocks.getNumPartitions() + 1, HISTOGRAMS_PER_MERGE))
 
     def start_tree(self, salt: int, row_share: float, positive_weight: float) -> None:
         self._steps = (methodcaller("start_tree", salt, row_share, positive_weight),)
@@ -167,7 +170,7 @@ class _SpreadRows:
 
     def histograms(self, wanted: np.ndarray) -> np.ndarray:
         blocks = self._cached[-1].map(partial(_after, self._steps))
-        total = blocks.map(methodcaller("histograms", wanted)).treeReduce(np.add)
+        total = blocks.map(methodcaller("histograms", wanted)).treeReduce(np.add, self._merge_levels)
         self.release(keep=1)
         return total
 

@@ -29,7 +29,7 @@ def running_totals(
     ranged = ranged.withColumn("_part", F.struct("_range", *by))
 
     # These windows see one row per range, not the group's rows.
-    group = Window.partitionBy(F.struct(F.col("_part._range") >= 0, *(f"_part.{c}" for c in by)))
+    group = Window.partitionBy(*(f"_part.{column}" for column in by))
     earlier = group.orderBy("_part._range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_part")

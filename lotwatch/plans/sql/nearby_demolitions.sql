@@ -1,4 +1,4 @@
--- uses: stream_nearby_permit_counts
+-- uses: nearby_permit_counts
 SELECT pin14, nearby_demo_count_2yr
-FROM stream_nearby_permit_counts
+FROM nearby_permit_counts
 WHERE nearby_demo_count_2yr > 0

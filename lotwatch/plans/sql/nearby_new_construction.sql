@@ -1,4 +1,4 @@
--- uses: stream_nearby_permit_counts
+-- uses: nearby_permit_counts
 SELECT pin14, nearby_new_construction_count
-FROM stream_nearby_permit_counts
+FROM nearby_permit_counts
 WHERE nearby_new_construction_count > 0

@@ -8,7 +8,8 @@ from lotwatch.features import distress, sales
 from lotwatch.features.cohort import active_parcels
 from lotwatch.features.columns import PIN
 from lotwatch.operators.temporal import latest_per_key
-from lotwatch.sources.store import BatchLog, KeyedTable
+from lotwatch.session import scratch_folder
+from lotwatch.sources.store import KeyedTable
 from lotwatch.streaming.runner import StreamJob
 from lotwatch.study import Study
 
@@ -18,11 +19,13 @@ def violation_stream(violations: DataFrame, parcels: DataFrame, folder: str, stu
     spark = parcels.sparkSession
     schema = "pin14 string, violation_count_5yr long, open_violation_count long, has_open_violation int"
     result = KeyedTable(spark, f"{folder}/result", schema)
-    changed_addresses = BatchLog(spark, f"{folder}/addresses")
 
     def merge(by_address: DataFrame, batch: int) -> None:
-        # Once stored, the batch has a known size, and a small one spares the parcels a shuffle.
-        stored = changed_addresses.append(batch, by_address)
+        # Spark plans a stateful stream's batches without adaptive execution. Handing the changed
+        # addresses to the main session lets the join split a crowded one.
+        changed = scratch_folder(spark, "addresses")
+        by_address.write.parquet(changed)
+        stored = spark.read.schema(by_address.schema).parquet(changed)
         result.upsert(distress.violations_by_parcel(stored, active_parcels(parcels, study)), batch)
 
     return StreamJob(distress.violations_by_address(violations, study.alone), merge, result, folder)

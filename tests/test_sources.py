@@ -110,7 +110,7 @@ def test_an_unfinished_version_is_never_current(spark, tmp_path):
 
 
 def test_a_keyed_table_applies_upserts_and_removals_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(store, "COMPACT_AFTER", 1)
     batches = [{"a": 1, "b": 9}, {"b": 2, "c": 3}, {"a": None}, {"c": None, "d": 4}, {"a": 0}]
     expected = {}
     for number, changes in enumerate(batches):
@@ -123,4 +123,4 @@ def test_a_keyed_table_applies_upserts_and_removals_across_compactions(spark, tm
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert rows_of(table.read()) == sorted(expected.items())
         assert rows_of(table.read(before=number)) == before
-    assert Counter(path.parent.name for path in tmp_path.glob("*/0*")) == {"changes": 5, "compacted": 2}
+    assert Counter(path.parent.name for path in tmp_path.glob("*/0*")) == {"batches": 5, "compacted": 3}

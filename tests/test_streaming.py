@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from lotwatch.features import codes
 from lotwatch.plans import streams
+from lotwatch.sources import store
 from lotwatch.sources.store import KeyedTable
 from lotwatch.sources.tables import SourceFolder
 from lotwatch.streaming.assessments import current_assessments, merge_roll
@@ -55,6 +56,7 @@ class Feed:
 
 @pytest.mark.parametrize("query", STREAMED_TABLES)
 def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 1)
     town = messy_town(seed=1)
     arrivals = town.pop(STREAMED_TABLES[query])
     random.Random(9).shuffle(arrivals)
