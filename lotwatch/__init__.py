@@ -1,3 +1,23 @@
 """Lotwatch ranks a city's land parcels by their risk of demolition, on Apache Spark."""
 
+from lotwatch.features.table import build_feature_table, labelled_features
+from lotwatch.model.growth import BoostSettings
+from lotwatch.model.risk import RiskModel
+from lotwatch.run import run_risk_job
+from lotwatch.session import create_session
+from lotwatch.sources.tables import SourceFolder
+from lotwatch.study import DateRange, Study
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "BoostSettings",
+    "DateRange",
+    "RiskModel",
+    "SourceFolder",
+    "Study",
+    "build_feature_table",
+    "create_session",
+    "labelled_features",
+    "run_risk_job",
+]

@@ -6,6 +6,7 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,7 @@ from lotwatch.run import run_risk_job
 from lotwatch.session import create_session, scratch_folder
 from lotwatch.sources.database import Database, land_sources
 from lotwatch.sources.tables import SourceFolder
-from lotwatch.study import Study
+from lotwatch.study import DateRange, Study
 
 # The database login comes from the environment, which keeps it out of the list of processes.
 LOGIN_VARIABLES = {"user": "LOTWATCH_DB_USER", "password": "LOTWATCH_DB_PASSWORD"}
@@ -34,6 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         city=options.city,
         snapshot_year=options.snapshot_year,
         baseline_year=options.baseline_year,
+        outcome=options.outcome and DateRange(*options.outcome),
         nearby_by_area=options.nearby_by_area,
     )
     result = run_risk_job(
@@ -69,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--city", default=Study.city, help="the city, as the roll spells it")
     add("--snapshot-year", type=int, default=Study.snapshot_year, help="describe parcels as of this year's end")
     add("--baseline-year", type=int, default=Study.baseline_year, help="measure value changes from this year")
+    add("--outcome", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="the days that set the label")
     add("--nearby-by-area", action="store_true", help="count nearby demolitions per neighbourhood")
     add("--trees", type=int, default=BoostSettings.n_estimators, help="the number of trees, unless tuning")
     add("--save-model", metavar="FILE", help="also save the trained model")

@@ -34,6 +34,7 @@ ADDRESS, PIN_LIST, LOCATION = "address", "pin_list", "location"
 TARGET = ["tier", "target"]
 NUMBER = "permit_"
 POINT = "geom_3435"
+LINKING_COLUMNS = (NUMBER, "address", "pins_jsonb", POINT)
 
 
 @dataclass(frozen=True)

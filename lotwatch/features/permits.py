@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lotwatch.features import codes
 from lotwatch.features.columns import LABEL, PIN
-from lotwatch.features.linkage import NUMBER, Targets, link_events, summarise_links, to_parcels
+from lotwatch.features.linkage import LINKING_COLUMNS, NUMBER, Targets, link_events, summarise_links, to_parcels
 from lotwatch.functions.numbers import nan_to_null, to_cents
 from lotwatch.operators.temporal import SNAPSHOT_YEAR, events_in_window
+from lotwatch.session import materialize
 from lotwatch.study import LOOKBACK_YEARS, Study
 
 DAYS_PER_YEAR = 365.25
@@ -33,7 +34,9 @@ def demolition_labels(
 ) -> DataFrame:
     """Per snapshot year, the PINs linked to a demolition permit of its outcome window."""
     targets = Targets.on_map(active, parcel_shapes)
-    links = link_events(outcome_permits(permits, study), targets, [], scope=[SNAPSHOT_YEAR])
+    # Linking reads its input several times, and demolitions are a sliver of the largest table.
+    demolitions = materialize(outcome_permits(permits, study).select(SNAPSHOT_YEAR, *LINKING_COLUMNS))
+    links = link_events(demolitions, targets, [], scope=[SNAPSHOT_YEAR])
     demolished = to_parcels(links.distinct(), targets).select(PIN, SNAPSHOT_YEAR).distinct()
     return demolished.withColumn(LABEL, F.lit(1))
 

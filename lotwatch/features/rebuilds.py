@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.features.columns import PIN
-from lotwatch.features.linkage import NUMBER, TARGET, Targets, link_events, numbered, to_parcels
+from lotwatch.features.linkage import LINKING_COLUMNS, NUMBER, TARGET, Targets, link_events, numbered, to_parcels
 from lotwatch.features.permits import is_demolition, is_new_construction
 from lotwatch.operators.frames import skew_join
 from lotwatch.session import materialize
@@ -31,7 +31,8 @@ def teardown_rebuilds(permits: DataFrame, targets: Targets) -> DataFrame:
         )
         .withColumn("calendar", F.md5(F.col("days").cast("string")))
     )
-    links = link_events(skew_join(permits, works, [NUMBER], "left_semi"), targets, [NUMBER])
+    rows = materialize(skew_join(permits.select(*LINKING_COLUMNS), works, [NUMBER], "left_semi"))
+    links = link_events(rows, targets, [NUMBER])
     per_target = materialize(
         skew_join(links, works, [NUMBER]).groupBy(*TARGET, "calendar").agg(_earliest("demolished_on"))
     )

@@ -56,9 +56,9 @@ def demolition_profiles(features: DataFrame, seed: int = SEED) -> DataFrame:
         clustered = rows.withColumn("cluster", F.lit(0))
 
     mean = F.array(*(F.avg(F.col("standardised")[i]) for i in range(len(PROFILE_FEATURES))))
-    groups = clustered.groupBy("cluster").agg(mean.alias("mean"), F.min(PIN).alias("first_pin"))
+    two_groups = clustered.groupBy("cluster").agg(mean.alias("mean"), F.min(PIN).alias("first_pin"))
     squares = F.zip_with("standardised", "mean", lambda value, centre: (value - centre) ** 2)
-    return clustered.join(F.broadcast(groups), "cluster").select(
+    return clustered.join(F.broadcast(two_groups), "cluster").select(
         PIN,
         "standardised",
         (F.col("first_pin") != rows.agg(F.min(PIN)).scalar()).cast("int").alias("profile"),

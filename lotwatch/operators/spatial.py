@@ -37,7 +37,7 @@ FEW_EDGES = 12
 
 # What a cell's row and one of its edges take in memory. Spark's broadcast threshold is meant for
 # compressed bytes.
-CELL_BYTES = 160
+CELL_BYTES = 128
 EDGE_BYTES = 48
 COMPRESSION_RATIO = 6
 
@@ -157,7 +157,7 @@ def _candidates(
         probes = probes.selectExpr("*", "floor(_y / _size) AS _row", "floor(_x / _size) AS _column")
         return probes.join(cells.where(F.col("_size").isin(sizes)).hint(strategy), cell)
 
-    strategies = _join_strategies(_on_grid(shapes, shape, finest, pad)) or {"broadcast": [finest]}
+    strategies = _join_strategies(shapes, shape, finest, pad) or {"broadcast": [finest]}
     pairs = union_all(join(strategy, sizes) for strategy, sizes in strategies.items())
     return pairs.where(f"{_BOX_DISTANCE} <= {pad}").drop(*cell)
 
@@ -178,14 +178,23 @@ def _on_grid(shapes: DataFrame, shape: str, finest: int, pad: str) -> DataFrame:
     )
 
 
-def _join_strategies(gridded: DataFrame) -> dict[str, list[int]]:
+def _join_strategies(shapes: DataFrame, shape: str, finest: int, pad: str) -> dict[str, list[int]]:
     """The cell sizes in use, of which there are 25 at most, under the join hint that suits them."""
-    # At worst each column of cells holds every edge, and each cell a few that it could have shed.
-    per_column = f"if(_rectangle, 0, _vertex_count + size(_rows) * least(_vertex_count, {FEW_EDGES}D))"
-    footprint = F.expr(f"sum(size(_columns) * (size(_rows) * {CELL_BYTES}D + {per_column} * {EDGE_BYTES}))")
-    levels = gridded.groupBy("_size").agg(footprint).collect()
+    # A cell holds at most the edges level with its row, or a few that were not worth sorting out.
+    rows_spanned = f"floor((greatest(e.y1, e.y2) + {pad}) / _size) - ceil((least(e.y1, e.y2) - {pad}) / _size) + 2"
+    level_edges = f"coalesce(aggregate(_edges, 0D, (sum, e) -> sum + coalesce({rows_spanned}, 0)), 0)"
+    few_edges = f"if(_rectangle, 0, least(_vertex_count, {FEW_EDGES}))"
+    carried = "".join(f" + zeroifnull(octet_length(string(`{name}`)))" for name in shapes.columns if name != shape)
+    per_cell = f"({CELL_BYTES}D + {few_edges} * {EDGE_BYTES}{carried})"
+    levels = (
+        _on_grid(shapes, shape, finest, pad)
+        .withColumn("_edges", F.when(F.col("_vertex_count") > FEW_EDGES, geometry.edges_of(shape)))
+        .groupBy("_size")
+        .agg(F.expr(f"sum(size(_columns) * (size(_rows) * {per_cell} + {level_edges} * {EDGE_BYTES}))"))
+        .collect()
+    )
 
-    budget = COMPRESSION_RATIO * broadcast_threshold(gridded.sparkSession)
+    budget = COMPRESSION_RATIO * broadcast_threshold(shapes.sparkSession)
     strategies: dict[str, list[int]] = {}
     for size, needed in sorted(levels, key=lambda level: level[1]):
         budget -= needed

@@ -11,8 +11,8 @@ from lotwatch.features.table import labelled_features
 from lotwatch.session import create_session
 from lotwatch.sources.tables import SourceFolder
 from lotwatch.study import Study
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import write_sources
+from tests.messy_town import messy_town
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +49,22 @@ def features(spark: SparkSession, city: str) -> DataFrame:
     return labelled_features(SourceFolder(spark, city), Study())
 
 
+@pytest.fixture(scope="session")
+def town(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A source folder with the made-up, deliberately messy town."""
+    return write_sources(tmp_path_factory.mktemp("town"), **messy_town())
+
+
+@pytest.fixture(scope="session")
+def town_features(spark: SparkSession, town: str) -> DataFrame:
+    return labelled_features(SourceFolder(spark, town), Study())
+
+
+@pytest.fixture(params=["city", "town"])
+def either_place(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """A function that changes session settings until the test ends."""

@@ -89,6 +89,20 @@ def test_rows_spread_over_tasks_grow_the_very_same_trees(matrix, monkeypatch):
         assert_same_trees(together, apart)
 
 
+def test_training_survives_the_loss_of_every_cached_block(spark, matrix, monkeypatch):
+    descend = boosting._SpreadRows.descend
+
+    def lose_the_cache_and_descend(*args) -> None:
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        descend(*args)
+
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting._SpreadRows, "descend", lose_the_cache_and_descend)
+    fit = Fit(BoostSettings(4, 2), WEIGHT)
+    assert_same_trees(*fitted(matrix, fit, max_rows_in_one_task=0), *fitted(matrix, fit))
+
+
 def test_a_held_out_fold_has_no_influence(matrix):
     fit = Fit(BoostSettings(10, 3), WEIGHT)
     assert_same_trees(*fitted(matrix, replace(fit, held_out_fold=2)), *fitted(matrix.where("fold != 2"), fit))

@@ -125,13 +125,13 @@ def test_records_after_the_snapshot_change_nothing_but_the_label(spark, city, fe
     assert rows_of(build_feature_table(sources, Study(), columns)) == rows_of(features, *columns)
 
 
-def test_each_year_of_the_panel_is_the_feature_table_of_that_year(spark, city):
-    panel = preparation.snapshot_panel(spark, city)
+def test_each_year_of_the_panel_is_the_feature_table_of_that_year(spark, town):
+    panel = preparation.snapshot_panel(spark, town)
     statement = sql.statement("parcel_feature_table").replace("_year = 2018", "_year = (2000 + 18)")
     expected = []
     for year in range(2019, 2024):
         shifted = re.sub(r"\b20(18|22|23|24|26)\b", lambda found: str(int(found[0]) + year - 2023), statement)
-        expected += run_sql(city, f"SELECT {year}, {', '.join(panel.columns[1:])} FROM ({shifted})")[1]
+        expected += run_sql(town, f"SELECT {year}, {', '.join(panel.columns[1:])} FROM ({shifted})")[1]
     assert_same_rows(rows_of(panel), expected)
 
 

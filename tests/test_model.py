@@ -1,4 +1,4 @@
-"""The demolition model on the sample city, with its default settings."""
+"""The demolition model with its default settings: its laws on the messy town, its accuracy on the sample city."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN, PROBABILITY
@@ -16,9 +16,14 @@ from lotwatch.model.encoding import Encoder
 from lotwatch.model.profiles import PROFILE_FEATURES, demolition_profiles
 from lotwatch.model.risk import RiskModel
 from lotwatch.model.validation import SEARCH_SPACE, Search, out_of_fold_scores
-from lotwatch.plans import modelling, top_list
+from lotwatch.plans import modelling, sql, top_list
 from tests import brute_force
-from tests.helpers import rows_of
+from tests.helpers import rows_of, run_sql
+
+
+@pytest.fixture(scope="module")
+def features(town_features) -> DataFrame:
+    return town_features
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +49,8 @@ def large_city(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
-def test_training_is_repeatable_and_fits_the_labels(spark, city, scores):
-    found = rows_of(modelling.model_parcel_scores(spark, city))
+def test_training_is_repeatable_and_fits_the_labels(spark, town, scores):
+    found = rows_of(modelling.model_parcel_scores(spark, town))
     assert {pin: probability for pin, _, probability in found} == scores
     assert brute_force.roc_auc([row[1:] for row in found]) > 0.80
 
@@ -85,8 +90,8 @@ def test_too_few_of_a_label_are_refused(features):
         out_of_fold_scores(standing.union(features.where(F.col(LABEL) == 1).limit(2)))
 
 
-def test_attributions_add_up_to_the_scores(spark, city, model, scores):
-    explained = modelling.parcel_attributions(spark, city).collect()
+def test_attributions_add_up_to_the_scores(spark, town, model, scores):
+    explained = modelling.parcel_attributions(spark, town).collect()
     assert {row.pin14: row.demolition_probability for row in explained} == scores
     assert len({row.base_value for row in explained}) == 1
     for row in explained:
@@ -94,20 +99,21 @@ def test_attributions_add_up_to_the_scores(spark, city, model, scores):
         assert row.base_value + sum(row.contributions) == pytest.approx(row.log_odds, abs=1e-9)
 
 
-def test_boosting_lowers_the_loss(spark, city, scores):
-    progress = rows_of(modelling.boosting_progress(spark, city), "tree_count", "parcel_count", "weighted_loss")
+def test_boosting_lowers_the_loss(spark, town, scores):
+    progress = rows_of(modelling.boosting_progress(spark, town), "tree_count", "parcel_count", "weighted_loss")
     assert [row[:2] for row in progress] == [(count, len(scores)) for count in range(1, 501)]
     assert 0 < progress[-1][2] < progress[0][2] < math.log(2)
 
 
-def test_the_search_ranks_distinct_settings_on_the_tuning_sample(spark, city, features):
+def test_the_search_ranks_distinct_settings_on_the_tuning_sample(spark, city):
     ranked = rows_of(modelling.hyperparameter_search(spark, city))
     assert [row[0] for row in ranked] == list(range(1, 21))
     assert {row[1:7] for row in ranked} == {tuple(getattr(s, name) for name in SEARCH_SPACE) for s in Search().draw()}
     assert len(set(Search().draw())) == 20
     precisions = [row[7] for row in ranked]
     assert precisions == sorted(precisions, reverse=True) and 1 / 11 < precisions[0] < 1
-    assert {row[8] for row in ranked} == {11 * features.where(F.col(LABEL) == 1).count()}
+    _, [(_, demolished, *_)] = run_sql(city, sql.statement("class_balance"))
+    assert {row[8] for row in ranked} == {11 * demolished}
 
 
 def test_held_out_scores_still_rank_demolitions(spark, large_city):
@@ -115,11 +121,21 @@ def test_held_out_scores_still_rank_demolitions(spark, large_city):
     assert 0.70 < brute_force.roc_auc(scored) < 0.95
 
 
-def test_held_out_metrics_are_humbler_than_in_sample_ones(spark, city, features, scores):
-    report = modelling.held_out_metrics_report(spark, city).first()
-    in_sample = brute_force.roc_auc([(label, scores[pin]) for pin, label in rows_of(features, PIN, LABEL)])
-    assert report.parcel_count == len(scores)
-    assert 0.5 < report.roc_auc < in_sample
+def test_in_sample_figures_are_high_and_held_out_ones_humbler(spark, city):
+    trees, linear = (
+        brute_force.roc_auc(rows_of(query(spark, city), LABEL, PROBABILITY))
+        for query in (modelling.model_parcel_scores, modelling.logistic_baseline_scores)
+    )
+    assert trees > 0.80 and linear > 0.75
+    assert 0.5 < modelling.held_out_metrics_report(spark, city).first().roc_auc < trees
+
+
+def test_each_fold_is_scored_by_the_model_of_the_other_two(spark, town, model, features):
+    scored = modelling.out_of_fold_scores(spark, town).checkpoint()
+    folded = features.join(scored.select(PIN, "fold"), PIN).checkpoint()
+    blind = RiskModel.train(folded.where("fold != 1"), encoder=model.encoder)
+    expected = rows_of(blind.score(folded.where("fold = 1")), PIN, PROBABILITY)
+    assert rows_of(scored.where("fold = 1"), PIN, PROBABILITY) == expected
 
 
 def test_a_model_from_four_years_earlier_still_ranks_demolitions(spark, large_city):
@@ -128,8 +144,8 @@ def test_a_model_from_four_years_earlier_still_ranks_demolitions(spark, large_ci
     assert 0.65 < brute_force.roc_auc([row[1:] for row in scored]) < 0.95
 
 
-def test_a_later_snapshot_is_scored_without_retraining(spark, city, features, scores):
-    later = modelling.score_later_snapshot(spark, city).join(features, PIN).collect()
+def test_a_later_snapshot_is_scored_without_retraining(spark, town, features, scores):
+    later = modelling.score_later_snapshot(spark, town).join(features, PIN).collect()
     assert {row.pin14: row.probability_2023 for row in later} == scores
     assert any(row.probability_2026 != row.probability_2023 for row in later)
     with_ages = [row for row in later if row.building_age_2026 and row.building_age]
@@ -137,8 +153,8 @@ def test_a_later_snapshot_is_scored_without_retraining(spark, city, features, sc
     assert aged.most_common(1)[0][0] == 3
 
 
-def test_each_scope_is_evaluated_on_its_own_parcels(spark, city, scores):
-    with_condos, without = modelling.condo_scope_comparison(spark, city).orderBy("scope").collect()
+def test_each_scope_is_evaluated_on_its_own_parcels(spark, town, scores):
+    with_condos, without = modelling.condo_scope_comparison(spark, town).orderBy("scope").collect()
     assert with_condos.parcel_count > without.parcel_count == len(scores)
     assert without.tp + without.fp == sum(score >= 0.15 for score in scores.values())
     for row in (with_condos, without):
@@ -146,8 +162,8 @@ def test_each_scope_is_evaluated_on_its_own_parcels(spark, city, scores):
         assert row.roc_auc > 0.80
 
 
-def test_the_top_list_profile_counts_the_top_list(spark, city, scores, riskiest):
-    profile = top_list.model_top_list_profile(spark, city).collect()
+def test_the_top_list_profile_counts_the_top_list(spark, town, scores, riskiest):
+    profile = top_list.model_top_list_profile(spark, town).collect()
     assert sum(row.cohort_count for row in profile) == len(scores)
     for area in profile:
         listed = [row for row in riskiest if (row.community_area or "UNKNOWN") == area.community_area]
@@ -156,45 +172,45 @@ def test_the_top_list_profile_counts_the_top_list(spark, city, scores, riskiest)
         assert area.median_building_age == (np.median(ages) if ages else None)
 
 
-def test_the_top_list_is_broken_down_by_class(spark, city, riskiest):
-    segments = top_list.model_top_list_segments(spark, city).where("dimension = 'property_class'")
+def test_the_top_list_is_broken_down_by_class(spark, town, riskiest):
+    segments = top_list.model_top_list_segments(spark, town).where("dimension = 'property_class'")
     assert dict(rows_of(segments, "segment", "parcel_count")) == Counter(row.property_class for row in riskiest)
 
 
-def test_the_leading_areas_show_their_five_riskiest(spark, city, riskiest):
+def test_the_leading_areas_show_their_five_riskiest(spark, town, riskiest):
     sizes = Counter(row.community_area for row in riskiest if row.community_area)
     leading = sorted(sizes, key=lambda area: (-sizes[area], area))[:3]
     expected = [pin for area in leading for pin in [row.pin14 for row in riskiest if row.community_area == area][:5]]
-    found = rows_of(top_list.model_top_parcels_per_area(spark, city), "area_rank", "rank_in_area", PIN)
+    found = rows_of(top_list.model_top_parcels_per_area(spark, town), "area_rank", "rank_in_area", PIN)
     assert [pin for _, _, pin in found] == expected
 
 
-def test_the_top_list_is_compared_with_the_cohort(spark, city, riskiest):
-    compared = top_list.model_top_list_vs_cohort(spark, city).where("measure = 'land_ratio'")
+def test_the_top_list_is_compared_with_the_cohort(spark, town, features, riskiest):
+    compared = top_list.model_top_list_vs_cohort(spark, town).where("measure = 'land_ratio'")
     cohort, listed = rows_of(compared, "population", "p25", "median", "p75")
     ratios = [row.land_ratio for row in riskiest if row.land_ratio is not None]
     assert listed[1:] == pytest.approx(np.quantile(ratios, [0.25, 0.5, 0.75]).tolist())
-    assert listed[2] > cohort[2]
+    assert cohort[2] == pytest.approx(features.agg(F.median("land_ratio")).first()[0])
 
 
-def test_the_validation_sample_is_counted_by_area(spark, city, riskiest):
-    counted = rows_of(top_list.validation_sample_by_area(spark, city), "sample_type", "community_area", "parcel_count")
+def test_the_validation_sample_is_counted_by_area(spark, town, scores, riskiest):
+    counted = rows_of(top_list.validation_sample_by_area(spark, town), "sample_type", "community_area", "parcel_count")
     alarms = {area: count for kind, area, count in counted if kind == "false_positive"}
     assert alarms == Counter(row.community_area or "UNKNOWN" for row in riskiest[:10])
-    assert sum(count for _, _, count in counted) == 40
+    assert sum(count for _, _, count in counted) == 10 + min(30, len(scores) - len(riskiest))
 
 
-def test_reasons_are_each_listed_parcel_s_largest_contributions(spark, city, model, features, riskiest):
+def test_reasons_are_each_listed_parcel_s_largest_contributions(spark, town, model, features, riskiest):
     contributions = dict(rows_of(model.explain(features), PIN, "contributions"))
     expected = []
     for rank, row in enumerate(riskiest, start=1):
         largest = sorted(zip(contributions[row.pin14], model.encoder.feature_names), reverse=True)[:3]
         expected += [(rank, place, row.pin14, name) for place, (value, name) in enumerate(largest, 1) if value > 0]
-    assert rows_of(top_list.top_list_reasons(spark, city), "risk_rank", "reason_rank", PIN, "feature") == expected
+    assert rows_of(top_list.top_list_reasons(spark, town), "risk_rank", "reason_rank", PIN, "feature") == expected
 
 
-def test_the_logistic_yardstick_is_linear_and_balanced(spark, city, model, features):
-    _, labels, log_odds, p = map(np.array, zip(*rows_of(modelling.logistic_baseline_scores(spark, city))))
+def test_the_logistic_yardstick_is_linear_and_balanced(spark, town, model, features):
+    _, labels, log_odds, p = map(np.array, zip(*rows_of(modelling.logistic_baseline_scores(spark, town))))
     vectors = np.array([[1, *vector] for _, _, vector in rows_of(model.encoder.design_matrix(features))])
     vectors /= np.abs(vectors).max(axis=0)
     np.testing.assert_allclose(vectors @ np.linalg.lstsq(vectors, log_odds)[0], log_odds, atol=1e-6)
@@ -202,8 +218,8 @@ def test_the_logistic_yardstick_is_linear_and_balanced(spark, city, model, featu
     assert brute_force.roc_auc(list(zip(labels.tolist(), p.tolist()))) > 0.75
 
 
-def test_profiles_are_a_settled_split_of_standardised_features(spark, city, model, features):
-    _, vectors, profiles, distances = map(np.array, zip(*rows_of(modelling.demolition_profile_clusters(spark, city))))
+def test_profiles_are_a_settled_split_of_standardised_features(spark, town, model, features):
+    _, vectors, profiles, distances = map(np.array, zip(*rows_of(modelling.demolition_profile_clusters(spark, town))))
     filled = np.array([vector for _, label, vector in rows_of(model.encoder.design_matrix(features)) if label])
     filled = filled[:, [NUMERIC_FEATURES.index(name) for name in PROFILE_FEATURES]]
     np.testing.assert_allclose(vectors, (filled - filled.mean(axis=0)) / filled.std(axis=0), atol=1e-9)

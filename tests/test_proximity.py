@@ -95,11 +95,11 @@ def test_clusters_equal_brute_force_whether_cells_count_as_sparse_or_crowded(spa
     assert rows_of(found) == clusters_of(sites, 500)
 
 
-def test_hotspots_equal_brute_force(spark, city):
+def test_hotspots_equal_brute_force(spark, either_place):
     _, sites = run_sql(
-        city,
+        either_place,
         """SELECT permit_, geom_3435.x, geom_3435.y FROM permits
            WHERE _permit_type = 'PERMIT - WRECKING/DEMOLITION' AND year(issue_date) BETWEEN 2024 AND 2026
-             AND permit_ IS NOT NULL AND geom_3435.x + geom_3435.y IS NOT NULL""",
+             AND permit_ IS NOT NULL AND isfinite(geom_3435.x + geom_3435.y)""",
     )
-    assert rows_of(geography.demolition_hotspots(spark, city)) == clusters_of(sites, 500)
+    assert rows_of(geography.demolition_hotspots(spark, either_place)) == clusters_of(sites, 500)

@@ -8,7 +8,6 @@ import pytest
 
 from lotwatch.plans import audits, baseline, extracts, geography, linking, market, parcels, preparation, sql, streams
 from tests.helpers import assert_matches_sql, write_sources
-from tests.messy_town import messy_town
 
 QUERIES = {
     name: query
@@ -29,19 +28,9 @@ ON_EMPTY_TABLES = (
 )
 
 
-@pytest.fixture(scope="module")
-def messy(tmp_path_factory) -> str:
-    return write_sources(tmp_path_factory.mktemp("messy"), **messy_town())
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_city(spark, city, name):
-    assert_matches_sql(QUERIES[name](spark, city), city, name)
-
-
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_messy_records(spark, messy, name):
-    assert_matches_sql(QUERIES[name](spark, messy), messy, name)
+def test_on_sample_and_messy_records(spark, either_place, name):
+    assert_matches_sql(QUERIES[name](spark, either_place), either_place, name)
 
 
 @pytest.mark.parametrize("name", ON_EMPTY_TABLES)

@@ -89,18 +89,18 @@ def test_estimated_metrics_keep_their_error_however_close_the_scores(spark, sque
     assert found.average_precision == pytest.approx(brute_force.average_precision(scored), abs=0.005)
 
 
-def test_estimated_ranking_metrics_of_the_sample_city(spark, city):
-    _, scored = run_sql(city, f"SELECT positive::INT, score FROM ({sql.statement('land_ratio_scores')})")
-    found = baseline.approx_ranking_metrics(spark, city).first()
+def test_estimated_ranking_metrics(spark, either_place):
+    _, scored = run_sql(either_place, f"SELECT positive::INT, score FROM ({sql.statement('land_ratio_scores')})")
+    found = baseline.approx_ranking_metrics(spark, either_place).first()
     assert (found.parcel_count, found.positive_count) == (len(scored), sum(label for label, _ in scored))
     assert found.roc_auc == pytest.approx(brute_force.roc_auc(scored), abs=0.002)
     assert found.average_precision == pytest.approx(brute_force.average_precision(scored), abs=0.005)
     assert_estimates_quantile(found.threshold_p95, [score for _, score in scored], 0.95)
 
 
-def test_estimated_feature_quantiles_of_the_sample_city(spark, city, features):
-    table = features.toArrow()
-    found = preparation.approx_feature_quantiles(spark, city).collect()
+def test_estimated_feature_quantiles(spark, town, town_features):
+    table = town_features.toArrow()
+    found = preparation.approx_feature_quantiles(spark, town).collect()
     assert {row.feature for row in found} == set(NUMERIC_FEATURES)
     for feature, count, *estimates in found:
         values = table[feature].drop_null().to_pylist()
@@ -109,12 +109,12 @@ def test_estimated_feature_quantiles_of_the_sample_city(spark, city, features):
             assert_estimates_quantile(estimate, values, q)
 
 
-def test_estimated_land_ratio_trend_of_the_sample_city(spark, city):
-    found = market.approx_land_ratio_trend(spark, city).collect()
+def test_estimated_land_ratio_trend(spark, either_place):
+    found = market.approx_land_ratio_trend(spark, either_place).collect()
     assert sorted(row.snapshot_year for row in found) == list(range(2018, 2026))
     for year, count, *estimates in found:
         _, ratios = run_sql(
-            city,
+            either_place,
             f"""SELECT arg_max_null(land_val / nullif(total_val, 0), assessment_year) AS ratio
                 FROM ({sql.statement("yearly_assessments")}) JOIN ({sql.statement("active_parcels")}) USING (pin14)
                 WHERE assessment_year <= {year} AND property_class LIKE '2%'
