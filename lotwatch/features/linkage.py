@@ -17,7 +17,7 @@ therefore costs its permits plus its units, not their product.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ from lotwatch.features.cohort import lots_of
 from lotwatch.features.columns import PIN
 from lotwatch.functions.text import address_key, json_elements
 from lotwatch.operators.frames import skew_join, union_all, with_column_once
-from lotwatch.operators.spatial import within_distance_join
-from lotwatch.session import materialize
+from lotwatch.operators.spatial import shapes_near, within_distance_join
+from lotwatch.session import as_table, materialize
 
 ADDRESS, PIN_LIST, LOCATION = "address", "pin_list", "location"
 
@@ -55,6 +55,19 @@ class Targets:
         """Locate permits exactly on the separate map of lots, which includes retired ones."""
         return cls(active, lots_of(parcel_shapes, "geom"), 0.0)
 
+    def around(self, permits: DataFrame) -> Targets:
+        """Just the parcels and lots that a few permits can reach, which link the same way against them."""
+        addresses = as_table(match_by_address(permits, []).distinct())
+        addressed = self.active.join(addresses, address_key("address") == addresses.target, "left_semi")
+        near = shapes_near(permits, POINT, self.lots, "geom", self.tolerance_ft)
+        return replace(self, active=as_table(addressed.select(PIN, "address")), lots=as_table(near))
+
+    def of(self, pins: DataFrame) -> Targets:
+        """Just the given PINs. Links to their addresses and lots then reach no other parcel."""
+        return replace(
+            self, active=self.active.join(pins, PIN, "left_semi"), lots=self.lots.join(pins, PIN, "left_semi")
+        )
+
     @property
     def members(self) -> DataFrame:
         """``tier``, ``target`` and ``pin14`` for each parcel of each address and lot."""

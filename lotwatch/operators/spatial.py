@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import geometry
 from lotwatch.operators.frames import union_all, with_column_once
-from lotwatch.session import broadcast_threshold
+from lotwatch.session import as_table, broadcast_threshold
 
 # The finest grid suits lots. A wider search distance coarsens it.
 LOT_CELL_FT = 128.0
@@ -98,6 +98,28 @@ def within_distance_join(
     return with_column_once(pairs, "_near", near).where("_near").drop(*_WORKING, "_near")
 
 
+def shapes_near(points: DataFrame, point: str, shapes: DataFrame, shape: str, max_ft: float) -> DataFrame:
+    """The rows of ``shapes`` that may lie within ``max_ft`` of a point; some farther ones come along.
+
+    For few points this is a plain scan, after which an exact join shuffles only what is left.
+    """
+    size = float(max_ft + 2 * LOT_CELL_FT)
+    around_points = (
+        points.where(geometry.is_located(point))
+        .selectExpr(f"floor({point}.y / {size}D) AS _row", f"floor({point}.x / {size}D) AS _column")
+        .selectExpr("explode(sequence(_row - 1, _row + 1)) AS _row", "_column")
+        .selectExpr("_row", "explode(sequence(_column - 1, _column + 1)) AS _column", "true AS _near")
+    )
+    return (
+        with_box(shapes, shape)
+        .selectExpr("*", f"floor(_south / {size}D) AS _row", f"floor(_west / {size}D) AS _column")
+        .join(as_table(around_points.distinct()), ["_row", "_column"], "left")
+        # The corner of a large shape says little about the rest of it.
+        .where(f"_near OR greatest(_east - _west, _north - _south) >= {2 * LOT_CELL_FT}D")
+        .select(*shapes.columns)
+    )
+
+
 def with_centroid(df: DataFrame, shape: str) -> DataFrame:
     """Replace a shape by its ``centroid``, ``(x, y, area)``. Shapes without area are dropped."""
     of_box = F.expr(

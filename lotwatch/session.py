@@ -86,6 +86,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def as_table(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, optionally read back by another session.
+
+    Spark then knows the true size before it plans a join, and if that is small, broadcasts the table
+    without first shuffling the other side.
+    """
+    spark = spark or df.sparkSession
+    path = scratch_folder(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a materialized table before costly work on each of its rows.
 

@@ -8,7 +8,7 @@ from lotwatch.features import distress, sales
 from lotwatch.features.cohort import active_parcels
 from lotwatch.features.columns import PIN
 from lotwatch.operators.temporal import latest_per_key
-from lotwatch.session import scratch_folder
+from lotwatch.session import as_table
 from lotwatch.sources.store import KeyedTable
 from lotwatch.streaming.runner import StreamJob
 from lotwatch.study import Study
@@ -23,10 +23,8 @@ def violation_stream(violations: DataFrame, parcels: DataFrame, folder: str, stu
     def merge(by_address: DataFrame, batch: int) -> None:
         # Spark plans a stateful stream's batches without adaptive execution. Handing the changed
         # addresses to the main session lets the join split a crowded one.
-        changed = scratch_folder(spark, "addresses")
-        by_address.write.parquet(changed)
-        stored = spark.read.schema(by_address.schema).parquet(changed)
-        result.upsert(distress.violations_by_parcel(stored, active_parcels(parcels, study)), batch)
+        changed = as_table(by_address, spark)
+        result.upsert(distress.violations_by_parcel(changed, active_parcels(parcels, study)), batch)
 
     return StreamJob(distress.violations_by_address(violations, study.alone), merge, result, folder)
 

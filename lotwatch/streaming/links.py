@@ -2,14 +2,16 @@
 
 A location link is provisional: a later amendment can claim its permit and so withdraw it. Dates
 cannot be subtracted from an aggregate, so the links and the claimed numbers go into two ledgers,
-and each batch recomputes from them just the parcels that it touches.
+and each batch recomputes from them just the parcels that it touches. A small batch scans the roll
+and the ledgers, but shuffles only the rows that concern it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.features import linkage
@@ -19,7 +21,7 @@ from lotwatch.features.linkage import LOCATION, NUMBER, TARGET, Targets
 from lotwatch.features.permits import outcome_permits, renovation_permits, summarise_renovations
 from lotwatch.operators.frames import skew_join, union_all
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
-from lotwatch.session import concurrently, materialize
+from lotwatch.session import as_table, concurrently
 from lotwatch.sources.store import BatchLog, KeyedTable
 from lotwatch.streaming.runner import StreamJob
 from lotwatch.study import Study
@@ -63,31 +65,54 @@ def _link_stream(
     folder: str,
 ) -> StreamJob:
     spark = permits.sparkSession
-    link_ledger, claim_ledger = BatchLog(spark, f"{folder}/links"), BatchLog(spark, f"{folder}/claims")
+    ledgers = _Ledgers(BatchLog(spark, f"{folder}/links"), BatchLog(spark, f"{folder}/claims"))
     result = KeyedTable(spark, f"{folder}/result", schema)
-    provisional = F.col("tier") == LOCATION
 
     def merge(rows: DataFrame, batch: int) -> None:
-        found = linkage.link_events(rows, targets, [SNAPSHOT_YEAR, NUMBER, "issue_date", "item"])
-        claimed = linkage.claims(rows, targets.active).where("claimed").select(NUMBER)
-        new_links, new_claims = concurrently(
-            spark, [lambda: link_ledger.append(batch, found), lambda: claim_ledger.append(batch, claimed)]
-        )
         if batch == 0:
             # The first load, usually by far the largest, has no earlier links to reckon with.
+            new_links, _ = ledgers.record(batch, rows, targets)
             result.upsert(summarise(new_links, targets), batch)
             return
 
-        links = link_ledger.read()
-        withdrawn = skew_join(links.where(provisional), new_claims, [NUMBER], "left_semi")
-        changed = union_all([new_links, withdrawn]).select(*TARGET).distinct()
-        touched = materialize(linkage.to_parcels(changed, targets).select(PIN).distinct())
-
-        relevant = skew_join(links, targets.routes_to(touched).select(*TARGET).distinct(), TARGET, "left_semi")
-        standing = skew_join(relevant.where(provisional), claim_ledger.read(), [NUMBER], "left_anti")
-        summary = summarise(union_all([relevant.where(~provisional), standing]), targets)
+        rows = as_table(rows, spark)
+        new_links, new_claims = ledgers.record(batch, rows, targets.around(rows))
+        changed = as_table(union_all([new_links, ledgers.withdrawn_by(new_claims)]).select(*TARGET).distinct())
+        touched = as_table(linkage.to_parcels(changed, targets).select(PIN).distinct())
 
+        affected = targets.of(touched)
+        summary = summarise(ledgers.standing_links(affected.routes_to(touched)), affected)
         updates = touched.join(summary.withColumn("unlinked", F.lit(False)), PIN, "left")
         result.upsert(updates.fillna({"unlinked": True}), batch, removed="unlinked")
 
     return StreamJob(permits, merge, result, folder)
+
+
+@dataclass(frozen=True)
+class _Ledgers:
+    """Every link ever found, withdrawn ones included, and every permit number ever claimed."""
+
+    links: BatchLog
+    claims: BatchLog
+
+    def record(self, batch: int, permits: DataFrame, targets: Targets) -> list[DataFrame]:
+        """Store a batch's links and claims, and return both."""
+        links = linkage.link_events(permits, targets, [SNAPSHOT_YEAR, NUMBER, "issue_date", "item"])
+        claims = linkage.claims(permits, targets.active).where("claimed").select(NUMBER)
+        steps = [lambda: self.links.append(batch, links), lambda: self.claims.append(batch, claims)]
+        return concurrently(permits.sparkSession, steps)
+
+    def withdrawn_by(self, claims: DataFrame) -> DataFrame:
+        return skew_join(self.links.read().where(_is_provisional()), claims, [NUMBER], "left_semi")
+
+    def standing_links(self, routes: DataFrame) -> DataFrame:
+        """The links to the given targets that no claim has withdrawn."""
+        wanted = as_table(routes.select(*TARGET).distinct())
+        links = as_table(skew_join(self.links.read(), wanted, TARGET, "left_semi"))
+        provisional = links.where(_is_provisional())
+        claimed = skew_join(self.claims.read(), provisional.select(NUMBER).distinct(), [NUMBER], "left_semi")
+        return union_all([links.where(~_is_provisional()), skew_join(provisional, claimed, [NUMBER], "left_anti")])
+
+
+def _is_provisional() -> Column:
+    return F.col("tier") == LOCATION

@@ -11,6 +11,8 @@ from lotwatch.features.linkage import NUMBER, POINT
 from lotwatch.features.nearby import BOTH_COUNTS, CONSTRUCTION, DEMOLITIONS, count_around, recent_permits
 from lotwatch.functions.geometry import is_located
 from lotwatch.operators.frames import skew_join
+from lotwatch.operators.spatial import shapes_near
+from lotwatch.session import as_table
 from lotwatch.sources.store import BatchLog, KeyedTable
 from lotwatch.streaming.runner import StreamJob
 from lotwatch.study import Study
@@ -26,20 +28,24 @@ def nearby_permit_stream(permits: DataFrame, parcels: DataFrame, folder: str, st
     spark = permits.sparkSession
     ledger = BatchLog(spark, f"{folder}/points")
     result = KeyedTable(spark, f"{folder}/result", f"pin14 string, {DEMOLITIONS} long, {CONSTRUCTION} long")
-    active = active_parcels(parcels, study)
+    active = active_parcels(parcels, study).select(PIN, "geom_2025")
 
     def merge(rows: DataFrame, batch: int) -> None:
         new = ledger.append(batch, rows.distinct().withColumn("batch", F.lit(batch).cast("long")))
-        known = skew_join(ledger.read(), new.select(NUMBER).distinct(), [NUMBER], "left_semi")
+        known, in_reach = new, active
+        if batch > 0:
+            known = as_table(skew_join(ledger.read(), new.select(NUMBER).distinct(), [NUMBER], "left_semi"))
+            in_reach = as_table(shapes_near(new, POINT, active, "geom_2025", study.radius_ft))
+
         signs = F.when(F.col("batch") < batch, F.lit([1, -1])).otherwise(F.lit([1]))
-        counted = count_around(known.withColumn("sign", F.explode(signs)), active, study.radius_ft, by="sign")
-        gains = (
+        counted = count_around(known.withColumn("sign", F.explode(signs)), in_reach, study.radius_ft, by="sign")
+        gains = as_table(
             counted.groupBy(PIN)
             .agg(*(F.sum(F.col(name) * F.col("sign")).alias(f"more_{name}") for name in BOTH_COUNTS))
             .where(F.greatest(*(f"more_{name}" for name in BOTH_COUNTS)) > 0)
         )
-        totals = {name: F.coalesce(name, F.lit(0)) + F.col(f"more_{name}") for name in BOTH_COUNTS}
-        result.upsert(gains.join(result.read(before=batch), PIN, "left").withColumns(totals), batch)
+        totals = {name: F.zeroifnull(name) + F.col(f"more_{name}") for name in BOTH_COUNTS}
+        result.upsert(gains.join(result.read(before=batch, keys=gains), PIN, "left").withColumns(totals), batch)
 
     counted_permits = recent_permits(permits, study.alone).where(F.col(NUMBER).isNotNull() & is_located(POINT))
     return StreamJob(counted_permits.select(NUMBER, "_permit_type", POINT), merge, result, folder)

@@ -72,6 +72,17 @@ def test_joins_equal_brute_force_on_any_grid(spark, settings, spots, measured, c
     assert rows_of(spatial.within_distance_join(*inputs, 5, cell_ft), "id", "name") == sorted(row[:2] for row in near)
 
 
+def test_the_rough_cut_keeps_every_shape_in_reach_and_drops_most_others(spark):
+    corners = [(x, y) for x in range(-2_000, 2_000, 90) for y in range(-900, 900, 70)]
+    shapes = {f"{x} {y}": [[rectangle(x, y, x + 250, y + 30)]] for x, y in corners} | {"township": SHAPES["township"]}
+    spots = [point(0, 0), point(-1_069, 355)]
+    rough = spatial.shapes_near(points_frame(spark, [*spots, None]), "spot", shapes_frame(spark, shapes), "geom", 100)
+
+    kept = {name for (name,) in rows_of(rough, "name")}
+    in_reach = {name for name in shapes for spot in spots if brute_force.squared_distance(spot, shapes[name]) <= 100**2}
+    assert in_reach <= kept and len(kept) < len(shapes) / 2
+
+
 def test_containment_excludes_the_boundary_and_holes(spark):
     spots = points_frame(spark, [point(-18, 6), point(-20, 6), point(-12, 12), point(-16, 12)])
     inside = spatial.contains_join(spots, "spot", shapes_frame(spark, {"holed": SHAPES["holed"]}), "geom")
