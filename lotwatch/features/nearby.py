@@ -13,7 +13,7 @@ from lotwatch.features.columns import PIN
 from lotwatch.features.linkage import NUMBER, POINT, match_by_pin_list
 from lotwatch.features.places import assign_area, centroids, in_areas
 from lotwatch.operators.frames import skew_join
-from lotwatch.operators.proximity import count_within, shrink_to_grid, snap_to_grid
+from lotwatch.operators.proximity import count_within, estimate_count_within
 from lotwatch.operators.temporal import SNAPSHOT_YEAR, events_in_window
 from lotwatch.study import Study
 
@@ -58,15 +58,10 @@ def nearby_permits(
 def estimate_nearby_demolitions(
     permits: DataFrame, parcels: DataFrame, study: Study, radius_error: float = 0.1
 ) -> DataFrame:
-    """Like ``nearby_permits``, with every distance off by at most ``radius_error`` of the radius.
-
-    Permits move to a grid, which bounds the weighted points around a parcel however many permits
-    there are, and ordinary lots shrink to a grid node, which spares their edges.
-    """
-    allowance = study.radius_ft * radius_error
-    snapped = snap_to_grid(F.col(f"{POINT}.x"), F.col(f"{POINT}.y"), 0.3 * allowance)
-    dots = shrink_to_grid(parcels.select(PIN, "geom_2025"), "geom_2025", 0.7 * allowance)
-    return nearby_permits(permits.withColumn(POINT, snapped), dots, study, [DEMOLITIONS])
+    """Per parcel, an ``estimate`` whose radius is off by at most the share ``radius_error``."""
+    recent = recent_permits(permits, study.alone, [DEMOLITIONS])
+    shapes, radius = parcels.select(PIN, "geom_2025"), study.radius_ft
+    return estimate_count_within(recent, NUMBER, POINT, shapes, "geom_2025", radius, radius * radius_error)
 
 
 def area_demolition_counts(

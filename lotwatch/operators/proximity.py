@@ -1,24 +1,26 @@
-"""Counting events around shapes and clustering events by distance, without pairing up crowds."""
+"""Counting the distinct events around each shape, exactly or nearly so."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions import geometry
-from lotwatch.operators.components import connected_components
-from lotwatch.operators.frames import skew_join, union_all
+from lotwatch.operators.frames import skew_join, tag_rows, union_all
 from lotwatch.operators.spatial import BOX, with_box, within_distance_join
-from lotwatch.operators.temporal import tag_rows
-from lotwatch.session import materialize
 
-# Two patches are compared point by point only if that takes at most this many comparisons.
-MAX_COMPARISONS = 1024
-PATCH_SPLIT = 4
+# The estimate's grid, as shares of the allowed error. Rows cost work and columns do not.
+ROW_SPACING = 0.75
+COLUMN_SPACING = 0.1
+
+# A grid row is swept in stretches of this many columns, which bounds every window.
+STRETCH_COLUMNS = 1024
+
+
+def located_events(events: DataFrame, key: str, point: str) -> DataFrame:
+    return events.where(F.col(key).isNotNull() & geometry.is_located(point))
 
 
 def count_within(
@@ -40,7 +42,7 @@ def count_within(
     events costs the shapes around it no more than a spot with one.
     """
     event = [*by, "_count", key]
-    sites = tag_rows(_located(events, key, point), "_count", counts).select(*event, point).distinct()
+    sites = tag_rows(located_events(events, key, point), "_count", counts).select(*event, point).distinct()
     x, y = F.col(f"{point}.x"), F.col(f"{point}.y")
     merged = (
         sites.groupBy(*event)
@@ -73,133 +75,75 @@ def count_within(
     )
 
 
-def snap_to_grid(x: Column, y: Column, max_shift_ft: float) -> Column:
-    """The nearest node of a grid that is fine enough to move no point by more than the limit."""
-    step = 2.0 ** math.floor(math.log2(max_shift_ft * math.sqrt(2)))
-    return F.struct(
-        (F.rint(x / step) * step + 0.0).alias("x"), (F.rint(y / step) * step + 0.0).alias("y")
-    )
-
-
-def shrink_to_grid(df: DataFrame, shape: str, max_shift_ft: float) -> DataFrame:
-    """Replace each shape that lies within the limit of a grid node by that node alone.
-
-    No distance to a shape changes by more than the limit. Larger shapes stay as they are.
-    """
-    west, south, east, north = map(F.col, BOX)
-    node = snap_to_grid((west + east) / 2, (south + north) / 2, max_shift_ft / 2)
-    farthest = F.hypot(
-        F.greatest(node.x - west, east - node.x), F.greatest(node.y - south, north - node.y)
-    )
-    dot = F.array(F.array(F.array_repeat(node, 5)))
-    shrunk = F.when(farthest <= max_shift_ft, dot).otherwise(F.col(shape))
-    return with_box(df, shape).withColumn(shape, shrunk).select(*df.columns)
-
-
-def cluster_by_distance(
-    events: DataFrame, key: str, point: str, max_ft: float, max_comparisons: int = MAX_COMPARISONS
+def estimate_count_within(
+    events: DataFrame, key: str, point: str, shapes: DataFrame, shape: str, max_ft: float, error_ft: float
 ) -> DataFrame:
-    """Single-linkage clusters: events with points at most ``max_ft`` apart belong together.
+    """Per shape, an ``estimate`` between its exact counts at ``max_ft`` less and plus ``error_ft``.
 
-    Returns ``connected_components`` with the keys as nodes. The map is cut into cells so small that
-    all points of one are neighbours. Each event is tied to its cell's smallest key, and two nearby
-    cells are tied if any two of their points are close enough, so the graph stays linear in size.
+    A shape that lies within the error of a grid node is given that node's count, which takes no
+    pairs at all. Larger shapes are counted exactly. Shapes with an estimate of 0 are left out.
     """
-    side = max_ft / 1.5
-    points = _located(events, key, point).select(F.col(key).alias("node"), f"{point}.x", f"{point}.y")
-    points = materialize(points.distinct())
-    places = points.groupBy("x", "y").agg(F.min("node").alias("node"))
-
-    cells = materialize(_patches(places, side, 1))
-    within_cells = skew_join(points.withColumn("patch", _patch(side, 1)), cells, ["patch"]).select(
-        F.col("node").alias("a"), F.col("first.node").alias("b")
+    kept = [column for column in shapes.columns if column != shape]
+    row_ft, column_ft = ROW_SPACING * error_ft, COLUMN_SPACING * error_ft
+    west, south, east, north = map(F.col, BOX)
+    x, y = F.col("_column") * column_ft, F.col("_row") * row_ft
+    small = F.hypot(F.greatest(x - west, east - x), F.greatest(y - south, north - y)) < error_ft
+    placed = with_box(shapes, shape).withColumns(
+        {"_row": F.floor((south + north) / 2 / row_ft + 0.5), "_column": F.floor((west + east) / 2 / column_ft + 0.5)}
     )
-    between_cells = _bridges(places, cells, side, max_ft, max_comparisons)
-    return connected_components(union_all([within_cells, *between_cells]))
 
+    node = ["_row", "_stretch", "_column"]
+    nodes = placed.where(small).withColumn("_stretch", _stretch_of("_column")).select(*kept, *node)
+    spans = _spans_in_reach(located_events(events, key, point), key, point, max_ft, row_ft, column_ft)
+    estimates = skew_join(nodes, _sweep(spans, nodes.select(*node)), node).drop(*node)
 
-def _located(events: DataFrame, key: str, point: str) -> DataFrame:
-    return events.where(F.col(key).isNotNull() & geometry.is_located(point))
+    large = placed.where(~small).select(*shapes.columns)
+    if large.isEmpty():
+        return estimates
+    return union_all([estimates, count_within(events, key, point, large, shape, max_ft, {"estimate": F.lit(True)})])
 
 
-def _patch(side: float, zoom: int) -> Column:
-    """The square of a point when each cell is cut into ``zoom`` by ``zoom`` patches."""
-    return F.struct(
-        F.floor(F.col("x") / side * zoom).alias("i"), F.floor(F.col("y") / side * zoom).alias("j")
-    )
+def _stretch_of(column: str) -> Column:
+    return F.floor(F.col(column) / STRETCH_COLUMNS)
 
 
-def _patches(places: DataFrame, side: float, zoom: int) -> DataFrame:
-    """Per occupied patch: how many places it has, their bounding box and the first of them."""
-    return places.groupBy(_patch(side, zoom).alias("patch")).agg(
-        F.count("*").cast("double").alias("places"),
-        F.min(F.struct("node", "x", "y")).alias("first"),
-        F.min("x").alias("west"),
-        F.max("x").alias("east"),
-        F.min("y").alias("south"),
-        F.max("y").alias("north"),
+def _spans_in_reach(
+    events: DataFrame, key: str, point: str, max_ft: float, row_ft: float, column_ft: float
+) -> DataFrame:
+    """Per event and grid row, the runs of nodes ``_first`` to ``_last`` in its reach. They do not overlap."""
+    x, y = F.col("_x"), F.col("_y")
+    half_width = F.sqrt(max_ft**2 - (F.col("_row") * row_ft - y) ** 2)
+    first, last, stretch_start = F.col("_first"), F.col("_last"), F.col("_stretch") * STRETCH_COLUMNS
+    own_spans = Window.partitionBy(key, "_row", "_stretch").orderBy(first, last)
+    earlier = own_spans.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        events.select(key, F.col(f"{point}.x").alias("_x"), F.col(f"{point}.y").alias("_y"))
+        .withColumn("_row", F.explode(F.sequence(F.floor((y - max_ft) / row_ft), F.ceil((y + max_ft) / row_ft))))
+        .where(F.abs(F.col("_row") * row_ft - y) <= max_ft)
+        .withColumns({"_first": F.ceil((x - half_width) / column_ft), "_last": F.floor((x + half_width) / column_ft)})
+        .withColumn("_stretch", F.explode(F.sequence(_stretch_of("_first"), _stretch_of("_last"))))
+        .select(
+            key,
+            "_row",
+            "_stretch",
+            F.greatest(first, stretch_start).alias("_first"),
+            F.least(last, stretch_start + STRETCH_COLUMNS - 1).alias("_last"),
+        )
+        .distinct()
+        .withColumn("_first", F.greatest(first, F.max(last).over(earlier) + 1))
+        .where(first <= last)
     )
 
 
-def _each_offset(patch: str, scale: int, offsets: Sequence[tuple[int, int]]) -> Column:
-    moved = (f"struct({patch}.i * {scale} + {i} AS i, {patch}.j * {scale} + {j} AS j)" for i, j in offsets)
-    return F.expr(f"explode(array({', '.join(moved)}))")
-
-
-def _with_both_ends(pairs: DataFrame, by_patch: DataFrame) -> DataFrame:
-    """Attach the rows of ``by_patch`` to both ends of each pair of patches, as ``p`` and ``q``."""
-    for end in ("p", "q"):
-        rows = by_patch.select(F.col("patch").alias(f"patch_{end}"), F.struct("*").alias(end))
-        pairs = pairs.join(rows, f"patch_{end}")
-    return pairs
-
-
-def _bridges(
-    places: DataFrame, cells: DataFrame, side: float, max_ft: float, max_comparisons: int
-) -> list[DataFrame]:
-    """Edges ``(a, b)`` between the smallest keys of cells that hold two places close enough.
-
-    Most pairs of cells are decided by their boxes or their first places, and sparse ones by
-    comparing places. A crowded pair that is still open is cut into smaller patches and looked at
-    again, until none is left.
-    """
-
-    def close(dx: Column, dy: Column) -> Column:
-        return dx * dx + dy * dy <= max_ft**2
-
-    p, q = F.col("p"), F.col("q")
-    boxes_close = close(
-        F.greatest(p.west - q.east, q.west - p.east, F.lit(0.0)),
-        F.greatest(p.south - q.north, q.south - p.north, F.lit(0.0)),
-    )
-    verdict = (
-        F.when(close(p.first.x - q.first.x, p.first.y - q.first.y), "tied")
-        .when(p.places * q.places <= max_comparisons, "sparse")
-        .otherwise("crowded")
-    )
-
-    later_neighbours = [offset for offset in product(range(-2, 3), repeat=2) if offset > (0, 0)]
-    parts = list(product(range(PATCH_SPLIT), repeat=2))
-    neighbours = cells.select(
-        F.col("patch").alias("patch_p"), _each_offset("patch", 1, later_neighbours).alias("patch_q")
+def _sweep(spans: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node that any span covers, their number: a running sum of the starts and ends along its row."""
+    ends = spans.selectExpr("_row", "_stretch", "stack(2, _first, 1, _last + 1, -1) AS (_column, _change)")
+    along_row = Window.partitionBy("_row", "_stretch").orderBy("_column")
+    return (
+        union_all([ends, nodes.withColumn("_wanted", F.lit(True))])
+        .groupBy(*nodes.columns)
+        .agg(F.sum("_change").alias("_change"), F.bool_or("_wanted").alias("_wanted"))
+        .withColumn("estimate", F.sum("_change").over(along_row))
+        .where("_wanted AND estimate > 0")
+        .select(*nodes.columns, "estimate")
     )
-    pairs = _with_both_ends(neighbours, cells).withColumns({"a": p.first.node, "b": q.first.node})
-
-    found, zoom = [], 1
-    while True:
-        judged = materialize(
-            pairs.where(boxes_close).select("a", "b", "patch_p", "patch_q", verdict.alias("verdict"))
-        )
-        compared = _with_both_ends(
-            judged.where("verdict = 'sparse'"), places.withColumn("patch", _patch(side, zoom))
-        ).where(close(p.x - q.x, p.y - q.y))
-        tied = union_all(df.select("a", "b") for df in (judged.where("verdict = 'tied'"), compared))
-        found.append(materialize(tied.distinct()))
-
-        crowded = judged.where("verdict = 'crowded'").join(found[-1], ["a", "b"], "left_anti")
-        if crowded.isEmpty():
-            return found
-        zoom *= PATCH_SPLIT
-        for end in ("patch_p", "patch_q"):
-            crowded = crowded.withColumn(end, _each_offset(end, PATCH_SPLIT, parts))
-        pairs = _with_both_ends(crowded, _patches(places, side, zoom))

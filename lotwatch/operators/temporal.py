@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.operators.frames import tag_rows
 from lotwatch.study import DateRange
 
 SNAPSHOT_YEAR = "snapshot_year"
@@ -22,18 +21,6 @@ def in_range(date_column: str, window: DateRange) -> Column:
     return F.col(date_column).between(F.lit(window.start), F.lit(window.end))
 
 
-def tag_rows(df: DataFrame, tag: str, conditions: Mapping[int | str, Column]) -> DataFrame:
-    """Repeat each row once per condition that it meets, with that condition's key as ``tag``.
-
-    The conditions are also applied as one plain filter, which Spark pushes down to the scan.
-    """
-    kept = df.where(reduce(or_, conditions.values()))
-    if len(conditions) == 1:
-        return kept.withColumn(tag, F.lit(*conditions))
-    tags = F.array(*(F.when(condition, key) for key, condition in conditions.items()))
-    return kept.withColumn(tag, F.explode(tags)).where(F.col(tag).isNotNull())
-
-
 def events_in_window(
     events: DataFrame, date_column: str, windows: Mapping[int, DateRange]
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from lotwatch.features.columns import PIN
 from lotwatch.features.linkage import NUMBER
 from lotwatch.features.permits import is_demolition, is_new_construction
 from lotwatch.features.table import labelled_features
-from lotwatch.operators.temporal import in_range, tag_rows
+from lotwatch.operators.frames import tag_rows
+from lotwatch.operators.temporal import in_range
 from lotwatch.session import scratch_folder
 from lotwatch.sources.csv import read_csv, write_table_csv
 from lotwatch.sources.store import NumberedFolders

@@ -11,8 +11,8 @@ from lotwatch.features.columns import PIN
 from lotwatch.features.linkage import NUMBER, POINT, numbered
 from lotwatch.features.permits import is_demolition, is_new_construction, outcome_permits
 from lotwatch.features.places import in_areas
+from lotwatch.operators.clusters import cluster_by_distance
 from lotwatch.operators.frames import skew_join
-from lotwatch.operators.proximity import cluster_by_distance
 from lotwatch.operators.spatial import distance_join, intersects_join
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
 from lotwatch.sources.tables import SourceFolder
@@ -40,8 +40,8 @@ def approx_nearby_demolitions(spark: SparkSession, folder: str, study: Study = S
     """Estimate each mapped parcel's nearby demolitions, with the radius right to within a tenth."""
     sources = SourceFolder(spark, folder)
     mapped = active_parcels(sources["parcels"], study).where(F.size("geom_2025") > 0)
-    counts = nearby.estimate_nearby_demolitions(sources["permits"], mapped, study.alone)
-    estimate = F.coalesce(nearby.DEMOLITIONS, F.lit(0)).alias("nearby_demo_estimate")
+    counts = nearby.estimate_nearby_demolitions(sources["permits"], mapped, study)
+    estimate = F.zeroifnull("estimate").alias("nearby_demo_estimate")
     return mapped.select(PIN).join(counts, PIN, "left").select(PIN, estimate)
 
 

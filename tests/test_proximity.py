@@ -7,8 +7,9 @@ from itertools import combinations_with_replacement, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from lotwatch.operators.clusters import cluster_by_distance
 from lotwatch.operators.components import connected_components
-from lotwatch.operators.proximity import cluster_by_distance, count_within
+from lotwatch.operators.proximity import count_within
 from lotwatch.plans import geography, linking
 from lotwatch.study import Study
 from tests import brute_force
