@@ -4,9 +4,10 @@ Tasks bin the design matrix into compact blocks. Each level of each tree is then
 which every block sums its gradients and Spark adds the histograms up; rows never move again, and
 only histograms, whose size is fixed by the settings, come back.
 
-Thousands of such jobs would dwarf the work on a training set that is counted and found to fit a
-single block. Such a set is instead sent to one task per model, which runs the same steps on the
-spot, as in PLANET (Panda et al., 2009). Both ways grow exactly the same trees.
+Thousands of such jobs would dwarf the work on a training set smaller than one ordinary partition.
+So the rows are counted first. Up to ``spark.lotwatch.maxRowsInOneTask`` of them go to one task per
+model, which runs the same steps on the spot, as in PLANET (Panda et al., 2009). Both ways grow
+exactly the same trees, and setting the limit to 0 turns the shortcut off.
 """
 
 from __future__ import annotations
@@ -33,9 +34,13 @@ from lotwatch.session import concurrently, materialize, send_with_tasks, spread
 
 send_with_tasks(__name__)
 
-# A binned row takes about 150 bytes, so one task holds at most some 75 MB.
-MAX_ROWS_IN_ONE_TASK = 500_000
+# A binned row of 80 features takes about 150 bytes, so by default a task holds at most some 75 MB.
+ONE_TASK_SETTING = "spark.lotwatch.maxRowsInOneTask"
+DEFAULT_ROWS_IN_ONE_TASK = 500_000
+FEATURES_PER_COUNTED_ROW = 128
+
 ROWS_PER_BLOCK = 65_536
+TASKS_PER_CORE = 2
 TREES_PER_CHECKPOINT = 25
 HISTOGRAMS_PER_MERGE = 64
 CONCURRENT_FITS = 4
@@ -54,11 +59,7 @@ class Fit:
 
 
 def fit_ensembles(
-    matrix: DataFrame,
-    key: str,
-    split_points: Sequence[Sequence[float]],
-    fits: Sequence[Fit],
-    max_rows_in_one_task: int = MAX_ROWS_IN_ONE_TASK,
+    matrix: DataFrame, key: str, split_points: Sequence[Sequence[float]], fits: Sequence[Fit]
 ) -> list[Ensemble]:
     """Train one ensemble per fit. The result does not depend on the rows' order or partitioning.
 
@@ -68,7 +69,6 @@ def fit_ensembles(
         key: The column that seeds each row's draws.
         split_points: Per feature, the ascending thresholds to try.
         fits: The models to train.
-        max_rows_in_one_task: A larger matrix stays spread over the executors.
     """
     candidates = Candidates(split_points)
     rows = matrix.select(
@@ -78,9 +78,12 @@ def fit_ensembles(
         F.col("fold") if "fold" in matrix.columns else F.lit(0).alias("fold"),
     )
     binning = partial(_bin_rows, candidates)
-    if matrix.count() <= max_rows_in_one_task:
+    limit = int(matrix.sparkSession.conf.get(ONE_TASK_SETTING, str(DEFAULT_ROWS_IN_ONE_TASK)))
+    # An unusually wide row counts as several, so that the limit bounds memory too.
+    if matrix.count() * math.ceil(len(split_points) / FEATURES_PER_COUNTED_ROW) <= limit:
         return _fit_task_per_model(rows.mapInArrow(binning, _BINNED), candidates, fits)
-    binned = materialize(spread(rows).mapInArrow(binning, _BINNED))
+    tasks = TASKS_PER_CORE * matrix.sparkSession.sparkContext.defaultParallelism
+    binned = materialize(spread(rows).mapInArrow(binning, _BINNED)).coalesce(tasks)
     steps = [partial(_fit_job_per_level, binned, candidates, fit) for fit in fits]
     return concurrently(matrix.sparkSession, steps, CONCURRENT_FITS)
 
@@ -176,11 +179,14 @@ class _SpreadRows:
 
     def finish_tree(self, leaf_values: np.ndarray) -> None:
         steps = (*self._steps, methodcaller("finish_tree", leaf_values))
-        blocks = self._cached[-1].map(partial(_after, steps)).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = self._cached[-1].map(partial(_after, steps))
         self._trees += 1
         if self._trees % TREES_PER_CHECKPOINT == 0:
+            # Unlike a map, a union does not hold on to its parent in Python, so Spark is free to
+            # clean up the previous checkpoint.
+            blocks = blocks.context.union([blocks])
             blocks.checkpoint()
-        self._cached.append(blocks)
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
 
     def release(self, keep: int = 0) -> None:
         while len(self._cached) > keep:

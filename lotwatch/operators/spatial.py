@@ -31,6 +31,7 @@ from lotwatch.session import as_table, broadcast_threshold
 # The finest grid suits lots. A wider search distance coarsens it.
 LOT_CELL_FT = 128.0
 MIN_CELLS_ACROSS = 8
+MAX_LEVELS = 25
 
 # Testing this many edges is cheaper than sorting them out per cell.
 FEW_EDGES = 12
@@ -191,7 +192,7 @@ def _on_grid(shapes: DataFrame, shape: str, finest: int, pad: str) -> DataFrame:
     """
     across = f"greatest({MIN_CELLS_ACROSS}, sqrt(_vertex_count))"
     extent = "greatest(_east - _west, _north - _south)"
-    level = f"ceil(log(4, greatest({extent} / ({across} * {finest}), 1D)))"
+    level = f"least(ceil(log(4, greatest({extent} / ({across} * {finest}), 1D))), {MAX_LEVELS - 1})"
     return with_box(shapes, shape).selectExpr(
         "*",
         f"shiftleft({finest}L, 2 * int({level})) AS _size",
@@ -201,7 +202,7 @@ def _on_grid(shapes: DataFrame, shape: str, finest: int, pad: str) -> DataFrame:
 
 
 def _join_strategies(shapes: DataFrame, shape: str, finest: int, pad: str) -> dict[str, list[int]]:
-    """The cell sizes in use, of which there are 25 at most, under the join hint that suits them."""
+    """The cell sizes in use, at most ``MAX_LEVELS``, under the join hint that suits them."""
     # A cell holds at most the edges level with its row, or a few that were not worth sorting out.
     rows_spanned = f"floor((greatest(e.y1, e.y2) + {pad}) / _size) - ceil((least(e.y1, e.y2) - {pad}) / _size) + 2"
     level_edges = f"coalesce(aggregate(_edges, 0D, (sum, e) -> sum + coalesce({rows_spanned}, 0)), 0)"

@@ -28,9 +28,10 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# A run compiles several hundred classes, many of them more than once, and builds thousands of
-# column expressions. These two settings only take effect when a session starts.
+# These only take effect when a session starts. A run makes dozens of checkpoints, compiles several
+# hundred classes, many of them more than once, and builds thousands of column expressions.
 STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

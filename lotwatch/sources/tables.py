@@ -47,19 +47,25 @@ class SourceFolder(Mapping[str, DataFrame]):
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of the files that it holds now or receives later."""
+        path = self._existing_path(name)
+        if paths.list_names(self.spark, path):
+            check_schema(name, self.spark.read.parquet(path).schema)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # A file stream takes a single file only if it is named by a pattern.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
-    def _open(self, name: str) -> DataFrame:
-        declared = SCHEMAS[name]
+    def _existing_path(self, name: str) -> str:
         path = f"{self.folder}/{name}.parquet"
         if not paths.exists(self.spark, path):
             raise SourceError(f"Table {name} is missing: nothing at {path}.")
+        return path
+
+    def _open(self, name: str) -> DataFrame:
+        path = self._existing_path(name)
         # Read by a declared schema alone, a missing column would silently come back null.
         check_schema(name, self.spark.read.parquet(path).schema)
-        return self.spark.read.schema(declared).parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def check_schema(name: str, found: StructType) -> None:

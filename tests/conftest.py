@@ -68,15 +68,19 @@ def either_place(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """A function that changes session settings until the test ends."""
-    earlier: dict[str, str] = {}
+    earlier: dict[str, str | None] = {}
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    change(dict(earlier))
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

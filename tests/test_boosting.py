@@ -31,8 +31,8 @@ def matrix(spark) -> DataFrame:
     return spark.createDataFrame(rows, "id int, label int, fold int, features array<double>").checkpoint()
 
 
-def fitted(matrix: DataFrame, *fits: Fit, **options) -> list[Ensemble]:
-    return fit_ensembles(matrix, "id", SPLIT_POINTS, fits, **options)
+def fitted(matrix: DataFrame, *fits: Fit) -> list[Ensemble]:
+    return fit_ensembles(matrix, "id", SPLIT_POINTS, fits)
 
 
 def assert_same_trees(a: Ensemble, b: Ensemble) -> None:
@@ -81,15 +81,17 @@ def test_trees_equal_greedy_boosting_on_the_raw_rows(matrix):
     np.testing.assert_allclose(ensemble.log_odds(X), log_odds, atol=1e-5)
 
 
-def test_rows_spread_over_tasks_grow_the_very_same_trees(matrix, monkeypatch):
+def test_rows_spread_over_tasks_grow_the_very_same_trees(matrix, monkeypatch, settings):
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     fits = [Fit(BoostSettings(5, 4), WEIGHT), Fit(BoostSettings(3, 2, seed=1), 1.5, held_out_fold=1)]
-    spread = fitted(matrix.repartition(3), *fits, max_rows_in_one_task=0)
-    for together, apart in zip(fitted(matrix, *fits), spread, strict=True):
+    in_one_task = fitted(matrix, *fits)
+    settings({boosting.ONE_TASK_SETTING: "0"})
+    monkeypatch.delattr(boosting, "_fit_task_per_model")
+    for together, apart in zip(in_one_task, fitted(matrix.repartition(3), *fits), strict=True):
         assert_same_trees(together, apart)
 
 
-def test_training_survives_the_loss_of_every_cached_block(spark, matrix, monkeypatch):
+def test_training_survives_the_loss_of_every_cached_block(spark, matrix, monkeypatch, settings):
     descend = boosting._SpreadRows.descend
 
     def lose_the_cache_and_descend(*args) -> None:
@@ -100,7 +102,9 @@ def test_training_survives_the_loss_of_every_cached_block(spark, matrix, monkeyp
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(boosting._SpreadRows, "descend", lose_the_cache_and_descend)
     fit = Fit(BoostSettings(4, 2), WEIGHT)
-    assert_same_trees(*fitted(matrix, fit, max_rows_in_one_task=0), *fitted(matrix, fit))
+    (undisturbed,) = fitted(matrix, fit)
+    settings({boosting.ONE_TASK_SETTING: "0"})
+    assert_same_trees(undisturbed, *fitted(matrix, fit))
 
 
 def test_a_held_out_fold_has_no_influence(matrix):

@@ -36,8 +36,10 @@ TEXTS += ["two\nlines", "cr\r\nlf", "cr\r"]
 def test_a_table_that_is_not_as_declared_is_refused(spark, tmp_path, columns, complaint):
     if columns:
         pq.write_table(pa.table(columns), tmp_path / "tax_sales.parquet")
-    with pytest.raises(SourceError, match=complaint):
-        SourceFolder(spark, str(tmp_path))["tax_sales"]
+    sources = SourceFolder(spark, str(tmp_path))
+    for read in (sources.get, sources.stream):
+        with pytest.raises(SourceError, match=complaint):
+            read("tax_sales")
 
 
 @pytest.mark.parametrize("pin", ["P0", None])
