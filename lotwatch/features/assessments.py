@@ -52,9 +52,7 @@ def value_change(snapshot: DataFrame, assessed: DataFrame, study: Study) -> Data
         _building_value().alias("building_val_baseline"),
     )
     changes = {
-        f"{value}_change_pct": ratio(
-            F.col(value) - F.col(f"{value}_baseline"), F.col(f"{value}_baseline")
-        )
+        f"{value}_change_pct": ratio(F.col(value) - F.col(f"{value}_baseline"), F.col(f"{value}_baseline"))
         for value in ("land_val", "building_val")
     }
     return snapshot.join(baseline, PIN, "left").withColumns(changes)

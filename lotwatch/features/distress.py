@@ -63,6 +63,4 @@ def tax_sale_flags(tax_sales: DataFrame) -> DataFrame:
 def registry_flags(registry: DataFrame, tax_sales: DataFrame) -> DataFrame:
     """One row per PIN that is vacant, forfeited or both, with both flags as 1 or 0."""
     entries = union_all([vacancy_flags(registry), tax_sale_flags(tax_sales)]).fillna(0)
-    return entries.groupBy(PIN).agg(
-        F.max("is_vacant").alias("is_vacant"), F.max("in_tax_sale").alias("in_tax_sale")
-    )
+    return entries.groupBy(PIN).agg(F.max("is_vacant").alias("is_vacant"), F.max("in_tax_sale").alias("in_tax_sale"))

@@ -39,21 +39,32 @@ LINKING_COLUMNS = (NUMBER, "address", "pins_jsonb", POINT)
 
 @dataclass(frozen=True)
 class Targets:
-    """What permits can link to: the addresses of ``active`` parcels, and ``lots`` within a tolerance."""
+    """What permits can link to: the addresses of ``active`` parcels, and ``lots`` within a tolerance.
+
+    ``pins_repeat`` tells whether ``lots`` may have several rows for one PIN.
+    """
 
     active: DataFrame
     lots: DataFrame
     tolerance_ft: float
+    pins_repeat: bool
 
     @classmethod
     def on_roll(cls, active: DataFrame, tolerance_ft: float) -> Targets:
         """Locate permits on or just off the active parcels' own shapes."""
-        return cls(active, lots_of(active), tolerance_ft)
+        return cls(active, lots_of(active), tolerance_ft, pins_repeat=False)
 
     @classmethod
     def on_map(cls, active: DataFrame, parcel_shapes: DataFrame) -> Targets:
         """Locate permits exactly on the separate map of lots, which includes retired ones."""
-        return cls(active, lots_of(parcel_shapes, "geom"), 0.0)
+        return cls(active, lots_of(parcel_shapes, "geom"), 0.0, pins_repeat=True)
+
+    def with_one_lot_per_pin(self) -> Targets:
+        """Give a PIN that is drawn in several places a lot of its own, made of all those shapes."""
+        scattered = self.lots.groupBy(PIN).agg((F.min("lot") < F.max("lot")).alias("scattered")).where("scattered")
+        lot = F.when(F.col("scattered"), F.concat(F.lit("pin "), PIN)).otherwise(F.col("lot"))
+        lots = skew_join(self.lots, scattered, [PIN], "left").select(PIN, lot.alias("lot"), "geom")
+        return replace(self, lots=as_table(lots))
 
     def around(self, permits: DataFrame) -> Targets:
         """Just the parcels and lots that a few permits can reach, which link the same way against them."""
@@ -72,7 +83,7 @@ class Targets:
     def members(self) -> DataFrame:
         """``tier``, ``target`` and ``pin14`` for each parcel of each address and lot."""
         on_lots = self.lots.select(PIN, *_link(LOCATION, F.col("lot")))
-        return union_all([match_by_address(self.active, [PIN]), on_lots])
+        return union_all([match_by_address(self.active, [PIN]), on_lots.distinct() if self.pins_repeat else on_lots])
 
     def routes_to(self, pins: DataFrame) -> DataFrame:
         """Each row of a table with distinct PINs once per ``tier`` and ``target`` that leads to its PIN."""
@@ -98,9 +109,7 @@ def match_by_pin_list(permits: DataFrame, keep: Sequence[str]) -> DataFrame:
 def match_by_location(permits: DataFrame, targets: Targets, keep: Sequence[str]) -> DataFrame:
     """A link to each lot within the tolerance of a permit's point."""
     outlines = targets.lots.select("lot", "geom")
-    pairs = within_distance_join(
-        permits.select(*keep, POINT), POINT, outlines, "geom", targets.tolerance_ft
-    )
+    pairs = within_distance_join(permits.select(*keep, POINT), POINT, outlines, "geom", targets.tolerance_ft)
     return pairs.select(*keep, *_link(LOCATION, F.col("lot")))
 
 
@@ -141,9 +150,7 @@ def unmatched_events(permits: DataFrame, active: DataFrame, scope: Sequence[str]
     )
 
 
-def link_events(
-    permits: DataFrame, targets: Targets, keep: Sequence[str], scope: Sequence[str] = ()
-) -> DataFrame:
+def link_events(permits: DataFrame, targets: Targets, keep: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """The links of all three tiers, with the ``scope`` and ``keep`` columns. They may repeat."""
     columns = [*scope, *keep]
     return union_all(

@@ -64,9 +64,7 @@ def estimate_nearby_demolitions(
     return estimate_count_within(recent, NUMBER, POINT, shapes, "geom_2025", radius, radius * radius_error)
 
 
-def area_demolition_counts(
-    permits: DataFrame, active: DataFrame, areas: DataFrame, study: Study
-) -> DataFrame:
+def area_demolition_counts(permits: DataFrame, active: DataFrame, areas: DataFrame, study: Study) -> DataFrame:
     """Give each parcel the number of parcels recently demolished in its neighbourhood.
 
     This coarse stand-in for the radius count goes by PIN lists alone. Areas with none are left out.

@@ -29,9 +29,7 @@ def outcome_permits(permits: DataFrame, study: Study) -> DataFrame:
     return events_in_window(permits.where(is_demolition()), "issue_date", study.outcomes)
 
 
-def demolition_labels(
-    permits: DataFrame, active: DataFrame, parcel_shapes: DataFrame, study: Study
-) -> DataFrame:
+def demolition_labels(permits: DataFrame, active: DataFrame, parcel_shapes: DataFrame, study: Study) -> DataFrame:
     """Per snapshot year, the PINs linked to a demolition permit of its outcome window."""
     targets = Targets.on_map(active, parcel_shapes)
     # Linking reads its input several times, and demolitions are a sliver of the largest table.

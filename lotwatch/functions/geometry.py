@@ -17,9 +17,7 @@ MAX_COORDINATE = 1e15
 
 def is_located(point: str) -> Column:
     """Whether the point has two usable coordinates. Never null."""
-    return F.expr(
-        f"coalesce(abs({point}.x) < {MAX_COORDINATE}D AND abs({point}.y) < {MAX_COORDINATE}D, false)"
-    )
+    return F.expr(f"coalesce(abs({point}.x) < {MAX_COORDINATE}D AND abs({point}.y) < {MAX_COORDINATE}D, false)")
 
 
 def vertices_of(shape: str) -> Column:
@@ -30,9 +28,7 @@ def vertices_of(shape: str) -> Column:
 def shape_id(shape: str) -> Column:
     """A 128-bit fingerprint, as text, that copies of a shape share."""
     counts = f"size(flatten({shape})), size(flatten(flatten({shape})))"
-    return F.expr(
-        f"concat(hex(xxhash64({counts}, {shape})), '-', hex(xxhash64({shape}, {counts})))"
-    )
+    return F.expr(f"concat(hex(xxhash64({counts}, {shape})), '-', hex(xxhash64({shape}, {counts})))")
 
 
 def _ring_edges(ring: str, x0: str = "0D", y0: str = "0D") -> str:

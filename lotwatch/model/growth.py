@@ -81,6 +81,11 @@ def boost(
 def _grow_tree(
     rows: TrainingRows, candidates: Candidates, allowed: np.ndarray, settings: BoostSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grow one tree. Nodes are numbered within their level, so node ``n`` has the children ``2n`` and ``2n + 1``.
+
+    ``totals`` covers the whole level; ``histograms`` covers only the ``nodes`` that may still split.
+    A node that does not split sends all its rows left.
+    """
     nodes = np.array([0])
     histograms = rows.histograms(np.array([True]))
     totals = histograms[:, -1]

@@ -42,9 +42,7 @@ def cluster_by_distance(
 
 def _patch(side: float, zoom: int) -> Column:
     """The square of a point when each cell is cut into ``zoom`` by ``zoom`` patches."""
-    return F.struct(
-        F.floor(F.col("x") / side * zoom).alias("i"), F.floor(F.col("y") / side * zoom).alias("j")
-    )
+    return F.struct(F.floor(F.col("x") / side * zoom).alias("i"), F.floor(F.col("y") / side * zoom).alias("j"))
 
 
 def _patches(places: DataFrame, side: float, zoom: int) -> DataFrame:
@@ -72,9 +70,7 @@ def _with_both_ends(pairs: DataFrame, by_patch: DataFrame) -> DataFrame:
     return pairs
 
 
-def _bridges(
-    places: DataFrame, cells: DataFrame, side: float, max_ft: float, max_comparisons: int
-) -> list[DataFrame]:
+def _bridges(places: DataFrame, cells: DataFrame, side: float, max_ft: float, max_comparisons: int) -> list[DataFrame]:
     """Edges ``(a, b)`` between the smallest keys of cells that hold two places close enough.
 
     Most pairs of cells are decided by their boxes or their first places, and sparse ones by
@@ -105,9 +101,7 @@ def _bridges(
 
     found, zoom = [], 1
     while True:
-        judged = materialize(
-            pairs.where(boxes_close).select("a", "b", "patch_p", "patch_q", verdict.alias("verdict"))
-        )
+        judged = materialize(pairs.where(boxes_close).select("a", "b", "patch_p", "patch_q", verdict.alias("verdict")))
         compared = _with_both_ends(
             judged.where("verdict = 'sparse'"), places.withColumn("patch", _patch(side, zoom))
         ).where(close(p.x - q.x, p.y - q.y))

@@ -33,9 +33,7 @@ def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATC
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     while True:
         links = materialize(
-            links.distinct().mapInArrow(
-                lambda batches: _collapse(batches, edges_per_batch), links.schema
-            )
+            links.distinct().mapInArrow(lambda batches: _collapse(batches, edges_per_batch), links.schema)
         )
         if _is_settled(links):
             break

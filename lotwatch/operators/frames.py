@@ -24,9 +24,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     own, and costs nothing when Spark finds one side small enough to broadcast.
     """
     spread = F.xxhash64(*on)
-    joined = rows.withColumn("_spread", spread).join(
-        lookup.withColumn("_spread", spread), [*on, "_spread"], how
-    )
+    joined = rows.withColumn("_spread", spread).join(lookup.withColumn("_spread", spread), [*on, "_spread"], how)
     return joined.drop("_spread")
 
 
@@ -50,9 +48,7 @@ def tag_rows(df: DataFrame, tag: str, conditions: Mapping[int | str, Column]) ->
     return kept.withColumn(tag, F.explode(tags)).where(F.col(tag).isNotNull())
 
 
-def stack_columns(
-    df: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str, value: str
-) -> DataFrame:
+def stack_columns(df: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str, value: str) -> DataFrame:
     """One row per input row and entry of ``values``, with its key as ``name``."""
     wide = df.select(*keep, *(column.alias(key) for key, column in values.items()))
     return wide.unpivot(list(keep), list(values), name, value)
@@ -60,6 +56,4 @@ def stack_columns(
 
 def names_frame(like: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """One row per name, to keep a report's fixed rows when its input is empty."""
-    return like.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(names))).alias(column)
-    )
+    return like.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))

@@ -22,9 +22,7 @@ def running_totals(
     its own rows and adds what the ranges before it hold. The ranges are materialized because their
     bounds come from a sample, and both readers must see the same ones.
     """
-    ranged = materialize(
-        df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     # As a struct, a group joins to itself even if its values are null.
     ranged = ranged.withColumn("_part", F.struct("_range", *by))
 
@@ -51,9 +49,7 @@ def running_totals(
     )
 
 
-def with_rank(
-    df: DataFrame, rank: str, order: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
+def with_rank(df: DataFrame, rank: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1, however large the group. ``order`` must be unique."""
     counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
     return counted.withColumnRenamed("running__one", rank).drop("_one", "total__one")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import geometry
 from lotwatch.operators.frames import skew_join, tag_rows, union_all
-from lotwatch.operators.spatial import BOX, with_box, within_distance_join
+from lotwatch.operators.grid import BOX, with_box
+from lotwatch.operators.spatial import within_distance_join
 
 # The estimate's grid, as shares of the allowed error. Rows cost work and columns do not.
 ROW_SPACING = 0.75

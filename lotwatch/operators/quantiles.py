@@ -19,9 +19,7 @@ QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 SKETCH_RANK_ERROR = 0.0002
 
 
-def value_distribution(
-    df: DataFrame, value: str, by: Sequence[str] = (), sums: Sequence[str] = ()
-) -> DataFrame:
+def value_distribution(df: DataFrame, value: str, by: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct non-null value: its ``rows``, ``running_rows`` and ``total_rows``."""
     counts = (
         df.where(F.col(value).isNotNull())
@@ -75,9 +73,7 @@ def exact_quantiles(
     )
 
 
-def estimated_quantiles(
-    df: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
+def estimated_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the exact ``value_count`` and sketched quantiles, in one pass without a sort."""
     sketch = F.percentile_approx(value, list(quantiles.values()), round(1 / SKETCH_RANK_ERROR))
     return df.groupBy(*by).agg(

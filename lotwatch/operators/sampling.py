@@ -21,9 +21,7 @@ def shuffle_key(key: str, purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(purpose), F.lit(seed), key)
 
 
-def downsample_negatives(
-    df: DataFrame, key: str, label: str, ratio: int = 10, seed: int = SEED
-) -> DataFrame:
+def downsample_negatives(df: DataFrame, key: str, label: str, ratio: int = 10, seed: int = SEED) -> DataFrame:
     """Add ``in_sample``: all positives, and ``ratio`` times as many negatives or all there are."""
     positive = (F.col(label) == 1).cast("int")
     drawn = df.withColumns(

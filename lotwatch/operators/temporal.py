@@ -21,9 +21,7 @@ def in_range(date_column: str, window: DateRange) -> Column:
     return F.col(date_column).between(F.lit(window.start), F.lit(window.end))
 
 
-def events_in_window(
-    events: DataFrame, date_column: str, windows: Mapping[int, DateRange]
-) -> DataFrame:
+def events_in_window(events: DataFrame, date_column: str, windows: Mapping[int, DateRange]) -> DataFrame:
     """The events of each snapshot year's window, tagged with ``snapshot_year``."""
     fits = {year: in_range(date_column, window) for year, window in windows.items()}
     return tag_rows(events, SNAPSHOT_YEAR, fits)
@@ -39,9 +37,7 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return latest.select(key, "row.*")
 
 
-def latest_as_of(
-    df: DataFrame, key: str, order: Sequence[str], cutoffs: Mapping[int, int | date]
-) -> DataFrame:
+def latest_as_of(df: DataFrame, key: str, order: Sequence[str], cutoffs: Mapping[int, int | date]) -> DataFrame:
     """``latest_per_key`` as it stood at each snapshot year's cut-off.
 
     ``order`` starts with the time column; the other columns break ties. The latest row wins whole,

@@ -80,6 +80,4 @@ def demolition_rate_by_segment(spark: SparkSession, folder: str, study: Study =
     )
     rate = F.col("demolished_count") / F.col("parcel_count")
     overall = segments.agg(F.sum("demolished_count") / F.sum("parcel_count")).scalar()
-    return segments.withColumns(
-        {"demolition_rate": rate, "lift": F.coalesce(F.try_divide(rate, overall), F.lit(0.0))}
-    )
+    return segments.withColumns({"demolition_rate": rate, "lift": F.coalesce(F.try_divide(rate, overall), F.lit(0.0))})

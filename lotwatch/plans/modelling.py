@@ -24,7 +24,7 @@ from lotwatch.model.validation import SEARCH_SPACE, Search
 from lotwatch.operators import metrics
 from lotwatch.operators.frames import union_all
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
-from lotwatch.run import Outputs
+from lotwatch.outputs import Outputs
 from lotwatch.session import concurrently, materialize, scratch_folder, spread
 from lotwatch.sources.tables import SourceFolder
 from lotwatch.study import OUTCOME_YEARS, Study

@@ -108,9 +108,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
-def concurrently(
-    spark: SparkSession, steps: Sequence[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
-) -> list[T]:
+def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
     """Submit the Spark jobs of independent steps side by side and return the results in order."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

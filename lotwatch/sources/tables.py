@@ -15,6 +15,9 @@ from lotwatch.sources.schemas import SCHEMAS
 # Source tables by name. A plain dict of DataFrames will do.
 Sources = Mapping[str, DataFrame]
 
+# Writers disagree on whether a timestamp has a zone, and only the presence of one matters here.
+_READABLE_AS = {"timestamp": "timestamp_ntz"}
+
 
 class SourceError(ValueError):
     """A source table is missing or is not what was declared."""
@@ -76,7 +79,7 @@ def check_schema(name: str, found: StructType) -> None:
         declared = field.dataType.simpleString()
         if field.name not in types:
             problems.append(f"column {field.name} is missing")
-        elif types[field.name] != declared:
+        elif declared not in (types[field.name], _READABLE_AS.get(types[field.name])):
             problems.append(f"column {field.name} is {types[field.name]}, not {declared}")
     if problems:
         raise SourceError(f"Table {name} does not fit its schema: {'; '.join(problems)}.")

@@ -33,13 +33,13 @@ def demolition_label_stream(
     """Keep the demolished PINs current, with their first demolition date and number of permits."""
 
     def summarise(links: DataFrame, targets: Targets) -> DataFrame:
-        # The map may hold several shapes of one PIN, so no location link is sure to be the only one.
-        summary = linkage.summarise_links(links, targets, worth=F.lit(1), sole_route=F.lit(False))
+        # A numbered permit is only linked by location if it has no other link.
+        summary = linkage.summarise_links(links, targets, worth=F.lit(1), sole_route=F.lit(True))
         return summary.withColumnsRenamed({"first_date": "first_demolition_date", "total": "permit_count"})
 
     return _link_stream(
         outcome_permits(permits, study.alone).withColumn("item", F.col(NUMBER)),
-        Targets.on_map(active_parcels(parcels, study), parcel_shapes),
+        Targets.on_map(active_parcels(parcels, study), parcel_shapes).with_one_lot_per_pin(),
         summarise,
         "pin14 string, first_demolition_date date, permit_count long",
         folder,

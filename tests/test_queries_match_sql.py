@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+from functools import partial
 
 import pytest
 
 from lotwatch.plans import audits, baseline, extracts, geography, linking, market, parcels, preparation, sql, streams
+from lotwatch.session import concurrently
 from tests.helpers import assert_matches_sql, write_sources
 
 QUERIES = {
@@ -28,12 +30,15 @@ ON_EMPTY_TABLES = (
 )
 
 
+def check(spark, name: str, folder: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), folder, name)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_and_messy_records(spark, either_place, name):
-    assert_matches_sql(QUERIES[name](spark, either_place), either_place, name)
+def test_on_sample_and_messy_records(spark, city, town, name):
+    concurrently(spark, [partial(check, spark, name, folder) for folder in (city, town)])
 
 
 @pytest.mark.parametrize("name", ON_EMPTY_TABLES)
 def test_on_empty_tables(spark, tmp_path, name):
-    empty = write_sources(tmp_path)
-    assert_matches_sql(QUERIES[name](spark, empty), empty, name)
+    check(spark, name, write_sources(tmp_path))

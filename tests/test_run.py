@@ -13,8 +13,9 @@ from lotwatch.__main__ import main
 from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN, PROBABILITY
 from lotwatch.model.risk import RiskModel
 from lotwatch.model.validation import SEARCH_SPACE
+from lotwatch.outputs import TOP_LIST_COLUMNS, VALIDATION_COLUMNS
 from lotwatch.plans import modelling, runs
-from lotwatch.run import TOP_LIST_COLUMNS, VALIDATION_COLUMNS, RunResult, run_risk_job
+from lotwatch.run import RunResult, run_risk_job
 from lotwatch.sources.tables import SourceFolder
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from lotwatch import session
 from lotwatch.features.table import build_feature_table
 from lotwatch.operators.frames import skew_join, union_all
+from lotwatch.operators.spatial import intersects_join
 from lotwatch.plans import geography, linking, parcels
 from lotwatch.study import Study
-from tests.helpers import demolition, on_lot, parcel, permit, rows_of, table
+from tests.helpers import demolition, lot, on_lot, parcel, permit, rows_of, table
 
 
 def executed_plan(df: DataFrame) -> str:
@@ -44,14 +45,29 @@ def test_filters_and_columns_reach_the_scan(spark, city, settings):
     assert "geom_2025" not in plan
 
 
-def test_a_hot_key_is_split_even_against_an_aggregate(spark, settings, like_a_cluster):
+@pytest.fixture
+def splitting_small_partitions(settings, like_a_cluster) -> None:
     settings(
         {
-            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.shuffle.partitions": "64",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
+
+
+@pytest.mark.usefixtures("splitting_small_partitions")
+def test_a_crowded_cell_is_split(spark):
+    x = F.when(F.col("id") % 3 == 0, 25).otherwise(F.col("id")).cast("double")
+    points = spark.range(60_000, numPartitions=8).select(
+        F.xxhash64("id").alias("payload"), F.struct(x.alias("x"), F.lit(50.0).alias("y")).alias("spot")
+    )
+    lots = table(spark, "parcel_shapes", [{"pin14": str(number), "geom": lot(number)} for number in range(600)])
+    assert "skew=true" in executed_plan(intersects_join(points, "spot", lots, "geom"))
+
+
+@pytest.mark.usefixtures("splitting_small_partitions")
+def test_a_hot_key_is_split_even_against_an_aggregate(spark):
     rows = spark.range(60_000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.xxhash64("id").alias("payload")
     )

@@ -42,6 +42,15 @@ def test_a_table_that_is_not_as_declared_is_refused(spark, tmp_path, columns, co
             read("tax_sales")
 
 
+def test_a_directory_with_extra_columns_and_zoned_timestamps_is_read_as_declared(spark, town, tmp_path):
+    parcels = SourceFolder(spark, town)["parcels"]
+    rewritten = parcels.withColumns({"deleted_at": parcels.deleted_at.cast("timestamp"), "extra": parcels.city})
+    rewritten.repartition(3).write.parquet(str(tmp_path / "parcels.parquet"))
+    reread = SourceFolder(spark, str(tmp_path))["parcels"]
+    assert reread.schema == SCHEMAS["parcels"]
+    assert rows_of(reread, "pin14", "deleted_at") == rows_of(parcels, "pin14", "deleted_at")
+
+
 @pytest.mark.parametrize("pin", ["P0", None])
 def test_the_audit_refuses_a_roll_without_proper_keys(spark, tmp_path, pin):
     with pytest.raises(SourceError, match="filled and unique"):

@@ -83,6 +83,14 @@ def test_a_label_goes_when_its_only_link_is_withdrawn(spark, tmp_path):
     assert rows_of(feed.deliver([demolition("A", "2025-01-01", address="1 Main St")])) == [("P1", date(2025, 1, 1), 1)]
 
 
+def test_a_permit_on_two_shapes_of_one_pin_counts_once(spark, tmp_path):
+    drawn = [("P0", lot(0)), ("P0", lot(0) + lot(1)), ("P1", lot(0)), ("P1", lot(0))]
+    shapes = [{"pin14": pin, "geom": shape} for pin, shape in drawn]
+    feed = Feed(spark, tmp_path, "stream_demolition_labels", parcels=[], parcel_shapes=shapes)
+    labels = feed.deliver([demolition("A", at=on_lot(0)), demolition("B", at=on_lot(1))])
+    assert rows_of(labels, "pin14", "permit_count") == [("P0", 2), ("P1", 1)]
+
+
 def test_a_withdrawn_renovation_takes_its_date_and_cost_along(spark, tmp_path):
     feed = Feed(spark, tmp_path, "stream_renovation_features", parcels=[parcel(0)])
     firm = permit("firm", "2019-12-31", address="0 MAIN ST", cost=5.0)
