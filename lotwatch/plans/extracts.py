@@ -39,8 +39,9 @@ def permit_window_extract(
     rows = rows.withColumn("issue_year", F.year("issue_date"))
 
     versions = NumberedFolders(spark, output or scratch_folder(spark, "permit-windows"))
-    # Rebalancing gives a small folder one file, and still splits a large one over many tasks.
-    rows.hint("rebalance", *layout).write.partitionBy(*layout).parquet(versions.new_path())
+    with versions.writing() as path:
+        # Rebalancing gives a small folder one file, and still splits a large one over many tasks.
+        rows.hint("rebalance", *layout).write.partitionBy(*layout).parquet(path)
 
     stored = spark.read.schema(rows.schema).parquet(versions.latest())
     return stored.groupBy(*layout).agg(

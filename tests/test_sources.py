@@ -114,9 +114,11 @@ def test_an_unfinished_version_is_never_current(spark, tmp_path):
     versions = NumberedFolders(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         versions.latest()
-    finished = versions.new_path()
-    spark.range(1).write.parquet(finished)
-    Path(versions.new_path()).mkdir()
+    with versions.writing() as finished:
+        Path(finished).mkdir()
+    with pytest.raises(RuntimeError), versions.writing() as abandoned:
+        Path(abandoned).mkdir()
+        raise RuntimeError("made-up crash")
     assert versions.latest() == finished
 
 
