@@ -73,9 +73,14 @@ def _collapse(batches: Iterator[pa.RecordBatch], edges_per_batch: int) -> Iterat
     for batch in regroup(batches, edges_per_batch):
         names = pc.unique(pa.chunked_array(batch.columns)).sort()
         a, b = (pc.index_in(ends, names).to_numpy() for ends in batch.columns)
-        root = np.arange(len(names))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": names, "parent": names.take(root)})
+        yield pa.record_batch({"node": names, "parent": names.take(smallest_reachable(a, b, len(names)))})
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 to ``nodes - 1``, the smallest one that it reaches by the edges ``(a, b)``."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
