@@ -1,5 +1,8 @@
 """Reading addresses and the JSON that land records embed."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ def address_key(address: Column | str) -> Column:
     return F.lower(address)
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array that reaches Spark as one value, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def json_member(record: Column, name: str) -> Column:
     """The text of a top-level member of a JSON object; null for anything else."""
     return _parse_json(record, f"`{name}` string", closed_by="}")[name]

@@ -15,14 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.text import text_array
 from lotwatch.model.ensemble import Ensemble
 from lotwatch.operators.batches import from_matrix, regroup, to_matrix
+from lotwatch.operators.frames import names_frame
 from lotwatch.session import send_with_tasks
 
 send_with_tasks(__name__)
 
 # Enough rows to pay for building a tree's table.
 ROWS_PER_BATCH = 32_768
+_VALUES_AT_ONCE = 1 << 22
 
 
 def leaf_weights(ensemble: Ensemble, training: DataFrame, positive_weight: float) -> np.ndarray:
@@ -48,15 +51,23 @@ def leaf_weights(ensemble: Ensemble, training: DataFrame, positive_weight: float
     return (counts[:leaves] + positive_weight * counts[leaves:]).reshape(ensemble.value.shape)
 
 
-def explain_rows(ensemble: Ensemble, weights: np.ndarray, matrix: DataFrame, key: str) -> DataFrame:
-    """Per row: the key, ``base_value``, ``contributions`` and ``log_odds``, which is their sum."""
+def explain_rows(
+    ensemble: Ensemble, weights: np.ndarray, matrix: DataFrame, key: str, used_only: bool = False
+) -> DataFrame:
+    """Per row: the key, ``base_value``, ``contributions`` and ``log_odds``, which is their sum.
+
+    There is a contribution for every feature or, with ``used_only``, for the ensemble's ``used_features``.
+    """
+    used = ensemble.used_features
+    places, width = (np.arange(len(used)), len(used)) if used_only else (used, len(ensemble.column))
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in regroup(batches, ROWS_PER_BATCH):
+        for batch in regroup(batches, min(ROWS_PER_BATCH, _VALUES_AT_ONCE // width + 1)):
             rows = to_matrix(batch["features"])
-            contributions = from_matrix(_contributions(ensemble, weights, rows))
+            contributions = np.zeros((len(rows), width))
+            contributions[:, places] = _contributions(ensemble, weights, rows)
             yield pa.record_batch(
-                {key: batch[key], "contributions": contributions, "log_odds": ensemble.log_odds(rows)}
+                {key: batch[key], "contributions": from_matrix(contributions), "log_odds": ensemble.log_odds(rows)}
             )
 
     base_value = float(np.average(ensemble.value, weights=weights, axis=1).sum())
@@ -68,19 +79,21 @@ def explain_rows(ensemble: Ensemble, weights: np.ndarray, matrix: DataFrame, key
     )
 
 
-def feature_importance(explained: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per ``feature``, the mean absolute contribution ``mean_abs_shap``."""
-    return (
+def feature_importance(explained: DataFrame, names: Sequence[str], explained_names: Sequence[str]) -> DataFrame:
+    """Per ``feature`` of ``names``, the mean absolute contribution ``mean_abs_shap``; 0 if it was not explained."""
+    means = (
         explained.select(F.posexplode("contributions").alias("position", "contribution"))
         .groupBy("position")
         .agg(F.avg(F.abs("contribution")).alias("mean_abs_shap"))
-        .select(F.lit(list(names))[F.col("position")].alias("feature"), "mean_abs_shap")
+        .select(text_array(explained_names)[F.col("position")].alias("feature"), "mean_abs_shap")
     )
+    unused = names_frame(explained, "feature", sorted(set(names) - set(explained_names)))
+    return means.union(unused.withColumn("mean_abs_shap", F.lit(0.0)))
 
 
 def main_reasons(explained: DataFrame, key: str, names: Sequence[str], k: int = 3) -> DataFrame:
     """Per row, up to ``k`` features that raised its log-odds most: ``reason_rank``, ``feature``, ``contribution``."""
-    named = explained.select(key, F.col("contributions").alias("contribution"), F.lit(list(names)).alias("feature"))
+    named = explained.select(key, F.col("contributions").alias("contribution"), text_array(names).alias("feature"))
     largest = F.slice(F.sort_array(F.arrays_zip("contribution", "feature"), asc=False), 1, k)
     return (
         named.select(key, F.posexplode(largest).alias("position", "reason"))
@@ -90,27 +103,39 @@ def main_reasons(explained: DataFrame, key: str, names: Sequence[str], k: int =
 
 
 def _contributions(ensemble: Ensemble, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    columns = np.ascontiguousarray(rows.T)
-    result = np.zeros_like(columns)
-    for feature, threshold, value, weight in zip(ensemble.feature, ensemble.threshold, ensemble.value, weights):
-        # For each pair of sibling leaves and each row: one bit per node above, set if it goes right.
-        goes_right = columns[feature] > threshold[:, None]
-        pattern = goes_right[:1].astype(np.uint16)
-        for level in range(1, ensemble.depth):
-            pattern = 2 * pattern.repeat(2, axis=0) + goes_right[2**level - 1 : 2 ** (level + 1) - 1]
-
-        for pair, path_features, tables in zip(*_tabulate(feature, value, weight, ensemble.depth)):
-            index = pattern[pair].astype(np.intp)
-            for level in np.flatnonzero(tables.any(axis=1)):
-                result[path_features[level]] += tables[level].take(index)
+    """Per row, the contributions of the ensemble's ``used_features``."""
+    columns, depth, used = np.ascontiguousarray(rows.T), ensemble.depth, ensemble.used_features
+    result, levels = np.zeros((len(used), len(rows))), np.arange(depth)
+    # A deep tree has more patterns than there are rows, so then only the rows' own are worked out.
+    tabulated = 2**depth <= len(rows)
+    at_once = max(1, _VALUES_AT_ONCE // max(4 * depth * min(2**depth, len(rows)), len(rows)))
+    trees = zip(np.searchsorted(used, ensemble.feature), *ensemble.tests(), ensemble.value, weights)
+    for feature, column, low, high, value, weight in trees:
+        in_use = np.flatnonzero(value.reshape(-1, 2).any(axis=1))
+        for start in range(0, len(in_use), at_once):
+            # For each pair of sibling leaves and each row: one bit per node above, set if it goes right.
+            pairs = in_use[start : start + at_once]
+            above, patterns = np.zeros(1, int), np.zeros((1, len(rows)), np.min_scalar_type(2**depth))
+            for level in levels:
+                parents, above = above, np.unique(pairs >> (depth - 1 - level))
+                nodes = 2**level - 1 + above
+                seen = columns[column[nodes]]
+                goes_right = (low[nodes, None] < seen) & (seen <= high[nodes, None])
+                patterns = 2 * patterns[np.searchsorted(parents, above >> 1)] + goes_right
+
+            wanted = np.arange(2**depth) if tabulated else patterns.repeat(2, axis=0)[:, None]
+            for pattern, path_features, tables in zip(patterns, *_tabulate(feature, value, weight, pairs, wanted)):
+                index = pattern.astype(np.intp) if tabulated else np.arange(len(rows))
+                for level in np.flatnonzero(tables.any(axis=1)):
+                    result[path_features[level]] += tables[level].take(index)
     return result.T
 
 
 def _tabulate(
-    feature: np.ndarray, value: np.ndarray, weight: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per pair of sibling leaves in use: its number, its path's features, and their shares by pattern."""
-    pairs = np.flatnonzero(value.reshape(-1, 2).any(axis=1))
+    feature: np.ndarray, value: np.ndarray, weight: np.ndarray, pairs: np.ndarray, patterns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair of sibling leaves: its path's features, and their shares by pattern."""
+    depth = len(value).bit_length() - 1
     leaf = (2 * pairs[:, None] + [0, 1]).reshape(-1, 1)
     levels = np.arange(depth + 1)
     path = 2**levels - 1 + (leaf >> (depth - levels))
@@ -123,7 +148,7 @@ def _tabulate(
     same &= (same.argmax(axis=2) == levels[:-1])[:, :, None]
     absent = np.where(same, branch_share[:, None, :], 1.0).prod(axis=2)[:, :, None]
     own_bits = (same << (depth - 1 - levels[:-1])).sum(axis=2)[:, :, None]
-    present = ((np.arange(2**depth) ^ leaf[:, :, None]) & own_bits) == 0
+    present = ((patterns ^ leaf[:, :, None]) & own_bits) == 0
     change = present - absent
 
     # A Shapley value is the integral over t of a player's effect while each of the others is present
@@ -133,4 +158,4 @@ def _tabulate(
         factors = np.maximum(absent + (node + 1) / 2 * change, np.finfo(float).tiny)
         others += node_weight / 2 * factors.prod(axis=1, keepdims=True) / factors
     shares = value[leaf][:, :, None] * change * others
-    return pairs, path_features[::2], shares[::2] + shares[1::2]
+    return path_features[::2], shares[::2] + shares[1::2]

@@ -1,52 +1,46 @@
-"""Training boosted trees on Spark.
+"""Training boosted trees on Spark, in the same way at every size.
 
-Tasks bin the design matrix into compact blocks. Each level of each tree is then one Spark job, in
-which every block sums its gradients and Spark adds the histograms up; rows never move again, and
-only histograms, whose size is fixed by the settings, come back.
+The rows are binned into compact blocks, spread over the executors and cached once. Each pass is
+then one Spark job, in which every block sums its gradients for all unfinished trees of several
+models at once. Only those sums come back, and their size is fixed by the settings.
 
-Thousands of such jobs would dwarf the work on a training set smaller than one ordinary partition.
-So the rows are counted first. Up to ``spark.lotwatch.maxRowsInOneTask`` of them go to one task per
-model, which runs the same steps on the spot, as in PLANET (Panda et al., 2009). Both ways grow
-exactly the same trees, and setting the limit to 0 turns the shortcut off.
+The rows' log-odds live apart, in a narrow dataset with the same partitioning. Only that is ever
+rewritten, and a reliable checkpoint of it now and then bounds what a lost executor costs. These are
+RDDs because planning a query per pass would outweigh the pass.
 """
 
 from __future__ import annotations
 
-import copy
+import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from operator import methodcaller
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotwatch.model.ensemble import Ensemble
-from lotwatch.model.growth import BoostSettings, boost
-from lotwatch.model.histograms import Block, Candidates
-from lotwatch.operators.batches import from_matrix, regroup, to_matrix
+from lotwatch.model.growth import Booster, BoostSettings
+from lotwatch.model.histograms import Candidates, Sums, Task, answers, merged, updated_log_odds
+from lotwatch.operators.batches import regroup, to_matrix
 from lotwatch.operators.sampling import SEED, shuffle_key
 from lotwatch.session import concurrently, materialize, send_with_tasks, spread
 
 send_with_tasks(__name__)
 
-# A binned row of 80 features takes about 150 bytes, so by default a task holds at most some 75 MB.
-ONE_TASK_SETTING = "spark.lotwatch.maxRowsInOneTask"
-DEFAULT_ROWS_IN_ONE_TASK = 500_000
-FEATURES_PER_COUNTED_ROW = 128
+ROWS_PER_BLOCK = 16_384
+MAX_BLOCKS_PER_TASK = 64
+PASSES_PER_SNAPSHOT = 6
+SNAPSHOTS_PER_CHECKPOINT = 4
+SUMS_PER_MERGE = 16
 
-ROWS_PER_BLOCK = 65_536
-TASKS_PER_CORE = 2
-TREES_PER_CHECKPOINT = 25
-HISTOGRAMS_PER_MERGE = 64
-CONCURRENT_FITS = 4
-
-_BINNED = "fold int, bins binary, label binary, draw binary"
-_TREES = "fit int, feature array<long>, threshold array<double>, value array<double>"
+# Models share passes as long as their histograms together have at most this many cells.
+CELLS_PER_PASS = 1 << 21
+CONCURRENT_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -58,136 +52,117 @@ class Fit:
     held_out_fold: int | None = None
 
 
-def fit_ensembles(
-    matrix: DataFrame, key: str, split_points: Sequence[Sequence[float]], fits: Sequence[Fit]
-) -> list[Ensemble]:
+def fit_ensembles(matrix: DataFrame, key: str, candidates: Candidates, fits: Sequence[Fit]) -> list[Ensemble]:
     """Train one ensemble per fit. The result does not depend on the rows' order or partitioning.
 
     Args:
-        matrix: Rows with a unique ``key``, a 0/1 ``label``, ``features``, and a ``fold`` if any fit
-            holds one out. It is read twice.
+        matrix: Rows with a unique ``key``, a 0/1 ``label``, ``features`` as ``Candidates`` describes
+            them, and a ``fold`` if any fit holds one out.
         key: The column that seeds each row's draws.
-        split_points: Per feature, the ascending thresholds to try.
+        candidates: The splits to try.
         fits: The models to train.
     """
-    candidates = Candidates(split_points)
+    blocks = _cached_blocks(matrix, key, candidates)
+    try:
+        steps = [partial(_fit_in_step, blocks, candidates, some) for some in _sharing_passes(fits, candidates.count)]
+        return list(itertools.chain(*concurrently(matrix.sparkSession, steps, CONCURRENT_PASSES)))
+    finally:
+        blocks.unpersist()
+
+
+def _cached_blocks(matrix: DataFrame, key: str, candidates: Candidates) -> RDD:
+    """Numbered blocks, dealt evenly to at least as many partitions as there are cores."""
     rows = matrix.select(
         "label",
         "features",
         shuffle_key(key, "boosting", SEED).alias("draw"),
         F.col("fold") if "fold" in matrix.columns else F.lit(0).alias("fold"),
     )
-    binning = partial(_bin_rows, candidates)
-    limit = int(matrix.sparkSession.conf.get(ONE_TASK_SETTING, str(DEFAULT_ROWS_IN_ONE_TASK)))
-    # An unusually wide row counts as several, so that the limit bounds memory too.
-    if matrix.count() * math.ceil(len(split_points) / FEATURES_PER_COUNTED_ROW) <= limit:
-        return _fit_task_per_model(rows.mapInArrow(binning, _BINNED), candidates, fits)
-    tasks = TASKS_PER_CORE * matrix.sparkSession.sparkContext.defaultParallelism
-    binned = materialize(spread(rows).mapInArrow(binning, _BINNED)).coalesce(tasks)
-    steps = [partial(_fit_job_per_level, binned, candidates, fit) for fit in fits]
-    return concurrently(matrix.sparkSession, steps, CONCURRENT_FITS)
-
-
-def _bin_rows(candidates: Candidates, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in regroup(batches, ROWS_PER_BLOCK):
-        folds = batch["fold"].to_numpy()
-        columns = {
-            "bins": candidates.bin(to_matrix(batch["features"])),
-            "label": batch["label"].to_numpy().astype(np.uint8),
-            "draw": batch["draw"].to_numpy(),
-        }
-        for fold in np.unique(folds):
-            packed = {name: [column[folds == fold].tobytes()] for name, column in columns.items()}
-            yield pa.record_batch({"fold": np.array([fold]), **packed})
-
-
-def _to_block(candidates: Candidates, pieces: Sequence[dict]) -> Block:
-    def column(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(piece[name] for piece in pieces), kind)
-
-    bins = column("bins", np.uint8).reshape(-1, len(candidates.points))
-    return Block.of(candidates, bins, column("label", np.uint8), column("draw", np.int64))
-
-
-def _fit_job_per_level(binned: DataFrame, candidates: Candidates, fit: Fit) -> Ensemble:
-    training = binned.where(~F.col("fold").eqNullSafe(F.lit(fit.held_out_fold)))
-    rows = _SpreadRows(training.rdd.map(lambda piece: _to_block(candidates, [piece])))
+    types = {"cells": candidates.cell_type, "label": np.uint8, "fold": np.int16, "draw": np.uint64}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in regroup(batches, ROWS_PER_BLOCK):
+            arrays = {name: batch[name].to_numpy() for name in ("label", "fold", "draw")}
+            arrays["cells"] = candidates.cells(to_matrix(batch["features"]))
+            yield pa.record_batch({name: [arrays[name].astype(kind).tobytes()] for name, kind in types.items()})
+
+    def unpack(numbered: tuple[Row, int]) -> tuple[int, dict]:
+        block = {name: np.frombuffer(numbered[0][name], kind) for name, kind in types.items()}
+        return numbered[1], block | {"cells": block["cells"].reshape(len(block["label"]), -1)}
+
+    packed = materialize(spread(rows).mapInArrow(pack, ", ".join(f"{name} binary" for name in types)))
+    count, cores = packed.count(), matrix.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count, cores), math.ceil(count / MAX_BLOCKS_PER_TASK))
+    return packed.rdd.zipWithIndex().map(unpack).partitionBy(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _sharing_passes(fits: Sequence[Fit], cells: int) -> Iterator[list[Fit]]:
+    group, load = [], 0
+    for fit in fits:
+        own = max(fit.settings.look_ahead, 1) * 2 ** (fit.settings.max_depth - 1) * cells
+        if group and load + own > CELLS_PER_PASS:
+            yield group
+            group, load = [], 0
+        group, load = [*group, fit], load + own
+    yield group
+
+
+def _fit_in_step(blocks: RDD, candidates: Candidates, fits: Sequence[Fit]) -> list[Ensemble]:
+    boosters = [Booster(candidates, fit.settings) for fit in fits]
+    applied, snapshots, rows = [0] * len(fits), [], blocks
     try:
-        return Ensemble(*boost(rows, candidates, fit.settings, fit.positive_weight))
+        for number in itertools.count(1):
+            tasks = [
+                Task(model, booster.finished[applied[model] :], asked, fit.settings.subsample, fit.positive_weight, fit.held_out_fold)
+                for model, (fit, booster) in enumerate(zip(fits, boosters))
+                if (asked := booster.ask())
+            ]
+            if not tasks:
+                return [booster.ensemble() for booster in boosters]
+
+            if number % PASSES_PER_SNAPSHOT == 0:
+                snapshots.append(rows.mapPartitions(partial(_snapshot, candidates, tasks), preservesPartitioning=True))
+                snapshots[-1].persist(StorageLevel.MEMORY_AND_DISK)
+                if number % (PASSES_PER_SNAPSHOT * SNAPSHOTS_PER_CHECKPOINT) == 0:
+                    snapshots[-1].checkpoint()
+                # A union of equally partitioned RDDs lays their partitions side by side, without a shuffle.
+                rows = snapshots[-1].union(blocks)
+                applied = [len(booster.finished) for booster in boosters]
+                tasks = [task._replace(finished=[]) for task in tasks]
+
+            for task, sums in zip(tasks, _one_pass(rows, candidates, tasks)):
+                boosters[task.model].learn(sums)
+            while len(snapshots) > 1:
+                snapshots.pop(0).unpersist()
     finally:
-        rows.release()
-
-
-def _fit_task_per_model(binned: DataFrame, candidates: Candidates, fits: Sequence[Fit]) -> list[Ensemble]:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [piece for batch in batches for piece in batch.to_pylist()]
-        number = pieces[0]["fit"]
-        fit = fits[number]
-        block = _to_block(candidates, [p for p in pieces if p["fold"] != fit.held_out_fold])
-        parts = boost(block, candidates, fit.settings, fit.positive_weight)
-        flat = [from_matrix(part.reshape(1, -1)) for part in parts]
-        yield pa.record_batch([pa.array([number], pa.int32()), *flat], ["fit", "feature", "threshold", "value"])
-
-    trained = (
-        binned.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
-        .repartitionById(len(fits), "fit")
-        .mapInArrow(train, _TREES)
-        .toArrow()
-        .sort_by("fit")
-    )
-    return [
-        Ensemble(
-            *(part[number].values.to_numpy().reshape(fit.settings.n_estimators, -1) for part in trained.columns[1:])
-        )
-        for number, fit in enumerate(fits)
-    ]
+        for snapshot in snapshots:
+            snapshot.unpersist()
 
 
-def _after(steps: Sequence[Callable[[Block], None]], block: Block) -> Block:
-    """The block after some steps. They replace arrays and never write into them, so a shallow copy will do."""
-    block = copy.copy(block)
-    for step in steps:
-        step(block)
-    return block
+def _one_pass(rows: RDD, candidates: Candidates, tasks: Sequence[Task]) -> list[list[Sums]]:
+    """Per task and question, the sums over all rows."""
 
+    def sum_blocks(partition: Iterable[tuple[int, dict]]) -> Iterator[list[list[Sums]]]:
+        yield reduce(_add, ([answers(candidates, *rows, task) for task in tasks] for _, *rows in _paired(partition)))
 
-class _SpreadRows:
-    """``TrainingRows`` whose blocks are cached across the executors.
+    merge_levels = math.ceil(math.log(rows.getNumPartitions() + 1, SUMS_PER_MERGE))
+    return rows.mapPartitions(sum_blocks).treeReduce(_add, merge_levels)
+
+
+def _add(first: list[list[Sums]], second: list[list[Sums]]) -> list[list[Sums]]:
+    return [list(map(merged, *both)) for both in zip(first, second)]
+
+
+def _snapshot(candidates: Candidates, tasks: Sequence[Task], partition: Iterable[tuple[int, dict]]) -> Iterator[tuple[int, dict]]:
+    for number, block, stored in _paired(partition):
+        yield number, {task.model: updated_log_odds(candidates, block, stored, task) for task in tasks}
 
-    The steps of the current tree are noted here and replayed by each job. A finished tree is folded
-    into a newly cached copy of the blocks, and a reliable checkpoint every few trees bounds what a
-    lost executor costs. This is an RDD because planning a query per level would outweigh the job.
-    """
 
-    def __init__(self, blocks: RDD):
-        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._steps: tuple[Callable[[Block], None], ...] = ()
-        self._trees = 0
-        self._merge_levels = math.ceil(math.log(blocks.getNumPartitions() + 1, HISTOGRAMS_PER_MERGE))
-
-    def start_tree(self, salt: int, row_share: float, positive_weight: float) -> None:
-        self._steps = (methodcaller("start_tree", salt, row_share, positive_weight),)
-
-    def descend(self, feature: np.ndarray, rank: np.ndarray) -> None:
-        self._steps += (methodcaller("descend", feature, rank),)
-
-    def histograms(self, wanted: np.ndarray) -> np.ndarray:
-        blocks = self._cached[-1].map(partial(_after, self._steps))
-        total = blocks.map(methodcaller("histograms", wanted)).treeReduce(np.add, self._merge_levels)
-        self.release(keep=1)
-        return total
-
-    def finish_tree(self, leaf_values: np.ndarray) -> None:
-        steps = (*self._steps, methodcaller("finish_tree", leaf_values))
-        blocks = self._cached[-1].map(partial(_after, steps))
-        self._trees += 1
-        if self._trees % TREES_PER_CHECKPOINT == 0:
-            # Unlike a map, a union does not hold on to its parent in Python, so Spark is free to
-            # clean up the previous checkpoint.
-            blocks = blocks.context.union([blocks])
-            blocks.checkpoint()
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-
-    def release(self, keep: int = 0) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+def _paired(partition: Iterable[tuple[int, dict]]) -> Iterator[tuple[int, dict, dict]]:
+    """Each block's number, its rows, and its stored log-odds per model, which precede all blocks."""
+    stored = {}
+    for number, content in partition:
+        if "cells" in content:
+            yield number, content, stored.pop(number, {})
+        else:
+            stored[number] = content

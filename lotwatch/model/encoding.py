@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN
+from lotwatch.functions.text import text_array
+from lotwatch.model.growth import BoostSettings
+from lotwatch.model.histograms import Candidates
 from lotwatch.operators.frames import stack_columns
 from lotwatch.operators.ordering import top_categories
 from lotwatch.operators.quantiles import quantile, value_distribution
@@ -17,11 +20,9 @@ from lotwatch.session import concurrently
 
 OTHER, UNKNOWN = "OTHER", "UNKNOWN"
 
-# Trees may split a numeric feature at this many of its quantiles.
-SPLIT_QUANTILES = 64
-
-# Dense vectors any longer than this point to free text in a category column.
-MAX_INDICATORS = 10_000
+# The lowest and the highest bin of a numeric feature are halved this many times, so that a tree can
+# set apart a group as rare as demolitions are.
+TAIL_HALVINGS = 6
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,11 @@ class Encoder:
     quantiles: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, features: DataFrame) -> Encoder:
+    def fit(cls, features: DataFrame, bins: int = BoostSettings.bins) -> Encoder:
         """Learn from a materialized feature table."""
         levels, numbers = concurrently(
             features.sparkSession,
-            [lambda: _collect_levels(features), lambda: numeric_summary(features).collect()],
+            [lambda: _collect_levels(features), lambda: numeric_summary(features, bins=bins).collect()],
         )
         return cls(
             levels,
@@ -77,30 +78,45 @@ class Encoder:
         return [*NUMERIC_FEATURES, *indicators]
 
     @property
-    def split_points(self) -> list[list[float]]:
-        """Per feature, the thresholds worth trying. An indicator has just one."""
-        return [self.quantiles.get(name, [0.0]) for name in self.feature_names]
+    def candidates(self) -> Candidates:
+        """The splits worth trying."""
+        return Candidates([self.quantiles[name] for name in NUMERIC_FEATURES], [len(self.levels[c.column]) for c in CATEGORIES])
+
+    @cached_property
+    def compact(self) -> Column:
+        """A feature-table row as the trees take it: the numeric features, then one level number per category."""
+        numbers = [F.coalesce(F.col(n).cast("double"), F.lit(self.medians[n])) for n in NUMERIC_FEATURES]
+        return F.array(*numbers, *(self._level_number(category).cast("double") for category in CATEGORIES))
 
     @cached_property
     def vector(self) -> Column:
         """A feature-table row as an array in the order of ``feature_names``."""
-        numbers = [F.coalesce(F.col(n).cast("double"), F.lit(self.medians[n])) for n in NUMERIC_FEATURES]
-        return F.concat(F.array(*numbers), *(self._indicators(category) for category in CATEGORIES))
+        return F.concat(F.slice(self.compact, 1, len(NUMERIC_FEATURES)), *map(self._indicators, CATEGORIES))
+
+    def compact_matrix(self, features: DataFrame) -> DataFrame:
+        """``pin14``, ``label`` and the ``compact`` row as ``features``."""
+        return features.select(PIN, F.col(LABEL).cast("int").alias("label"), self.compact.alias("features"))
 
     def design_matrix(self, features: DataFrame) -> DataFrame:
-        """``pin14``, ``label`` and ``features``."""
+        """``pin14``, ``label`` and the whole ``vector`` as ``features``."""
         return features.select(PIN, F.col(LABEL).cast("int").alias("label"), self.vector.alias("features"))
 
-    def _indicators(self, category: Category) -> Column:
-        """A value without an indicator of its own sets ``OTHER`` if that exists, else none."""
+    def _level_number(self, category: Category) -> Column:
+        """By binary search. A value without a level of its own is ``OTHER`` if that exists, else -1."""
         levels = self.levels[category.column]
-        value = F.coalesce(category.column, F.lit(category.missing))
-        own = F.array_position(F.lit(levels).cast("array<string>"), value).cast("int")
-        fallback = levels.index(OTHER) + 1 if OTHER in levels else 0
-        position = F.when(own > 0, own).otherwise(fallback)
+        known, value = text_array(levels), F.coalesce(category.column, F.lit(category.missing))
+        return F.aggregate(
+            F.lit([1 << power for power in range(len(levels).bit_length(), -1, -1)]),
+            F.lit(0),
+            lambda at, stride: F.when(F.get(known, at + stride) <= value, at + stride).otherwise(at),
+            lambda at: F.when(F.get(known, at) == value, at).otherwise(levels.index(OTHER) if OTHER in levels else -1),
+        )
+
+    def _indicators(self, category: Category) -> Column:
         # Sliding a window over zeros with a single one in the middle puts the one in its place.
-        zeros = F.array_repeat(F.lit(0.0), len(levels))
-        return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), len(levels) + 2 - position, len(levels))
+        count = len(self.levels[category.column])
+        zeros = F.array_repeat(F.lit(0.0), count)
+        return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), count + 1 - self._level_number(category), count)
 
 
 def numeric_values(features: DataFrame, keep: Sequence[str] = (), names: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -109,14 +125,21 @@ def numeric_values(features: DataFrame, keep: Sequence[str] = (), names: Sequenc
     return stack_columns(features, keep, values, "feature", "value")
 
 
-def numeric_summary(features: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def numeric_summary(
+    features: DataFrame, names: Sequence[str] = NUMERIC_FEATURES, bins: int = BoostSettings.bins
+) -> DataFrame:
     """Per feature that has values: ``present_count``, ``sum``, exact ``median`` and ``quantiles``.
 
-    ``quantiles`` holds fewer than ``SPLIT_QUANTILES`` values, never the largest. They are evenly
-    spaced in rank, and include the smallest so that even a very rare flag can be split on.
+    ``quantiles`` are the upper ends of ``bins`` equally filled ranges and of ever smaller ones at both
+    tails. They include the smallest value, so that even a very rare flag can be split on, but not the largest.
     """
     rows, end, total = F.col("rows"), F.col("running_rows"), F.col("total_rows")
-    passes_quantile = F.floor(end / total * SPLIT_QUANTILES) > F.floor((end - rows) / total * SPLIT_QUANTILES)
+
+    def bin_at(rank: Column) -> Column:
+        from_tail = F.greatest(F.least(rank, total - rank) / total * bins, F.lit(2.0 ** -(TAIL_HALVINGS + 1)))
+        return F.array(F.floor(rank / total * bins), F.least(F.floor(F.log2(from_tail)), F.lit(-1)))
+
+    passes_quantile = bin_at(end) != bin_at(end - rows)
     split_point = (passes_quantile | (end == rows)) & (end < total)
     return (
         value_distribution(numeric_values(features, names=names), "value", ["feature"])
@@ -145,7 +168,5 @@ def category_levels(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _collect_levels(features: DataFrame) -> dict[str, list[str]]:
-    found = category_levels(features).distinct().take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"The categories have more than {MAX_INDICATORS} values; clean them first.")
+    found = category_levels(features).distinct().collect()
     return {c.column: sorted(row.level for row in found if row.column == c.column) for c in CATEGORIES}

@@ -25,29 +25,44 @@ class Ensemble:
 
     Inner nodes are numbered level by level. A row goes right if its ``feature`` exceeds the node's
     ``threshold``; a node that does not split has an infinite one. The leaves' ``value`` is in
-    log-odds. The size depends on the settings alone, so an ensemble is safe to send to every task.
+    log-odds. The size does not depend on the number of rows, so an ensemble is safe to send to every task.
+
+    Rows come without indicators. Each feature is found in its ``column``; one with a ``level`` other
+    than -1 is the indicator of that column holding that level.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
+    column: np.ndarray
+    level: np.ndarray
 
     @property
     def depth(self) -> int:
         return self.value.shape[1].bit_length() - 1
 
+    @property
+    def used_features(self) -> np.ndarray:
+        return np.unique(self.feature)
+
+    def tests(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node, ``column``, ``low`` and ``high``: a row goes right if ``low < row[column] <= high``."""
+        level = self.level[self.feature]
+        low = np.where(level < 0, self.threshold, level - 1 + self.threshold)
+        return self.column[self.feature], low, np.where(level < 0, np.inf, level)
+
     def leaves(self, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """For successive slices of rows, each row's leaf per tree as an index into flat ``value``."""
         trees, inner = self.feature.shape
         step = max(1, _ROUTED_AT_ONCE // trees)
-        roots = np.arange(trees) * inner
+        roots, (column, low, high) = np.arange(trees) * inner, self.tests()
         for start in range(0, len(matrix), step):
             rows = matrix[start : start + step]
             row_start = np.arange(len(rows))[:, None] * matrix.shape[1]
             node = np.broadcast_to(roots, (len(rows), trees))
             for _ in range(self.depth):
-                right = rows.take(row_start + self.feature.take(node)) > self.threshold.take(node)
-                node = 2 * node + (1 - roots) + right
+                value = rows.take(row_start + column.take(node))
+                node = 2 * node + (1 - roots) + ((low.take(node) < value) & (value <= high.take(node)))
             yield slice(start, start + step), node + (np.arange(trees) - inner)
 
     def log_odds(self, matrix: np.ndarray) -> np.ndarray:

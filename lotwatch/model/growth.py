@@ -1,24 +1,28 @@
-"""The share of boosting that needs no rows: choosing splits from gradient histograms.
+"""The share of boosting that needs no rows: choosing splits and leaf values from sums of gradients.
 
 This is second-order boosting of the log loss with an L2 penalty on the leaves (Chen and Guestrin,
 2016), grown level by level.
+
+A pass over the rows per level and tree would make thousands of short Spark jobs. So trees grow in
+overlapping waves: each pass starts a few, and takes all unfinished ones a level deeper by the
+gradients of that moment. Leaf values come last and tree by tree, each fitted to what all the trees
+before it leave unexplained.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
 
-from lotwatch.model.histograms import GRADIENT_UNIT, MAX_SPLIT_POINTS, Candidates
-from lotwatch.session import send_with_tasks
-
-send_with_tasks(__name__)
+from lotwatch.model.ensemble import Ensemble
+from lotwatch.model.histograms import GRADIENT_UNIT, Candidates, Question, Sums, dense
 
-MAX_DEPTH = 10
 L2_PENALTY = 1.0
 MIN_GAIN = 1e-6
+# Leaf values are multiples of this, so log-odds do not depend on the order in which they are added.
+_VALUE_UNIT = 2.0**-36
 
 
 @dataclass(frozen=True)
@@ -27,12 +31,16 @@ class BoostSettings:
 
     Attributes:
         n_estimators: The number of trees.
-        max_depth: The number of splits on the way to a leaf.
+        max_depth: The number of splits on the way to a leaf. Each more doubles the model's size.
         learning_rate: The share of each tree's correction that is applied.
         subsample: The share of rows that each tree sees.
         colsample_bytree: The share of features that each tree may use.
         min_child_weight: The Hessian sum that both sides of a split need.
         seed: Fixes both samples.
+        bins: Into how many equally filled ranges a numeric feature is cut for splitting. The first
+            and last are halved several times more.
+        look_ahead: How many trees start in each pass over the rows. With 0, a tree starts only once
+            the last is finished, which takes about ``5 * max_depth`` times as many passes as the default.
     """
 
     n_estimators: int = 500
@@ -42,92 +50,102 @@ class BoostSettings:
     colsample_bytree: float = 0.8
     min_child_weight: int = 1
     seed: int = 42
+    bins: int = 64
+    look_ahead: int = 5
 
     def __post_init__(self) -> None:
         shares = (self.learning_rate, self.subsample, self.colsample_bytree)
-        if self.n_estimators < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
-            raise ValueError(f"Grow at least one tree, of depth 1 to {MAX_DEPTH}.")
+        if self.n_estimators < 1 or self.max_depth < 1 or self.bins < 2 or self.look_ahead < 0:
+            raise ValueError("Grow at least one tree, of depth 1 or more, on 2 bins or more, with no negative look-ahead.")
         if not all(0 < share <= 1 for share in shares):
             raise ValueError("The learning rate and both shares must be above 0 and at most 1.")
 
 
-class TrainingRows(Protocol):
-    """What growing a tree asks of the rows. See ``histograms.Block`` for each step."""
-
-    def start_tree(self, salt: int, row_share: float, positive_weight: float) -> None: ...
+class Booster:
+    """An ensemble in the making. Call ``ask`` and ``learn`` in turn, until there is nothing to ask."""
 
-    def histograms(self, wanted: np.ndarray) -> np.ndarray: ...
+    def __init__(self, candidates: Candidates, settings: BoostSettings):
+        self._candidates, self._settings = candidates, settings
+        self._chance, self._unstarted = np.random.default_rng(settings.seed), settings.n_estimators
+        self._waves: list[_Wave] = []
+        self.finished: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def descend(self, feature: np.ndarray, rank: np.ndarray) -> None: ...
+    def ask(self) -> list[Question]:
+        if trees := min(self._unstarted, self._settings.look_ahead or int(not self._waves)):
+            self._waves.append(_Wave(trees, self._candidates, self._settings, self._chance))
+            self._unstarted -= trees
+        return [wave.question for wave in self._waves]
 
-    def finish_tree(self, leaf_values: np.ndarray) -> None: ...
+    def learn(self, answers: Sequence[Sums]) -> None:
+        for wave, sums in zip(list(self._waves), answers, strict=True):
+            if wave.question.nodes is None:
+                self.finished.append((wave.question.splits, wave.leaf_values(sums)))
+                self._waves.remove(wave)
+            else:
+                wave.deepen(dense(sums).reshape(-1, self._candidates.count))
 
+    def ensemble(self) -> Ensemble:
+        splits, values = map(np.concatenate, zip(*self.finished))
+        known = self._candidates
+        return Ensemble(known.feature[splits], known.threshold[splits], values, known.feature_column, known.feature_level)
 
-def boost(
-    rows: TrainingRows, candidates: Candidates, settings: BoostSettings, positive_weight: float
-) -> list[np.ndarray]:
-    """Grow all trees, and return the ``feature``, ``threshold`` and ``value`` of an ensemble."""
-    chance = np.random.default_rng(settings.seed)
-    feature_count = len(candidates.points)
-    usable = max(1, int(feature_count * settings.colsample_bytree))
-    trees = []
-    for _ in range(settings.n_estimators):
-        allowed = np.flatnonzero((chance.permutation(feature_count) < usable)[candidates.feature])
-        rows.start_tree(int(chance.integers(2**64, dtype=np.uint64)), settings.subsample, positive_weight)
-        trees.append(_grow_tree(rows, candidates, allowed, settings))
-    return [np.stack(part) for part in zip(*trees)]
 
+class _Wave:
+    """Trees that started together. Node ``n`` of a level has the children ``2n`` and ``2n + 1``.
 
-def _grow_tree(
-    rows: TrainingRows, candidates: Candidates, allowed: np.ndarray, settings: BoostSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grow one tree. Nodes are numbered within their level, so node ``n`` has the children ``2n`` and ``2n + 1``.
-
-    ``totals`` covers the whole level; ``histograms`` covers only the ``nodes`` that may still split.
     A node that does not split sends all its rows left.
     """
-    nodes = np.array([0])
-    histograms = rows.histograms(np.array([True]))
-    totals = histograms[:, -1]
-    features, thresholds = [], []
-    for depth in range(1, settings.max_depth + 1):
-        choice, right = np.full(len(totals), -1), np.zeros_like(totals)
-        if len(nodes) and len(allowed):
-            choice[nodes], right[nodes] = _best_splits(histograms, candidates, allowed, settings)
-        splits = choice >= 0
-        features.append(np.where(splits, candidates.feature[choice], 0))
-        thresholds.append(np.where(splits, candidates.threshold[choice], np.inf))
-        rows.descend(features[-1], np.where(splits, candidates.rank[choice], MAX_SPLIT_POINTS).astype(np.uint8))
-        totals = np.column_stack([totals - right, right]).ravel()
-
-        histograms, nodes = histograms[splits[nodes]], nodes[splits[nodes]]
-        if depth < settings.max_depth and len(nodes):
-            # Only the lighter child is summed; its sibling is what remains of the parent.
-            lighter = 2 * nodes + (totals.imag[2 * nodes + 1] < totals.imag[2 * nodes])
-            summed = rows.histograms(np.bincount(lighter, minlength=len(totals)) > 0)
-            children = np.concatenate([lighter, lighter ^ 1])
-            order = children.argsort()
-            histograms, nodes = np.concatenate([summed, histograms - summed])[order], children[order]
-
-    values = -settings.learning_rate * totals.real / (totals.imag + L2_PENALTY)
-    rows.finish_tree(values)
-    return np.concatenate(features), np.concatenate(thresholds), values
-
-
-def _best_splits(
-    histograms: np.ndarray, candidates: Candidates, allowed: np.ndarray, settings: BoostSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the best candidate and the gradient sum to its right; -1 and 0 if none helps."""
-
-    def score(sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (sums.imag + L2_PENALTY)
-
-    total = histograms[:, -1:]
-    from_here_on = histograms[:, ::-1].cumsum(axis=1)[:, ::-1]
-    right = from_here_on[:, allowed] - from_here_on[:, candidates.end[allowed]]
-    left = total - right
-    heavy_enough = np.minimum(left.imag, right.imag) >= max(settings.min_child_weight, GRADIENT_UNIT)
-    gain = np.where(heavy_enough, score(left) + score(right) - score(total), 0.0)
-    best = (np.arange(len(gain)), gain.argmax(axis=1))
-    helps = gain[best] > MIN_GAIN
-    return np.where(helps, allowed[best[1]], -1), np.where(helps, right[best], 0)
+
+    def __init__(self, trees: int, candidates: Candidates, settings: BoostSettings, chance: np.random.Generator):
+        self._candidates, self._settings = candidates, settings
+        features = len(candidates.feature_column)
+        usable = chance.permuted(np.tile(np.arange(features), (trees, 1)), axis=1) < max(1, int(features * settings.colsample_bytree))
+        self._allowed = usable[:, candidates.feature]
+        self._parents: np.ndarray | None = None
+        salts = chance.integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)
+        self.question = Question(np.zeros((trees, 0), candidates.cell_type), salts, np.arange(trees))
+
+    def deepen(self, histograms: np.ndarray) -> None:
+        splits, salts, nodes = self.question
+        if self._parents is not None:
+            # Only the lighter child was summed; its sibling is what remains of the parent.
+            nodes, histograms = np.append(nodes, nodes ^ 1), np.vstack([histograms, self._parents - histograms])
+        level = np.zeros((len(splits), splits.shape[1] + 1), splits.dtype)
+        best, right_is_lighter = self._best_splits(histograms, self._allowed[nodes // level.shape[1]])
+        level.flat[nodes] = best
+        self._parents, lighter = histograms[best > 0], (2 * nodes + right_is_lighter)[best > 0]
+        full_grown = 2 * level.shape[1] == 2**self._settings.max_depth
+        self.question = Question(np.hstack([splits, level]), salts, None if full_grown else lighter)
+
+    def leaf_values(self, sums: Sums) -> np.ndarray:
+        """Newton steps, tree by tree. The Hessian that two leaves share tells how one's step moves the other's gradient."""
+        trees, inner = self.question.splits.shape
+        values = np.zeros((trees, inner + 1))
+        own, other = np.divmod(sums[0].astype(np.int64), values.size)
+        totals = dense((own[own == other], sums[1][own == other], values.size)).reshape(values.shape)
+        for tree in range(trees):
+            # Merging the pairs first makes the result independent of how the rows were partitioned.
+            shared = (own // (inner + 1) == tree) & (own != other)
+            pairs, numbers = np.unique(sums[0][shared].astype(np.int64), return_inverse=True)
+            shifts = np.bincount(numbers, sums[1].imag[shared]) * values.take(pairs % values.size)
+            gradient = totals[tree].real + np.bincount(pairs // values.size % (inner + 1), shifts, inner + 1)
+            step = -self._settings.learning_rate * gradient / (totals[tree].imag + L2_PENALTY)
+            values[tree] = np.rint(step / _VALUE_UNIT) * _VALUE_UNIT
+        return values
+
+    def _best_splits(self, histograms: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the best split (0 if none helps) and whether its right side is the lighter one."""
+        candidates = self._candidates
+
+        def sides(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            before = np.zeros((len(sums), candidates.count + 1))
+            np.cumsum(sums, axis=1, out=before[:, 1:])
+            right = before.take(np.arange(candidates.count) + candidates.width, axis=1) - before[:, :-1]
+            return before[:, candidates.ends[:1]] - right, right
+
+        (left, right), (left_weight, right_weight) = sides(histograms.real), sides(histograms.imag)
+        score = left**2 / (left_weight + L2_PENALTY) + right**2 / (right_weight + L2_PENALTY)
+        heavy_enough = np.minimum(left_weight, right_weight) >= max(self._settings.min_child_weight, GRADIENT_UNIT)
+        gain = (score - score[:, :1]) * (allowed & heavy_enough)
+        best = (np.arange(len(gain)), gain.argmax(axis=1))
+        return best[1] * (gain[best] > MIN_GAIN), right_weight[best] < left_weight[best]

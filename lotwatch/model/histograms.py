@@ -1,9 +1,12 @@
-"""The share of boosting that runs next to the data: summing gradients per candidate split."""
+"""The share of boosting that runs next to the data: routing rows and summing their gradients.
+
+A gradient and its Hessian always travel together, as the real and imaginary part of one number.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,95 +18,136 @@ send_with_tasks(__name__)
 # rows are ordered or split into blocks.
 GRADIENT_UNIT = 2.0**-20
 
-MAX_SPLIT_POINTS = 255
+_ROWS_IN_CACHE = 2048
 
-_ROWS_IN_CACHE = 1024
+# Sums as tasks send them: their places in an array, their values, and the array's size. Places may repeat.
+Sums = tuple[np.ndarray, np.ndarray, int]
 
 
 class Candidates:
-    """All splits that a tree may choose from, numbered feature by feature, thresholds ascending."""
+    """All splits that a tree may choose from.
 
-    def __init__(self, split_points: Sequence[Sequence[float]]):
-        self.points = [np.asarray(points, float) for points in split_points]
-        counts = np.array([len(points) for points in self.points])
-        if not 0 < counts.max() <= MAX_SPLIT_POINTS:
-            raise ValueError(f"Give some feature a split point, and none over {MAX_SPLIT_POINTS}.")
-        self.count = int(counts.sum())
-        self.first = counts.cumsum() - counts
-        self.feature = np.repeat(np.arange(len(counts)), counts)
-        self.threshold = np.concatenate(self.points)
-        self.rank = np.arange(self.count) - self.first[self.feature]
-        self.end = counts.cumsum()[self.feature]
-
-    def bin(self, matrix: np.ndarray) -> np.ndarray:
-        """Per value, how many of its feature's thresholds it exceeds."""
-        bins = [np.searchsorted(points, column) for points, column in zip(self.points, matrix.T)]
-        return np.column_stack(bins).astype(np.uint8)
-
-
-@dataclass(eq=False)
-class Block:
-    """A bounded number of training rows, and where they stand in the tree being grown.
-
-    A gradient and its Hessian always travel together, as the real and imaginary part of one number.
-
-    Attributes:
-        bins: The binned features, one row per feature.
-        cells: Per row, the highest candidate it exceeds in each feature where it exceeds any.
-            Leaving out the others makes indicators nearly free. Rows are padded with a spare cell.
-        label: Whether each row is a positive.
-        draw: A random 64-bit number per row, from which each tree derives its sample.
-        log_odds: The output of the finished trees.
+    Rows hold the numeric features and then one level number per category (-1 for none). Each column
+    is cut into *cells*: one for the values up to its first threshold or without a level, then one
+    per threshold or level. Split ``k`` sends the cells ``k`` to ``k + width[k] - 1`` right. So a
+    category costs a row the same however many levels it has, and split 0 sends nothing right.
     """
 
-    bins: np.ndarray
-    cells: np.ndarray
-    cell_count: int
-    label: np.ndarray
-    draw: np.ndarray
-    log_odds: np.ndarray
-    node: np.ndarray | None = field(default=None, init=False)
-    sampled: np.ndarray | None = field(default=None, init=False)
-    gradient: np.ndarray | None = field(default=None, init=False)
-
-    @classmethod
-    def of(cls, candidates: Candidates, bins: np.ndarray, label: np.ndarray, draw: np.ndarray) -> Block:
-        spare = candidates.count
-        kind = np.min_scalar_type(spare)
-        cells = np.where(bins > 0, candidates.first.astype(kind) + (bins - 1), kind.type(spare))
-        width = max(1, np.count_nonzero(bins, axis=1).max())
-        cells = np.ascontiguousarray(np.sort(cells, axis=1)[:, :width])
-        return cls(bins.T.copy(), cells, spare + 1, label == 1, draw.view(np.uint64), np.zeros(len(bins)))
-
-    def start_tree(self, salt: int, row_share: float, positive_weight: float) -> None:
-        """Put all rows at the root, draw the tree's sample and take the log loss's derivatives."""
-        self.node = np.zeros(len(self.label), np.intp)
-        self.sampled = (self.draw * np.uint64(salt | 1)) >> np.uint64(32) < int(row_share * 2**32)
-        p = 0.5 + 0.5 * np.tanh(0.5 * self.log_odds)
-        units = np.where(self.label, positive_weight, 1.0) / GRADIENT_UNIT
-        self.gradient = np.empty(len(p), complex)
-        self.gradient.real = np.rint((p - self.label) * units) * GRADIENT_UNIT
-        self.gradient.imag = np.rint(p * (1 - p) * units) * GRADIENT_UNIT
-
-    def descend(self, feature: np.ndarray, rank: np.ndarray) -> None:
-        """Move the rows down one level, given the split of each node of the current one."""
-        position = (feature * len(self.node)).take(self.node) + np.arange(len(self.node))
-        self.node = 2 * self.node + (self.bins.take(position) > rank.take(self.node))
-
-    def finish_tree(self, leaf_values: np.ndarray) -> None:
-        self.log_odds = self.log_odds + leaf_values.take(self.node)
-        self.node = self.sampled = self.gradient = None
-
-    def histograms(self, wanted: np.ndarray) -> np.ndarray:
-        """Per ``wanted`` node of this level, its sample's gradient sums by cell, then their total."""
-        chosen = np.flatnonzero(wanted.take(self.node) & self.sampled)
-        offset, width = (wanted.cumsum() - 1) * self.cell_count, self.cells.shape[1]
-        sums = np.zeros(np.count_nonzero(wanted) * self.cell_count, complex)
-        for start in range(0, len(chosen), _ROWS_IN_CACHE):
-            rows = chosen[start : start + _ROWS_IN_CACHE]
-            cells = offset.take(self.node.take(rows)).repeat(width)
-            cells += self.cells.take(rows, axis=0).ravel()
-            np.add.at(sums, cells, self.gradient.take(rows).repeat(width))
-        sums = sums.reshape(-1, self.cell_count)
-        sums[:, -1] = (sums.sum(axis=1).view(float) / width).view(complex)
-        return sums
+    def __init__(self, split_points: Sequence[Sequence[float]], level_counts: Sequence[int] = ()):
+        self.points = [np.asarray(points, float) for points in split_points]
+        numeric, sizes = len(self.points), 1 + np.array([*map(len, self.points), *level_counts])
+        self.count, self.ends, self.first = int(sizes.sum()), sizes.cumsum(), sizes.cumsum() - sizes
+        self.column = np.repeat(np.arange(len(sizes)), sizes)
+        cell = np.arange(self.count)
+        splits, indicator = cell > self.first[self.column], self.column >= numeric
+        self.width = splits * np.where(indicator, 1, self.ends[self.column] - cell)
+        self.feature = splits * np.where(indicator, numeric - 1 + np.cumsum(splits & indicator), self.column)
+        self.threshold = np.concatenate([[np.inf, *own] for own in (*self.points, *map(np.zeros, level_counts))])
+        # Per feature of the design matrix: its column, and its level if it is an indicator.
+        self.feature_column = np.append(np.arange(numeric), self.column[splits & indicator])
+        self.feature_level = np.append(np.full(numeric, -1), (cell - self.first[self.column] - 1)[splits & indicator])
+
+    def cells(self, rows: np.ndarray) -> np.ndarray:
+        """The cell of each value."""
+        bins = [np.searchsorted(points, column) for points, column in zip(self.points, rows.T)]
+        return (np.column_stack([*bins, *(rows.T[len(bins) :] + 1)]) + self.first).astype(self.cell_type)
+
+    @property
+    def cell_type(self) -> np.dtype:
+        return np.min_scalar_type(self.count)
+
+
+class Question(NamedTuple):
+    """What some equally deep, unfinished trees need to know of the rows."""
+
+    splits: np.ndarray  # per tree, the split of each inner node, level by level
+    salts: np.ndarray  # per tree, what draws its sample of rows
+    nodes: np.ndarray | None  # the nodes that need a histogram; None asks for ``_leaf_sums``
+
+
+class Task(NamedTuple):
+    """One model's share of a pass over the rows."""
+
+    model: int
+    finished: list[tuple[np.ndarray, np.ndarray]]  # splits and leaf values that the stored log-odds still lack
+    questions: list[Question]
+    row_share: float
+    positive_weight: float
+    held_out_fold: int | None
+
+
+def updated_log_odds(candidates: Candidates, block: dict, stored: dict, task: Task) -> np.ndarray:
+    log_odds = stored.get(task.model, np.zeros(len(block["label"])))
+    for splits, values in task.finished:
+        log_odds = log_odds + values.take(_route(candidates, block["cells"], splits)).sum(axis=0)
+    return log_odds
+
+
+def answers(candidates: Candidates, block: dict, stored: dict, task: Task) -> list[Sums]:
+    """A block's sums for each question. It has ``cells``, ``label``, ``fold`` and a random ``draw`` per row."""
+    p = 0.5 + 0.5 * np.tanh(0.5 * updated_log_odds(candidates, block, stored, task))
+    units = np.where(block["label"], task.positive_weight, 1.0) / GRADIENT_UNIT
+    gradient = (np.rint((p - block["label"]) * units) + 1j * np.rint(p * (1 - p) * units)) * GRADIENT_UNIT
+    training, sums = block["fold"] != (-1 if task.held_out_fold is None else task.held_out_fold), []
+    for splits, salts, nodes in task.questions:
+        sampled = training & (np.outer(salts, block["draw"]) >> np.uint64(32) < int(task.row_share * 2**32))
+        reached, node_count = _route(candidates, block["cells"], splits), splits.size + len(splits)
+        if nodes is None:
+            sums.append(_leaf_sums(reached, node_count, sampled, gradient))
+        else:
+            slots = np.full(node_count, -1)
+            slots[nodes] = np.arange(len(nodes)) * candidates.count
+            sums.append(_histograms(block["cells"], slots.take(reached), sampled, gradient, len(nodes) * candidates.count))
+    return sums
+
+
+def merged(first: Sums, second: Sums) -> Sums:
+    places, values, size = np.concatenate([first[0], second[0]]), np.concatenate([first[1], second[1]]), first[2]
+    return (places, values, size) if len(places) < size else _sparse(dense((places, values, size)))
+
+
+def dense(sums: Sums) -> np.ndarray:
+    places, values, size = sums
+    array = np.zeros(size, complex)
+    np.add.at(array, places, values)
+    return array
+
+
+def _sparse(array: np.ndarray) -> Sums:
+    places = np.flatnonzero(array != 0)
+    return places.astype(np.min_scalar_type(len(array))), array[places], len(array)
+
+
+def _route(candidates: Candidates, cells: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Per tree and row, the node reached below the last splits. A level's nodes are numbered through all trees."""
+    row_starts = np.arange(len(cells)) * cells.shape[1]
+    node, level_size = np.arange(len(splits))[:, None], 1
+    while level_size <= splits.shape[1]:
+        split = splits[:, level_size - 1 : 2 * level_size - 1].ravel()
+        own = cells.take(candidates.column[split].take(node) + row_starts)
+        # Cells are unsigned, so those before the split's first wrap around to beyond its width.
+        own -= split.astype(cells.dtype).take(node)
+        node = 2 * node + (own < candidates.width[split].astype(cells.dtype).take(node))
+        level_size *= 2
+    return np.broadcast_to(node, (len(splits), len(cells)))
+
+
+def _histograms(cells: np.ndarray, slots: np.ndarray, sampled: np.ndarray, gradient: np.ndarray, size: int) -> Sums:
+    chosen, sums, columns = np.flatnonzero(sampled & (slots >= 0)), np.zeros(size, complex), cells.shape[1]
+    for start in range(0, len(chosen), _ROWS_IN_CACHE):
+        some = chosen[start : start + _ROWS_IN_CACHE]
+        rows, places = some % len(cells), slots.take(some).repeat(columns)
+        places += cells.take(rows, axis=0).ravel()
+        np.add.at(sums, places, gradient.take(rows).repeat(columns))
+    return _sparse(sums)
+
+
+def _leaf_sums(leaves: np.ndarray, leaf_count: int, sampled: np.ndarray, gradient: np.ndarray) -> Sums:
+    """Over each tree's sample, the sums per pair of one of its leaves and a leaf of it or of an earlier tree."""
+    later, earlier = np.tril_indices(len(leaves))
+    pairs, size = (leaves[later] * leaf_count + leaves[earlier])[sampled[later]], leaf_count**2
+    values = np.broadcast_to(gradient, (len(later), len(gradient)))[sampled[later]]
+    if size <= 16 * len(pairs):
+        return _sparse(dense((pairs, values, size)))
+    places, numbers = np.unique(pairs, return_inverse=True)
+    return places.astype(np.min_scalar_type(size)), dense((numbers, values, len(places))), size

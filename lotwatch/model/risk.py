@@ -37,28 +37,38 @@ class RiskModel:
             TooFewExamples: if either label is absent.
         """
         fit = Fit(settings, checked_balance(features, LABEL).positive_weight)
-        encoder = encoder or Encoder.fit(features)
-        (ensemble,) = fit_ensembles(encoder.design_matrix(features), PIN, encoder.split_points, [fit])
+        encoder = encoder or Encoder.fit(features, settings.bins)
+        (ensemble,) = fit_ensembles(encoder.compact_matrix(features), PIN, encoder.candidates, [fit])
         return cls(encoder, ensemble)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``demolition_probability``. The table's own gaps stay as they are."""
-        log_odds = predict_log_odds([self.ensemble], self.encoder.vector)[0]
+        log_odds = predict_log_odds([self.ensemble], self.encoder.compact)[0]
         return spread(features).withColumn(PROBABILITY, to_probability(log_odds))
 
-    def explain(self, training: DataFrame, features: DataFrame | None = None) -> DataFrame:
-        """Shapley contributions for each row of ``features``, by default the training rows themselves."""
-        matrix = self.encoder.design_matrix(spread(training))
+    def explain(self, training: DataFrame, features: DataFrame | None = None, used_only: bool = False) -> DataFrame:
+        """Shapley contributions for each row of ``features``, by default the training rows themselves.
+
+        They follow the encoder's ``feature_names`` or, with ``used_only``, the model's ``used_names``.
+        """
+        matrix = self.encoder.compact_matrix(spread(training))
         positive_weight = checked_balance(training, LABEL).positive_weight
         weights = attribution.leaf_weights(self.ensemble, matrix, positive_weight)
         if features is not None:
-            matrix = spread(features).select(PIN, self.encoder.vector.alias("features"))
-        explained = attribution.explain_rows(self.ensemble, weights, matrix, PIN)
+            matrix = spread(features).select(PIN, self.encoder.compact.alias("features"))
+        explained = attribution.explain_rows(self.ensemble, weights, matrix, PIN, used_only)
         return explained.withColumn(PROBABILITY, to_probability(F.col("log_odds")))
 
     def importance(self, training: DataFrame) -> DataFrame:
         """Per feature, its mean absolute contribution over all training rows."""
-        return attribution.feature_importance(self.explain(training), self.encoder.feature_names)
+        explained = self.explain(training, used_only=True)
+        return attribution.feature_importance(explained, self.encoder.feature_names, self.used_names)
+
+    @property
+    def used_names(self) -> list[str]:
+        """The features that the trees mention. All others contribute nothing."""
+        names = self.encoder.feature_names
+        return [names[feature] for feature in self.ensemble.used_features]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one JSON file, with its feature order, vocabularies and medians."""

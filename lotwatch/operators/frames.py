@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.text import text_array
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -56,4 +58,4 @@ def stack_columns(df: DataFrame, keep: Sequence[str], values: Mapping[str, Colum
 
 def names_frame(like: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """One row per name, to keep a report's fixed rows when its input is empty."""
-    return like.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    return like.sparkSession.range(1, numPartitions=1).select(F.explode(text_array(names)).alias(column))

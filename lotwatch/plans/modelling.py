@@ -30,31 +30,43 @@ from lotwatch.sources.tables import SourceFolder
 from lotwatch.study import OUTCOME_YEARS, Study
 
 
-def model_parcel_scores(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def model_parcel_scores(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Train on all cohort parcels, and give each its probability of demolition."""
-    model, features = trained_model(spark, folder, study)
+    model, features = trained_model(spark, folder, study, settings)
     return model.score(features).select(PIN, F.col(LABEL).cast("int"), PROBABILITY)
 
 
-def parcel_attributions(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def parcel_attributions(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Explain every parcel's score: how much each feature raised or lowered its log-odds."""
-    model, features = trained_model(spark, folder, study)
+    model, features = trained_model(spark, folder, study, settings)
     return model.explain(features)
 
 
 def model_feature_importance(
-    spark: SparkSession, folder: str, study: Study = Study(), output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    study: Study = Study(),
+    output: str | None = None,
+    settings: BoostSettings = BoostSettings(),
 ) -> DataFrame:
     """Rank the features by mean absolute Shapley contribution, and write the importance file."""
-    model, features = trained_model(spark, folder, study)
+    model, features = trained_model(spark, folder, study, settings)
     return _outputs(spark, output).write_importance(model.importance(features))
 
 
 def model_metrics_report(
-    spark: SparkSession, folder: str, study: Study = Study(), output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    study: Study = Study(),
+    output: str | None = None,
+    settings: BoostSettings = BoostSettings(),
 ) -> DataFrame:
     """Evaluate the model on its own training parcels, and write the metrics report."""
-    model, features = trained_model(spark, folder, study)
+    model, features = trained_model(spark, folder, study, settings)
     outputs = _outputs(spark, output)
     importance, report = concurrently(
         spark,
@@ -63,31 +75,41 @@ def model_metrics_report(
             lambda: materialize(reports.evaluation_report(model.score(features), PROBABILITY, study)),
         ],
     )
-    outputs.write_metrics(report, importance, BoostSettings())
+    outputs.write_metrics(report, importance, settings)
     return report.drop("separation_ratio")
 
 
 def model_validation_export(
-    spark: SparkSession, folder: str, study: Study = Study(), output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    study: Study = Study(),
+    output: str | None = None,
+    settings: BoostSettings = BoostSettings(),
 ) -> DataFrame:
     """Write the review file: known demolitions from all over the ranking, and the top false alarms."""
-    model, features = trained_model(spark, folder, study, FEATURE_TABLE_COLUMNS)
+    model, features = trained_model(spark, folder, study, settings, FEATURE_TABLE_COLUMNS)
     return _outputs(spark, output).write_validation(materialize(model.score(features)))
 
 
-def boosting_progress(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def boosting_progress(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Trace the training loss after each tree, to see how many trees the model needs."""
-    model, features = trained_model(spark, folder, study)
-    losses = loss_by_tree_count(model.ensemble, model.encoder.design_matrix(spread(features)))
+    model, features = trained_model(spark, folder, study, settings)
+    losses = loss_by_tree_count(model.ensemble, model.encoder.compact_matrix(spread(features)))
     return losses.withColumnRenamed("row_count", "parcel_count")
 
 
 def hyperparameter_search(
-    spark: SparkSession, folder: str, study: Study = Study(), search: Search = Search()
+    spark: SparkSession,
+    folder: str,
+    study: Study = Study(),
+    search: Search = Search(),
+    settings: BoostSettings = BoostSettings(),
 ) -> DataFrame:
     """Rank randomly drawn settings by cross-validated average precision on the tuning sample."""
     features = _features(spark, folder, study)
-    trials = validation.random_search(features, Encoder.fit(features), search)
+    trials = validation.random_search(features, Encoder.fit(features, settings.bins), search, settings)
     rows = [
         F.struct(
             F.lit(rank).alias("setting_rank"),
@@ -100,35 +122,45 @@ def hyperparameter_search(
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
-def out_of_fold_scores(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def out_of_fold_scores(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Score every parcel with a model that never saw its label."""
-    return validation.out_of_fold_scores(_features(spark, folder, study)).select(
+    return validation.out_of_fold_scores(_features(spark, folder, study), settings).select(
         PIN, F.col("label").alias(LABEL), "fold", to_probability(F.col("score")).alias(PROBABILITY)
     )
 
 
-def held_out_metrics_report(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def held_out_metrics_report(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Compute the metrics report from out-of-fold scores, to show how much the in-sample one flatters."""
-    return reports.evaluation_report(out_of_fold_scores(spark, folder, study), PROBABILITY, study)
+    return reports.evaluation_report(out_of_fold_scores(spark, folder, study, settings), PROBABILITY, study)
 
 
-def out_of_time_backtest(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def out_of_time_backtest(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Train on the snapshot whose outcomes were known a year before the study's, then score the study's."""
     training_year = study.snapshot_year - OUTCOME_YEARS - 1
     present, past = _two_snapshots(spark, folder, study, training_year)
     training_labels = past.select(PIN, F.col(LABEL).cast("int").alias("training_label"))
-    scored = RiskModel.train(past).score(present).select(PIN, F.col(LABEL).cast("int"), PROBABILITY)
+    scored = RiskModel.train(past, settings).score(present).select(PIN, F.col(LABEL).cast("int"), PROBABILITY)
     return training_labels.join(scored, PIN)
 
 
 def score_later_snapshot(
-    spark: SparkSession, folder: str, study: Study = Study(), output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    study: Study = Study(),
+    output: str | None = None,
+    settings: BoostSettings = BoostSettings(),
 ) -> DataFrame:
     """Save the model, reload it, and score the snapshot three years on, to show whose risk moved."""
     later_year = study.snapshot_year + OUTCOME_YEARS
     present, later = _two_snapshots(spark, folder, study, later_year)
     path = _outputs(spark, output).path("model", "json")
-    RiskModel.train(present).save(spark, path)
+    RiskModel.train(present, settings).save(spark, path)
 
     model = RiskModel.load(spark, path)
     now, then = f"probability_{study.snapshot_year}", f"probability_{later_year}"
@@ -145,13 +177,15 @@ def score_later_snapshot(
     )
 
 
-def condo_scope_comparison(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def condo_scope_comparison(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Train with and without condominium units, and compare the false alarms."""
     everything = _features(spark, folder, replace(study, include_condos=True))
     scopes = {"with_condos": everything, "without_condos": everything.where(~is_condominium())}
 
     def evaluate(scope: str, features: DataFrame) -> DataFrame:
-        scored = reports.for_metrics(RiskModel.train(features).score(features), PROBABILITY)
+        scored = reports.for_metrics(RiskModel.train(features, settings).score(features), PROBABILITY)
         return metrics.evaluate(scored, metrics.counts() | metrics.confusion() | metrics.roc_auc()).select(
             F.lit(scope).alias("scope"),
             F.col("row_count").alias("parcel_count"),
@@ -179,11 +213,11 @@ def _features(spark: SparkSession, folder: str, study: Study, columns: Sequence[
 
 
 def trained_model(
-    spark: SparkSession, folder: str, study: Study, columns: Sequence[str] = MODEL_COLUMNS
+    spark: SparkSession, folder: str, study: Study, settings: BoostSettings, columns: Sequence[str] = MODEL_COLUMNS
 ) -> tuple[RiskModel, DataFrame]:
-    """The model with its default settings, and the feature table that it was trained on."""
+    """The model, and the feature table that it was trained on."""
     features = _features(spark, folder, study, columns)
-    return RiskModel.train(features), features
+    return RiskModel.train(features, settings), features
 
 
 def _two_snapshots(spark: SparkSession, folder: str, study: Study, other_year: int) -> list[DataFrame]:

@@ -8,47 +8,60 @@ from pyspark.sql import functions as F
 from lotwatch import reports
 from lotwatch.features.columns import FEATURE_TABLE_COLUMNS, PIN, PROBABILITY
 from lotwatch.model.attribution import main_reasons
+from lotwatch.model.growth import BoostSettings
 from lotwatch.plans.modelling import trained_model
 from lotwatch.session import materialize
 from lotwatch.study import Study
 
 
-def model_top_list_profile(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def model_top_list_profile(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Profile the top list by neighbourhood, to see where each kind of risk gathers."""
-    model, features = trained_model(spark, folder, study)
+    model, features = trained_model(spark, folder, study, settings)
     return reports.area_profile(features, reports.top_risk(model.score(features), PROBABILITY))
 
 
-def model_top_list_segments(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def model_top_list_segments(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Break the top list down by neighbourhood and by property class."""
-    model, features = trained_model(spark, folder, study)
+    model, features = trained_model(spark, folder, study, settings)
     return reports.segment_breakdown(reports.top_risk(model.score(features), PROBABILITY))
 
 
-def model_top_parcels_per_area(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def model_top_parcels_per_area(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Show the five riskiest parcels in each of the three neighbourhoods that lead the top list."""
-    model, features = trained_model(spark, folder, study, FEATURE_TABLE_COLUMNS)
+    model, features = trained_model(spark, folder, study, settings, FEATURE_TABLE_COLUMNS)
     return reports.top_per_area(materialize(reports.top_risk(model.score(features), PROBABILITY)), PROBABILITY)
 
 
-def model_top_list_vs_cohort(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def model_top_list_vs_cohort(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Contrast the top list with the whole cohort in land ratio, age, ownership and distress."""
-    model, features = trained_model(spark, folder, study)
+    model, features = trained_model(spark, folder, study, settings)
     listed = reports.top_risk(model.score(features), PROBABILITY)
     return reports.compare_populations({"top_list": listed, "cohort": features})
 
 
-def top_list_reasons(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def top_list_reasons(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Name for each listed parcel the three features that raised its risk most."""
-    model, features = trained_model(spark, folder, study)
+    model, features = trained_model(spark, folder, study, settings)
     listed = materialize(reports.top_risk(model.score(features), PROBABILITY))
-    reasons = main_reasons(model.explain(features, listed), PIN, model.encoder.feature_names)
+    reasons = main_reasons(model.explain(features, listed, used_only=True), PIN, model.used_names)
     return listed.select(PIN, "risk_rank", PROBABILITY).join(reasons, PIN)
 
 
-def validation_sample_by_area(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
+def validation_sample_by_area(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
     """Show in which neighbourhoods the review file's demolitions and false alarms lie."""
-    model, features = trained_model(spark, folder, study)
+    model, features = trained_model(spark, folder, study, settings)
     return (
         reports.validation_sample(materialize(model.score(features)), PROBABILITY)
         .groupBy("sample_type", reports.segment_of("community_area").alias("community_area"))

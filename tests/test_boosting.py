@@ -14,10 +14,11 @@ from lotwatch.model import attribution, boosting
 from lotwatch.model.boosting import Fit, fit_ensembles
 from lotwatch.model.ensemble import Ensemble, loss_by_tree_count
 from lotwatch.model.growth import L2_PENALTY, BoostSettings
+from lotwatch.model.histograms import Candidates
 
 WEIGHT = 3.0
 SPLIT_POINTS = [[0.0, 1.0, 2.0, 3.0, 4.0]] * 3 + [[0.0], [], [0.0]]
-FULL_SAMPLES = BoostSettings(4, 3, learning_rate=0.3, subsample=1.0, colsample_bytree=1.0, min_child_weight=2)
+FULL_SAMPLES = BoostSettings(4, 3, 0.3, subsample=1.0, colsample_bytree=1.0, min_child_weight=2, look_ahead=0)
 
 _chance = np.random.default_rng(8)
 X = np.column_stack([_chance.integers(0, 6, (400, 3)), _chance.integers(0, 2, 400), np.full(400, 7), np.zeros(400)])
@@ -32,7 +33,7 @@ def matrix(spark) -> DataFrame:
 
 
 def fitted(matrix: DataFrame, *fits: Fit) -> list[Ensemble]:
-    return fit_ensembles(matrix, "id", SPLIT_POINTS, fits)
+    return fit_ensembles(matrix, "id", Candidates(SPLIT_POINTS), fits)
 
 
 def assert_same_trees(a: Ensemble, b: Ensemble) -> None:
@@ -81,32 +82,65 @@ def test_trees_equal_greedy_boosting_on_the_raw_rows(matrix):
     np.testing.assert_allclose(ensemble.log_odds(X), log_odds, atol=1e-5)
 
 
-def test_rows_spread_over_tasks_grow_the_very_same_trees(matrix, monkeypatch, settings):
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    fits = [Fit(BoostSettings(5, 4), WEIGHT), Fit(BoostSettings(3, 2, seed=1), 1.5, held_out_fold=1)]
-    in_one_task = fitted(matrix, *fits)
-    settings({boosting.ONE_TASK_SETTING: "0"})
-    monkeypatch.delattr(boosting, "_fit_task_per_model")
-    for together, apart in zip(in_one_task, fitted(matrix.repartition(3), *fits), strict=True):
-        assert_same_trees(together, apart)
+def test_overlapping_trees_each_fit_what_the_earlier_ones_leave(matrix):
+    (ensemble,) = fitted(matrix, Fit(replace(FULL_SAMPLES, n_estimators=23, learning_rate=0.05, look_ahead=5), WEIGHT))
+    leaves, log_odds = np.vstack([leaf for _, leaf in ensemble.leaves(X)]), np.zeros(len(X))
+    assert leaves.shape[1] == 23
+    for leaf in leaves.T:
+        p = 1 / (1 + np.exp(-log_odds))
+        newton = -np.bincount(leaf, W * (p - Y)) / (np.bincount(leaf, W * p * (1 - p)) + L2_PENALTY)
+        np.testing.assert_allclose(ensemble.value.take(leaf), 0.05 * newton[leaf], atol=2e-3)
+        log_odds += ensemble.value.take(leaf)
+
+
+def test_a_single_fit_is_spread_over_all_cores_and_takes_a_pass_per_five_trees(spark, matrix, monkeypatch):
+    one_pass, shares = boosting._one_pass, []
+
+    def count_rows_and_pass(rows, *arguments):
+        shares.append(rows.map(lambda item: len(item[1].get("label", ()))).glom().map(sum).collect())
+        return one_pass(rows, *arguments)
+
+    monkeypatch.setattr(boosting, "_one_pass", count_rows_and_pass)
+    fitted(matrix.coalesce(1), Fit(BoostSettings(n_estimators=20), WEIGHT))
+    assert len(shares) == 20 // 5 + 6
+    for rows in shares:
+        assert len(rows) == spark.sparkContext.defaultParallelism and sum(rows) == len(X) and np.ptp(rows) <= 1
+
 
+def test_neither_partitions_nor_other_fits_change_the_trees(matrix):
+    fits = [Fit(BoostSettings(25, 4), WEIGHT), Fit(BoostSettings(3, 2, seed=1), 1.5, held_out_fold=1)]
+    for fit, together in zip(fits, fitted(matrix.repartition(23), *fits), strict=True):
+        assert_same_trees(together, *fitted(matrix, fit))
 
-def test_training_survives_the_loss_of_every_cached_block(spark, matrix, monkeypatch, settings):
-    descend = boosting._SpreadRows.descend
 
-    def lose_the_cache_and_descend(*args) -> None:
+def test_training_survives_the_loss_of_every_cached_block(spark, matrix, monkeypatch):
+    one_pass, fit = boosting._one_pass, Fit(BoostSettings(30, 2), WEIGHT)
+    (undisturbed,) = fitted(matrix, fit)
+
+    def lose_the_cache_and_pass(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        descend(*args)
+        return one_pass(*arguments)
 
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting._SpreadRows, "descend", lose_the_cache_and_descend)
-    fit = Fit(BoostSettings(4, 2), WEIGHT)
-    (undisturbed,) = fitted(matrix, fit)
-    settings({boosting.ONE_TASK_SETTING: "0"})
+    monkeypatch.setattr(boosting, "PASSES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(boosting, "SNAPSHOTS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_one_pass", lose_the_cache_and_pass)
     assert_same_trees(undisturbed, *fitted(matrix, fit))
 
 
+def test_a_level_number_acts_like_its_indicators(spark, matrix):
+    fit, spelled_out = Fit(BoostSettings(10, 3), WEIGHT), np.column_stack([X[:, :1], np.eye(6)[X[:, 1].astype(int), 1:]])
+    rows = [(i, int(Y[i]), spelled_out[i].tolist()) for i in range(len(X))]
+    wide = spark.createDataFrame(rows, "id int, label int, features array<double>")
+    (expected,) = fit_ensembles(wide, "id", Candidates([SPLIT_POINTS[0], *[[0.0]] * 5]), [fit])
+    narrow = matrix.selectExpr("id", "label", "array(features[0], features[1] - 1) AS features")
+    (ensemble,) = fit_ensembles(narrow, "id", Candidates(SPLIT_POINTS[:1], [5]), [fit])
+    assert_same_trees(ensemble, expected)
+    weights = attribution.leaf_weights(expected, wide, WEIGHT)
+    explained = [attribution.explain_rows(e, weights, m, "id").collect() for e, m in [(ensemble, narrow), (expected, wide)]]
+    assert sorted(explained[0]) == sorted(explained[1])
+
+
 def test_a_held_out_fold_has_no_influence(matrix):
     fit = Fit(BoostSettings(10, 3), WEIGHT)
     assert_same_trees(*fitted(matrix, replace(fit, held_out_fold=2)), *fitted(matrix.where("fold != 2"), fit))
@@ -122,13 +156,13 @@ def test_every_setting_has_an_effect(matrix):
     assert np.isinf(stumps.threshold).all()
 
 
-@pytest.mark.parametrize("change", [{"n_estimators": 0}, {"max_depth": 11}, {"subsample": 0}, {"learning_rate": 2}])
+@pytest.mark.parametrize("change", [{"n_estimators": 0}, {"max_depth": 0}, {"subsample": 0}, {"learning_rate": 2}])
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
         BoostSettings(**change)
 
 
-@pytest.mark.parametrize("depth", [1, 4, 7])
+@pytest.mark.parametrize("depth", [1, 4, 7, 12])
 def test_contributions_are_shapley_values(matrix, depth):
     (ensemble,) = fitted(matrix, Fit(BoostSettings(3, depth, learning_rate=0.5), WEIGHT))
     weights = attribution.leaf_weights(ensemble, matrix, WEIGHT)
@@ -155,7 +189,8 @@ def test_the_loss_after_each_tree_is_that_of_the_shorter_ensemble(matrix):
     losses = loss_by_tree_count(whole, matrix).orderBy("tree_count").collect()
     assert [row.tree_count for row in losses] == [1, 2, 3, 4]
     for count, rows, positive, negative, weighted in losses:
-        p = 1 / (1 + np.exp(-Ensemble(whole.feature[:count], whole.threshold[:count], whole.value[:count]).log_odds(X)))
+        shorter = replace(whole, **{part: getattr(whole, part)[:count] for part in ("feature", "threshold", "value")})
+        p = 1 / (1 + np.exp(-shorter.log_odds(X)))
         assert rows == len(X)
         assert (positive, negative) == pytest.approx((-np.log(p[Y == 1]).mean(), -np.log1p(-p[Y == 0]).mean()))
         assert weighted == pytest.approx((positive + negative) / 2)
