@@ -1,13 +1,12 @@
 """Reading addresses and the JSON that land records embed."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_SPACE = " \t\r\n"
 
 
 def address_key(address: Column | str) -> Column:
@@ -22,15 +21,21 @@ def text_array(texts: Sequence[str]) -> Column:
 
 def json_member(record: Column, name: str) -> Column:
     """The text of a top-level member of a JSON object; null for anything else."""
-    return _parse_json(record, f"`{name}` string", closed_by="}")[name]
+    return _parse_json(record, f"struct<`{name}`: string>", f'{{{json.dumps(name)}:"', '"}', F.struct)[name]
 
 
 def json_elements(array: Column) -> Column:
     """The elements of a JSON array as text, nulls included; null for anything else."""
-    return _parse_json(array, "array<string>", closed_by="]")
+    return _parse_json(array, "array<string>", '["', '"]', F.array)
 
 
-def _parse_json(text: Column, schema: str, closed_by: str) -> Column:
-    # The parser stops after the first value, so it would not notice trailing junk by itself.
-    closed = F.rtrim(text, F.lit(_JSON_SPACE)).endswith(closed_by)
-    return F.from_json(F.when(closed, text), schema, _STRICT_JSON)
+def _parse_json(text: Column, schema: str, opening: str, closing: str, holding: Callable[[Column], Column]) -> Column:
+    """The parser stops after the first value, so it would not notice trailing junk by itself.
+
+    The text is therefore put in a list, followed by a value that holds the text's own hash. Only if
+    that is read back as the second and last element was the text one whole value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+    once = F.array(F.from_json(listed, f"array<{schema}>", _STRICT_JSON))
+    return F.transform(once, lambda both: F.when((F.size(both) == 2) & (F.get(both, 1) == holding(seal)), both[0]))[0]

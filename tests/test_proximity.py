@@ -13,7 +13,20 @@ from lotwatch.operators.proximity import count_within
 from lotwatch.plans import geography, linking
 from lotwatch.study import Study
 from tests import brute_force
-from tests.helpers import demolition, parcel, permit, point, rectangle, ring, rows_of, run_sql, table, write_sources
+from tests.helpers import (
+    demolition,
+    lot,
+    on_lot,
+    parcel,
+    permit,
+    point,
+    rectangle,
+    ring,
+    rows_of,
+    run_sql,
+    table,
+    write_sources,
+)
 
 
 def clusters_of(sites: list[tuple], max_ft: float) -> list[tuple]:
@@ -104,3 +117,10 @@ def test_hotspots_equal_brute_force(spark, either_place):
              AND permit_ IS NOT NULL AND isfinite(geom_3435.x + geom_3435.y)""",
     )
     assert rows_of(geography.demolition_hotspots(spark, either_place)) == clusters_of(sites, 500)
+
+
+def test_a_junk_list_names_no_pin_but_still_claims_its_permit(spark, tmp_path):
+    permits = [demolition(text, pins=text, at=on_lot(1)) for text in ('["P0"]["P1"]', '["P0"] junk ]', '["P0"]]')]
+    shapes = [{"pin14": "P1", "geom": lot(1)}]
+    folder = write_sources(tmp_path, parcels=[parcel(0), parcel(1)], parcel_shapes=shapes, permits=permits)
+    assert rows_of(linking.demolition_labels(spark, folder)) == rows_of(linking.unmatched_permits(spark, folder)) == []
