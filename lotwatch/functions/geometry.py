@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 # Where a point lies relative to a shape.
 OUTSIDE, INSIDE, ON_BOUNDARY = 0, 1, 2
 
-# Beyond this a double no longer resolves inches. NaN and infinity fail the same test.
-MAX_COORDINATE = 1e15
+# Grids end this far out, where a double no longer resolves inches. Their outermost cells take in all
+# that lies beyond, so a cell's number cannot overflow.
+GRID_END = 2.0**50
+
+
+def is_finite(value: str) -> str:
+    """Spark sorts NaN above infinity, so it fails this test too."""
+    return f"abs({value}) < double('inf')"
 
 
 def is_located(point: str) -> Column:
-    """Whether the point has two usable coordinates. Never null."""
-    return F.expr(f"coalesce(abs({point}.x) < {MAX_COORDINATE}D AND abs({point}.y) < {MAX_COORDINATE}D, false)")
+    """Whether the point has two finite coordinates. Never null."""
+    return F.expr(f"coalesce({is_finite(f'{point}.x')} AND {is_finite(f'{point}.y')}, false)")
+
+
+def cell_number(coordinate: str, size: str) -> str:
+    return f"floor(greatest(least({coordinate}, {GRID_END}D), -{GRID_END}D) / {size})"
 
 
 def vertices_of(shape: str) -> Column:

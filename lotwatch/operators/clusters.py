@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -27,7 +28,8 @@ def cluster_by_distance(
     all points of one are neighbours. Each event is tied to its cell's smallest key, and two nearby
     cells are tied if any two of their points are close enough, so the graph stays linear in size.
     """
-    side = max_ft / 1.5
+    # With a power of two, dividing a coordinate by the side is exact however far off it lies.
+    side = 2.0 ** math.floor(math.log2(max_ft / 1.5))
     points = located_events(events, key, point).select(F.col(key).alias("node"), f"{point}.x", f"{point}.y")
     points = materialize(points.distinct())
     places = points.groupBy("x", "y").agg(F.min("node").alias("node"))
@@ -42,7 +44,13 @@ def cluster_by_distance(
 
 def _patch(side: float, zoom: int) -> Column:
     """The square of a point when each cell is cut into ``zoom`` by ``zoom`` patches."""
-    return F.struct(F.floor(F.col("x") / side * zoom).alias("i"), F.floor(F.col("y") / side * zoom).alias("j"))
+
+    def number(coordinate: str) -> Column:
+        """Rounded down, but still a double, which cannot overflow."""
+        exact = F.col(coordinate) / (side / zoom)
+        return F.rint(exact) + F.when(F.rint(exact) > exact, -1.0).otherwise(0.0)
+
+    return F.struct(number("x").alias("i"), number("y").alias("j"))
 
 
 def _patches(places: DataFrame, side: float, zoom: int) -> DataFrame:
@@ -92,7 +100,8 @@ def _bridges(places: DataFrame, cells: DataFrame, side: float, max_ft: float, ma
         .otherwise("crowded")
     )
 
-    later_neighbours = [offset for offset in product(range(-2, 3), repeat=2) if offset > (0, 0)]
+    reach = math.ceil(max_ft / side)
+    later_neighbours = [offset for offset in product(range(-reach, reach + 1), repeat=2) if offset > (0, 0)]
     parts = list(product(range(PATCH_SPLIT), repeat=2))
     neighbours = cells.select(
         F.col("patch").alias("patch_p"), _each_offset("patch", 1, later_neighbours).alias("patch_q")

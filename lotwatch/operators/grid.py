@@ -46,6 +46,9 @@ WORKING_COLUMNS = (*BOX, "_x", "_y", "_edges")
 _GAP_X, _GAP_Y = "greatest(_west - _x, _x - _east, 0D)", "greatest(_south - _y, _y - _north, 0D)"
 BOX_DISTANCE = f"sqrt({_GAP_X} * {_GAP_X} + {_GAP_Y} * {_GAP_Y})"
 
+# The outermost cells have no outer border, so a shape that comes near them keeps all its edges in every cell.
+ON_THE_GRID = f"greatest(-_west, -_south, _east, _north) < {geometry.GRID_END / 2}D"
+
 
 def with_box(df: DataFrame, shape: str) -> DataFrame:
     """Add the ``BOX`` columns, ``_vertex_count``, and whether the shape is that very ``_rectangle``.
@@ -65,7 +68,7 @@ def with_box(df: DataFrame, shape: str) -> DataFrame:
                 size(_vertices) AS _vertex_count,
                 {corners} IN (_vertices, reverse(_vertices)) AS _rectangle)))""",
         )
-        .where(" AND ".join(f"abs({side}) < {geometry.MAX_COORDINATE}D" for side in BOX))
+        .where(" AND ".join(map(geometry.is_finite, BOX)))
     )
 
 
@@ -89,7 +92,7 @@ def candidate_pairs(
 
     def join(strategy: str, sizes: list[int]) -> DataFrame:
         probes = located.withColumn("_size", F.explode(F.lit(sizes).cast("array<long>")))
-        probes = probes.selectExpr("*", "floor(_y / _size) AS _row", "floor(_x / _size) AS _column")
+        probes = probes.selectExpr("*", f"{_cell_of('_y')} AS _row", f"{_cell_of('_x')} AS _column")
         return probes.join(cells.where(F.col("_size").isin(sizes)).hint(strategy), cell)
 
     strategies = _join_strategies(shapes, shape, finest, pad) or {"broadcast": [finest]}
@@ -97,28 +100,32 @@ def candidate_pairs(
     return pairs.where(f"{BOX_DISTANCE} <= {pad}").drop(*cell)
 
 
+def _cell_of(coordinate: str) -> str:
+    return geometry.cell_number(coordinate, "_size")
+
+
 def _on_grid(shapes: DataFrame, shape: str, finest: int, pad: str) -> DataFrame:
     """Add the box, the cell ``_size``, and the ``_rows`` and ``_columns`` in reach.
 
     More vertices earn a finer grid.
     """
     across = f"greatest({MIN_CELLS_ACROSS}, sqrt(_vertex_count))"
-    extent = "greatest(_east - _west, _north - _south)"
+    extent = f"least(greatest(_east - _west, _north - _south), {2 * geometry.GRID_END}D)"
     level = f"least(ceil(log(4, greatest({extent} / ({across} * {finest}), 1D))), {MAX_LEVELS - 1})"
     return with_box(shapes, shape).selectExpr(
         "*",
         f"shiftleft({finest}L, 2 * int({level})) AS _size",
-        f"sequence(floor((_south - {pad}) / _size), floor((_north + {pad}) / _size)) AS _rows",
-        f"sequence(floor((_west - {pad}) / _size), floor((_east + {pad}) / _size)) AS _columns",
+        f"sequence({_cell_of(f'_south - {pad}')}, {_cell_of(f'_north + {pad}')}) AS _rows",
+        f"sequence({_cell_of(f'_west - {pad}')}, {_cell_of(f'_east + {pad}')}) AS _columns",
     )
 
 
 def _join_strategies(shapes: DataFrame, shape: str, finest: int, pad: str) -> dict[str, list[int]]:
     """The cell sizes in use, at most ``MAX_LEVELS``, under the join hint that suits them."""
     # A cell holds at most the edges level with its row, or a few that were not worth sorting out.
-    rows_spanned = f"floor((greatest(e.y1, e.y2) + {pad}) / _size) - ceil((least(e.y1, e.y2) - {pad}) / _size) + 2"
+    rows_spanned = f"{_cell_of(f'greatest(e.y1, e.y2) + {pad}')} + {_cell_of(f'{pad} - least(e.y1, e.y2)')} + 2"
     level_edges = f"coalesce(aggregate(_edges, 0D, (sum, e) -> sum + coalesce({rows_spanned}, 0)), 0)"
-    few_edges = f"if(_rectangle, 0, least(_vertex_count, {FEW_EDGES}))"
+    few_edges = f"if(_rectangle, 0, if({ON_THE_GRID}, least(_vertex_count, {FEW_EDGES}), _vertex_count))"
     carried = "".join(f" + zeroifnull(octet_length(string(`{name}`)))" for name in shapes.columns if name != shape)
     per_cell = f"({CELL_BYTES}D + {few_edges} * {EDGE_BYTES}{carried})"
     levels = (
@@ -141,7 +148,7 @@ def _cells(gridded: DataFrame, shape: str, pad: str) -> DataFrame:
     """One row per shape and cell in its reach. ``_edges`` is null where the box stands for the shape."""
 
     def narrowed(keep: str) -> Column:
-        return F.expr(f"if(size(_edges) > {FEW_EDGES}, filter(_edges, e -> {keep}), _edges)")
+        return F.expr(f"if(size(_edges) > {FEW_EDGES} AND {ON_THE_GRID}, filter(_edges, e -> {keep}), _edges)")
 
     level_with_row = f"""greatest(e.y1, e.y2) + {pad} >= _row * _size
                      AND least(e.y1, e.y2) - {pad} <= (_row + 1) * _size"""
@@ -157,7 +164,7 @@ def _cells(gridded: DataFrame, shape: str, pad: str) -> DataFrame:
         .withColumn("_edges", narrowed(not_west_of_cell))
     )
     # A cell that no edge comes near lies wholly on the side of its centre.
-    whole_cell = F.when(F.expr(all_east_of_cell), centre).otherwise(geometry.ON_BOUNDARY)
+    whole_cell = F.when(F.expr(f"{ON_THE_GRID} AND {all_east_of_cell}"), centre).otherwise(geometry.ON_BOUNDARY)
     return (
         with_column_once(cells, "_place", whole_cell)
         .where(f"_place != {geometry.OUTSIDE}")

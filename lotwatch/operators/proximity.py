@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import geometry
 from lotwatch.operators.frames import skew_join, tag_rows, union_all
-from lotwatch.operators.grid import BOX, with_box
+from lotwatch.operators.grid import BOX, ON_THE_GRID, with_box
 from lotwatch.operators.spatial import within_distance_join
 
 # The estimate's grid, as shares of the allowed error. Rows cost work and columns do not.
@@ -88,14 +88,17 @@ def estimate_count_within(
     row_ft, column_ft = ROW_SPACING * error_ft, COLUMN_SPACING * error_ft
     west, south, east, north = map(F.col, BOX)
     x, y = F.col("_column") * column_ft, F.col("_row") * row_ft
-    small = F.hypot(F.greatest(x - west, east - x), F.greatest(y - south, north - y)) < error_ft
+    farthest_corner = F.hypot(F.greatest(x - west, east - x), F.greatest(y - south, north - y))
+    small = (farthest_corner < error_ft) & F.expr(ON_THE_GRID)
     placed = with_box(shapes, shape).withColumns(
         {"_row": F.floor((south + north) / 2 / row_ft + 0.5), "_column": F.floor((west + east) / 2 / column_ft + 0.5)}
     )
 
     node = ["_row", "_stretch", "_column"]
     nodes = placed.where(small).withColumn("_stretch", _stretch_of("_column")).select(*kept, *node)
-    spans = _spans_in_reach(located_events(events, key, point), key, point, max_ft, row_ft, column_ft)
+    # An event beyond the end of the grid is out of every node's reach.
+    in_reach = F.greatest(F.abs(f"{point}.x"), F.abs(f"{point}.y")) < geometry.GRID_END
+    spans = _spans_in_reach(located_events(events, key, point).where(in_reach), key, point, max_ft, row_ft, column_ft)
     estimates = skew_join(nodes, _sweep(spans, nodes.select(*node)), node).drop(*node)
 
     large = placed.where(~small).select(*shapes.columns)

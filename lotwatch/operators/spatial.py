@@ -6,6 +6,8 @@ copies of a shape's row count once.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,16 +72,16 @@ def shapes_near(points: DataFrame, point: str, shapes: DataFrame, shape: str, ma
 
     For few points this is a plain scan, after which an exact join shuffles only what is left.
     """
-    size = float(max_ft + 2 * LOT_CELL_FT)
+    cell = partial(geometry.cell_number, size=f"{float(max_ft + 2 * LOT_CELL_FT)}D")
     around_points = (
         points.where(geometry.is_located(point))
-        .selectExpr(f"floor({point}.y / {size}D) AS _row", f"floor({point}.x / {size}D) AS _column")
+        .selectExpr(f"{cell(f'{point}.y')} AS _row", f"{cell(f'{point}.x')} AS _column")
         .selectExpr("explode(sequence(_row - 1, _row + 1)) AS _row", "_column")
         .selectExpr("_row", "explode(sequence(_column - 1, _column + 1)) AS _column", "true AS _near")
     )
     return (
         with_box(shapes, shape)
-        .selectExpr("*", f"floor(_south / {size}D) AS _row", f"floor(_west / {size}D) AS _column")
+        .selectExpr("*", f"{cell('_south')} AS _row", f"{cell('_west')} AS _column")
         .join(as_table(around_points.distinct()), ["_row", "_column"], "left")
         # The corner of a large shape says little about the rest of it.
         .where(f"_near OR greatest(_east - _west, _north - _south) >= {2 * LOT_CELL_FT}D")
