@@ -50,6 +50,16 @@ BOX_DISTANCE = f"sqrt({_GAP_X} * {_GAP_X} + {_GAP_Y} * {_GAP_Y})"
 ON_THE_GRID = f"greatest(-_west, -_south, _east, _north) < {geometry.GRID_END / 2}D"
 
 
+def is_prepared(shapes: DataFrame) -> bool:
+    """Whether these are distinct shapes that went through ``with_box``, which joins then need not repeat."""
+    return "_rectangle" in shapes.columns
+
+
+def carried_columns(shapes: DataFrame, shape: str) -> list[str]:
+    """The columns that a join passes on."""
+    return [name for name in shapes.columns if name not in (shape, *BOX, "_vertex_count", "_rectangle")]
+
+
 def with_box(df: DataFrame, shape: str) -> DataFrame:
     """Add the ``BOX`` columns, ``_vertex_count``, and whether the shape is that very ``_rectangle``.
 
@@ -86,7 +96,7 @@ def candidate_pairs(
     finest = 2 ** math.ceil(math.log2(max(cell_ft, 2 * reach, 1)))
     pad = f"{float(reach)}D"
 
-    cells = _cells(_on_grid(shapes.distinct(), shape, finest, pad), shape, pad)
+    cells = _cells(_on_grid(shapes if is_prepared(shapes) else shapes.distinct(), shape, finest, pad), shape, pad)
     located = points.where(geometry.is_located(point)).selectExpr("*", f"{point}.x AS _x", f"{point}.y AS _y")
     cell = ["_size", "_row", "_column"]
 
@@ -112,7 +122,7 @@ def _on_grid(shapes: DataFrame, shape: str, finest: int, pad: str) -> DataFrame:
     across = f"greatest({MIN_CELLS_ACROSS}, sqrt(_vertex_count))"
     extent = f"least(greatest(_east - _west, _north - _south), {2 * geometry.GRID_END}D)"
     level = f"least(ceil(log(4, greatest({extent} / ({across} * {finest}), 1D))), {MAX_LEVELS - 1})"
-    return with_box(shapes, shape).selectExpr(
+    return (shapes if is_prepared(shapes) else with_box(shapes, shape)).selectExpr(
         "*",
         f"shiftleft({finest}L, 2 * int({level})) AS _size",
         f"sequence({_cell_of(f'_south - {pad}')}, {_cell_of(f'_north + {pad}')}) AS _rows",
@@ -126,7 +136,7 @@ def _join_strategies(shapes: DataFrame, shape: str, finest: int, pad: str) -> di
     rows_spanned = f"{_cell_of(f'greatest(e.y1, e.y2) + {pad}')} + {_cell_of(f'{pad} - least(e.y1, e.y2)')} + 2"
     level_edges = f"coalesce(aggregate(_edges, 0D, (sum, e) -> sum + coalesce({rows_spanned}, 0)), 0)"
     few_edges = f"if(_rectangle, 0, if({ON_THE_GRID}, least(_vertex_count, {FEW_EDGES}), _vertex_count))"
-    carried = "".join(f" + zeroifnull(octet_length(string(`{name}`)))" for name in shapes.columns if name != shape)
+    carried = "".join(f" + zeroifnull(octet_length(string(`{name}`)))" for name in carried_columns(shapes, shape))
     per_cell = f"({CELL_BYTES}D + {few_edges} * {EDGE_BYTES}{carried})"
     levels = (
         _on_grid(shapes, shape, finest, pad)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import geometry
 from lotwatch.operators.frames import skew_join, tag_rows, union_all
-from lotwatch.operators.grid import BOX, ON_THE_GRID, with_box
+from lotwatch.operators.grid import BOX, ON_THE_GRID, carried_columns, with_box
 from lotwatch.operators.spatial import within_distance_join
+from lotwatch.session import materialize
 
 # The estimate's grid, as shares of the allowed error. Rows cost work and columns do not.
 ROW_SPACING = 0.75
@@ -39,38 +40,46 @@ def count_within(
     ``counts`` names each count and gives the condition that a row must meet for it. An event may
     have several rows and points, and counts once if any is near. Shapes with nothing near are left out.
 
-    Events with the same points are merged into one weighted event first, so a spot with a million
-    events costs the shapes around it no more than a spot with one.
+    Events are counted by weight per point, so a spot with a million events costs the shapes around it
+    no more than a spot with one. An event with several points is anchored at the busiest of them, and
+    its other points count only for the shapes that the anchor does not reach.
     """
     event = [*by, "_count", key]
-    sites = tag_rows(located_events(events, key, point), "_count", counts).select(*event, point).distinct()
+    sites = materialize(tag_rows(located_events(events, key, point), "_count", counts).select(*event, point).distinct())
     x, y = F.col(f"{point}.x"), F.col(f"{point}.y")
-    merged = (
-        sites.groupBy(*event)
+    described = (
+        skew_join(sites, sites.groupBy(point).agg(F.count("*").alias("_crowd")), [point])
+        .groupBy(*event)
         .agg(
             F.count("*").alias("_points"),
-            F.bit_xor(F.xxhash64(x, y)).alias("_hash_a"),
-            F.bit_xor(F.xxhash64(F.lit(1), y, x)).alias("_hash_b"),
+            F.max(F.struct("_crowd", point))[point].alias("_anchor"),
+            F.struct(F.bit_xor(F.xxhash64(x, y)), F.bit_xor(F.xxhash64(F.lit(1), y, x))).alias("_point_set"),
         )
-        .groupBy(*by, "_count", "_points", "_hash_a", "_hash_b")
-        .agg(F.min(key).alias(key), F.count("*").alias("_weight"))
     )
-    weighted = skew_join(sites, merged, event).select(
-        *by,
-        point,
-        *(F.when(F.col("_count") == name, F.col("_weight")).otherwise(0).alias(name) for name in counts),
-        # Only an event with several points can meet a shape twice, so only it needs to keep its key.
-        F.when(F.col("_points") > 1, F.col(key)).alias("_scattered"),
+    at_anchor = F.col(point).eqNullSafe(F.col("_anchor"))
+    weighted = (
+        skew_join(sites, described.where("_points > 1"), event, "left")
+        # Only an event with several points besides its anchor can meet a shape twice by them.
+        .withColumns({"_at_anchor": at_anchor, "_point_set": F.when(~at_anchor & (F.col("_points") > 2), F.col("_point_set"))})
+        .groupBy(*by, point, "_anchor", "_at_anchor", "_point_set")
+        .agg(*(F.count_if(F.col("_count") == name).alias(name) for name in counts))
     )
-    # Each point meets hundreds of shapes, so even few bytes of them are worth many tasks.
-    weighted = weighted.repartition(events.sparkSession.sparkContext.defaultParallelism, point)
+    # Each row meets hundreds of shapes, so even few bytes of them are worth many tasks.
+    weighted = weighted.repartition(events.sparkSession.sparkContext.defaultParallelism, point, "_anchor", "_point_set")
 
-    groups = [*(column for column in shapes.columns if column != shape), *by]
-    single = F.col("_scattered").isNull()
+    def once_per_event(name: str) -> Column:
+        return F.when(F.col("_point_set").isNull(), F.sum(name)).otherwise(F.max(name)).alias(name)
+
+    def anchor_first(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_at_anchor"), F.col(name))), F.sum(name)).alias(name)
+
+    groups = [*carried_columns(shapes, shape), *by]
     return (
         within_distance_join(weighted, point, shapes, shape, max_ft)
-        .groupBy(*groups, "_scattered")
-        .agg(*(F.when(single, F.sum(name)).otherwise(F.max(name)).alias(name) for name in counts))
+        .groupBy(*groups, "_anchor", "_at_anchor", "_point_set")
+        .agg(*map(once_per_event, counts))
+        .groupBy(*groups, "_anchor")
+        .agg(*map(anchor_first, counts))
         .groupBy(*groups)
         .agg(*(F.sum(name).alias(name) for name in counts))
     )

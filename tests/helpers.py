@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -80,6 +82,30 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, df.select(*columns or df.columns).collect()))
 
 
+class TaskRows(NamedTuple):
+    read: int
+    shuffled: int
+
+
+@contextmanager
+def tasks_of(spark: SparkSession) -> Iterator[list[TaskRows]]:
+    """A list that afterwards tells how many rows each task of the block read from files and shuffled."""
+    context, tasks = spark.sparkContext._jsc.sc(), []
+
+    def last_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return -1 if stages.isEmpty() else stages.head().stageId()
+
+    first = last_stage() + 1
+    yield tasks
+    for stage in range(first, last_stage() + 1):
+        listed = context.statusStore().taskList(stage, 0, 10_000)
+        for metrics in (listed.apply(number).taskMetrics().get() for number in range(listed.size())):
+            tasks.append(TaskRows(metrics.inputMetrics().recordsRead(), metrics.shuffleWriteMetrics().recordsWritten()))
+
+
 def run_sql(folder: Path | str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a source folder."""
     with duckdb.connect() as database:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from lotwatch import session
 from lotwatch.features.table import build_feature_table
 from lotwatch.operators.frames import skew_join, union_all
+from lotwatch.operators.proximity import count_within
 from lotwatch.operators.spatial import intersects_join
 from lotwatch.plans import geography, linking, parcels
 from lotwatch.study import Study
-from tests.helpers import demolition, lot, on_lot, parcel, permit, rows_of, table
+from tests.helpers import demolition, lot, on_lot, parcel, permit, rectangle, rows_of, table, tasks_of
 
 
 def executed_plan(df: DataFrame) -> str:
@@ -76,6 +78,21 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark):
     assert "skew=true" in executed_plan(skew_join(rows, sizes, ["key"]))
 
 
+@pytest.mark.parametrize("spacing_ft, own_points", [(0.3, 1), (5_000, 1), (5_000, 2)])
+def test_permits_that_share_a_point_and_have_others_of_their_own_make_no_hot_task(spark, spacing_ft, own_points):
+    corners = [(100 * column, 100 * row) for column in range(-15, 15) for row in range(-15, 15)]
+    lots = [{"pin14": f"{x},{y}", "geom": [[rectangle(x, y, x + 50, y + 50)]]} for x, y in corners]
+    permits = spark.range(1, 10_001).selectExpr("id", f"explode(sequence(0, {own_points})) AS step")
+    permits = permits.selectExpr("id", f"struct(id * step * {spacing_ft}D AS x, 0D AS y) AS spot")
+    with tasks_of(spark) as tasks:
+        found = rows_of(count_within(permits, "id", "spot", table(spark, "parcel_shapes", lots), "geom", 1640, {"n": F.lit(True)}))
+
+    spots = np.outer(np.arange(own_points + 1), np.arange(1, 10_001)) * spacing_ft
+    near = {f"{x},{y}": (np.hypot(spots - spots.clip(x, x + 50), np.clip(0, y, y + 50)) <= 1640).any(0) for x, y in corners}
+    assert found == sorted((pin, reached.sum()) for pin, reached in near.items() if reached.any())
+    assert max(task.shuffled for task in tasks) < 50_000
+
+
 def test_a_tower_at_the_busiest_address_costs_the_sum_of_both_not_their_product(spark):
     """Pairing these units with these records would make billions of rows."""
     many = 50_000
