@@ -16,7 +16,7 @@ therefore costs its permits plus its units, not their product.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -170,13 +170,13 @@ def reaching_a_parcel(links: DataFrame, targets: Targets) -> DataFrame:
     return union_all([known, links.where(~by_address)])
 
 
-def to_parcels(links: DataFrame, targets: Targets) -> DataFrame:
+def to_parcels(links: DataFrame, targets: Targets, join: Callable[..., DataFrame] = skew_join) -> DataFrame:
     """Replace each link's ``target`` by the ``pin14`` of every parcel behind it."""
     named = F.col("tier") == PIN_LIST
     return union_all(
         [
             links.where(named).withColumnRenamed("target", PIN),
-            skew_join(links.where(~named), targets.members, TARGET).drop("target"),
+            join(links.where(~named), targets.members, TARGET).drop("target"),
         ]
     )
 

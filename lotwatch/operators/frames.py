@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.text import text_array
+from lotwatch.session import as_table, materialize
+
+PAIRS_PER_TASK = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +33,27 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return joined.drop("_spread")
 
 
+def fan_out_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join that stays parallel when one key has many rows on both sides.
+
+    Adaptive execution goes by the bytes that enter a join, so it misses a key whose few bytes make
+    very many pairs. Such keys are found by counting, and salted in proportion to their pairs.
+    """
+    rows = materialize(rows)
+    left, right = (side.groupBy(*on).agg(F.count("*").alias(name)) for side, name in ((rows, "_left"), (lookup, "_right")))
+    salts = F.least(F.ceil(F.col("_left") / PAIRS_PER_TASK * F.col("_right")), F.col("_left"))
+    hot = left.join(right.where("_right > 1"), list(on)).select(*on, salts.alias("_salts")).where("_salts > 1")
+    if hot.isEmpty():
+        return skew_join(rows, lookup, on)
+
+    hot, salts = as_table(hot), F.coalesce("_salts", F.lit(1))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = skew_join(rows, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = skew_join(lookup, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt, copied = (side.drop("_salts").repartition(tasks, *on, "_salt") for side in (dealt, copied))
+    return dealt.join(copied, [*on, "_salt"]).drop("_salt")
+
+
 def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later steps use it.
 

@@ -12,7 +12,7 @@ from lotwatch.features.linkage import NUMBER, POINT, numbered
 from lotwatch.features.permits import is_demolition, is_new_construction, outcome_permits
 from lotwatch.features.places import in_areas
 from lotwatch.operators.clusters import cluster_by_distance
-from lotwatch.operators.frames import skew_join
+from lotwatch.operators.frames import fan_out_join
 from lotwatch.operators.spatial import distance_join, intersects_join
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
 from lotwatch.sources.tables import SourceFolder
@@ -60,7 +60,7 @@ def permits_on_parcel_shapes(spark: SparkSession, folder: str) -> DataFrame:
     inside = F.bool_or("strictly_inside").alias("strictly_inside")
     on_lots = intersects_join(_permit_points(sources), POINT, lots.drop(PIN), "geom")
     on_lots = on_lots.groupBy(NUMBER, "lot").agg(inside)
-    return skew_join(on_lots, lots.select("lot", PIN).distinct(), ["lot"]).groupBy(NUMBER, PIN).agg(inside)
+    return fan_out_join(on_lots, lots.select("lot", PIN).distinct(), ["lot"]).groupBy(NUMBER, PIN).agg(inside)
 
 
 def permits_near_parcels(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
@@ -72,7 +72,7 @@ def permits_near_parcels(spark: SparkSession, folder: str, study: Study = Study(
         .groupBy(NUMBER, "lot")
         .agg(F.min("distance_ft").alias("distance_ft"))
     )
-    return skew_join(near_lots, lots, ["lot"]).select(NUMBER, PIN, "distance_ft")
+    return fan_out_join(near_lots, lots, ["lot"]).select(NUMBER, PIN, "distance_ft")
 
 
 def _permit_points(sources: SourceFolder) -> DataFrame:

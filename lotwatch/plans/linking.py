@@ -12,9 +12,10 @@ from lotwatch.features.linkage import ADDRESS, LOCATION, NUMBER, PIN_LIST, POINT
 from lotwatch.functions.geometry import is_located, shape_id
 from lotwatch.functions.text import address_key
 from lotwatch.operators.components import connected_components
-from lotwatch.operators.frames import skew_join, union_all
+from lotwatch.operators.frames import fan_out_join, skew_join, union_all
 from lotwatch.operators.spatial import intersects_join
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
+from lotwatch.session import materialize
 from lotwatch.sources.tables import SourceFolder
 from lotwatch.study import Study
 
@@ -53,7 +54,7 @@ def permit_address_matches(spark: SparkSession, folder: str, study: Study = Stud
         .groupBy(NUMBER)
         .agg(F.sum("count").alias("parcel_count"))
     )
-    pairs = skew_join(skew_join(visits, reach, [NUMBER]), units, ["target"])
+    pairs = fan_out_join(skew_join(visits, reach, [NUMBER]), units, ["target"])
     return pairs.select(NUMBER, PIN, "row_count", "parcel_count")
 
 
@@ -89,7 +90,7 @@ def permit_parcel_links(spark: SparkSession, folder: str, study: Study = Study()
     history, targets = _history(spark, folder, study)
     links = linkage.link_events(history, targets, [NUMBER]).distinct()
     flags = [F.bool_or(F.col("tier") == tier).alias(f"by_{tier}") for tier in TIERS]
-    return linkage.to_parcels(links, targets).groupBy(NUMBER, PIN).agg(*flags)
+    return linkage.to_parcels(materialize(links), targets, fan_out_join).groupBy(NUMBER, PIN).agg(*flags)
 
 
 def linkage_coverage_by_year(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lotwatch import session
 from lotwatch.features.table import build_feature_table
-from lotwatch.operators.frames import skew_join, union_all
+from lotwatch.operators import frames
+from lotwatch.operators.frames import fan_out_join, skew_join, union_all
 from lotwatch.operators.proximity import count_within
 from lotwatch.operators.spatial import intersects_join
 from lotwatch.plans import geography, linking, parcels
@@ -93,6 +94,14 @@ def test_permits_that_share_a_point_and_have_others_of_their_own_make_no_hot_tas
     assert max(task.shuffled for task in tasks) < 50_000
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(frames, "PAIRS_PER_TASK", 10_000)
+    left, right = (spark.range(3_000).selectExpr("IF(id < 1000, 0, id) AS key", f"id AS {name}") for name in "ab")
+    shares = fan_out_join(left.coalesce(1), right, ["key"]).groupBy(F.spark_partition_id()).count()
+    pairs = [count for _, count in shares.collect()]
+    assert sum(pairs) == 1_002_000 and max(pairs) < 300_000
+
+
 def test_a_tower_at_the_busiest_address_costs_the_sum_of_both_not_their_product(spark):
     """Pairing these units with these records would make billions of rows."""
     many = 50_000
