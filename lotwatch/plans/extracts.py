@@ -10,21 +10,25 @@ from lotwatch.features.linkage import NUMBER
 from lotwatch.features.permits import is_demolition, is_new_construction
 from lotwatch.features.table import labelled_features
 from lotwatch.operators.frames import tag_rows
+from lotwatch.operators.ordering import top_categories
 from lotwatch.operators.temporal import in_range
 from lotwatch.session import scratch_folder
+from lotwatch.sources import paths
 from lotwatch.sources.csv import read_csv, write_table_csv
-from lotwatch.sources.store import NumberedFolders
 from lotwatch.sources.tables import SourceFolder
 from lotwatch.streaming.assessments import current_assessments, merge_roll
 from lotwatch.study import Study
 
+# The largest rolls are merged one by one. Any further years, which are mostly typing errors, share a batch.
+SEPARATE_ROLLS = 25
+
 
 def permit_window_extract(
     spark: SparkSession, folder: str, study: Study = Study(), output: str | None = None
 ) -> DataFrame:
     """Store the permits of the four windows behind labels and features, by window and year.
 
-    A rerun stores a new version that takes the place of the last. Returns a summary of what is stored.
+    They go to ``<output>/current``, where a rerun replaces them. Returns a summary of what is stored.
     """
     year = study.snapshot_year
     recent = in_range("issue_date", study.last_two_years[year])
@@ -38,12 +42,11 @@ def permit_window_extract(
     rows = tag_rows(SourceFolder(spark, folder)["permits"], "window_name", windows)
     rows = rows.withColumn("issue_year", F.year("issue_date"))
 
-    versions = NumberedFolders(spark, output or scratch_folder(spark, "permit-windows"))
-    with versions.writing() as path:
-        # Rebalancing gives a small folder one file, and still splits a large one over many tasks.
-        rows.hint("rebalance", *layout).write.partitionBy(*layout).parquet(path)
+    # Rebalancing gives a small folder one file, and still splits a large one over many tasks.
+    writer = rows.hint("rebalance", *layout).write.partitionBy(*layout)
+    current = paths.replace_current(spark, output or scratch_folder(spark, "permit-windows"), writer.parquet)
 
-    stored = spark.read.schema(rows.schema).parquet(versions.latest())
+    stored = spark.read.schema(rows.schema).parquet(current)
     return stored.groupBy(*layout).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(NUMBER).alias("permit_count"),
@@ -65,7 +68,10 @@ def assessment_yearly_merge(spark: SparkSession, folder: str, output: str | None
     """Merge the yearly rolls one by one into a stored table of each PIN's current assessment."""
     assessed = SourceFolder(spark, folder)["assessed_values"]
     table = current_assessments(spark, output or scratch_folder(spark, "assessments"))
-    for (year,) in assessed.select("year").dropna().distinct().collect():
+    largest = [year for (year,) in top_categories(assessed, "year", SEPARATE_ROLLS).select("category").collect()]
+    for year in largest:
         merge_roll(table, assessed.where(F.col("year") == year))
+    if len(largest) == SEPARATE_ROLLS:
+        merge_roll(table, assessed.where(~F.col("year").isin(largest)))
     table.compact()
     return table.read()

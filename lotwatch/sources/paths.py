@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from contextlib import closing
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -28,32 +31,50 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Give a small file this content, creating its folder if needed.
+def write_text(spark: SparkSession, path: str, text: str, appended_files: Sequence[str] = ()) -> None:
+    """Give a file this content and then that of some other files, creating its folder if needed.
 
-    The text is drafted under a hidden name first, so the file is never seen half written.
+    It is drafted under a hidden name first, so it is never seen half written.
     """
     file_system, location = _resolve(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
-    try:
+    with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+        for own_system, own_location in (_resolve(spark, file) for file in appended_files):
+            with closing(own_system.open(own_location)) as content:
+                content.transferTo(stream)
     replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     replace[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
     context.rename(draft, location, replace)
 
 
+def replace_current(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new path, make that the subfolder ``current``, and return its path.
+
+    What was current moves to ``_superseded``, which Spark's readers do not see and whose expiry is
+    up to the owner of the storage. A write that fails leaves the current rows as they were.
+    """
+    name = f"{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
+    current, draft = f"{folder}/current", f"{folder}/_drafts/{name}"
+    write(draft)
+    if exists(spark, current):
+        _move(spark, current, f"{folder}/_superseded/{name}")
+    _move(spark, draft, current)
+    return current
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _resolve(spark, target)
+    if not (file_system.mkdirs(location.getParent()) and file_system.rename(_resolve(spark, source)[1], location)):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

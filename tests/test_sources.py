@@ -106,9 +106,23 @@ def test_permit_windows_are_stored_by_window_and_year_and_replaced_by_a_rerun(sp
             ("outcome", 2024, 2, 1),
             ("renovation", 2022, 1, 1),
         ]
-    stored = spark.read.parquet(f"{NumberedFolders(spark, output).latest()}/window_name=outcome/issue_year=2024")
+    stored = spark.read.parquet(f"{output}/current/window_name=outcome/issue_year=2024")
     assert stored.columns == SCHEMAS["permits"].names
 
+    extracts.permit_window_extract(spark, write_sources(tmp_path / "fewer", permits=permits[:1]), output=output)
+    assert rows_of(spark.read.parquet(f"{output}/current"), "permit_", "window_name") == [("copied", "outcome")]
+    assert spark.read.option("recursiveFileLookup", True).parquet(output).count() == 1
+
+
+def test_a_rerun_replaces_an_export_unless_it_fails(spark, tmp_path):
+    for rows in (200_000, 3):
+        write_table_csv(spark.range(rows), str(tmp_path), "id")
+        write_list_csv(spark.range(rows), str(tmp_path / "list.csv"), "id", ["id"])
+        assert (tmp_path / "list.csv").read_text().split() == ["id", *map(str, range(rows))]
+    with pytest.raises(Exception, match="made-up crash"):
+        write_table_csv(spark.range(9).where("raise_error('made-up crash') IS NULL"), str(tmp_path), "id")
+    assert spark.read.csv(str(tmp_path / "current"), header=True).count() == 3
+
 
 def test_an_unfinished_version_is_never_current(spark, tmp_path):
     versions = NumberedFolders(spark, str(tmp_path))
