@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         nearby_by_area=options.nearby_by_area,
     )
     result = run_risk_job(
-        _sources(spark, options.sources, study),
+        _sources(spark, options, study),
         options.output,
         tune=options.tune,
         reuse_importance=options.reuse_importance,
@@ -53,11 +53,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.top_list.orderBy("risk_rank").select(*PREVIEW_COLUMNS).show(PREVIEW_ROWS, truncate=False)
 
 
-def _sources(spark: SparkSession, location: str, study: Study) -> SourceFolder:
-    if not location.startswith("jdbc:"):
-        return SourceFolder(spark, location)
+def _sources(spark: SparkSession, options: argparse.Namespace, study: Study) -> SourceFolder:
+    if not options.sources.startswith("jdbc:"):
+        return SourceFolder(spark, options.sources)
+    return land_sources(spark, _database(options), scratch_folder(spark, "landing"), study)
+
+
+def _database(options: argparse.Namespace) -> Database:
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    return land_sources(spark, Database(location, login), scratch_folder(spark, "landing"), study)
+    timeouts = {"connect_seconds": options.connect_timeout, "statement_seconds": options.statement_timeout}
+    return Database(options.sources, login, dict(options.table), **timeouts)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,6 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--nearby-by-area", action="store_true", help="count nearby demolitions per neighbourhood")
     add("--trees", type=int, default=BoostSettings.n_estimators, help="the number of trees, unless tuning")
     add("--save-model", metavar="FILE", help="also save the trained model")
+    add("--table", nargs=2, action="append", default=[], metavar=("NAME", "RELATION"), help="a table's database name")
+    add("--connect-timeout", type=int, default=Database.connect_seconds, help="seconds to wait for the database")
+    add("--statement-timeout", type=int, default=Database.statement_seconds, help="seconds that a statement may run")
     return parser
 
 

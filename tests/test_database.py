@@ -9,8 +9,10 @@ from datetime import date
 import duckdb
 import pytest
 
+from lotwatch.__main__ import _database, _parser
 from lotwatch.features.table import build_feature_table
-from lotwatch.sources.database import Database, needed_rows, read_source, slice_predicates
+from lotwatch.sources.database import Database, land_sources, needed_rows, read_source, slice_predicates
+from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.tables import SourceFolder, check_schema
 from lotwatch.study import Study
 from tests.helpers import rows_of
@@ -52,6 +54,31 @@ def test_the_database_does_the_filtering(spark, database):
     assert "*LessThanOrEqual(issue_date,2026-12-31)" in permits._jdf.queryExecution().executedPlan().toString()
 
 
+def test_all_tables_are_landed_with_their_long_text_uncut(spark, database, tmp_path):
+    url, address = "jdbc:derby:memory:landing", "1 LONG ST " * 4_000
+    types = {"string": "VARCHAR(40)", "int": "INT", "double": "DOUBLE", "date": "DATE", "boolean": "BOOLEAN"}
+    types["timestamp_ntz"] = "TIMESTAMP"
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        for name, schema in SCHEMAS.items():
+            kinds = {field.name: types.get(field.dataType.simpleString(), "CLOB") for field in schema} | {"address": "CLOB"}
+            columns = ", ".join(f'"{column}" {kind}' for column, kind in kinds.items())
+            connection.createStatement().execute(f"CREATE TABLE {name} ({columns})")
+        insert = connection.prepareStatement('INSERT INTO parcels ("pin14", "city", "address") VALUES (?, ?, ?)')
+        for row in (("007", "TARNWICK", address), ("008", "ELSEWHERE", ""), ("009", "TARNWICK ", "")):
+            for place, value in enumerate(row, 1):
+                insert.setString(place, value)
+            insert.execute()
+        landed = land_sources(spark, Database(url, as_geojson="{}", connections=2), str(tmp_path), Study())
+    assert rows_of(landed["parcels"], "pin14", "address") == [("007", address)]
+    assert [table.schema for table in landed.values()] == list(SCHEMAS.values())
+
+
+def test_the_command_line_passes_table_names_and_timeouts_on():
+    database = _database(_parser().parse_args("jdbc:made-up out --table permits issued --statement-timeout 5".split()))
+    assert database.relations == {"permits": "issued"}
+    assert (database.reader_options["loginTimeout"], database.reader_options["queryTimeout"]) == ("30", "5")
+
+
 def test_the_rows_left_behind_do_not_matter(spark, city, features):
     sources = dict(SourceFolder(spark, city))
     sources |= {name: sources[name].where(needed) for name, needed in needed_rows(Study()).items()}
