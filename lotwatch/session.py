@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import tempfile
@@ -29,11 +30,13 @@ SKEW_SETTINGS = {
 }
 
 # These only take effect when a session starts. A run makes dozens of checkpoints, compiles several
-# hundred classes, many of them more than once, and builds thousands of column expressions.
+# hundred classes, many of them more than once, and builds thousands of column expressions. Training
+# starts hundreds of short Python tasks, each of which would wait some 40 ms on a TCP socket.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
 }
 
 
@@ -44,9 +47,10 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Turn on the session settings that the library's plans rely on."""
+    """Turn on the session settings that the library's plans rely on, but for those that the caller has set."""
     for name, value in SKEW_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -137,3 +137,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_the_broadcast_threshold_is_read_in_any_unit(spark, settings, setting, size):
     settings({"spark.sql.autoBroadcastJoinThreshold": setting})
     assert session.broadcast_threshold(spark) == size
+
+
+def test_a_setting_of_the_caller_is_left_alone(spark, settings):
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    assert session.configure(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
