@@ -41,13 +41,15 @@ LINKING_COLUMNS = (NUMBER, "address", "pins_jsonb", POINT)
 class Targets:
     """What permits can link to: the addresses of ``active`` parcels, and ``lots`` within a tolerance.
 
-    ``pins_repeat`` tells whether ``lots`` may have several rows for one PIN.
+    ``pins_repeat`` tells whether ``lots`` may have several rows for one PIN. ``outlines``, if given,
+    holds the lots' shapes once each, in place of a column of ``lots``.
     """
 
     active: DataFrame
     lots: DataFrame
     tolerance_ft: float
     pins_repeat: bool
+    outlines: DataFrame | None = None
 
     @classmethod
     def on_roll(cls, active: DataFrame, tolerance_ft: float) -> Targets:
@@ -108,7 +110,7 @@ def match_by_pin_list(permits: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def match_by_location(permits: DataFrame, targets: Targets, keep: Sequence[str]) -> DataFrame:
     """A link to each lot within the tolerance of a permit's point."""
-    outlines = targets.lots.select("lot", "geom")
+    outlines = targets.outlines or targets.lots.select("lot", "geom")
     pairs = within_distance_join(permits.select(*keep, POINT), POINT, outlines, "geom", targets.tolerance_ft)
     return pairs.select(*keep, *_link(LOCATION, F.col("lot")))
 

@@ -43,11 +43,18 @@ def count_around(
     The parcel's own permits count too. Parcels with none near are left out.
     """
     lots = lots_of(parcels)
-    of_type = {name: F.col("_permit_type") == COUNTED_TYPES[name] for name in counts}
-    per_lot = count_within(recent, NUMBER, POINT, lots.select("lot", "geom"), "geom", radius_ft, of_type, [by])
+    per_lot = count_around_lots(recent, lots.select("lot", "geom"), radius_ft, counts, by)
     return skew_join(lots.select(PIN, "lot"), per_lot, ["lot"]).drop("lot")
 
 
+def count_around_lots(
+    recent: DataFrame, outlines: DataFrame, radius_ft: float, counts: Sequence[str], by: str = SNAPSHOT_YEAR
+) -> DataFrame:
+    """Like ``count_around``, but per ``lot`` with a ``geom``."""
+    of_type = {name: F.col("_permit_type") == COUNTED_TYPES[name] for name in counts}
+    return count_within(recent, NUMBER, POINT, outlines, "geom", radius_ft, of_type, [by])
+
+
 def nearby_permits(
     permits: DataFrame, parcels: DataFrame, study: Study, counts: Sequence[str] = BOTH_COUNTS
 ) -> DataFrame:
@@ -78,4 +85,4 @@ def area_demolition_counts(permits: DataFrame, active: DataFrame, areas: DataFra
         .groupBy(SNAPSHOT_YEAR, "community_area")
         .agg(F.count_distinct(PIN).alias(DEMOLITIONS))
     )
-    return skew_join(assign_area(active, areas), per_area, ["community_area"])
+    return skew_join(assign_area(centroids(active), areas), per_area, ["community_area"])

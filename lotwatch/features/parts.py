@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotwatch.features import assessments, buildings, distress, nearby, permits, places, sales
-from lotwatch.features.cohort import active_parcels, cohort_parcels
+from lotwatch.features.cohort import active_parcels
 from lotwatch.features.columns import LABEL, PIN
+from lotwatch.features.roll import Roll
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
 from lotwatch.sources.tables import Sources
 from lotwatch.study import Study
@@ -19,57 +20,58 @@ from lotwatch.study import Study
 class Part:
     """``build`` gives ``columns`` in one row per PIN, or per PIN and snapshot year if they are dated."""
 
-    build: Callable[[Sources, Study], DataFrame]
+    build: Callable[[Sources, Roll, Study], DataFrame]
     columns: tuple[str, ...]
 
 
-def _labels(sources: Sources, study: Study) -> DataFrame:
+def _labels(sources: Sources, roll: Roll, study: Study) -> DataFrame:
     # Permits link against all active parcels, because one outside the cohort can claim a permit too.
-    active = active_parcels(sources["parcels"], study)
-    return permits.demolition_labels(sources["permits"], active, sources["parcel_shapes"], study)
+    return permits.demolition_labels(sources["permits"], roll.parcels(), sources["parcel_shapes"], study)
 
 
-def _renovations(sources: Sources, study: Study) -> DataFrame:
-    return permits.renovation_features(sources["permits"], active_parcels(sources["parcels"], study), study)
+def _renovations(sources: Sources, roll: Roll, study: Study) -> DataFrame:
+    return permits.renovation_features(sources["permits"], roll, study)
 
 
-def _nearby_permits(sources: Sources, study: Study) -> DataFrame:
-    cohort = cohort_parcels(sources["parcels"], study)
+def _nearby_permits(sources: Sources, roll: Roll, study: Study) -> DataFrame:
+    counts = [nearby.CONSTRUCTION] if study.nearby_by_area else nearby.BOTH_COUNTS
+    recent = nearby.recent_permits(sources["permits"], study, counts)
+    outlines = roll.outlines(cohort_only=True)
+    by_radius = roll.to_parcels(nearby.count_around_lots(recent, outlines, study.radius_ft, counts))
     if not study.nearby_by_area:
-        return nearby.nearby_permits(sources["permits"], cohort, study)
+        return by_radius
     active = active_parcels(sources["parcels"], study)
     demolished = nearby.area_demolition_counts(sources["permits"], active, sources["community_areas"], study)
-    built = nearby.nearby_permits(sources["permits"], cohort, study, [nearby.CONSTRUCTION])
-    return built.join(demolished, [PIN, SNAPSHOT_YEAR], "full")
+    return by_radius.join(demolished, [PIN, SNAPSHOT_YEAR], "full")
 
 
-def _zoning(sources: Sources, study: Study) -> DataFrame:
-    cohort = cohort_parcels(sources["parcels"], study)
-    return places.assign_zoning(cohort, sources["zoning_districts"], sources["zoning_lookup"])
+def _zoning(sources: Sources, roll: Roll, study: Study) -> DataFrame:
+    districts, lookup = sources["zoning_districts"], sources["zoning_lookup"]
+    return roll.to_parcels(places.assign_zoning(roll.cohort_centroids(), districts, lookup, "lot"))
 
 
-def _neighbourhood(sources: Sources, study: Study) -> DataFrame:
-    return places.assign_area(cohort_parcels(sources["parcels"], study), sources["community_areas"])
+def _neighbourhood(sources: Sources, roll: Roll, study: Study) -> DataFrame:
+    return roll.to_parcels(places.assign_area(roll.cohort_centroids(), sources["community_areas"], "lot"))
 
 
-def _assessment(sources: Sources, study: Study) -> DataFrame:
+def _assessment(sources: Sources, roll: Roll, study: Study) -> DataFrame:
     assessed = sources["assessed_values"]
     return assessments.value_change(assessments.assessment_snapshot(assessed, study), assessed, study)
 
 
-def _building(sources: Sources, study: Study) -> DataFrame:
+def _building(sources: Sources, roll: Roll, study: Study) -> DataFrame:
     return buildings.building_snapshot(sources["building_characteristics"], study)
 
 
-def _violations(sources: Sources, study: Study) -> DataFrame:
-    return distress.violation_features(sources["violations"], active_parcels(sources["parcels"], study), study)
+def _violations(sources: Sources, roll: Roll, study: Study) -> DataFrame:
+    return distress.violation_features(sources["violations"], roll.parcels(), study)
 
 
-def _latest_sale(sources: Sources, study: Study) -> DataFrame:
+def _latest_sale(sources: Sources, roll: Roll, study: Study) -> DataFrame:
     return sales.latest_sale(sources["property_sales"], study)
 
 
-def _registries(sources: Sources, _: Study) -> DataFrame:
+def _registries(sources: Sources, roll: Roll, study: Study) -> DataFrame:
     return distress.registry_flags(sources["vacancy_registry"], sources["tax_sales"])
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.features import codes
 from lotwatch.features.columns import LABEL, PIN
 from lotwatch.features.linkage import LINKING_COLUMNS, NUMBER, Targets, link_events, summarise_links, to_parcels
+from lotwatch.features.roll import Roll
 from lotwatch.functions.numbers import nan_to_null, to_cents
 from lotwatch.operators.temporal import SNAPSHOT_YEAR, events_in_window
-from lotwatch.session import materialize
+from lotwatch.session import as_table, concurrently, materialize
 from lotwatch.study import LOOKBACK_YEARS, Study
 
 DAYS_PER_YEAR = 365.25
@@ -73,13 +76,15 @@ def summarise_renovations(links: DataFrame, targets: Targets) -> DataFrame:
     )
 
 
-def renovation_features(permits: DataFrame, active: DataFrame, study: Study) -> DataFrame:
+def renovation_features(permits: DataFrame, roll: Roll, study: Study) -> DataFrame:
     """Per PIN and snapshot year: the time since its last permit, and its spending in the look-back.
 
     Every parcel of a permit gets the full cost.
     """
-    targets = Targets.on_roll(active, study.tolerance_ft)
-    works = renovation_permits(permits, study)
+    # The three tiers and the claims all come from this one scan of the largest table.
+    narrow = renovation_permits(permits, study).select(SNAPSHOT_YEAR, *LINKING_COLUMNS, "issue_date", "item")
+    works, *_ = concurrently(permits.sparkSession, [partial(as_table, narrow), roll.parcels, roll.outlines])
+    targets = roll.targets()
     links = link_events(works, targets, ["issue_date", "item"], scope=[SNAPSHOT_YEAR])
     return summarise_renovations(links, targets)
 

@@ -16,8 +16,8 @@ def centroids(parcels: DataFrame) -> DataFrame:
     return with_centroid(parcels.select(PIN, "geom_2025"), "geom_2025")
 
 
-def assign_zoning(parcels: DataFrame, districts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per parcel in a district: ``zone_class`` and ``max_far``, the floor-area ratio it allows.
+def assign_zoning(sites: DataFrame, districts: DataFrame, lookup: DataFrame, key: str = PIN) -> DataFrame:
+    """Per ``key`` whose ``centroid`` is in a district: ``zone_class`` and ``max_far``, the floor-area ratio it allows.
 
     Where districts overlap or meet at the centroid, the most permissive wins, then the first name.
     """
@@ -26,10 +26,10 @@ def assign_zoning(parcels: DataFrame, districts: DataFrame, lookup: DataFrame) -
     far, name = F.col("max_far"), F.col("zone_class")
     preference = F.struct(far.isNull(), -far, name.isNull(), name, far)
     return (
-        intersects_join(centroids(parcels), "centroid", zones, "geom")
-        .groupBy(PIN)
+        intersects_join(sites, "centroid", zones, "geom")
+        .groupBy(key)
         .agg(F.min(preference).alias("best"))
-        .select(PIN, "best.zone_class", "best.max_far")
+        .select(key, "best.zone_class", "best.max_far")
     )
 
 
@@ -39,7 +39,7 @@ def in_areas(points: DataFrame, point: str, areas: DataFrame) -> DataFrame:
     return contains_join(points, point, named, "geom")
 
 
-def assign_area(parcels: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per parcel inside an area: ``community_area``. Where areas overlap, the first name wins."""
-    placed = in_areas(centroids(parcels), "centroid", areas)
-    return placed.groupBy(PIN).agg(F.min("community_area").alias("community_area"))
+def assign_area(sites: DataFrame, areas: DataFrame, key: str = PIN) -> DataFrame:
+    """Per ``key`` whose ``centroid`` is inside an area: ``community_area``. Of several, the first name wins."""
+    placed = in_areas(sites, "centroid", areas)
+    return placed.groupBy(key).agg(F.min("community_area").alias("community_area"))

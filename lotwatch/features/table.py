@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lotwatch.features.cohort import parcel_cohort
 from lotwatch.features.columns import FEATURE_TABLE_COLUMNS, LABEL, PIN
 from lotwatch.features.parts import PARTS, Part
+from lotwatch.features.roll import Roll
 from lotwatch.functions.numbers import ratio
 from lotwatch.operators.metrics import class_balance
 from lotwatch.operators.temporal import SNAPSHOT_YEAR
@@ -61,9 +62,10 @@ def build_feature_table(sources: Sources, study: Study, columns: Sequence[str] =
     """
     derived = {name: DERIVED[name] for name in columns if name in DERIVED}
     needed = {PIN, SNAPSHOT_YEAR, *columns, *(name for inputs, _ in derived.values() for name in inputs)}
+    roll = Roll(sources["parcels"], study)
 
     def compute(part: Part) -> DataFrame:
-        rows = part.build(sources, study)
+        rows = part.build(sources, roll, study)
         kept = needed.intersection([PIN, SNAPSHOT_YEAR, *part.columns])
         return materialize(rows.select(*(column for column in rows.columns if column in kept)))
 

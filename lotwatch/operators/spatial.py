@@ -89,14 +89,18 @@ def shapes_near(points: DataFrame, point: str, shapes: DataFrame, shape: str, ma
     )
 
 
-def with_centroid(df: DataFrame, shape: str) -> DataFrame:
-    """Replace a shape by its ``centroid``, ``(x, y, area)``. Shapes without area are dropped."""
+def centroid_of_boxed(shape: str) -> Column:
+    """``(x, y, area)`` of a shape that went through ``with_box``."""
     of_box = F.expr(
         "struct((_west + _east) / 2 AS x, (_south + _north) / 2 AS y, (_east - _west) * (_north - _south) AS area)"
     )
-    centroid = F.when(F.col("_rectangle"), of_box).otherwise(geometry.centre_of_mass(shape, "_west", "_south"))
+    return F.when(F.col("_rectangle"), of_box).otherwise(geometry.centre_of_mass(shape, "_west", "_south"))
+
+
+def with_centroid(df: DataFrame, shape: str) -> DataFrame:
+    """Replace a shape by its ``centroid``, ``(x, y, area)``. Shapes without area are dropped."""
     return (
-        with_column_once(with_box(df, shape), "centroid", centroid)
+        with_column_once(with_box(df, shape), "centroid", centroid_of_boxed(shape))
         .where("centroid.area > 0")
         .select(*(column for column in df.columns if column != shape), "centroid")
     )

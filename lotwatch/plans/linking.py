@@ -9,6 +9,7 @@ from lotwatch.features import linkage, permits, rebuilds
 from lotwatch.features.cohort import active_parcels, lots_of, with_pin_state
 from lotwatch.features.columns import PIN
 from lotwatch.features.linkage import ADDRESS, LOCATION, NUMBER, PIN_LIST, POINT, Targets, numbered
+from lotwatch.features.roll import Roll
 from lotwatch.functions.geometry import is_located, shape_id
 from lotwatch.functions.text import address_key
 from lotwatch.operators.components import connected_components
@@ -33,8 +34,8 @@ def demolition_labels(spark: SparkSession, folder: str, study: Study = Study())
 def renovation_features(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
     """Give each PIN the time since its last non-demolition permit and its recent spending."""
     sources = SourceFolder(spark, folder)
-    active = active_parcels(sources["parcels"], study)
-    return permits.renovation_features(sources["permits"], active, study.alone).drop(SNAPSHOT_YEAR)
+    roll = Roll(sources["parcels"], study)
+    return permits.renovation_features(sources["permits"], roll, study.alone).drop(SNAPSHOT_YEAR)
 
 
 def permit_address_matches(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:

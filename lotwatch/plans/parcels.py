@@ -79,10 +79,11 @@ def parcel_zoning(spark: SparkSession, folder: str, study: Study = Study()) -> D
     """Give each active parcel the zoning class at its centroid and the density that it allows."""
     sources = SourceFolder(spark, folder)
     active = cohort.active_parcels(sources["parcels"], study)
-    return places.assign_zoning(active, sources["zoning_districts"], sources["zoning_lookup"])
+    return places.assign_zoning(places.centroids(active), sources["zoning_districts"], sources["zoning_lookup"])
 
 
 def parcel_community_area(spark: SparkSession, folder: str, study: Study = Study()) -> DataFrame:
     """Give each active parcel the neighbourhood that contains its centroid."""
     sources = SourceFolder(spark, folder)
-    return places.assign_area(cohort.active_parcels(sources["parcels"], study), sources["community_areas"])
+    active = cohort.active_parcels(sources["parcels"], study)
+    return places.assign_area(places.centroids(active), sources["community_areas"])

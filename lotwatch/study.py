@@ -26,8 +26,8 @@ class Study:
     """What to compute features and labels for.
 
     Features describe a parcel on 31 December of a snapshot year, and the label tells whether it
-    was demolished afterwards. A study may cover several snapshot years at once; each source is
-    then still read once, not once per year.
+    was demolished afterwards. A study may cover several snapshot years at once; the sources are
+    then read no more often than for one.
 
     Attributes:
         city: Parcels of other cities are ignored.

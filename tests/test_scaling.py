@@ -16,6 +16,7 @@ from lotwatch.operators.frames import fan_out_join, skew_join, union_all
 from lotwatch.operators.proximity import count_within
 from lotwatch.operators.spatial import intersects_join
 from lotwatch.plans import geography, linking, parcels
+from lotwatch.sources.tables import SourceFolder
 from lotwatch.study import Study
 from tests.helpers import demolition, lot, on_lot, parcel, permit, rectangle, rows_of, table, tasks_of
 
@@ -48,6 +49,21 @@ def test_filters_and_columns_reach_the_scan(spark, city, settings):
     assert "geom_2025" not in plan
 
 
+def test_the_feature_table_scans_parcels_and_permits_three_times_each(spark, town):
+    sources = dict(SourceFolder(spark, town))
+    scans = {name: spark.sparkContext.accumulator(0) for name in ("parcels", "permits")}
+
+    def counted(name: str) -> DataFrame:
+        def count_scan(batches):
+            scans[name].add(1)
+            yield from batches
+
+        return sources[name].mapInArrow(count_scan, sources[name].schema)
+
+    build_feature_table(sources | {name: counted(name) for name in scans}, Study()).collect()
+    assert {name: count.value for name, count in scans.items()} == {"parcels": 3, "permits": 3}
+
+
 @pytest.fixture
 def splitting_small_partitions(settings, like_a_cluster) -> None:
     settings(
