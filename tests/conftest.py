@@ -20,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
     local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
