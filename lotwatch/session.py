@@ -6,8 +6,10 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -36,6 +38,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_passing_tables: ContextVar[list[str]] = ContextVar("passing_tables")
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with the given settings on top of the library's."""
@@ -96,10 +100,24 @@ def as_table(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or df.sparkSession
     path = scratch_folder(spark, "table")
+    _passing_tables.get([]).append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``as_table`` makes within the block when it ends, and nothing else."""
+    made: list[str] = []
+    outer = _passing_tables.set(made)
+    try:
+        yield
+    finally:
+        _passing_tables.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a materialized table before costly work on each of its rows.
 
@@ -112,7 +130,7 @@ def spread(df: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
     """Submit the Spark jobs of independent steps side by side and return the results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 

@@ -1,4 +1,4 @@
-"""Features that are a running aggregate, which Spark's state store keeps."""
+"""Features that are a running aggregate."""
 
 from __future__ import annotations
 
@@ -30,8 +30,11 @@ def violation_stream(violations: DataFrame, parcels: DataFrame, folder: str, stu
 
 
 def latest_sale_stream(transfers: DataFrame, folder: str, study: Study) -> StreamJob:
-    """Keep each PIN's latest market sale current. A late older sale never displaces a newer one."""
+    """Keep each PIN's latest market sale current. The table lets no older sale win, so the stream has no state."""
     schema = "pin14 string, sale_date date, sale_price double"
-    result = KeyedTable(transfers.sparkSession, f"{folder}/result", schema)
-    latest = latest_per_key(sales.arms_length_sales(transfers, study), PIN, sales.PRECEDENCE)
-    return StreamJob(latest, result.upsert, result, folder)
+    result = KeyedTable(transfers.sparkSession, f"{folder}/result", schema, sales.PRECEDENCE)
+
+    def merge(batch_sales: DataFrame, batch: int) -> None:
+        result.upsert(latest_per_key(batch_sales, PIN, sales.PRECEDENCE), batch)
+
+    return StreamJob(sales.arms_length_sales(transfers, study), merge, result, folder)

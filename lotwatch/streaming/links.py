@@ -1,9 +1,9 @@
 """Labels and renovation features from a stream of permits.
 
 A location link is provisional: a later amendment can claim its permit and so withdraw it. Dates
-cannot be subtracted from an aggregate, so the links and the claimed numbers go into two ledgers,
-and each batch recomputes from them just the parcels that it touches. A small batch scans the roll
-and the ledgers, but shuffles only the rows that concern it.
+cannot be subtracted from an aggregate, so the links and the claimed numbers go into ledgers,
+and each batch recomputes from them just the parcels that it touches. A small batch scans the roll,
+but reads only the ledgers' pages and shuffles only the rows that concern it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.features import linkage
@@ -26,6 +26,8 @@ from lotwatch.sources.store import BatchLog, KeyedTable
 from lotwatch.streaming.runner import StreamJob
 from lotwatch.study import Study
 
+_LINK_COLUMNS = (SNAPSHOT_YEAR, NUMBER, "issue_date", "item")
+
 
 def demolition_label_stream(
     permits: DataFrame, parcels: DataFrame, parcel_shapes: DataFrame, folder: str, study: Study
@@ -65,7 +67,7 @@ def _link_stream(
     folder: str,
 ) -> StreamJob:
     spark = permits.sparkSession
-    ledgers = _Ledgers(BatchLog(spark, f"{folder}/links"), BatchLog(spark, f"{folder}/claims"))
+    ledgers = _Ledgers.open(spark, folder)
     result = KeyedTable(spark, f"{folder}/result", schema)
 
     def merge(rows: DataFrame, batch: int) -> None:
@@ -77,7 +79,7 @@ def _link_stream(
 
         rows = as_table(rows, spark)
         new_links, new_claims = ledgers.record(batch, rows, targets.around(rows))
-        changed = as_table(union_all([new_links, ledgers.withdrawn_by(new_claims)]).select(*TARGET).distinct())
+        changed = as_table(union_all([new_links, ledgers.provisional.seek(new_claims)]).select(*TARGET).distinct())
         touched = as_table(linkage.to_parcels(changed, targets).select(PIN).distinct())
 
         affected = targets.of(touched)
@@ -90,29 +92,42 @@ def _link_stream(
 
 @dataclass(frozen=True)
 class _Ledgers:
-    """Every link ever found, withdrawn ones included, and every permit number ever claimed."""
+    """Every link ever found, by target; the ``provisional`` ones again, by permit; and every claimed permit."""
 
     links: BatchLog
+    provisional: BatchLog
     claims: BatchLog
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> _Ledgers:
+        by_permit = (BatchLog(spark, f"{folder}/{name}", [NUMBER]) for name in ("provisional", "claims"))
+        return cls(BatchLog(spark, f"{folder}/links", TARGET, _condense), *by_permit)
+
     def record(self, batch: int, permits: DataFrame, targets: Targets) -> list[DataFrame]:
         """Store a batch's links and claims, and return both."""
-        links = linkage.link_events(permits, targets, [SNAPSHOT_YEAR, NUMBER, "issue_date", "item"])
-        claims = linkage.claims(permits, targets.active).where("claimed").select(NUMBER)
-        steps = [lambda: self.links.append(batch, links), lambda: self.claims.append(batch, claims)]
-        return concurrently(permits.sparkSession, steps)
 
-    def withdrawn_by(self, claims: DataFrame) -> DataFrame:
-        return skew_join(self.links.read().where(_is_provisional()), claims, [NUMBER], "left_semi")
+        def record_links() -> DataFrame:
+            links = self.links.append(batch, linkage.link_events(permits, targets, _LINK_COLUMNS))
+            self.provisional.append(batch, links.where(_is_provisional()).select(NUMBER, *TARGET).dropna())
+            return links
+
+        claims = linkage.claims(permits, targets.active).where("claimed").select(NUMBER)
+        return concurrently(permits.sparkSession, [record_links, lambda: self.claims.append(batch, claims)])
 
     def standing_links(self, routes: DataFrame) -> DataFrame:
         """The links to the given targets that no claim has withdrawn."""
-        wanted = as_table(routes.select(*TARGET).distinct())
-        links = as_table(skew_join(self.links.read(), wanted, TARGET, "left_semi"))
+        links = as_table(self.links.seek(as_table(routes.select(*TARGET).distinct())))
         provisional = links.where(_is_provisional())
-        claimed = skew_join(self.claims.read(), provisional.select(NUMBER).distinct(), [NUMBER], "left_semi")
+        claimed = self.claims.seek(provisional)
         return union_all([links.where(~_is_provisional()), skew_join(provisional, claimed, [NUMBER], "left_anti")])
 
 
+def _condense(links: DataFrame) -> DataFrame:
+    """Of a target's links that can neither be withdrawn nor add to a total, only the first and last date matter."""
+    number = F.when(_is_provisional(), F.col(NUMBER)).alias(NUMBER)
+    dates = F.array_distinct(F.array(F.min("issue_date"), F.max("issue_date")))
+    return links.groupBy(SNAPSHOT_YEAR, *TARGET, "item", number).agg(F.explode(dates).alias("issue_date"))
+
+
 def _is_provisional() -> Column:
     return F.col("tier") == LOCATION

@@ -26,7 +26,7 @@ def nearby_permit_stream(permits: DataFrame, parcels: DataFrame, folder: str, st
     permits count with all their points, less what they counted before.
     """
     spark = permits.sparkSession
-    ledger = BatchLog(spark, f"{folder}/points")
+    ledger = BatchLog(spark, f"{folder}/points", [NUMBER])
     result = KeyedTable(spark, f"{folder}/result", f"pin14 string, {DEMOLITIONS} long, {CONSTRUCTION} long")
     active = active_parcels(parcels, study).select(PIN, "geom_2025")
 
@@ -34,7 +34,7 @@ def nearby_permit_stream(permits: DataFrame, parcels: DataFrame, folder: str, st
         new = ledger.append(batch, rows.distinct().withColumn("batch", F.lit(batch).cast("long")))
         known, in_reach = new, active
         if batch > 0:
-            known = as_table(skew_join(ledger.read(), new.select(NUMBER).distinct(), [NUMBER], "left_semi"))
+            known = as_table(ledger.seek(new))
             in_reach = as_table(shapes_near(new, POINT, active, "geom_2025", study.radius_ft))
 
         signs = F.when(F.col("batch") < batch, F.lit([1, -1])).otherwise(F.lit([1]))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lotwatch.session import passing_tables
 from lotwatch.sources.store import KeyedTable
 
 
@@ -29,7 +30,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        writer = self.changes.writeStream.outputMode("update").foreachBatch(self.merge)
+        writer = self.changes.writeStream.outputMode("update").foreachBatch(self._take_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -37,3 +38,7 @@ class StreamJob:
         """Take in everything that has arrived, stop, and return the stored result."""
         self.start(availableNow=True).awaitTermination()
         return self.result.read()
+
+    def _take_batch(self, rows: DataFrame, batch: int) -> None:
+        with passing_tables(rows.sparkSession):
+            self.merge(rows, batch)

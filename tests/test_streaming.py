@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from lotwatch.features import codes
 from lotwatch.plans import streams
-from lotwatch.sources import store
-from lotwatch.sources.store import KeyedTable
+from lotwatch.session import shared_folder
+from lotwatch.sources import paths, store
+from lotwatch.sources.store import BatchLog, KeyedTable
 from lotwatch.sources.tables import SourceFolder
 from lotwatch.streaming.assessments import current_assessments, merge_roll
 from tests.helpers import (
@@ -25,6 +26,7 @@ from tests.helpers import (
     parcel,
     permit,
     rows_of,
+    tasks_of,
     write_sources,
 )
 from tests.messy_town import messy_town
@@ -96,7 +98,19 @@ def test_a_withdrawn_renovation_takes_its_date_and_cost_along(spark, tmp_path):
     firm = permit("firm", "2019-12-31", address="0 MAIN ST", cost=5.0)
     located = permit("A", "2022-12-31", at=on_lot(0), cost=70.0)
     assert rows_of(feed.deliver([firm, located])) == [("P0", date(2022, 12, 31), 1.0, 75.0)]
+    earlier = set(paths.list_names(spark, shared_folder(spark)))
     assert rows_of(feed.deliver([firm, permit("A", pins="[]")])) == [("P0", date(2019, 12, 31), 4.0, 5.0)]
+    assert not [name for name in set(paths.list_names(spark, shared_folder(spark))) - earlier if name.startswith("table")]
+
+
+@pytest.mark.parametrize("keys", [0, 3, 40])
+def test_a_few_keys_read_a_small_part_of_a_large_ledger(spark, tmp_path, keys):
+    ledger = BatchLog(spark, str(tmp_path), ["key"])
+    ledger.append(0, spark.range(2_000_000, numPartitions=2).selectExpr("string(id % 500000) AS key", "id"))
+    with tasks_of(spark) as tasks:
+        found = rows_of(ledger.seek(spark.range(keys).selectExpr("string(id) AS key")), "id")
+    assert found == [(start + key,) for start in range(0, 2_000_000, 500_000) for key in range(keys)]
+    assert sum(task.read for task in tasks) < 100_000
 
 
 def test_a_permit_that_gains_a_point_counts_only_for_parcels_it_had_not_reached(spark, tmp_path):
