@@ -14,6 +14,7 @@ from lotwatch.features.cohort import is_condominium
 from lotwatch.features.columns import FEATURE_TABLE_COLUMNS, LABEL, PIN, PROBABILITY
 from lotwatch.features.table import labelled_features
 from lotwatch.model import validation
+from lotwatch.model.calibration import with_calibrated
 from lotwatch.model.encoding import MODEL_COLUMNS, Encoder
 from lotwatch.model.ensemble import loss_by_tree_count, to_probability
 from lotwatch.model.growth import BoostSettings
@@ -76,7 +77,7 @@ def model_metrics_report(
         ],
     )
     outputs.write_metrics(report, importance, settings)
-    return report.drop("separation_ratio")
+    return report.drop("separation_ratio", "captured_count", "decision_threshold")
 
 
 def model_validation_export(
@@ -131,6 +132,14 @@ def out_of_fold_scores(
     )
 
 
+def calibrated_parcel_risk(
+    spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
+) -> DataFrame:
+    """Turn out-of-fold scores into chances that match the observed rates, and so add up to expected demolitions."""
+    scored = materialize(out_of_fold_scores(spark, folder, study, settings).drop("fold"))
+    return with_calibrated(scored, PROBABILITY, LABEL, "calibrated_probability")
+
+
 def held_out_metrics_report(
     spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
 ) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch import reports
+from lotwatch.features.cohort import is_residential
 from lotwatch.features.columns import FEATURE_TABLE_COLUMNS, PIN, PROBABILITY
+from lotwatch.features.table import build_feature_table
 from lotwatch.model.attribution import main_reasons
 from lotwatch.model.growth import BoostSettings
 from lotwatch.plans.modelling import trained_model
@@ -33,18 +37,25 @@ def model_top_list_segments(
 def model_top_parcels_per_area(
     spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
 ) -> DataFrame:
-    """Show the five riskiest parcels in each of the three neighbourhoods that lead the top list."""
+    """Show the five riskiest parcels in each of the three neighbourhoods that lead the top list, in context."""
     model, features = trained_model(spark, folder, study, settings, FEATURE_TABLE_COLUMNS)
-    return reports.top_per_area(materialize(reports.top_risk(model.score(features), PROBABILITY)), PROBABILITY)
+    listed = materialize(reports.top_risk(model.score(features), PROBABILITY))
+    return reports.top_per_area(listed, PROBABILITY, keep=reports.PARCEL_CONTEXT)
 
 
 def model_top_list_vs_cohort(
     spark: SparkSession, folder: str, study: Study = Study(), settings: BoostSettings = BoostSettings()
 ) -> DataFrame:
-    """Contrast the top list with the whole cohort in land ratio, age, ownership and distress."""
+    """Contrast the top list with the whole cohort in land ratio, age, ownership and distress.
+
+    The population ``all_homes`` is every mapped residential parcel, condominium units included.
+    """
     model, features = trained_model(spark, folder, study, settings)
     listed = reports.top_risk(model.score(features), PROBABILITY)
-    return reports.compare_populations({"top_list": listed, "cohort": features})
+    columns = ["property_class", *reports.PROFILE_MEASURES]
+    wider = build_feature_table(SourceFolder(spark, folder), replace(study.alone, include_condos=True), columns)
+    populations = {"top_list": listed, "cohort": features, "all_homes": wider.where(is_residential())}
+    return reports.compare_populations(populations)
 
 
 def top_list_reasons(

@@ -23,6 +23,9 @@ UNKNOWN_SEGMENT = "UNKNOWN"
 LIST_DIMENSIONS = ("community_area", "property_class")
 PROFILE_MEASURES = ("land_ratio", "building_age", "is_llc_owner", "is_vacant", "in_tax_sale")
 
+# What is shown beside a listed parcel to make sense of its rank.
+PARCEL_CONTEXT = ("zone_class", "building_age", "is_llc_owner", "nearby_demo_count_2yr")
+
 
 def top_risk(scored: DataFrame, score: str, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` standing parcels with the highest score, with their ``risk_rank``. Ties go by PIN."""
@@ -61,8 +64,9 @@ def evaluation_report(
         **metrics.roc_auc(),
         **metrics.average_precision(),
         "top_decile_lift": metrics.lift_at(0.90)["lift"],
-        "capture_rate": metrics.capture_at(0.95)["capture_rate"],
+        **{name: metrics.capture_at(0.95)[name] for name in ("capture_rate", "captured_count")},
         **metrics.score_separation(),
+        "decision_threshold": F.lit(threshold),
         **metrics.confusion(threshold),
     }
     return metrics.evaluate(for_metrics(scored, score), figures)
@@ -103,7 +107,7 @@ def segment_breakdown(top_list: DataFrame, dimensions: Sequence[str] = LIST_DIME
     )
 
 
-def top_per_area(top_list: DataFrame, score: str, areas: int = 3, k: int = 5) -> DataFrame:
+def top_per_area(top_list: DataFrame, score: str, areas: int = 3, k: int = 5, keep: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` parcels of a top list in each of the neighbourhoods that it holds most of."""
     leading = top_categories(top_list, "community_area", areas).toDF("community_area", "area_count", "area_rank")
     in_area = Window.partitionBy("community_area").orderBy("risk_rank")
@@ -111,7 +115,7 @@ def top_per_area(top_list: DataFrame, score: str, areas: int = 3, k: int = 5) ->
         top_list.join(leading, "community_area")
         .withColumn("rank_in_area", F.row_number().over(in_area))
         .where(F.col("rank_in_area") <= k)
-        .select(PIN, "community_area", "area_rank", "area_count", "rank_in_area", "risk_rank", "address", score)
+        .select(PIN, "community_area", "area_rank", "area_count", "rank_in_area", "risk_rank", "address", score, *keep)
     )
 
 

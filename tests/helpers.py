@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lotwatch.features import codes
+from lotwatch.model.growth import BoostSettings
 from lotwatch.plans import sql
 from lotwatch.sources.schemas import SCHEMAS
 
 ALTERATION = "PERMIT - ALTERATION"
 
+# For laws that hold with any settings. Using these also shows that a query passes its settings on.
+FEW_TREES = BoostSettings(n_estimators=40, learning_rate=0.1)
+
 
 def point(x: float | None, y: float | None) -> dict:
     return {"x": None if x is None else float(x), "y": None if y is None else float(y)}

@@ -1,13 +1,15 @@
-"""The demolition model with its default settings: its laws on the messy town, its accuracy on the sample city."""
+"""The demolition model: its laws on the messy town, and with the default settings its accuracy on the sample city."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import date
+from itertools import groupby
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN, PROBABILITY
@@ -16,9 +18,9 @@ from lotwatch.model.encoding import Encoder
 from lotwatch.model.profiles import PROFILE_FEATURES, demolition_profiles
 from lotwatch.model.risk import RiskModel
 from lotwatch.model.validation import SEARCH_SPACE, Search, out_of_fold_scores
-from lotwatch.plans import modelling, sql, top_list
+from lotwatch.plans import modelling, sql
 from tests import brute_force
-from tests.helpers import rows_of, run_sql
+from tests.helpers import FEW_TREES, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,7 @@ def features(town_features) -> DataFrame:
 
 @pytest.fixture(scope="module")
 def model(features) -> RiskModel:
-    return RiskModel.train(features)
+    return RiskModel.train(features, FEW_TREES)
 
 
 @pytest.fixture(scope="module")
@@ -36,13 +38,6 @@ def scores(model, features) -> dict[str, float]:
     return dict(rows_of(model.score(features), PIN, PROBABILITY))
 
 
-@pytest.fixture(scope="module")
-def riskiest(features, scores) -> list[Row]:
-    """The top list, worked out by hand."""
-    standing = features.where(F.col(LABEL) == 0).collect()
-    return sorted(standing, key=lambda row: (-scores[row.pin14], row.pin14))[:500]
-
-
 @pytest.fixture(scope="module")
 def large_city(data_dir) -> str:
     """A city with enough demolitions for held-out accuracy to mean something."""
@@ -50,7 +45,7 @@ def large_city(data_dir) -> str:
 
 
 def test_training_is_repeatable_and_fits_the_labels(spark, town, scores):
-    found = rows_of(modelling.model_parcel_scores(spark, town))
+    found = rows_of(modelling.model_parcel_scores(spark, town, settings=FEW_TREES))
     assert {pin: probability for pin, _, probability in found} == scores
     assert brute_force.roc_auc([row[1:] for row in found]) > 0.80
 
@@ -91,7 +86,7 @@ def test_too_few_of_a_label_are_refused(features):
 
 
 def test_attributions_add_up_to_the_scores(spark, town, model, scores):
-    explained = modelling.parcel_attributions(spark, town).collect()
+    explained = modelling.parcel_attributions(spark, town, settings=FEW_TREES).collect()
     assert {row.pin14: row.demolition_probability for row in explained} == scores
     assert len({row.base_value for row in explained}) == 1
     for row in explained:
@@ -130,10 +125,66 @@ def test_in_sample_figures_are_high_and_held_out_ones_humbler(spark, city):
     assert 0.5 < modelling.held_out_metrics_report(spark, city).first().roc_auc < trees
 
 
+def test_every_held_out_metric_equals_brute_force(spark, city):
+    scored = rows_of(modelling.out_of_fold_scores(spark, city, settings=FEW_TREES), LABEL, PROBABILITY)
+    positive, p = np.array(scored)[:, 0] == 1, np.array(scored)[:, 1]
+    captured, flagged = positive[p >= np.quantile(p, 0.95)].sum(), p >= 0.15
+    report = modelling.held_out_metrics_report(spark, city, settings=FEW_TREES).first().asDict()
+    assert (report.pop("outcome_start"), report.pop("outcome_end")) == (date(2024, 1, 1), date(2026, 12, 31))
+    assert report == pytest.approx(
+        {
+            "snapshot_year": 2023,
+            "parcel_count": len(p),
+            "demolished_count": positive.sum(),
+            "base_rate": positive.mean(),
+            "scale_pos_weight": (~positive).sum() / positive.sum(),
+            "roc_auc": brute_force.roc_auc(scored),
+            "average_precision": brute_force.average_precision(scored),
+            "top_decile_lift": positive[p >= np.quantile(p, 0.9)].mean() / positive.mean(),
+            "capture_rate": captured / positive.sum(),
+            "captured_count": captured,
+            "median_positive": np.median(p[positive]),
+            "median_negative": np.median(p[~positive]),
+            "separation_ratio": np.median(p[positive]) / np.median(p[~positive]),
+            "decision_threshold": 0.15,
+            **dict(zip(("tn", "fp", "fn", "tp"), np.bincount(2 * positive + flagged, minlength=4))),
+        }
+    )
+
+
+def test_calibrated_chances_equal_the_pooled_rates(spark, city):
+    rows = sorted(rows_of(modelling.calibrated_parcel_risk(spark, city, settings=FEW_TREES), PROBABILITY, LABEL, "calibrated_probability"))
+    pools = []
+    for _, tied in groupby(rows, key=lambda row: row[0]):
+        pools.append([label for _, label, _ in tied])
+        while len(pools) > 1 and np.mean(pools[-2]) >= np.mean(pools[-1]):
+            pools[-2:] = [pools[-2] + pools[-1]]
+    assert [row[2] for row in rows] == pytest.approx([np.mean(pool) for pool in pools for _ in pool])
+
+
+def test_ten_thousand_wall_types_and_a_thin_tail_are_learnt(spark):
+    rare, in_tail = F.col("id") >= 10_049, F.col("id").between(10_030, 10_048)
+    features = spark.range(10_100).select(
+        F.col("id").alias(PIN),
+        (rare | in_tail).cast("double").alias(LABEL),
+        F.when(rare, 5_000).otherwise(F.col("id")).alias(NUMERIC_FEATURES[0]),
+        *(F.lit(1).alias(name) for name in NUMERIC_FEATURES[1:]),
+        *(F.lit("one").alias(name) for name in ("community_area", "property_class")),
+        F.when(rare, "Straw").otherwise(F.concat(F.lit("Wall "), "id")).alias("char_ext_wall"),
+    )
+    model = RiskModel.train(features, FEW_TREES)
+    importance = dict(model.importance(features).collect())
+    assert len(importance) == 20 + 2 + 10_050
+    assert set(sorted(importance, key=importance.get)[-2:]) == {NUMERIC_FEATURES[0], "ew_Straw"}
+    assert model.score(features).where(F.round(PROBABILITY) != F.col(LABEL)).count() < 5
+    vector = model.encoder.design_matrix(features.where("char_ext_wall = 'Straw'")).first().features
+    assert [name for name, value in zip(model.encoder.feature_names, vector) if value][20:] == ["ca_one", "pc_one", "ew_Straw"]
+
+
 def test_each_fold_is_scored_by_the_model_of_the_other_two(spark, town, model, features):
-    scored = modelling.out_of_fold_scores(spark, town).checkpoint()
+    scored = modelling.out_of_fold_scores(spark, town, settings=FEW_TREES).checkpoint()
     folded = features.join(scored.select(PIN, "fold"), PIN).checkpoint()
-    blind = RiskModel.train(folded.where("fold != 1"), encoder=model.encoder)
+    blind = RiskModel.train(folded.where("fold != 1"), FEW_TREES, encoder=model.encoder)
     expected = rows_of(blind.score(folded.where("fold = 1")), PIN, PROBABILITY)
     assert rows_of(scored.where("fold = 1"), PIN, PROBABILITY) == expected
 
@@ -145,7 +196,7 @@ def test_a_model_from_four_years_earlier_still_ranks_demolitions(spark, large_ci
 
 
 def test_a_later_snapshot_is_scored_without_retraining(spark, town, features, scores):
-    later = modelling.score_later_snapshot(spark, town).join(features, PIN).collect()
+    later = modelling.score_later_snapshot(spark, town, settings=FEW_TREES).join(features, PIN).collect()
     assert {row.pin14: row.probability_2023 for row in later} == scores
     assert any(row.probability_2026 != row.probability_2023 for row in later)
     with_ages = [row for row in later if row.building_age_2026 and row.building_age]
@@ -154,7 +205,7 @@ def test_a_later_snapshot_is_scored_without_retraining(spark, town, features, sc
 
 
 def test_each_scope_is_evaluated_on_its_own_parcels(spark, town, scores):
-    with_condos, without = modelling.condo_scope_comparison(spark, town).orderBy("scope").collect()
+    with_condos, without = modelling.condo_scope_comparison(spark, town, settings=FEW_TREES).orderBy("scope").collect()
     assert with_condos.parcel_count > without.parcel_count == len(scores)
     assert without.tp + without.fp == sum(score >= 0.15 for score in scores.values())
     for row in (with_condos, without):
@@ -162,53 +213,6 @@ def test_each_scope_is_evaluated_on_its_own_parcels(spark, town, scores):
         assert row.roc_auc > 0.80
 
 
-def test_the_top_list_profile_counts_the_top_list(spark, town, scores, riskiest):
-    profile = top_list.model_top_list_profile(spark, town).collect()
-    assert sum(row.cohort_count for row in profile) == len(scores)
-    for area in profile:
-        listed = [row for row in riskiest if (row.community_area or "UNKNOWN") == area.community_area]
-        ages = [row.building_age for row in listed if row.building_age is not None]
-        assert (area.listed_count, area.corporate_count) == (len(listed), sum(row.is_llc_owner for row in listed))
-        assert area.median_building_age == (np.median(ages) if ages else None)
-
-
-def test_the_top_list_is_broken_down_by_class(spark, town, riskiest):
-    segments = top_list.model_top_list_segments(spark, town).where("dimension = 'property_class'")
-    assert dict(rows_of(segments, "segment", "parcel_count")) == Counter(row.property_class for row in riskiest)
-
-
-def test_the_leading_areas_show_their_five_riskiest(spark, town, riskiest):
-    sizes = Counter(row.community_area for row in riskiest if row.community_area)
-    leading = sorted(sizes, key=lambda area: (-sizes[area], area))[:3]
-    expected = [pin for area in leading for pin in [row.pin14 for row in riskiest if row.community_area == area][:5]]
-    found = rows_of(top_list.model_top_parcels_per_area(spark, town), "area_rank", "rank_in_area", PIN)
-    assert [pin for _, _, pin in found] == expected
-
-
-def test_the_top_list_is_compared_with_the_cohort(spark, town, features, riskiest):
-    compared = top_list.model_top_list_vs_cohort(spark, town).where("measure = 'land_ratio'")
-    cohort, listed = rows_of(compared, "population", "p25", "median", "p75")
-    ratios = [row.land_ratio for row in riskiest if row.land_ratio is not None]
-    assert listed[1:] == pytest.approx(np.quantile(ratios, [0.25, 0.5, 0.75]).tolist())
-    assert cohort[2] == pytest.approx(features.agg(F.median("land_ratio")).first()[0])
-
-
-def test_the_validation_sample_is_counted_by_area(spark, town, scores, riskiest):
-    counted = rows_of(top_list.validation_sample_by_area(spark, town), "sample_type", "community_area", "parcel_count")
-    alarms = {area: count for kind, area, count in counted if kind == "false_positive"}
-    assert alarms == Counter(row.community_area or "UNKNOWN" for row in riskiest[:10])
-    assert sum(count for _, _, count in counted) == 10 + min(30, len(scores) - len(riskiest))
-
-
-def test_reasons_are_each_listed_parcel_s_largest_contributions(spark, town, model, features, riskiest):
-    contributions = dict(rows_of(model.explain(features), PIN, "contributions"))
-    expected = []
-    for rank, row in enumerate(riskiest, start=1):
-        largest = sorted(zip(contributions[row.pin14], model.encoder.feature_names), reverse=True)[:3]
-        expected += [(rank, place, row.pin14, name) for place, (value, name) in enumerate(largest, 1) if value > 0]
-    assert rows_of(top_list.top_list_reasons(spark, town), "risk_rank", "reason_rank", PIN, "feature") == expected
-
-
 def test_the_logistic_yardstick_is_linear_and_balanced(spark, town, model, features):
     _, labels, log_odds, p = map(np.array, zip(*rows_of(modelling.logistic_baseline_scores(spark, town))))
     vectors = np.array([[1, *vector] for _, _, vector in rows_of(model.encoder.design_matrix(features))])

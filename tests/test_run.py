@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import csv
 import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from lotwatch.__main__ import main
 from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN, PROBABILITY
+from lotwatch.findings import HEADLINE_METRICS, PARCEL_MEASURES
 from lotwatch.model.risk import RiskModel
 from lotwatch.model.validation import SEARCH_SPACE
 from lotwatch.outputs import TOP_LIST_COLUMNS, VALIDATION_COLUMNS
-from lotwatch.plans import modelling, runs
+from lotwatch.plans import market, modelling, runs
 from lotwatch.run import RunResult, run_risk_job
 from lotwatch.sources.tables import SourceFolder
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import FEW_TREES, assert_same_rows, rows_of
 
 
 def read_rows(path: Path | str) -> list[dict]:
@@ -39,7 +42,7 @@ def village(data_dir) -> str:
 def result(spark, city, tmp_path_factory) -> RunResult:
     output = tmp_path_factory.mktemp("run")
     (output / "top500.csv").write_text("left half written by an earlier")
-    return run_risk_job(SourceFolder(spark, city), str(output))
+    return run_risk_job(SourceFolder(spark, city), str(output), settings=FEW_TREES)
 
 
 def test_four_files_are_written(result):
@@ -68,6 +71,8 @@ def test_the_report_measures_the_scores_and_lists_the_numeric_importances(result
     scored = rows_of(result.scored, LABEL, PROBABILITY)
     assert (report["parcel_count"], report["outcome_end"]) == (len(scored), "2026-12-31")
     assert report["roc_auc"] == pytest.approx(brute_force.roc_auc(scored))
+    assert report["captured_count"] == pytest.approx(report["capture_rate"] * report["demolished_count"])
+    assert (report["decision_threshold"], report["settings"]["n_estimators"]) == (0.15, FEW_TREES.n_estimators)
 
     written = read_rows(result.outputs.path("importance"))
     importances = [(row["feature"], float(row["mean_abs_shap"])) for row in written]
@@ -87,15 +92,15 @@ def test_the_report_measures_the_scores_and_lists_the_numeric_importances(result
     ],
 )
 def test_single_outputs_agree_with_the_whole_run(spark, city, result, tmp_path, query, part, file):
-    alone = query(spark, city, output=str(tmp_path / "new"))
+    alone = query(spark, city, output=str(tmp_path / "new"), settings=FEW_TREES)
     assert_same_rows(rows_of(alone), rows_of(getattr(result, part), *alone.columns))
     assert file in visible_files(tmp_path / "new")
 
 
 def test_a_second_run_reuses_the_importances_without_explaining(spark, village, tmp_path, monkeypatch):
     explained, explain = [], RiskModel.explain
-    monkeypatch.setattr(RiskModel, "explain", lambda *args: explained.append(1) or explain(*args))
-    used = rows_of(runs.risk_run_reuse_importance(spark, village, output=str(tmp_path)))
+    monkeypatch.setattr(RiskModel, "explain", lambda *args, **options: explained.append(1) or explain(*args, **options))
+    used = rows_of(runs.risk_run_reuse_importance(spark, village, output=str(tmp_path), settings=FEW_TREES))
     first, second = ([row[1:] for row in used if row[0] == number] for number in (1, 2))
     assert len(explained) == 1
     assert not any(reused for _, reused, _ in first)
@@ -113,7 +118,7 @@ def test_a_timestamped_run_can_reuse_the_importances_of_an_earlier_one(spark, vi
 
 
 def test_timestamped_runs_keep_each_other_s_files(spark, village, tmp_path):
-    found = rows_of(runs.risk_run_timestamped(spark, village, output=str(tmp_path)))
+    found = rows_of(runs.risk_run_timestamped(spark, village, output=str(tmp_path), settings=FEW_TREES))
     assert len(found) == len(visible_files(tmp_path)) == 8
     assert {suffix for suffix, _, _ in found} == {"_20270105_093000", "_20270106_180507"}
     for suffix, name, count in found:
@@ -128,6 +133,45 @@ def test_a_tuned_run_trains_with_the_winning_setting(spark, city, tmp_path):
     assert best.roc_auc > 0.80
 
 
+def test_the_findings_restate_the_saved_files(spark, city, result, tmp_path):
+    rows = rows_of(runs.risk_run_findings(spark, city, output=str(tmp_path), settings=FEW_TREES))
+    found = {row[:3]: row[4] if row[3] is None else row[3] for row in rows}
+    assert len(found) == len(rows) == len(read_rows(tmp_path / "findings.csv"))
+    assert read_rows(tmp_path / "top500.csv") == read_rows(result.outputs.path("top500"))
+
+    listed, report = result.top_list.orderBy("risk_rank").collect(), result.metrics.first()
+    sizes = Counter(row.community_area for row in listed if row.community_area)
+    leading = sorted(sizes, key=lambda area: (-sizes[area], area))[:3]
+    fives = [row for area in leading for row in [row for row in listed if row.community_area == area][:5]]
+    ratios, homes = [row.land_ratio for row in listed if row.land_ratio is not None], market.land_ratio_profile(spark, city).first()
+    expected = {("areas", area, "parcel_count"): size for area, size in sizes.items()}
+    expected |= {("metrics", "model", name): report[name] for name in HEADLINE_METRICS}
+    for section, parcels in (("top_ten", listed[:10]), ("area_top_five", fives)):
+        expected |= {(section, row.pin14, name): row[name] for row in parcels for name in PARCEL_MEASURES}
+    for name, value in zip(("p25", "median", "p75", "parcel_count"), (*np.quantile(ratios, [0.25, 0.5, 0.75]), len(ratios))):
+        expected |= {("land_ratio", "top_list", name): value, ("land_ratio", "all_homes", name): homes[name]}
+    assert found == pytest.approx(expected)
+
+
+def test_two_runs_are_compared_by_their_saved_lists(spark, city, result, tmp_path):
+    rows = runs.risk_run_comparison(spark, city, output=str(tmp_path), settings=FEW_TREES).collect()
+    ranks = [{row[PIN]: rank for rank, row in enumerate(read_rows(tmp_path / run / "top500.csv"), 1)} for run in ("earlier", "later")]
+    labels = dict(rows_of(result.scored, PIN, LABEL))
+    assert ranks[1] == dict(rows_of(result.top_list, PIN, "risk_rank"))
+    assert sorted(row.pin14 for row in rows) == sorted(ranks[0] | ranks[1])
+    for row in rows:
+        assert (row.earlier_rank, row.later_rank) == (ranks[0].get(row.pin14), ranks[1].get(row.pin14))
+        assert (row.earlier_label, row.later_label) == (0, labels[row.pin14])
+        still_listed, gone = "stayed" if row.earlier_rank else "entered", "demolished" if row.later_label else "dropped"
+        assert row.list_change == (still_listed if row.later_rank else gone)
+    assert {row.list_change for row in rows} == {"stayed", "entered", "demolished", "dropped"}
+    compared = json.loads((tmp_path / "metrics_compared.json").read_text())
+    assert compared["outcome_end"] == {"earlier": "2025-12-31", "later": "2026-12-31"}
+    assert [row["feature"] for row in read_rows(tmp_path / "importance_compared.csv")] == [
+        row["feature"] for row in read_rows(tmp_path / "later" / "importance.csv")
+    ]
+
+
 def test_the_command_line_runs_the_job(spark, village, tmp_path, capsys):
     main([village, str(tmp_path), "--trees", "7", "--snapshot-year", "2022", "--save-model", f"{tmp_path}/model.json"])
     assert json.loads((tmp_path / "metrics.json").read_text())["outcome_start"] == "2023-01-01"
