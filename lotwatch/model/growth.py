@@ -6,7 +6,7 @@ This is second-order boosting of the log loss with an L2 penalty on the leaves (
 A pass over the rows per level and tree would make thousands of short Spark jobs. So trees grow in
 overlapping waves: each pass starts a few, and takes all unfinished ones a level deeper by the
 gradients of that moment. Leaf values come last and tree by tree, each fitted to what all the trees
-before it leave unexplained.
+before it leave unexplained; within a wave, that is reckoned to second order.
 """
 
 from __future__ import annotations

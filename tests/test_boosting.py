@@ -89,7 +89,8 @@ def test_overlapping_trees_each_fit_what_the_earlier_ones_leave(matrix):
     for leaf in leaves.T:
         p = 1 / (1 + np.exp(-log_odds))
         newton = -np.bincount(leaf, W * (p - Y)) / (np.bincount(leaf, W * p * (1 - p)) + L2_PENALTY)
-        np.testing.assert_allclose(ensemble.value.take(leaf), 0.05 * newton[leaf], atol=2e-3)
+        # The trees of a wave share one Hessian. Ignoring each other's steps would be off by a fifth.
+        np.testing.assert_allclose(ensemble.value.take(leaf), 0.05 * newton[leaf], rtol=0.04, atol=2e-4)
         log_odds += ensemble.value.take(leaf)
 
 
