@@ -103,14 +103,14 @@ def test_a_withdrawn_renovation_takes_its_date_and_cost_along(spark, tmp_path):
     assert not [name for name in set(paths.list_names(spark, shared_folder(spark))) - earlier if name.startswith("table")]
 
 
-@pytest.mark.parametrize("keys", [0, 3, 40])
+@pytest.mark.parametrize("keys", [0, 40, 1000, 1500])
 def test_a_few_keys_read_a_small_part_of_a_large_ledger(spark, tmp_path, keys):
     ledger = BatchLog(spark, str(tmp_path), ["key"])
     ledger.append(0, spark.range(2_000_000, numPartitions=2).selectExpr("string(id % 500000) AS key", "id"))
     with tasks_of(spark) as tasks:
         found = rows_of(ledger.seek(spark.range(keys).selectExpr("string(id) AS key")), "id")
     assert found == [(start + key,) for start in range(0, 2_000_000, 500_000) for key in range(keys)]
-    assert sum(task.read for task in tasks) < 100_000
+    assert sum(task.read for task in tasks) <= 2_500 * keys
 
 
 def test_a_permit_that_gains_a_point_counts_only_for_parcels_it_had_not_reached(spark, tmp_path):
