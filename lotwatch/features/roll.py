@@ -57,7 +57,9 @@ class Roll:
 
     def _lots(self) -> DataFrame:
         def build() -> DataFrame:
-            distinct = self._rows.dropna(subset="lot").groupBy("lot", "geom").agg(F.bool_or("in_cohort").alias("in_cohort"))
+            distinct = (
+                self._rows.dropna(subset="lot").groupBy("lot", "geom").agg(F.bool_or("in_cohort").alias("in_cohort"))
+            )
             return with_box(distinct, "geom").withColumn("centroid", centroid_of_boxed("geom"))
 
         return self._once("lots", build)

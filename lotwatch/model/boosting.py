@@ -113,7 +113,14 @@ def _fit_in_step(blocks: RDD, candidates: Candidates, fits: Sequence[Fit]) -> li
     try:
         for number in itertools.count(1):
             tasks = [
-                Task(model, booster.finished[applied[model] :], asked, fit.settings.subsample, fit.positive_weight, fit.held_out_fold)
+                Task(
+                    model,
+                    booster.finished[applied[model] :],
+                    asked,
+                    fit.settings.subsample,
+                    fit.positive_weight,
+                    fit.held_out_fold,
+                )
                 for model, (fit, booster) in enumerate(zip(fits, boosters))
                 if (asked := booster.ask())
             ]
@@ -153,7 +160,9 @@ def _add(first: list[list[Sums]], second: list[list[Sums]]) -> list[list[Sums]]:
     return [list(map(merged, *both)) for both in zip(first, second)]
 
 
-def _snapshot(candidates: Candidates, tasks: Sequence[Task], partition: Iterable[tuple[int, dict]]) -> Iterator[tuple[int, dict]]:
+def _snapshot(
+    candidates: Candidates, tasks: Sequence[Task], partition: Iterable[tuple[int, dict]]
+) -> Iterator[tuple[int, dict]]:
     for number, block, stored in _paired(partition):
         yield number, {task.model: updated_log_odds(candidates, block, stored, task) for task in tasks}
 

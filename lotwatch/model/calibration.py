@@ -14,5 +14,7 @@ def with_calibrated(scored: DataFrame, score: str, label: str, calibrated: str)
     neighbours, and only the pools are gathered. ``scored`` is read twice.
     """
     rates = scored.groupBy(score).agg(F.avg(label).alias("rate"), F.count("*").alias("rows"))
-    model = IsotonicRegression(featuresCol=score, labelCol="rate", weightCol="rows", predictionCol=calibrated).fit(rates)
+    model = IsotonicRegression(
+        featuresCol=score, labelCol="rate", weightCol="rows", predictionCol=calibrated
+    ).fit(rates)
     return model.transform(scored).withColumn(calibrated, F.least(F.greatest(calibrated, F.lit(0.0)), F.lit(1.0)))

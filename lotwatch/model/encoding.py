@@ -80,7 +80,9 @@ class Encoder:
     @property
     def candidates(self) -> Candidates:
         """The splits worth trying."""
-        return Candidates([self.quantiles[name] for name in NUMERIC_FEATURES], [len(self.levels[c.column]) for c in CATEGORIES])
+        return Candidates(
+            [self.quantiles[name] for name in NUMERIC_FEATURES], [len(self.levels[c.column]) for c in CATEGORIES]
+        )
 
     @cached_property
     def compact(self) -> Column:

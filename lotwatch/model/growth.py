@@ -56,7 +56,9 @@ class BoostSettings:
     def __post_init__(self) -> None:
         shares = (self.learning_rate, self.subsample, self.colsample_bytree)
         if self.n_estimators < 1 or self.max_depth < 1 or self.bins < 2 or self.look_ahead < 0:
-            raise ValueError("Grow at least one tree, of depth 1 or more, on 2 bins or more, with no negative look-ahead.")
+            raise ValueError(
+                "Grow at least one tree, of depth 1 or more, on 2 bins or more, with no negative look-ahead."
+            )
         if not all(0 < share <= 1 for share in shares):
             raise ValueError("The learning rate and both shares must be above 0 and at most 1.")
 
@@ -87,7 +89,9 @@ class Booster:
     def ensemble(self) -> Ensemble:
         splits, values = map(np.concatenate, zip(*self.finished))
         known = self._candidates
-        return Ensemble(known.feature[splits], known.threshold[splits], values, known.feature_column, known.feature_level)
+        return Ensemble(
+            known.feature[splits], known.threshold[splits], values, known.feature_column, known.feature_level
+        )
 
 
 class _Wave:
@@ -99,8 +103,8 @@ class _Wave:
     def __init__(self, trees: int, candidates: Candidates, settings: BoostSettings, chance: np.random.Generator):
         self._candidates, self._settings = candidates, settings
         features = len(candidates.feature_column)
-        usable = chance.permuted(np.tile(np.arange(features), (trees, 1)), axis=1) < max(1, int(features * settings.colsample_bytree))
-        self._allowed = usable[:, candidates.feature]
+        places = chance.permuted(np.tile(np.arange(features), (trees, 1)), axis=1)
+        self._allowed = places[:, candidates.feature] < max(1, int(features * settings.colsample_bytree))
         self._parents: np.ndarray | None = None
         salts = chance.integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)
         self.question = Question(np.zeros((trees, 0), candidates.cell_type), salts, np.arange(trees))
@@ -118,7 +122,7 @@ class _Wave:
         self.question = Question(np.hstack([splits, level]), salts, None if full_grown else lighter)
 
     def leaf_values(self, sums: Sums) -> np.ndarray:
-        """Newton steps, tree by tree. The Hessian that two leaves share tells how one's step moves the other's gradient."""
+        """Newton steps, tree by tree. Two leaves' shared Hessian tells how one's step moves the other's gradient."""
         trees, inner = self.question.splits.shape
         values = np.zeros((trees, inner + 1))
         own, other = np.divmod(sums[0].astype(np.int64), values.size)

@@ -97,7 +97,9 @@ def answers(candidates: Candidates, block: dict, stored: dict, task: Task) -> li
         else:
             slots = np.full(node_count, -1)
             slots[nodes] = np.arange(len(nodes)) * candidates.count
-            sums.append(_histograms(block["cells"], slots.take(reached), sampled, gradient, len(nodes) * candidates.count))
+            sums.append(
+                _histograms(block["cells"], slots.take(reached), sampled, gradient, len(nodes) * candidates.count)
+            )
     return sums
 
 

@@ -40,7 +40,9 @@ def fan_out_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataF
     very many pairs. Such keys are found by counting, and salted in proportion to their pairs.
     """
     rows = materialize(rows)
-    left, right = (side.groupBy(*on).agg(F.count("*").alias(name)) for side, name in ((rows, "_left"), (lookup, "_right")))
+    left, right = (
+        side.groupBy(*on).agg(F.count("*").alias(name)) for side, name in ((rows, "_left"), (lookup, "_right"))
+    )
     salts = F.least(F.ceil(F.col("_left") / PAIRS_PER_TASK * F.col("_right")), F.col("_left"))
     hot = left.join(right.where("_right > 1"), list(on)).select(*on, salts.alias("_salts")).where("_salts > 1")
     if hot.isEmpty():

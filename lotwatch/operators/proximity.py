@@ -60,7 +60,9 @@ def count_within(
     weighted = (
         skew_join(sites, described.where("_points > 1"), event, "left")
         # Only an event with several points besides its anchor can meet a shape twice by them.
-        .withColumns({"_at_anchor": at_anchor, "_point_set": F.when(~at_anchor & (F.col("_points") > 2), F.col("_point_set"))})
+        .withColumns(
+            {"_at_anchor": at_anchor, "_point_set": F.when(~at_anchor & (F.col("_points") > 2), F.col("_point_set"))}
+        )
         .groupBy(*by, point, "_anchor", "_at_anchor", "_point_set")
         .agg(*(F.count_if(F.col("_count") == name).alias(name) for name in counts))
     )

@@ -10,7 +10,6 @@ from lotwatch.features.columns import PIN
 from lotwatch.features.linkage import NUMBER, POINT
 from lotwatch.features.nearby import BOTH_COUNTS, CONSTRUCTION, DEMOLITIONS, count_around, recent_permits
 from lotwatch.functions.geometry import is_located
-from lotwatch.operators.frames import skew_join
 from lotwatch.operators.spatial import shapes_near
 from lotwatch.session import as_table
 from lotwatch.sources.store import BatchLog, KeyedTable

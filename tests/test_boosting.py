@@ -130,7 +130,8 @@ def test_training_survives_the_loss_of_every_cached_block(spark, matrix, monkeyp
 
 
 def test_a_level_number_acts_like_its_indicators(spark, matrix):
-    fit, spelled_out = Fit(BoostSettings(10, 3), WEIGHT), np.column_stack([X[:, :1], np.eye(6)[X[:, 1].astype(int), 1:]])
+    fit = Fit(BoostSettings(10, 3), WEIGHT)
+    spelled_out = np.column_stack([X[:, :1], np.eye(6)[X[:, 1].astype(int), 1:]])
     rows = [(i, int(Y[i]), spelled_out[i].tolist()) for i in range(len(X))]
     wide = spark.createDataFrame(rows, "id int, label int, features array<double>")
     (expected,) = fit_ensembles(wide, "id", Candidates([SPLIT_POINTS[0], *[[0.0]] * 5]), [fit])
@@ -138,7 +139,9 @@ def test_a_level_number_acts_like_its_indicators(spark, matrix):
     (ensemble,) = fit_ensembles(narrow, "id", Candidates(SPLIT_POINTS[:1], [5]), [fit])
     assert_same_trees(ensemble, expected)
     weights = attribution.leaf_weights(expected, wide, WEIGHT)
-    explained = [attribution.explain_rows(e, weights, m, "id").collect() for e, m in [(ensemble, narrow), (expected, wide)]]
+    explained = [
+        attribution.explain_rows(e, weights, m, "id").collect() for e, m in [(ensemble, narrow), (expected, wide)]
+    ]
     assert sorted(explained[0]) == sorted(explained[1])
 
 

@@ -60,7 +60,9 @@ def test_all_tables_are_landed_with_their_long_text_uncut(spark, database, tmp_p
     types["timestamp_ntz"] = "TIMESTAMP"
     with closing(spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
         for name, schema in SCHEMAS.items():
-            kinds = {field.name: types.get(field.dataType.simpleString(), "CLOB") for field in schema} | {"address": "CLOB"}
+            kinds = {
+                field.name: types.get(field.dataType.simpleString(), "CLOB") for field in schema
+            } | {"address": "CLOB"}
             columns = ", ".join(f'"{column}" {kind}' for column, kind in kinds.items())
             connection.createStatement().execute(f"CREATE TABLE {name} ({columns})")
         insert = connection.prepareStatement('INSERT INTO parcels ("pin14", "city", "address") VALUES (?, ?, ?)')

@@ -41,7 +41,9 @@ def test_only_a_top_level_member_of_an_object_is_read(spark):
     found = {'{"agent": {"name": "A"}, "name": " B\\u00e9\\n"} ': " Bé\n", '{"name": ""}': ""}
     lacking = ['{"agent": {"name": "A"}}', '{"name": null}', None]
     lacking += ['[{"name": "A"}]', "{'name': 'A'}", '{"name": "A"} x']
-    lacking += ['{"name":"X LLC"} junk }', '{"name": "A"}{"name": "B"}', '{"name": "A"}, {"name": "B"}', '{"name": "A"}]']
+    lacking += [
+        '{"name":"X LLC"} junk }', '{"name": "A"}{"name": "B"}', '{"name": "A"}, {"name": "B"}', '{"name": "A"}]'
+    ]
     names = applied(spark, lambda record: json_member(record, "name"), [*found, *lacking])
     assert names == [*found.values(), *[None] * len(lacking)]
 
@@ -49,7 +51,9 @@ def test_only_a_top_level_member_of_an_object_is_read(spark):
 def test_only_an_array_has_elements(spark):
     arrays = {' ["01", null, "01"]\n': ["01", None, "01"], "[]": []}
     others = ['"01"', '{"a": 1}', '["01"', "['01']", '["01"] x', "", None]
-    others += ['["A"]["B"]', '["A"] junk ]', '["A"]]', '["A"],["B"]', '["A"],["B"]] x', '1,["A"]', '["A",]', "null", " "]
+    others += [
+        '["A"]["B"]', '["A"] junk ]', '["A"]]', '["A"],["B"]', '["A"],["B"]] x', '1,["A"]', '["A",]', "null", " "
+    ]
     assert applied(spark, json_elements, [*arrays, *others]) == [*arrays.values(), *[None] * len(others)]
 
 

@@ -153,7 +153,14 @@ def test_every_held_out_metric_equals_brute_force(spark, city):
 
 
 def test_calibrated_chances_equal_the_pooled_rates(spark, city):
-    rows = sorted(rows_of(modelling.calibrated_parcel_risk(spark, city, settings=FEW_TREES), PROBABILITY, LABEL, "calibrated_probability"))
+    rows = sorted(
+        rows_of(
+            modelling.calibrated_parcel_risk(spark, city, settings=FEW_TREES),
+            PROBABILITY,
+            LABEL,
+            "calibrated_probability",
+        )
+    )
     pools = []
     for _, tied in groupby(rows, key=lambda row: row[0]):
         pools.append([label for _, label, _ in tied])
@@ -178,7 +185,9 @@ def test_ten_thousand_wall_types_and_a_thin_tail_are_learnt(spark):
     assert set(sorted(importance, key=importance.get)[-2:]) == {NUMERIC_FEATURES[0], "ew_Straw"}
     assert model.score(features).where(F.round(PROBABILITY) != F.col(LABEL)).count() < 5
     vector = model.encoder.design_matrix(features.where("char_ext_wall = 'Straw'")).first().features
-    assert [name for name, value in zip(model.encoder.feature_names, vector) if value][20:] == ["ca_one", "pc_one", "ew_Straw"]
+    assert [name for name, value in zip(model.encoder.feature_names, vector) if value][20:] == [
+        "ca_one", "pc_one", "ew_Straw"
+    ]
 
 
 def test_each_fold_is_scored_by_the_model_of_the_other_two(spark, town, model, features):

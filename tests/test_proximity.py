@@ -128,12 +128,23 @@ def test_a_junk_list_names_no_pin_but_still_claims_its_permit(spark, tmp_path):
 
 def test_far_off_points_and_shapes_count_like_any_other(spark, tmp_path):
     far = -3.4e38
-    sites = [("a", far, far), ("b", far, far), ("c", far / 2, far), ("d", 1e18, 0), ("e", 1e18 + 384, 300), ("f", 1e18 - 512, 0)]
+    sites = [
+        ("a", far, far),
+        ("b", far, far),
+        ("c", far / 2, far),
+        ("d", 1e18, 0),
+        ("e", 1e18 + 384, 300),
+        ("f", 1e18 - 512, 0),
+    ]
     permits = [demolition(name, day, at=point(x, y)) for name, x, y in sites for day in ("2023-01-01", "2025-01-01")]
-    outlines = [rectangle(1e18, 0, 1e18 + 128, 50), ring((1.1 * far, 1.1 * far), (0.7 * far, 1.1 * far), (far, 0.5 * far))]
+    outlines = [
+        rectangle(1e18, 0, 1e18 + 128, 50), ring((1.1 * far, 1.1 * far), (0.7 * far, 1.1 * far), (far, 0.5 * far))
+    ]
     parcels = [parcel(9), *(parcel(number, geom_2025=[[outline]]) for number, outline in enumerate(outlines))]
     folder = write_sources(tmp_path, parcels=parcels, permits=[*permits, demolition("g", at=point(float("inf"), 0))])
     assert rows_of(geography.demolition_hotspots(spark, folder)) == clusters_of(sites, 500)
-    assert [located for _, located in rows_of(linking.unmatched_permits(spark, folder), "permit_", "has_point")] == [True] * 6 + [False]
+    assert [
+        located for _, located in rows_of(linking.unmatched_permits(spark, folder), "permit_", "has_point")
+    ] == [True] * 6 + [False]
     assert rows_of(geography.nearby_demolitions(spark, folder)) == [("P0", 3), ("P1", 2)]
     assert rows_of(geography.approx_nearby_demolitions(spark, folder)) == [("P0", 3), ("P1", 2), ("P9", 0)]

@@ -143,19 +143,25 @@ def test_the_findings_restate_the_saved_files(spark, city, result, tmp_path):
     sizes = Counter(row.community_area for row in listed if row.community_area)
     leading = sorted(sizes, key=lambda area: (-sizes[area], area))[:3]
     fives = [row for area in leading for row in [row for row in listed if row.community_area == area][:5]]
-    ratios, homes = [row.land_ratio for row in listed if row.land_ratio is not None], market.land_ratio_profile(spark, city).first()
+    ratios = [row.land_ratio for row in listed if row.land_ratio is not None]
+    homes = market.land_ratio_profile(spark, city).first()
     expected = {("areas", area, "parcel_count"): size for area, size in sizes.items()}
     expected |= {("metrics", "model", name): report[name] for name in HEADLINE_METRICS}
     for section, parcels in (("top_ten", listed[:10]), ("area_top_five", fives)):
         expected |= {(section, row.pin14, name): row[name] for row in parcels for name in PARCEL_MEASURES}
-    for name, value in zip(("p25", "median", "p75", "parcel_count"), (*np.quantile(ratios, [0.25, 0.5, 0.75]), len(ratios))):
+    for name, value in zip(
+        ("p25", "median", "p75", "parcel_count"), (*np.quantile(ratios, [0.25, 0.5, 0.75]), len(ratios))
+    ):
         expected |= {("land_ratio", "top_list", name): value, ("land_ratio", "all_homes", name): homes[name]}
     assert found == pytest.approx(expected)
 
 
 def test_two_runs_are_compared_by_their_saved_lists(spark, city, result, tmp_path):
     rows = runs.risk_run_comparison(spark, city, output=str(tmp_path), settings=FEW_TREES).collect()
-    ranks = [{row[PIN]: rank for rank, row in enumerate(read_rows(tmp_path / run / "top500.csv"), 1)} for run in ("earlier", "later")]
+    ranks = [
+        {row[PIN]: rank for rank, row in enumerate(read_rows(tmp_path / run / "top500.csv"), 1)}
+        for run in ("earlier", "later")
+    ]
     labels = dict(rows_of(result.scored, PIN, LABEL))
     assert ranks[1] == dict(rows_of(result.top_list, PIN, "risk_rank"))
     assert sorted(row.pin14 for row in rows) == sorted(ranks[0] | ranks[1])

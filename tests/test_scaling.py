@@ -102,10 +102,14 @@ def test_permits_that_share_a_point_and_have_others_of_their_own_make_no_hot_tas
     permits = spark.range(1, 10_001).selectExpr("id", f"explode(sequence(0, {own_points})) AS step")
     permits = permits.selectExpr("id", f"struct(id * step * {spacing_ft}D AS x, 0D AS y) AS spot")
     with tasks_of(spark) as tasks:
-        found = rows_of(count_within(permits, "id", "spot", table(spark, "parcel_shapes", lots), "geom", 1640, {"n": F.lit(True)}))
+        found = rows_of(
+            count_within(permits, "id", "spot", table(spark, "parcel_shapes", lots), "geom", 1640, {"n": F.lit(True)})
+        )
 
     spots = np.outer(np.arange(own_points + 1), np.arange(1, 10_001)) * spacing_ft
-    near = {f"{x},{y}": (np.hypot(spots - spots.clip(x, x + 50), np.clip(0, y, y + 50)) <= 1640).any(0) for x, y in corners}
+    near = {
+        f"{x},{y}": (np.hypot(spots - spots.clip(x, x + 50), np.clip(0, y, y + 50)) <= 1640).any(0) for x, y in corners
+    }
     assert found == sorted((pin, reached.sum()) for pin, reached in near.items() if reached.any())
     assert max(task.shuffled for task in tasks) < 50_000
 

@@ -100,7 +100,9 @@ def test_a_withdrawn_renovation_takes_its_date_and_cost_along(spark, tmp_path):
     assert rows_of(feed.deliver([firm, located])) == [("P0", date(2022, 12, 31), 1.0, 75.0)]
     earlier = set(paths.list_names(spark, shared_folder(spark)))
     assert rows_of(feed.deliver([firm, permit("A", pins="[]")])) == [("P0", date(2019, 12, 31), 4.0, 5.0)]
-    assert not [name for name in set(paths.list_names(spark, shared_folder(spark))) - earlier if name.startswith("table")]
+    assert not [
+        name for name in set(paths.list_names(spark, shared_folder(spark))) - earlier if name.startswith("table")
+    ]
 
 
 @pytest.mark.parametrize("keys", [0, 40, 1000, 1500])

@@ -59,11 +59,14 @@ def test_the_leading_areas_show_their_five_riskiest(spark, city, riskiest):
 
 def test_the_top_list_is_compared_with_the_cohort_and_all_homes(spark, city, features, riskiest):
     compared = {row[:2]: row for row in top_list.model_top_list_vs_cohort(spark, city, settings=FEW_TREES).collect()}
-    listed, ratios = compared["top_list", "land_ratio"], [row.land_ratio for row in riskiest if row.land_ratio is not None]
+    listed = compared["top_list", "land_ratio"]
+    ratios = [row.land_ratio for row in riskiest if row.land_ratio is not None]
     assert [listed.p25, listed.median, listed.p75] == pytest.approx(np.quantile(ratios, [0.25, 0.5, 0.75]).tolist())
     assert compared["cohort", "land_ratio"].median == pytest.approx(features.agg(F.median("land_ratio")).first()[0])
     homes = "city = 'TARNWICK' AND deleted_at IS NULL AND geom_2025 IS NOT NULL AND property_class LIKE '2%'"
-    assert run_sql(city, f"SELECT count(*) FROM parcels WHERE {homes}")[1] == [(compared["all_homes", "is_vacant"].value_count,)]
+    assert run_sql(city, f"SELECT count(*) FROM parcels WHERE {homes}")[1] == [
+        (compared["all_homes", "is_vacant"].value_count,)
+    ]
 
 
 def test_the_validation_sample_is_summarised_by_area(spark, city, scores, riskiest):
@@ -83,4 +86,6 @@ def test_reasons_are_each_listed_parcel_s_largest_contributions(spark, city, mod
     for rank, row in enumerate(riskiest, start=1):
         largest = sorted(zip(contributions[row.pin14], model.encoder.feature_names), reverse=True)[:3]
         expected += [(rank, place, row.pin14, name) for place, (value, name) in enumerate(largest, 1) if value > 0]
-    assert rows_of(top_list.top_list_reasons(spark, city, settings=FEW_TREES), "risk_rank", "reason_rank", PIN, "feature") == expected
+    assert rows_of(
+        top_list.top_list_reasons(spark, city, settings=FEW_TREES), "risk_rank", "reason_rank", PIN, "feature"
+    ) == expected
