@@ -75,7 +75,9 @@ class ChatCodec:
     def __init__(self, ranks: dict[bytes, int], template: ChatTemplate):
         self.template, self.first_reserved = template, max(ranks.values()) + 1
         self.reserved = {marker: self.first_reserved + place for place, marker in enumerate(template.markers)}
-        self._bpe = tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.reserved)
+        self._bpe = tiktoken.Encoding(
+            "chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.reserved
+        )
         halves = [(re.escape(marker[0]), re.escape(marker[1:])) for marker in template.markers]
         self._to_escape = re.compile("|".join(rf"{initial}(?=\\*{rest})" for initial, rest in halves))
         self._escaped = re.compile("|".join(rf"{initial}\\(?=\\*{rest})" for initial, rest in halves))
@@ -92,7 +94,9 @@ class ChatCodec:
         text = self.escape(text)
         runs = _LONG_RUN.finditer(text) if len(text) > _RUN_LENGTH else ()
         cuts = [0, *(cut for run in runs for cut in range(run.start() + _RUN_LENGTH, run.end() + 1, _RUN_LENGTH))]
-        return [id for start, stop in zip(cuts, [*cuts[1:], None]) for id in self._bpe.encode_ordinary(text[start:stop])]
+        return [
+            id for start, stop in zip(cuts, [*cuts[1:], None]) for id in self._bpe.encode_ordinary(text[start:stop])
+        ]
 
     def decode(self, ids: np.ndarray) -> str:
         return self._bpe.decode(ids.tolist())

@@ -81,7 +81,11 @@ def scan_list(
 
 
 def surviving_pairs(
-    rotated: np.ndarray, floors: np.ndarray, blocks: np.ndarray, squared_norms: np.ndarray, shares: list[tuple[int, float]]
+    rotated: np.ndarray,
+    floors: np.ndarray,
+    blocks: np.ndarray,
+    squared_norms: np.ndarray,
+    shares: list[tuple[int, float]],
 ) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the queries and vectors of all pairs that no test rejects."""
     # A pair's inner product reaches the floor exactly if its squared distance stays within this limit.

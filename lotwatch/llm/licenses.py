@@ -23,7 +23,9 @@ CONTAINMENT_PERCENT = 80
 
 # Words are parted by any ASCII character that is neither a letter nor a digit.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_PREFIX_ENTRIES = "array<struct<token: string, stride: int, at: int, template: int, label: string, wanted: array<string>, need: int>>"
+_PREFIX_ENTRIES = (
+    "array<struct<token: string, stride: int, at: int, template: int, label: string, wanted: array<string>, need: int>>"
+)
 
 
 def find_licenses(
@@ -68,7 +70,9 @@ def find_licenses(
     return (
         with_column_once(candidates, "shared", F.array_intersect("wanted", "held"))
         .where((F.size("shared") >= need) & (F.get("shared", 0) == F.col("token")))
-        .select("doc_id", "label", "template", "first_word", "last_word", (F.size("shared") / wanted).alias("containment"))
+        .select(
+            "doc_id", "label", "template", "first_word", "last_word", (F.size("shared") / wanted).alias("containment")
+        )
     )
 
 
@@ -77,8 +81,12 @@ def find_phrases(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHRA
     words = F.col("words")
 
     def places(label: str, phrase: list[str]) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.slice(words, at, len(phrase)) == F.lit(phrase))
-        found = F.transform(starts, lambda at: F.struct((at - 1).cast("long").alias("word"), F.lit(label).alias("label")))
+        starts = F.filter(
+            F.sequence(F.lit(1), F.size(words)), lambda at: F.slice(words, at, len(phrase)) == F.lit(phrase)
+        )
+        found = F.transform(
+            starts, lambda at: F.struct((at - 1).cast("long").alias("word"), F.lit(label).alias("label"))
+        )
         return F.when(F.array_contains(words, phrase[0]), found).otherwise(F.array())
 
     found = F.concat(*(places(label, phrase.split()) for label, phrase in phrases))

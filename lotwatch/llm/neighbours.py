@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lotwatch.llm.arrays import from_lists, offsets_of, row_numbers, run_starts, spans, to_lists
 from lotwatch.llm.dimension_scan import Best, column_blocks, distance_shares, scan_list
 from lotwatch.llm.tables import stored, task_count
-from lotwatch.operators.batches import from_matrix, regroup, to_matrix
+from lotwatch.operators.batches import regroup, to_matrix
 
 _ROWS_AT_ONCE = 1024
 _LLOYD_STEPS = 8
@@ -189,7 +189,9 @@ class VectorIndex:
         crowds = stored(visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks")))
         tasks = task_count(queries.sparkSession)
         visitors = visits.join(crowds, "cell").withColumn("block", F.pmod(F.xxhash64("id", "vector"), "n_blocks"))
-        hosts = self.lists.join(crowds, "cell").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        hosts = self.lists.join(crowds, "cell").withColumn(
+            "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        )
         visitors, hosts = (side.drop("n_blocks").repartition(tasks, "cell", "block") for side in (visitors, hosts))
         cogroups = visitors.groupBy("cell", "block").cogroup(hosts.groupBy("cell", "block"))
         return cogroups.applyInArrow(scan_cell, "query_id long, vec_id long, score double")
@@ -200,7 +202,9 @@ def _block_rows(settings: SearchSettings, dimensions: int) -> int:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")
+    )
     finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < np.inf))
     return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 

@@ -26,7 +26,9 @@ def candidate_families(profiles: DataFrame, percent: int, chunk_entries: int) ->
     """The pairs ``a < b`` of families that pass the prefix, length and position filters."""
     left = F.col("size") - F.greatest(F.col("position") - F.col("need") + 1, F.lit(0))
     entries = profiles.select("family", "size", "need", "n_rare", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.withColumn("reach", F.call_function("div", left * (100 + percent), F.lit(percent)) - F.col("size"))
+    entries = entries.withColumn(
+        "reach", F.call_function("div", left * (100 + percent), F.lit(percent)) - F.col("size")
+    )
     is_rare, columns = F.col("position") < F.col("n_rare"), ["family", "size", "reach", "need"]
 
     # The lists of rare shingles are short. The others keep one entry per family and are cut into
@@ -57,7 +59,8 @@ def _chunk_pairs(entries: DataFrame, chunk_entries: int) -> DataFrame:
     """
     early = F.col("reach") >= F.col("size")
     chunks = entries.groupBy("token").agg(
-        F.ceil(F.count_if(early) / chunk_entries).alias("n_early"), F.ceil(F.count_if(~early) / chunk_entries).alias("n_late")
+        F.ceil(F.count_if(early) / chunk_entries).alias("n_early"),
+        F.ceil(F.count_if(~early) / chunk_entries).alias("n_late"),
     )
     n_early, n_late, own, other = map(F.col, ["n_early", "n_late", "own", "other"])
     draw = F.xxhash64("family", "token")
@@ -75,17 +78,22 @@ def _probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = row_numbers(offsets)
         rows = np.flatnonzero(np.diff(offsets)[lists] > 1)
         rows = rows[np.lexsort((batch["family"].to_numpy()[rows], lists[rows]))]
-        side, family, size, reach, need = (batch[name].to_numpy()[rows] for name in ("side", "family", "size", "reach", "need"))
+        side, family, size, reach, need = (
+            batch[name].to_numpy()[rows] for name in ("side", "family", "size", "reach", "need")
+        )
         heads = np.flatnonzero(run_starts(lists[rows], family))
         side, family, need = side[heads], family[heads], np.minimum.reduceat(need, heads)
-        for x, y in skipping_pairs(lists[rows][heads], np.minimum.reduceat(size, heads), np.maximum.reduceat(reach, heads)):
+        size, reach = np.minimum.reduceat(size, heads), np.maximum.reduceat(reach, heads)
+        for x, y in skipping_pairs(lists[rows][heads], size, reach):
             opposite = side[x] + side[y] == 0
             x, y = x[opposite], y[opposite]
             pair = np.sort([family[x], family[y]], axis=0)
             yield pa.record_batch({"a": pair[0], "b": pair[1], "need": np.minimum(need[x], need[y])})
 
 
-def skipping_pairs(lists: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def skipping_pairs(
+    lists: np.ndarray, sizes: np.ndarray, reaches: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of entries of the same list that reach each other's size, without touching any other pair."""
     order = np.lexsort((-reaches, sizes, lists))
     lists, sizes, reaches = lists[order], sizes[order], reaches[order]
@@ -95,7 +103,8 @@ def skipping_pairs(lists: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) ->
     n_blocks = (np.searchsorted(by_size, lists << 32 | reaches, "right") - own_block).clip(0)
 
     for some in portions(n_blocks, _PAIRS_AT_ONCE):
-        probes, blocks = np.repeat(np.arange(some.start, some.stop), n_blocks[some]), spans(own_block[some], n_blocks[some])
+        probes = np.repeat(np.arange(some.start, some.stop), n_blocks[some])
+        blocks = spans(own_block[some], n_blocks[some])
         starts = np.maximum(block_starts[blocks], probes + 1)
         counts = (np.searchsorted(by_position, (blocks << 32) - sizes[probes], "right") - starts).clip(0)
         for visits in portions(counts, _PAIRS_AT_ONCE):

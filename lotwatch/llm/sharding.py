@@ -87,7 +87,9 @@ def with_hilbert_index(df: DataFrame, cell: str, dimensions: int, bits: int) ->
         """Reflect the first axis below one bit of another, or else swap those low bits between the two."""
         low = step.bit - 1
         swapped = F.when(axes[step.axis].bitwiseAND(step.bit) == 0, axes[0].bitwiseXOR(axes[step.axis]).bitwiseAND(low))
-        flips = [F.coalesce(swapped, low), *(F.zeroifnull(F.when(step.axis == a, swapped)) for a in range(1, dimensions))]
+        flips = [
+            F.coalesce(swapped, low), *(F.zeroifnull(F.when(step.axis == a, swapped)) for a in range(1, dimensions))
+        ]
         return F.array(*(axes[axis].bitwiseXOR(flip) for axis, flip in enumerate(flips)))
 
     steps = [f"named_struct('bit', {1 << b}L, 'axis', {a})" for b in reversed(range(bits)) for a in range(dimensions)]
@@ -137,7 +139,9 @@ def _cell(value: Column, lowest: Sequence, numbers: Sequence[int]) -> Column:
         return F.lit(0).cast("long")
     bounds, strides = F.lit(list(lowest)), [1 << power for power in reversed(range(len(lowest).bit_length()))]
     reached = F.aggregate(
-        F.lit(strides), F.lit(0), lambda n, stride: F.when(F.get(bounds, n + stride - 1) <= value, n + stride).otherwise(n)
+        F.lit(strides),
+        F.lit(0),
+        lambda n, stride: F.when(F.get(bounds, n + stride - 1) <= value, n + stride).otherwise(n),
     )
     return _longs([0, *numbers])[reached]
 
@@ -151,7 +155,9 @@ def _per_part(parts: Sequence[int], values: Sequence[int]) -> Column:
     return _longs([known.get(part, 0) for part in range(max(parts) + 1)])[F.col("part")]
 
 
-def _weighted_cuts(ranged: DataFrame, position: Column, before: Column, total: int, count: int, shards: int) -> list[int]:
+def _weighted_cuts(
+    ranged: DataFrame, position: Column, before: Column, total: int, count: int, shards: int
+) -> list[int]:
     """The first position of each shard, when a row goes to the shard in which the middle of its weight falls."""
     so_far = F.sum("amount").over(Window.partitionBy("part").orderBy("serial"))
     shard = F.least(F.floor((before + so_far - F.col("amount") / 2) / total * shards), F.lit(shards - 1))

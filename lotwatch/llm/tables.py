@@ -26,7 +26,8 @@ def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
 
 def row_key() -> Column:
     """A join key that tells documents apart even if their ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(valid_text()).alias("text_hash")).alias("row_key")
+    text_hash = F.hash(valid_text()).alias("text_hash")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash).alias("row_key")
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -19,11 +19,14 @@ def labelled(spark, labels):
 
 
 @pytest.mark.parametrize(
-    "query, label, rare, floor", [(queries.toxicity_scores, "toxic", 1, 0.85), (queries.quality_scores, "quality", 0, 0.95)]
+    "query, label, rare, floor",
+    [(queries.toxicity_scores, "toxic", 1, 0.85), (queries.quality_scores, "quality", 0, 0.95)],
 )
 def test_held_out_precision_and_recall(spark, data_dir, query, label, rare, floor):
     folder = data_dir / "sf0.1"
-    rows = query(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
+    rows = (
+        query(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
+    )
     truth, predicted = rows[label] == rare, rows.predicted == rare
     assert rows.score.between(0, 1).all()
     assert truth[predicted].mean() >= 0.95 and predicted[truth].mean() >= floor
@@ -39,7 +42,9 @@ def test_factors_learn_pairs_that_additive_weights_cannot(spark):
     docs = documents(spark, texts)
 
     def accuracy(factors: int) -> float:
-        found = by_id(ToxicityModel.fit(docs, labelled(spark, labels[:1200]), ToxicitySettings(factors=factors)).score(docs))
+        found = by_id(
+            ToxicityModel.fit(docs, labelled(spark, labels[:1200]), ToxicitySettings(factors=factors)).score(docs)
+        )
         return np.mean([(found[n].score >= 0.5) == labels[n] for n in range(1200, 1500)])
 
     assert accuracy(4) > 0.95 and accuracy(0) < 0.65

@@ -57,7 +57,9 @@ def test_skipping_gives_exactly_the_pairs_within_reach():
     lists, sizes, reaches = np.random.default_rng(1).integers([0, 10, 8], [4, 20, 22], (300, 3)).T
     found = [tuple(sorted(pair)) for x, y in skipping_pairs(lists, sizes, reaches) for pair in zip(x, y)]
     pairs = itertools.combinations(range(300), 2)
-    assert sorted(found) == [(x, y) for x, y in pairs if lists[x] == lists[y] and sizes[x] <= reaches[y] and sizes[y] <= reaches[x]]
+    assert sorted(found) == [
+        (x, y) for x, y in pairs if lists[x] == lists[y] and sizes[x] <= reaches[y] and sizes[y] <= reaches[x]
+    ]
 
 
 def test_a_flood_of_near_copies_needs_few_and_bounded_comparisons(spark, monkeypatch):
@@ -76,7 +78,9 @@ def test_a_flood_of_near_copies_needs_few_and_bounded_comparisons(spark, monkeyp
 
 def test_odd_rows(spark):
     long = " ".join(map(str, range(200_000)))
-    rows = [(1, long), (2, long + " more"), (3, "twice"), (3, "twice"), (None, "twice"), (4, None), (5, None), (6, "Twice")]
+    rows = [
+        (1, long), (2, long + " more"), (3, "twice"), (3, "twice"), (None, "twice"), (4, None), (5, None), (6, "Twice")
+    ]
     docs = documents(spark, [text for _, text in rows], [id for id, _ in rows])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

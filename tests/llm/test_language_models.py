@@ -70,7 +70,9 @@ def test_the_query_equals_brute_force(spark, data_dir, tmp_path):
     for number, text in enumerate(texts):
         row, own = found[number], [counts[token] for token in [*spaced(text), None]]
         assert row[1:5] == (held_out[number], len(own), sum(n > 0 for n in own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((n + 0.1) / (total + 0.1 * (len(counts) + 1))) for n in own))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((n + 0.1) / (total + 0.1 * (len(counts) + 1))) for n in own)
+        )
         assert row.score == pytest.approx(plain.score(text))
 
 

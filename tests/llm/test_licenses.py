@@ -54,9 +54,16 @@ def test_the_report_counts_phrases_and_adds_labels(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().executedPlan().toString())
     for number, text in enumerate(texts):
         words = words_of(text)
-        places = {at: label for label, p in PHRASES for at in range(len(words)) if words[at : at + len(p.split())] == p.split()}
+        places = {
+            at: label
+            for label, p in PHRASES
+            for at in range(len(words))
+            if words[at : at + len(p.split())] == p.split()
+        }
         base = (len(words), len(places), min(places, default=None), max(places, default=None))
-        assert found[number][1:] == (*base, ",".join(sorted(set(places.values()))), labels.get(text, ""), bool(labels.get(text)))
+        assert found[number][1:] == (
+            *base, ",".join(sorted(set(places.values()))), labels.get(text, ""), bool(labels.get(text))
+        )
 
 
 def test_empty_tables_and_bad_templates(spark):

@@ -14,9 +14,8 @@ from lotwatch.llm.neighbours import SearchSettings, VectorIndex
 
 def embeddings(spark, vectors, ids=None):
     ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64()))})).withColumns(
-        dict.fromkeys(["id", "vector", "list", "score"], F.lit("other"))
-    )
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64()))}))
+    return table.withColumns(dict.fromkeys(["id", "vector", "list", "score"], F.lit("other")))
 
 
 def recall(result, ids, vectors, k) -> float:

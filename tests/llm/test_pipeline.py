@@ -23,7 +23,8 @@ def test_each_stage_drops_what_it_is_meant_to(spark, city):
         marked = {id for id in before if id in labels and labels[id][label] == value}
         return len(marked & after) / len(marked)
 
-    assert share_kept(texts, kept["toxicity"], "toxic", 1) < 0.15 < 0.99 < share_kept(texts, kept["toxicity"], "toxic", 0)
+    assert share_kept(texts, kept["toxicity"], "toxic", 1) < 0.15
+    assert share_kept(texts, kept["toxicity"], "toxic", 0) > 0.99
     assert share_kept(kept["toxicity"], kept["quality"], "quality", 0) < 0.05
     assert share_kept(kept["toxicity"], kept["quality"], "quality", 1) > 0.98
     components = all_pairs({id: texts[id] for id in kept["quality"]}, 5, 80)[1]

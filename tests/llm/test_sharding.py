@@ -25,7 +25,9 @@ def check_runs(rows, shards):
 
 @pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
-    cells = spark.createDataFrame([(c,) for c in itertools.product(range(2**bits), repeat=dimensions)], "cell array<int>")
+    cells = spark.createDataFrame(
+        [(c,) for c in itertools.product(range(2**bits), repeat=dimensions)], "cell array<int>"
+    )
     rows = sorted(with_hilbert_index(cells, "cell", dimensions, bits).collect(), key=lambda row: row.curve_index)
     assert [row.curve_index for row in rows] == list(range(len(rows)))
     assert (np.abs(np.diff([row.cell for row in rows], axis=0)).sum(1) == 1).all()
