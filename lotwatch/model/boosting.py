@@ -11,6 +11,7 @@ RDDs because planning a query per pass would outweigh the pass.
 
 from __future__ import annotations
 
+import gc
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
@@ -34,6 +35,8 @@ send_with_tasks(__name__)
 
 ROWS_PER_BLOCK = 16_384
 MAX_BLOCKS_PER_TASK = 64
+MIN_ROWS_PER_TASK = 2048
+MIN_TASKS = 4
 PASSES_PER_SNAPSHOT = 6
 SNAPSHOTS_PER_CHECKPOINT = 4
 SUMS_PER_MERGE = 16
@@ -62,16 +65,19 @@ def fit_ensembles(matrix: DataFrame, key: str, candidates: Candidates, fits: Seq
         candidates: The splits to try.
         fits: The models to train.
     """
-    blocks = _cached_blocks(matrix, key, candidates)
+    blocks, rows_per_task = _cached_blocks(matrix, key, candidates)
     try:
-        steps = [partial(_fit_in_step, blocks, candidates, some) for some in _sharing_passes(fits, candidates.count)]
-        return list(itertools.chain(*concurrently(matrix.sparkSession, steps, CONCURRENT_PASSES)))
+        groups = list(_sharing_passes(fits, candidates, rows_per_task))
+        steps = [partial(_fit_in_step, blocks, candidates, group) for group in groups]
+        ensembles = concurrently(matrix.sparkSession, steps, CONCURRENT_PASSES)
+        trained = dict(zip(itertools.chain(*groups), itertools.chain(*ensembles)))
+        return [trained[fit] for fit in fits]
     finally:
         blocks.unpersist()
 
 
-def _cached_blocks(matrix: DataFrame, key: str, candidates: Candidates) -> RDD:
-    """Numbered blocks, dealt evenly to at least as many partitions as there are cores."""
+def _cached_blocks(matrix: DataFrame, key: str, candidates: Candidates) -> tuple[RDD, int]:
+    """Numbered blocks, dealt evenly to the cores, and the number of rows that each partition has."""
     rows = matrix.select(
         "label",
         "features",
@@ -91,15 +97,22 @@ def _cached_blocks(matrix: DataFrame, key: str, candidates: Candidates) -> RDD:
         return numbered[1], block | {"cells": block["cells"].reshape(len(block["label"]), -1)}
 
     packed = materialize(spread(rows).mapInArrow(pack, ", ".join(f"{name} binary" for name in types)))
-    count, cores = packed.count(), matrix.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count, cores), math.ceil(count / MAX_BLOCKS_PER_TASK))
-    return packed.rdd.zipWithIndex().map(unpack).partitionBy(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    count, row_count = packed.agg(F.count("*"), F.sum(F.length("label"))).first()
+    busy_cores = min(
+        matrix.sparkSession.sparkContext.defaultParallelism, max(MIN_TASKS, row_count // MIN_ROWS_PER_TASK)
+    )
+    tasks = max(min(count, busy_cores), math.ceil(count / MAX_BLOCKS_PER_TASK))
+    blocks = packed.rdd.zipWithIndex().map(unpack).partitionBy(tasks)
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK), math.ceil(row_count / tasks)
 
 
-def _sharing_passes(fits: Sequence[Fit], cells: int) -> Iterator[list[Fit]]:
+def _sharing_passes(fits: Sequence[Fit], candidates: Candidates, rows_per_task: int) -> Iterator[list[Fit]]:
+    """Groups of fits that need about equally many passes, and whose sums together are of bounded size."""
     group, load = [], 0
-    for fit in fits:
-        own = max(fit.settings.look_ahead, 1) * 2 ** (fit.settings.max_depth - 1) * cells
+    for fit in sorted(fits, key=lambda fit: -fit.settings.n_estimators):
+        depth = fit.settings.max_depth
+        filled_cells = min(2 ** (depth - 1) * candidates.count, depth * rows_per_task * len(candidates.first))
+        own = max(fit.settings.look_ahead, 1) * filled_cells
         if group and load + own > CELLS_PER_PASS:
             yield group
             group, load = [], 0
@@ -150,12 +163,19 @@ def _one_pass(rows: RDD, candidates: Candidates, tasks: Sequence[Task]) -> list[
     """Per task and question, the sums over all rows."""
 
     def sum_blocks(partition: Iterable[tuple[int, dict]]) -> Iterator[list[list[Sums]]]:
+        _exempt_modules_from_collection()
         yield reduce(_add, ([answers(candidates, *rows, task) for task in tasks] for _, *rows in _paired(partition)))
 
     merge_levels = math.ceil(math.log(rows.getNumPartitions() + 1, SUMS_PER_MERGE))
     return rows.mapPartitions(sum_blocks).treeReduce(_add, merge_levels)
 
 
+def _exempt_modules_from_collection() -> None:
+    """A Python worker collects all garbage after each task. Going through its modules takes longer than a pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _add(first: list[list[Sums]], second: list[list[Sums]]) -> list[list[Sums]]:
     return [list(map(merged, *both)) for both in zip(first, second)]
 

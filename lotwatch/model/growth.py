@@ -114,6 +114,8 @@ class _Wave:
         if self._parents is not None:
             # Only the lighter child was summed; its sibling is what remains of the parent.
             nodes, histograms = np.append(nodes, nodes ^ 1), np.vstack([histograms, self._parents - histograms])
+        divisible = histograms[:, : self._candidates.ends[0]].imag.sum(axis=1) >= 2 * self._settings.min_child_weight
+        nodes, histograms = nodes[divisible], histograms[divisible]
         level = np.zeros((len(splits), splits.shape[1] + 1), splits.dtype)
         best, right_is_lighter = self._best_splits(histograms, self._allowed[nodes // level.shape[1]])
         level.flat[nodes] = best

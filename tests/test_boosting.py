@@ -94,7 +94,7 @@ def test_overlapping_trees_each_fit_what_the_earlier_ones_leave(matrix):
         log_odds += ensemble.value.take(leaf)
 
 
-def test_a_single_fit_is_spread_over_all_cores_and_takes_a_pass_per_five_trees(spark, matrix, monkeypatch):
+def test_a_single_fit_is_spread_over_several_tasks_and_takes_a_pass_per_five_trees(spark, matrix, monkeypatch):
     one_pass, shares = boosting._one_pass, []
 
     def count_rows_and_pass(rows, *arguments):
@@ -105,7 +105,8 @@ def test_a_single_fit_is_spread_over_all_cores_and_takes_a_pass_per_five_trees(s
     fitted(matrix.coalesce(1), Fit(BoostSettings(n_estimators=20), WEIGHT))
     assert len(shares) == 20 // 5 + 6
     for rows in shares:
-        assert len(rows) == spark.sparkContext.defaultParallelism and sum(rows) == len(X) and np.ptp(rows) <= 1
+        assert len(rows) == min(boosting.MIN_TASKS, spark.sparkContext.defaultParallelism)
+        assert sum(rows) == len(X) and max(rows) <= 2 * min(rows) + 2
 
 
 def test_neither_partitions_nor_other_fits_change_the_trees(matrix):
