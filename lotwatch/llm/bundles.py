@@ -22,7 +22,7 @@ from lotwatch.operators.components import smallest_reachable
 # to the leader, and one for the others.
 LEADER, CLOSE, DISTANT = 0, 1, 2
 BUNDLE_SCHEMA = (
-    "family long, part long, kind long, weight long, "
+    "family long, part long, kind long, leader_id long, weight long, "
     "sets struct<ids: array<long>, leader: array<long>, changes: array<long>, offsets: array<long>>"
 )
 _CELLS_AT_ONCE = 1 << 22
@@ -70,7 +70,8 @@ def overlaps(left: Bundle, right: Bundle) -> np.ndarray:
 def build_bundles(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Bundle texts that come sorted by ``family`` and ``part``, each part with the family's leader first."""
     for batch, groups in whole_groups(batches, ["family", "part"]):
-        for some in portions(row_sums(pc.binary_length(batch["text"]).to_numpy().astype(np.int64), groups), BLOCK_BYTES):
+        sizes = row_sums(pc.binary_length(batch["text"]).to_numpy().astype(np.int64), groups)
+        for some in portions(sizes, BLOCK_BYTES):
             borders = groups[some.start : some.stop + 1]
             block = batch[borders[0] : borders[-1]]
             shingles, offsets = shingle_sets(block["text"], width)
@@ -79,12 +80,12 @@ def build_bundles(batches: Iterator[pa.RecordBatch], width: int, percent: int) -
             for first, stop in zip(borders - borders[0], borders[1:] - borders[0]):
                 for kind, bundle in _bundle_part(ids[first:stop], sets[first:stop], percent):
                     if kind != LEADER or parts[first] == 0:
-                        made.append((families[first], parts[first], kind, sum(map(len, bundle)), bundle))
+                        made.append((families[first], parts[first], kind, ids[first], sum(map(len, bundle)), bundle))
 
             *keys, bundles = zip(*made)
             fields = [to_lists(np.concatenate(field), offsets_of(list(map(len, field)))) for field in zip(*bundles)]
             columns = [*map(np.array, keys), pa.StructArray.from_arrays(fields, Bundle._fields)]
-            yield pa.record_batch(columns, ["family", "part", "kind", "weight", "sets"])
+            yield pa.record_batch(columns, ["family", "part", "kind", "leader_id", "weight", "sets"])
 
 
 def _bundle_part(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, Bundle]]:
@@ -94,7 +95,8 @@ def _bundle_part(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Itera
     kinds[0] = LEADER
     for kind in np.unique(kinds):
         members = np.flatnonzero(kinds == kind)
-        yield kind, Bundle(ids[members], sets[0], np.concatenate([changes[m] for m in members]), offsets_of(counts[members]))
+        own_changes = np.concatenate([changes[member] for member in members])
+        yield kind, Bundle(ids[members], sets[0], own_changes, offsets_of(counts[members]))
 
 
 def compare_bundles(batches: Iterator[pa.RecordBatch], percent: int, every_link: bool) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.llm.bundles import BUNDLE_SCHEMA, LEADER, build_bundles, compare_bundles
+from lotwatch.llm.bundles import BUNDLE_SCHEMA, CLOSE, LEADER, build_bundles, compare_bundles
 from lotwatch.llm.prefix_index import candidate_families
 from lotwatch.llm.shingles import set_profiles
 from lotwatch.llm.tables import stored, texts_of
@@ -27,6 +27,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 GROUP_SIZE = 1024
 _SHINGLES_PER_BUNDLE = 1 << 20
+_SIEVE_WORDS = 1 << 19
 
 
 class JaccardJoin:
@@ -39,7 +40,11 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, group_size: int = GROUP_SIZE
+        self,
+        documents: DataFrame,
+        width: int = SHINGLE_WORDS,
+        percent: int = SIMILARITY_PERCENT,
+        group_size: int = GROUP_SIZE,
     ):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be at least 1, and percent from 1 to 100.")
@@ -49,19 +54,26 @@ class JaccardJoin:
         linkable = self._profiles.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
         self._sets = stored(
             linkable.groupBy("fingerprint", "family", "size", "oddness")
-            .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"), F.count("*").alias("copies"))
+            .agg(
+                F.min("doc_id").alias("doc_id"),
+                F.min_by("text_hash", "doc_id").alias("text_hash"),
+                F.count("*").alias("copies"),
+            )
         )
-        across = stored(candidate_families(linkable, percent, group_size))
-        seats = stored(self._seat_members(across, group_size))
+        self._across = stored(candidate_families(linkable, percent, group_size))
+        seats = stored(self._seat_members(group_size))
         self._bundles = stored(
-            texts.join(seats, ["doc_id", "text_hash"])
+            _sieved(texts, seats, "doc_id")
+            .join(seats, ["doc_id", "text_hash"])
             .distinct()
             .repartition("family", "part")
             .sortWithinPartitions("family", "part", F.desc("leads"), "doc_id")
             .mapInArrow(partial(build_bundles, width=width, percent=percent), BUNDLE_SCHEMA)
         ).withColumn("bundle", F.struct("weight", "family", "part", "kind"))
-        within = self._bundles.where(F.col("kind") == LEADER).select(F.col("family").alias("a"), F.col("family").alias("b"))
-        self._family_pairs = across.union(within)
+        within = self._bundles.where(F.col("kind") == LEADER).select(
+            F.col("family").alias("a"), F.col("family").alias("b")
+        )
+        self._family_pairs = self._across.union(within)
 
     def members(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles``, and ``set_id``, the smallest id with the same non-empty set."""
@@ -69,7 +81,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link ``a < b`` between different sets, named by their ``set_id``, with its ``similarity``."""
-        return self._compare(self._bundle_pairs(self._bundles.withColumn("label", F.lit(None).cast("long"))), True)
+        unlabelled = self._bundles.withColumn("label", F.lit(None).cast("long"))
+        return self._compare(_bundle_pairs(self._family_pairs, unlabelled), True)
 
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links lead to.
@@ -78,8 +91,12 @@ class JaccardJoin:
         not already connected all their members, so a flood of near copies costs linear time.
         """
         leads = F.col("kind") == LEADER
-        with_leaders = self._bundle_pairs(self._bundles.withColumn("label", F.when(~leads, F.lit(0).cast("long"))))
-        known = stored(connected_components(self._compare(with_leaders, False)).drop("size"))
+        with_leaders = _bundle_pairs(
+            self._across, self._bundles.withColumn("label", F.when(~leads, F.lit(0).cast("long")))
+        )
+        to_own_leader = self._bundles.where(F.col("kind") == CLOSE).select("leader_id", F.explode("sets.ids"))
+        edges = self._compare(with_leaders, False).drop("similarity").union(to_own_leader)
+        known = stored(connected_components(edges).drop("size"))
 
         component = F.coalesce("component", "node")
         followers = (
@@ -89,7 +106,7 @@ class JaccardJoin:
             .groupBy("family", "bundle")
             .agg(F.when(F.min(component) == F.max(component), F.min(component)).alias("label"))
         )
-        further = stored(self._compare(self._bundle_pairs(stored(followers)), False).drop("similarity"))
+        further = stored(self._compare(_bundle_pairs(self._family_pairs, stored(followers)), False).drop("similarity"))
         if not further.isEmpty():
             known = connected_components(further.union(known)).drop("size")
 
@@ -97,52 +114,74 @@ class JaccardJoin:
         return self._per_row(labelled.select("fingerprint", component.alias("component_id")), "component_id")
 
     def _per_row(self, by_fingerprint: DataFrame, name: str) -> DataFrame:
-        rows = skew_join(self._profiles.select("doc_id", "size", "fingerprint"), by_fingerprint, ["fingerprint"], "left")
+        rows = skew_join(
+            self._profiles.select("doc_id", "size", "fingerprint"), by_fingerprint, ["fingerprint"], "left"
+        )
         own = F.when(F.col("doc_id").isNotNull(), F.coalesce(name, "doc_id"))
         return rows.select("doc_id", F.col("size").alias("n_shingles"), own.alias(name))
 
-    def _seat_members(self, across: DataFrame, group_size: int) -> DataFrame:
+    def _seat_members(self, group_size: int) -> DataFrame:
         """Deal the sets that need comparing into the parts of their family. Its most typical set leads them all."""
         typical = F.struct("oddness", (-F.col("copies")).alias("rarity"), "doc_id", "text_hash", "size")
         families = self._sets.groupBy("family").agg(
             F.count("*").alias("n"), F.sum("size").alias("shingles"), F.min(typical).alias("leader")
         )
-        paired = across.select(F.explode(F.array("a", "b")).alias("family"), F.lit(True).alias("paired")).distinct()
-        load = F.greatest(F.col("n") / group_size, (F.col("shingles") + F.col("n") * F.col("leader.size")) / _SHINGLES_PER_BUNDLE)
+        paired = self._across.select(
+            F.explode(F.array("a", "b")).alias("family"), F.lit(True).alias("paired")
+        ).distinct()
+        load = F.greatest(
+            F.col("n") / group_size, (F.col("shingles") + F.col("n") * F.col("leader.size")) / _SHINGLES_PER_BUNDLE
+        )
         wanted = families.join(paired, "family", "left").where("paired OR n > 1").withColumn("parts", F.ceil(load))
 
         leads = (F.col("doc_id") == F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.text_hash"))
-        parts = F.when(leads, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), "parts")))
+        parts = F.when(leads, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
+            F.array(F.pmod(F.xxhash64("doc_id"), "parts"))
+        )
         return skew_join(self._sets, wanted, ["family"]).select(
             "doc_id", "text_hash", "family", leads.alias("leads"), F.explode(parts).alias("part")
         )
 
-    def _bundle_pairs(self, bundles: DataFrame) -> DataFrame:
-        """The pairs ``light <= heavy`` of bundles of candidate families, except those of one non-null ``label``.
-
-        Labels are paired before bundles are, so the pairs that are left out are never listed.
-        """
-        labels = bundles.select("family", "label").distinct()
-        pairs = self._family_pairs.join(labels.toDF("a", "a_label"), "a").join(labels.toDF("b", "b_label"), "b")
-        pairs = pairs.where(~(F.col("a_label") == F.col("b_label")).eqNullSafe(True))
-        for side in "ab":
-            own = bundles.select(F.struct("family", "label").alias("class"), F.col("bundle").alias(f"{side}_bundle"))
-            pairs = pairs.withColumn("class", F.struct(F.col(side).alias("family"), F.col(f"{side}_label").alias("label")))
-            pairs = pairs.join(own, "class")
-        once = pairs.where((F.col("a") < F.col("b")) | (F.col("a_bundle") <= F.col("b_bundle")))
-        return once.select(F.least("a_bundle", "b_bundle").alias("light"), F.greatest("a_bundle", "b_bundle").alias("heavy"))
-
     def _compare(self, pairs: DataFrame, every_link: bool) -> DataFrame:
         """The lighter bundle of each pair travels to the heavier one, which is shuffled only once."""
-        contents = self._bundles.select("bundle", "sets")
+        pairs = stored(pairs)
+        wanted = pairs.select(F.explode(F.array("light", "heavy")).alias("bundle"))
+        contents = _sieved(self._bundles.select("bundle", "sets"), wanted, "bundle")
         met = pairs.join(contents.toDF("light", "left"), "light").join(contents.toDF("heavy", "right"), "heavy")
         compare = partial(compare_bundles, percent=self._percent, every_link=every_link)
         return met.select("left", "right").mapInArrow(compare, "a long, b long, similarity double")
 
 
-def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+) -> DataFrame:
     """Keep the document with the smallest id of each component, once, with all its columns."""
     components = JaccardJoin(documents, width, percent).components()
     surplus = stored(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     kept = documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "anti")
     return kept.dropDuplicates(["doc_id", "text"])
+
+
+def _bundle_pairs(family_pairs: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The pairs ``light <= heavy`` of bundles of candidate families, except those of one non-null ``label``.
+
+    Labels are paired before bundles are, so the pairs that are left out are never listed.
+    """
+    labels = bundles.select("family", "label").distinct()
+    pairs = family_pairs.join(labels.toDF("a", "a_label"), "a").join(labels.toDF("b", "b_label"), "b")
+    pairs = pairs.where(~(F.col("a_label") == F.col("b_label")).eqNullSafe(True))
+    for side in "ab":
+        own = bundles.select(F.struct("family", "label").alias("class"), F.col("bundle").alias(f"{side}_bundle"))
+        pairs = pairs.withColumn("class", F.struct(F.col(side).alias("family"), F.col(f"{side}_label").alias("label")))
+        pairs = pairs.join(own, "class")
+    once = pairs.where((F.col("a") < F.col("b")) | (F.col("a_bundle") <= F.col("b_bundle")))
+    return once.select(
+        F.least("a_bundle", "b_bundle").alias("light"), F.greatest("a_bundle", "b_bundle").alias("heavy")
+    )
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is ``wanted`` and a few others, by a bitmap of fixed size, to spare a join's shuffle."""
+    word, bit = F.pmod(F.xxhash64(key), F.lit(_SIEVE_WORDS)), F.expr(f"shiftleft(1L, hash({key}))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lotwatch.llm.arrays import mix, offsets_of, row_numbers, row_sums, run_starts, spans, to_lists
 from lotwatch.llm.text import spaced_words, text_blocks, window_hashes
 
-# Sets with a prefix of rare shingles make it this much longer, and must then meet this often.
-EXTRA_HITS = 4
+# A prefix of rare shingles is made longer by this many and by this share of its set. Two sets must then
+# meet as often, which neither chance nor a quoted passage achieves.
+EXTRA_HITS, EXTRA_PERCENT = 4, 2
 
 _SKETCH_BITS = 22
 _SKETCH_STRIPES = 64
@@ -65,7 +66,7 @@ def set_profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
             n_rare = np.searchsorted(classes, np.arange(len(sizes)) << 8, "right") - starts
 
             least_overlap = -(-percent * sizes // 100)
-            need = np.minimum(EXTRA_HITS, least_overlap)
+            need = np.minimum(EXTRA_HITS + EXTRA_PERCENT * sizes // 100, least_overlap)
             need = np.where(n_rare >= sizes - least_overlap + need, need, 1)
             lengths = sizes - least_overlap + need
             # Sets of equal size must meet by this place. The family is the first shingle of its class.
@@ -111,13 +112,13 @@ def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
                 counts = pa.decompress(packed.as_buffer(), (4 << _SKETCH_BITS) // _SKETCH_STRIPES, "zstd")
                 sums[stripe] = np.frombuffer(counts, np.uint32).astype(np.int64) + sums.get(stripe, 0)
         for stripe, counts in sums.items():
-            yield pa.record_batch({"stripe": [stripe], "counts": [counts.tobytes()]})
+            yield pa.record_batch({"stripe": [stripe], "counts": [counts.astype(np.float32).tobytes()]})
 
     schema = "stripe long, counts binary"
     stripes = texts.select("text").mapInArrow(count, schema).repartition(F.col("stripe")).mapInArrow(add_up, schema)
     counts = np.zeros((_SKETCH_STRIPES, (1 << _SKETCH_BITS) // _SKETCH_STRIPES), np.float32)
     for stripe, summed in stripes.collect():
-        counts[stripe] = np.frombuffer(summed, np.int64)
+        counts[stripe] = np.frombuffer(summed, np.float32)
     background = np.median(counts)
-    excess = (counts.ravel() - background) / (16 + 6 * np.sqrt(background))
-    return np.ceil(np.log2(excess.clip(1))).astype(np.uint8)
+    steps = background + (16 + 6 * np.sqrt(background)) * 2.0 ** np.arange(64)
+    return np.concatenate([np.searchsorted(steps, stripe).astype(np.uint8) for stripe in counts])

@@ -46,6 +46,7 @@ def test_links_and_components_equal_brute_force(spark, width, percent, group_siz
     join = JaccardJoin(documents(spark, texts), width, percent, group_size)
     assert sorted(map(tuple, join.components().collect())) == components
     assert sorted(map(tuple, join.links().collect())) == sorted((*pair, value) for pair, value in links.items())
+    assert sorted(map(tuple, join.members().collect())) == all_pairs(dict(enumerate(texts)), width, 100)[1]
 
 
 def test_the_query_equals_brute_force(spark, city):
