@@ -43,6 +43,12 @@ def partial_sums(tables: Iterable[pa.Table], max_rows: int = _MAX_HELD_ROWS) ->
         yield from summed(held).to_batches(_ROWS_PER_BATCH)
 
 
+def total_sums(partial: DataFrame) -> DataFrame:
+    """Finish and store ``partial_sums``. They are shuffled as they are, since each task has summed its own."""
+    key, *amounts = partial.columns
+    return stored(partial.repartition(key).groupBy(key).agg(*map(_summed, amounts)))
+
+
 def most_frequent(table: DataFrame, count: str, max_rows: int) -> pa.Table:
     """The rows with the highest counts above 1: whole classes of similar counts, but never over ``max_rows``."""
     repeated = table.where(F.col(count) > 1)

@@ -14,13 +14,30 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from lotwatch.llm.pieces import Piece, PieceModel
-from lotwatch.llm.tables import task_count
+from lotwatch.llm.pieces import NEVER, Piece, PieceModel
+from lotwatch.llm.tables import stored, task_count
 
 # The fold takes time in the square of a word's length. Longer words are folded step by step instead.
 MAX_FOLDED_LENGTH = 128
 _CHARACTERS_PER_TASK = 200_000
+_PROBE_LENGTH = 3
+
+_PATH = "struct<score: double, ids: array<int>, tail: array<int>>"
+# See ``Piece``. The piece is the merge of its ``left`` and ``right`` characters.
+_EDGE = pa.struct(
+    {
+        "size": pa.int32(),
+        "ids": pa.list_(pa.int32()),
+        "score": pa.float64(),
+        "rank": pa.int32(),
+        "left": pa.int32(),
+        "right": pa.int32(),
+        "head": pa.list_(pa.struct({"size": pa.int32(), "until": pa.int32()})),
+        "tail": pa.list_(pa.int32()),
+    }
+)
 
 
 def segment_words(words: DataFrame, model: PieceModel, max_folded_length: int = MAX_FOLDED_LENGTH) -> DataFrame:
@@ -30,22 +47,11 @@ def segment_words(words: DataFrame, model: PieceModel, max_folded_length: int =
     # Grouping the edges by word needs no shuffle after this one.
     spread = words.repartition(task_count(spark, characters, _CHARACTERS_PER_TASK), "word")
 
-    reach = F.least(F.col("start") + max(map(len, model.pieces)), length)
-    edges = (
-        spread.where(length <= max_folded_length)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("stop", F.explode(F.sequence(F.col("start") + 1, reach)))
-        .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("stop") - F.col("start")))
-        .join(F.broadcast(spark.createDataFrame(model.table())), "piece", "left")
-        .where(F.col("id").isNotNull() | (F.col("stop") == F.col("start") + 1))
-    )
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(_byte_ids(F.col("piece"), model))
-    edge = F.struct("stop", "start", F.zeroifnull("score").alias("score"), ids.alias("ids"), "head", "tail")
-    merge = F.struct((F.col("start") + F.col("cut")).alias("border"), "start", "stop", "rank")
     segmented = (
-        edges.groupBy(*words.columns)
-        .agg(F.collect_list(edge).alias("edges"), F.collect_list(F.when(F.col("cut") > 0, merge)).alias("merges"))
-        .select(*words.columns, _viterbi(F.sort_array("edges"), F.col("merges")).alias("ids"))
+        _edges_by_position(spread.where(length <= max_folded_length), model)
+        .groupBy(*words.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("stop", "edges")))["edges"].alias("lattice"))
+        .select(*words.columns, _viterbi(F.col("lattice")).alias("ids"))
     )
     if longest_word <= max_folded_length:
         return segmented
@@ -58,33 +64,100 @@ def segment_words(words: DataFrame, model: PieceModel, max_folded_length: int =
     return segmented.union(spread.where(length > max_folded_length).mapInArrow(step_by_step, segmented.schema))
 
 
-def _byte_ids(character: Column, model: PieceModel) -> Column:
-    table = F.expr(f"array({', '.join(map(str, model.byte_ids))})")
-    digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(digits, lambda byte: table[F.conv(byte, 16, 10).cast("int")])
+def _edges_by_position(words: DataFrame, model: PieceModel) -> DataFrame:
+    """One row per word and position ``stop``, with the ``edges`` that end there, the longest first.
+
+    They are all endings of the longest substring there that ends any piece, so only that one row of
+    the join goes on. A first probe with a few characters narrows down the lengths worth trying.
+    """
+    endings, edges = (F.broadcast(stored(words.sparkSession.createDataFrame(table))) for table in _piece_tables(model))
+    stop, size = F.col("stop"), F.col("size")
+    substring = F.substring("word", stop - size + 1, size)
+    goes_on = (stop > size) & F.contains("preceded_by", F.substring("word", stop - size, 1))
+    sizes = (
+        F.when(F.col("reach").isNull(), F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1))))
+        .when(goes_on, F.sequence(size + 1, F.least("reach", stop)))
+        .otherwise(F.array(size))
+    )
+    return (
+        words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("size", F.least(stop, F.lit(_PROBE_LENGTH)))
+        .withColumn("ending", substring)
+        .join(endings, "ending", "left")
+        .select(*words.columns, "stop", F.explode(sizes).alias("size"))
+        .withColumn("ending", substring)
+        .join(endings, "ending", "left")
+        .where(F.when(F.col("reach").isNull(), size == 1).otherwise(~goes_on))
+        .join(edges, "id", "left")
+        .withColumn("edges", F.coalesce("edges", F.array(_byte_edge(F.col("ending"), model))))
+    )
 
 
-def _viterbi(edges: Column, merges: Column) -> Column:
-    """Fold edges, sorted by their ends, into the best path to each position; give the ids of the last."""
+def _piece_tables(model: PieceModel) -> tuple[pa.Table, pa.Table]:
+    """Per ending of a piece, what may precede it and the longest piece that ends it; per piece, its edges."""
+    preceded_by, reach, edges = defaultdict(set), defaultdict(int), {}
+    for text, piece in model.pieces.items():
+        for start in range(len(text)):
+            preceded_by[text[start:]].update(text[:start][-1:])
+            reach[text[start:]] = max(reach[text[start:]], len(text))
+        head = [(size, until) for size, until in enumerate(piece.head, 1) if until >= 0]
+        edges[text] = (
+            len(text), [piece.id], piece.score, piece.rank, piece.cut, len(text) - piece.cut, head, piece.tail
+        )
 
-    def path(score: Column, ids: Column, tail: Column) -> Column:
-        return F.struct(score.alias("score"), ids.alias("ids"), tail.alias("tail"))
+    def pieces_ending(text: str) -> Iterator[str]:
+        return (text[start:] for start in range(len(text)) if text[start:] in edges)
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = best[edge.start]
+    endings = {
+        "ending": list(reach),
+        "preceded_by": ["".join(characters) for characters in preceded_by.values()],
+        "reach": pa.array(reach.values(), pa.int32()),
+        "id": [model.pieces[next(pieces_ending(ending))].id for ending in reach],
+    }
+    numbers = {text: number for number, text in enumerate(edges)}
+    listed = pa.array([[numbers[ending] for ending in pieces_ending(text)] for text in edges])
+    bundles = pa.ListArray.from_arrays(listed.offsets, pa.array(edges.values(), _EDGE).take(listed.values))
+    return pa.table(endings), pa.table({"id": [piece.id for piece in model.pieces.values()], "edges": bundles})
 
-        def comes_first(merge: Column) -> Column:
-            left, right = F.get(before.tail, edge.start - merge.start - 1), F.get(edge.head, merge.stop - edge.start - 1)
-            return (merge.border == edge.start) & (merge.rank < left) & (merge.rank <= right)
 
-        extended = path(before.score + edge.score, F.concat(before.ids, edge.ids), edge.tail)
-        beaten = F.get(best, edge.stop).score >= before.score + edge.score
-        return F.when(beaten | F.exists(merges, comes_first), best).otherwise(
-            F.concat(F.slice(best, 1, edge.stop), F.array(extended))
-        )
+def _byte_edge(character: Column, model: PieceModel) -> Column:
+    """The edge of a character that is no piece."""
+    table = F.expr(f"array({', '.join(map(str, model.byte_ids))})")
+    digits = F.rpad(F.hex(character), 8, "0")
+    values = (F.conv(F.substring(digits, 2 * place + 1, 2), 16, 10).cast("int") for place in range(4))
+    ids = F.slice(F.array(*(table[value] for value in values)), 1, F.octet_length(character))
+    return F.struct(F.lit(1), ids, *map(F.lit, (0, NEVER, 0, 0)), F.array(), F.array()).cast(from_arrow_type(_EDGE))
+
+
+def _viterbi(lattice: Column) -> Column:
+    """Fold each position's edges into the best path to it, and give the ids of the path to the last."""
+
+    def path(score: Column, ids: Column, tail: Column) -> Column:
+        return F.struct(score.alias("score"), ids.alias("ids"), tail.alias("tail"))
 
-    nothing = F.array().cast("array<int>")
-    return F.aggregate(edges, F.array(path(F.lit(0.0), nothing, nothing)), relax, lambda best: F.element_at(best, -1).ids)
+    def advance(best: Column, edges: Column) -> Column:
+        def relax(chosen: Column, edge: Column) -> Column:
+            start = F.size(best) - edge["size"]
+            before = best[start]
+
+            def taken_away(head: Column) -> Column:
+                """Whether a merge across the border comes while both of its halves still stand alone."""
+                return F.exists(
+                    F.element_at(lattice, start + head["size"]),
+                    lambda merge: (merge.right == head["size"])
+                    & (merge.rank <= head.until)
+                    & (merge.rank < F.get(before.tail, merge.left - 1)),
+                )
+
+            refused = (chosen.score >= before.score + edge.score) | ((start > 0) & F.exists(edge.head, taken_away))
+            return F.when(refused, chosen).otherwise(
+                path(before.score + edge.score, F.concat(before.ids, edge.ids), edge.tail)
+            )
+
+        return F.concat(best, F.array(F.aggregate(edges, F.lit(None).cast(_PATH), relax)))
+
+    empty_path = F.array(path(F.lit(0.0), F.array(), F.array())).cast(f"array<{_PATH}>")
+    return F.aggregate(lattice, empty_path, advance, lambda best: F.element_at(best, -1).ids)
 
 
 def _long_path(word: str, model: PieceModel) -> list[int]:

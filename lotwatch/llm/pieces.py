@@ -86,17 +86,17 @@ class PieceModel:
         columns = map(pa.array, zip(*self.pieces.values()), types)
         return pa.table([pa.array(list(self.pieces)), *columns], ["piece", *Piece._fields])
 
-    def character_groups(self) -> np.ndarray:
-        """A group number per code point. But for its leading spaces, no piece spans two groups."""
-        groups = {}
-        for text in self.pieces:
-            members = {ord(character) for character in text.lstrip(" ")}
-            if len(members) > 1 and not members <= groups.get(min(members), set()):
-                united = members.union(*(groups.get(member, ()) for member in members))
-                groups.update(dict.fromkeys(united, united))
-        numbers = np.arange(0x110000, dtype=np.int32)
-        numbers[list(groups)] = [min(group) for group in groups.values()]
-        return numbers
+    def adjacency(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number per code point, and per pair of numbers whether any piece has those characters side by side.
+
+        An ASCII character's number is its code.
+        """
+        pairs = np.array([(ord(a), ord(b)) for text in self.pieces for a, b in zip(text, text[1:])], int).reshape(-1, 2)
+        points = np.union1d(pairs, np.arange(128))
+        numbers, adjacent = np.full(0x110000, len(points), np.int32), np.zeros((len(points) + 1,) * 2, bool)
+        numbers[points] = np.arange(len(points))
+        adjacent[tuple(numbers[pairs.T])] = True
+        return numbers, adjacent
 
 
 def read_tokenizer_file(spark: SparkSession, path: str | None, default_name: str) -> bytes:

@@ -62,14 +62,9 @@ def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFram
 
 def tokenized_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    model = PieceModel.load(spark, model_path)
-    decoded = tokenization.decode("token_ids", model)
-    return tokenization.encode(read_table(spark, folder, "documents"), model).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenization.checksum(decoded) == F.col("checksum")).alias("round_trip"),
-    )
+    documents, model = read_table(spark, folder, "documents"), PieceModel.load(spark, model_path)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return tokenization.encode(documents, model, verify=True).select("doc_id", "token_ids", n_tokens, "round_trip")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from lotwatch.session import configure, scratch_folder
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_texts(spark: SparkSession) -> SparkSession:
+    """Unless the caller has chosen a size, have Python workers fed in batches that suit their small blocks."""
+    if spark.conf.get(_ARROW_BATCH, None) is None:
+        spark.conf.set(_ARROW_BATCH, "8m")
+    return configure(spark)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return for_texts(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def valid_text(column: str = "text") -> Column:
@@ -36,7 +44,7 @@ def stored(df: DataFrame) -> DataFrame:
     Nothing needs the shuffles behind a finished table, so Spark is told to drop them at once. A job
     then needs disk for its largest step, not for the sum of its steps.
     """
-    spark = df.sparkSession
+    spark = for_texts(df.sparkSession)
     path, setting = scratch_folder(spark, "table"), spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:

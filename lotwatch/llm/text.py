@@ -25,6 +25,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) ->
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep the memory of the largest batch each has seen.
+        pa.default_memory_pool().release_unused()
 
 
 def pack_texts(df: DataFrame) -> DataFrame:
@@ -50,6 +52,7 @@ def unpacked_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             packed = zip(block["packed"].to_pylist(), block["text_bytes"].to_pylist())
             texts = pa.array([codec.decompress(text, size, asbytes=True) for text, size in packed], pa.binary())
             yield block.append_column("text", texts.view(pa.string()))
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ a join. So no hot word is ever a join key, and no row per occurrence of a word i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.llm.arrays import from_lists, offsets_of, portions, row_numbers, run_starts, to_lists
-from lotwatch.llm.counting import StringIndex, most_frequent, partial_sums
+from lotwatch.llm.counting import StringIndex, most_frequent, partial_sums, total_sums
 from lotwatch.llm.lattice import segment_words
 from lotwatch.llm.pieces import SPACE_MARK, PieceModel
 from lotwatch.llm.tables import stored, texts_of
@@ -27,22 +27,25 @@ BROADCAST_WORDS = 1 << 18
 _MAX_BROADCAST_WORD_BYTES = 48
 
 
-def encode(documents: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """Per input row: ``doc_id``, ``token_ids`` without begin or end marks, and ``checksum`` (see ``checksum``).
+def encode(
+    documents: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_WORDS, verify: bool = False
+) -> DataFrame:
+    """Per input row: ``doc_id`` and ``token_ids``, without begin or end marks.
 
+    With ``verify``, the ids are also decoded, and ``round_trip`` tells whether that gave the text.
     A null or empty text has no ids. Characters outside the vocabulary become byte pieces. As in
     SentencePiece itself, U+2581 is read as a space; every other text decodes to itself exactly.
     At most ``broadcast_words`` short words are broadcast, which changes no result.
     """
     context = documents.sparkSession.sparkContext
-    groups, prefix = context.broadcast(model.character_groups()), model.prefix
-    texts = texts_of(documents)
+    adjacency, prefix = context.broadcast(model.adjacency()), model.prefix
+    texts, to_texts = texts_of(documents), _decoder(model)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (_split(block["text"], groups.value, prefix) for block in text_blocks(batches))
+        blocks = (_split(block["text"], *adjacency.value, prefix) for block in text_blocks(batches))
         return partial_sums(pa.table({"word": words.distinct, "n": np.bincount(words.codes)}) for words in blocks)
 
-    counts = stored(texts.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = total_sums(texts.mapInArrow(count_words, "word string, n long"))
     lexicon = stored(segment_words(counts, model))
     frequent = most_frequent(lexicon.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES), "n", broadcast_words)
     common = context.broadcast((frequent["word"].combine_chunks(), frequent["ids"].combine_chunks()))
@@ -50,39 +53,38 @@ def encode(documents: DataFrame, model: PieceModel, broadcast_words: int = BROAD
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = StringIndex(common.value[0])
         for block in text_blocks(batches):
-            words = _split(block["text"], groups.value, prefix)
+            words = _split(block["text"], *adjacency.value, prefix)
             rare = (index.find(words.distinct) < 0)[words.codes]
             pairs = np.sort(row_numbers(words.offsets)[rare] << 32 | words.codes[rare])
             pairs = pairs[run_starts(pairs)]
-            yield pa.record_batch({"key": block["key"].take(pairs >> 32), "word": words.distinct.take(pairs & 0xFFFFFFFF)})
+            yield pa.record_batch(
+                {"key": block["key"].take(pairs >> 32), "word": words.distinct.take(pairs & 0xFFFFFFFF)}
+            )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = StringIndex(common.value[0])
         for block in unpacked_blocks(batches):
-            words, joined = _split(block["text"], groups.value, prefix), block["rare"].flatten()
+            words, joined = _split(block["text"], *adjacency.value, prefix), block["rare"].flatten()
             places = index.find(words.distinct)
             ids = pc.coalesce(
                 common.value[1].take(pa.array(places, mask=places < 0)).cast(pa.list_(pa.int32())),
                 joined.field("ids").take(pc.index_in(words.distinct, joined.field("word"))).cast(pa.list_(pa.int32())),
             )
             values, offsets = from_lists(ids.take(words.codes))
-            token_ids = to_lists(values, offsets[words.offsets])
-            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": token_ids, "checksum": block["key"]})
+            encoded = block.select(["doc_id"]).append_column("token_ids", to_lists(values, offsets[words.offsets]))
+            if verify:
+                encoded = encoded.append_column("round_trip", pc.equal(to_texts(encoded["token_ids"]), block["text"]))
+            yield encoded
 
     # Rows that share a key merely receive each other's words as well.
-    keyed = texts.withColumn("key", checksum(F.col("text")))
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     answers = (
         skew_join(keyed.mapInArrow(rare_words, "key long, word string"), lexicon, ["word"])
         .groupBy("key")
         .agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
     )
     answered = pack_texts(keyed).join(stored(answers), "key", "left")
-    return answered.mapInArrow(assemble, "doc_id long, token_ids array<int>, checksum long")
-
-
-def checksum(text: Column) -> Column:
-    """A hash of ``doc_id`` and a text, by which a decoded text can be checked without the original."""
-    return F.xxhash64("doc_id", text)
+    return answered.mapInArrow(assemble, "doc_id long, token_ids array<int>" + verify * ", round_trip boolean")
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -90,9 +92,21 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
 
     Control ids give nothing. Null or unknown ids, and bytes that are no UTF-8, give U+FFFD.
     """
-    surfaces, prefix = pa.array([*model.surfaces, "�".encode()], pa.binary()), model.prefix
+    to_texts = _decoder(model)
+
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        blocks = portions(pc.list_value_length(lists).fill_null(0).to_numpy(), BLOCK_BYTES)
+        return pa.concat_arrays([pa.array([], pa.string()), *(to_texts(lists[rows]) for rows in blocks)])
+
+    return F.arrow_udf(decode_lists, "string")(token_ids)
+
 
-    def join_pieces(lists: pa.Array) -> pa.Array:
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    surfaces, prefix = pa.array(
+        [*model.surfaces, "\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary()
+    ), model.prefix
+
+    def to_texts(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         data, offsets = utf8(surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, len(surfaces) - 1)))
         texts = from_utf8(data, offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
@@ -102,21 +116,20 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
             texts = pa.array([text.decode(errors="replace") for text in texts.view(pa.binary()).to_pylist()])
         return pc.if_else(pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), ""), texts)
 
-    def decode_lists(lists: pa.Array) -> pa.Array:
-        blocks = portions(pc.list_value_length(lists).fill_null(0).to_numpy(), BLOCK_BYTES)
-        return pa.concat_arrays([pa.array([], pa.string()), *(join_pieces(lists[rows]) for rows in blocks)])
-
-    return F.arrow_udf(decode_lists, "string")(token_ids)
+    return to_texts
 
 
-def _split(texts: pa.Array, groups: np.ndarray, prefix: str) -> Words:
-    """Cut between characters of different groups, but never after a word's leading spaces."""
+def _split(texts: pa.Array, numbers: np.ndarray, adjacent: np.ndarray, prefix: str) -> Words:
+    """Cut between any two characters that no piece has side by side, as before a word's leading space."""
     texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
     data, offsets = utf8(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, prefix)))
-    points = np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), np.int32)
-    group = groups.take(points)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-1][(data & 0xC0) != 0x80] = run_starts(group) & (np.roll(points, 1) != ord(" "))
+    characters, wide = data.astype(np.int32), np.flatnonzero(data >= 0x80)
+    leading = data[wide] >= 0xC0
+    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.int32)
+    characters[wide] = numbers[points][np.cumsum(leading) - 1]
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = ~adjacent.take(characters[:-1] * len(adjacent) + characters[1:])
+    cuts[wide[~leading]] = False
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return Words.of(from_utf8(data, bounds), bounds[:-1], offsets)

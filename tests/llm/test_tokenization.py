@@ -81,7 +81,8 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(spark):
 
 def test_repeated_and_null_ids_keep_their_own_rows(spark, model, library):
     ids, texts = [1, 1, 1, None], ["one", "one", "other", "a▁b"]
-    rows = encode(documents(spark, texts, ids), model).collect()
+    rows = encode(documents(spark, texts, ids), model, verify=True).collect()
+    assert all(row.round_trip == (row.doc_id == 1) for row in rows)
     assert sorted((r.token_ids, r.doc_id) for r in rows) == sorted(zip(library.encode(texts), ids))
     assert encode(documents(spark, []), model).count() == 0
 
