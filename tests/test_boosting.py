@@ -86,12 +86,14 @@ def test_overlapping_trees_each_fit_what_the_earlier_ones_leave(matrix):
     (ensemble,) = fitted(matrix, Fit(replace(FULL_SAMPLES, n_estimators=23, learning_rate=0.05, look_ahead=5), WEIGHT))
     leaves, log_odds = np.vstack([leaf for _, leaf in ensemble.leaves(X)]), np.zeros(len(X))
     assert leaves.shape[1] == 23
-    for leaf in leaves.T:
-        p = 1 / (1 + np.exp(-log_odds))
-        newton = -np.bincount(leaf, W * (p - Y)) / (np.bincount(leaf, W * p * (1 - p)) + L2_PENALTY)
-        # The trees of a wave share one Hessian. Ignoring each other's steps would be off by a fifth.
-        np.testing.assert_allclose(ensemble.value.take(leaf), 0.05 * newton[leaf], rtol=0.04, atol=2e-4)
-        log_odds += ensemble.value.take(leaf)
+    for tree, leaf in enumerate(leaves.T):
+        # Within a wave, the gradient follows the log-odds along the Hessian of the wave's start.
+        if tree % 5 == 0:
+            at_start, p = log_odds, 1 / (1 + np.exp(-log_odds))
+        gradient, hessian = W * (p - Y + p * (1 - p) * (log_odds - at_start)), W * p * (1 - p)
+        newton = -np.bincount(leaf, gradient) / (np.bincount(leaf, hessian) + L2_PENALTY)
+        np.testing.assert_allclose(ensemble.value.take(leaf), 0.05 * newton[leaf], atol=1e-6)
+        log_odds = log_odds + ensemble.value.take(leaf)
 
 
 def test_a_single_fit_is_spread_over_several_tasks_and_takes_a_pass_per_five_trees(spark, matrix, monkeypatch):
