@@ -95,10 +95,10 @@ def _edges_by_position(words: DataFrame, model: PieceModel) -> DataFrame:
 
 def _piece_tables(model: PieceModel) -> tuple[pa.Table, pa.Table]:
     """Per ending of a piece, what may precede it and the longest piece that ends it; per piece, its edges."""
-    preceded_by, reach, edges = defaultdict(set), defaultdict(int), {}
+    preceded_by, reach, edges = defaultdict(str), defaultdict(int), {}
     for text, piece in model.pieces.items():
         for start in range(len(text)):
-            preceded_by[text[start:]].update(text[:start][-1:])
+            preceded_by[text[start:]] += text[:start][-1:]
             reach[text[start:]] = max(reach[text[start:]], len(text))
         head = [(size, until) for size, until in enumerate(piece.head, 1) if until >= 0]
         edges[text] = (
@@ -110,7 +110,7 @@ def _piece_tables(model: PieceModel) -> tuple[pa.Table, pa.Table]:
 
     endings = {
         "ending": list(reach),
-        "preceded_by": ["".join(characters) for characters in preceded_by.values()],
+        "preceded_by": ["".join(sorted(set(characters))) for characters in preceded_by.values()],
         "reach": pa.array(reach.values(), pa.int32()),
         "id": [model.pieces[next(pieces_ending(ending))].id for ending in reach],
     }

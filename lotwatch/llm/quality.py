@@ -15,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lotwatch.llm.arrays import from_lists, offsets_of, row_numbers, row_sums, run_starts, spans, to_lists
+from lotwatch.llm.arrays import offsets_of, row_numbers, row_sums, run_starts, spans, to_lists
 from lotwatch.llm.tables import texts_of
 from lotwatch.llm.text import spaced_words, text_blocks, utf8, window_hashes
-from lotwatch.llm.training import Weights, minibatches, sigmoid, training_sample, with_scores
+from lotwatch.llm.training import Weights, collect_examples, minibatches, sigmoid, training_sample, with_scores
 
 PASSAGE_BYTES = 400
 
@@ -59,9 +59,9 @@ class QualityModel:
         """
         settings = settings or QualitySettings()
         sample = training_sample(documents, labels, settings.max_documents, settings.max_bytes)
-        rows = sample.mapInArrow(_bags, "doc_id long, label int, bag array<float>").toArrow().sort_by("doc_id")
-        features, offsets = from_lists(rows["bag"].combine_chunks())
-        return cls(_train(features.reshape(-1, FEATURES), offsets // FEATURES, rows["label"].to_numpy(), settings))
+        examples = sample.mapInArrow(_bags, "doc_id long, label int, features array<float>")
+        features, offsets, marks = collect_examples(examples)
+        return cls(_train(features.reshape(-1, FEATURES), offsets // FEATURES, marks, settings))
 
     def score(self, documents: DataFrame, column: str = "score") -> DataFrame:
         """Every row with ``column`` set to the chance that its whole ``text`` is good.
@@ -119,7 +119,7 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         features, bags, _ = describe_passages(block["text"])
-        yield block.select(["doc_id", "label"]).append_column("bag", to_lists(features.ravel(), bags * FEATURES))
+        yield block.select(["doc_id", "label"]).append_column("features", to_lists(features.ravel(), bags * FEATURES))
 
 
 def _probabilities(weights: Weights, texts: pa.Array) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +39,19 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash).alias("row_key")
 
 
+def release_memory() -> None:
+    """Return what earlier steps have freed to the system. This process shares its allowance with Spark's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` into a compressed table in the shared folder, and read it back.
 
     Nothing needs the shuffles behind a finished table, so Spark is told to drop them at once. A job
     then needs disk for its largest step, not for the sum of its steps.
     """
+    release_memory()
     spark = for_texts(df.sparkSession)
     path, setting = scratch_folder(spark, "table"), spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")

@@ -15,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lotwatch.llm.arrays import find, from_lists, mix, offsets_of, row_numbers, row_sums, run_starts, spans, to_lists
+from lotwatch.llm.arrays import find, mix, offsets_of, row_numbers, row_sums, run_starts, spans, to_lists
 from lotwatch.llm.text import plain_words, string_hashes, text_blocks
-from lotwatch.llm.training import Weights, minibatches, sigmoid, training_sample, with_scores
+from lotwatch.llm.training import Weights, collect_examples, minibatches, sigmoid, training_sample, with_scores
 
 HASH_BITS = 30
 STEM_LETTERS = 5
@@ -53,8 +53,8 @@ class ToxicityModel:
         """
         settings = settings or ToxicitySettings()
         sample = training_sample(documents, labels, settings.max_documents, settings.max_bytes)
-        rows = sample.mapInArrow(_term_lists, "doc_id long, label int, terms array<int>").toArrow().sort_by("doc_id")
-        return cls(_train(*from_lists(rows["terms"].combine_chunks()), rows["label"].to_numpy(), settings))
+        examples = sample.mapInArrow(_term_lists, "doc_id long, label int, features array<int>")
+        return cls(_train(*collect_examples(examples), settings))
 
     def score(self, documents: DataFrame, column: str = "score") -> DataFrame:
         """Every row with ``column`` set to the chance that its whole ``text`` is toxic.
@@ -81,7 +81,7 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         terms, places, offsets = hashed_terms(block["text"])
-        yield block.select(["doc_id", "label"]).append_column("terms", to_lists(terms[places], offsets))
+        yield block.select(["doc_id", "label"]).append_column("features", to_lists(terms[places], offsets))
 
 
 def _probabilities(weights: Weights, texts: pa.Array) -> np.ndarray:

@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.llm.tables import texts_of, valid_text
+from lotwatch.llm.arrays import offsets_of
+from lotwatch.llm.tables import release_memory, texts_of, valid_text
 from lotwatch.llm.text import text_blocks
 
 # A model's named arrays. Plain data, so that it can be broadcast and saved as it is.
@@ -39,6 +41,21 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_documents: int,
     return texts.join(F.broadcast(chosen), ["doc_id", "draw"]).select("doc_id", "text", "label").distinct()
 
 
+def collect_examples(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bounded sample's flat ``features``, their offsets and the ``label`` of each row, in order of ``doc_id``.
+
+    Rows are copied straight to their places, so the sample is never held more than twice.
+    """
+    release_memory()
+    table = examples.toArrow()
+    order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
+    offsets = offsets_of(pc.list_value_length(table["features"]).to_numpy()[order])
+    values = np.empty(offsets[-1], table["features"].type.value_type.to_pandas_dtype())
+    for start, row in zip(offsets[np.argsort(order)], table["features"]):
+        values[start : start + len(row)] = row.values.to_numpy()
+    return values, offsets, table["label"].to_numpy()[order]
+
+
 def minibatches(count: int, size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
     """``steps`` batches of row numbers, from as many shuffled passes over ``count`` rows as that takes."""
     waiting = np.empty(0, np.int64)
