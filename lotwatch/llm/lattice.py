@@ -9,10 +9,11 @@ which makes it give the very ids that merging gives.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -21,10 +22,9 @@ from lotwatch.llm.tables import stored, task_count
 
 # The fold takes time in the square of a word's length. Longer words are folded step by step instead.
 MAX_FOLDED_LENGTH = 128
-_CHARACTERS_PER_TASK = 200_000
+_CHARACTERS_PER_TASK = 400_000
 _PROBE_LENGTH = 3
 
-_PATH = "struct<score: double, ids: array<int>, tail: array<int>>"
 # See ``Piece``. The piece is the merge of its ``left`` and ``right`` characters.
 _EDGE = pa.struct(
     {
@@ -38,6 +38,8 @@ _EDGE = pa.struct(
         "tail": pa.list_(pa.int32()),
     }
 )
+_EDGE_LISTS = pa.struct({"id": pa.int32(), "edges": pa.list_(_EDGE)})
+_ENDINGS = pa.struct({"ending": pa.string(), "preceded_by": pa.string(), "reach": pa.int32(), "id": pa.int32()})
 
 
 def segment_words(words: DataFrame, model: PieceModel, max_folded_length: int = MAX_FOLDED_LENGTH) -> DataFrame:
@@ -70,7 +72,8 @@ def _edges_by_position(words: DataFrame, model: PieceModel) -> DataFrame:
     They are all endings of the longest substring there that ends any piece, so only that one row of
     the join goes on. A first probe with a few characters narrows down the lengths worth trying.
     """
-    endings, edges = (F.broadcast(stored(words.sparkSession.createDataFrame(table))) for table in _piece_tables(model))
+    endings = _vocabulary_table(words.sparkSession, model, _endings, _ENDINGS)
+    edges = _vocabulary_table(words.sparkSession, model, _edge_lists, _EDGE_LISTS)
     stop, size = F.col("stop"), F.col("size")
     substring = F.substring("word", stop - size + 1, size)
     goes_on = (stop > size) & F.contains("preceded_by", F.substring("word", stop - size, 1))
@@ -93,31 +96,48 @@ def _edges_by_position(words: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
-def _piece_tables(model: PieceModel) -> tuple[pa.Table, pa.Table]:
-    """Per ending of a piece, what may precede it and the longest piece that ends it; per piece, its edges."""
-    preceded_by, reach, edges = defaultdict(str), defaultdict(int), {}
-    for text, piece in model.pieces.items():
+def _vocabulary_table(
+    spark: SparkSession, model: PieceModel, rows: Callable[[dict[str, Piece]], Iterator[tuple]], row_type: pa.StructType
+) -> DataFrame:
+    """A table whose size the vocabulary bounds. A task builds it, which spares the main process several copies."""
+    pieces = model.pieces
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            remaining = rows(pieces)
+            while some := list(islice(remaining, 2048)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return F.broadcast(stored(spark.range(1, numPartitions=1).mapInArrow(build, from_arrow_type(row_type))))
+
+
+def _endings(pieces: dict[str, Piece]) -> Iterator[tuple]:
+    """Per ending of a piece: what may precede it, the longest such piece's size, and the longest piece that ends it."""
+    preceded_by, reach = defaultdict(str), defaultdict(int)
+    for text in pieces:
         for start in range(len(text)):
             preceded_by[text[start:]] += text[:start][-1:]
             reach[text[start:]] = max(reach[text[start:]], len(text))
-        head = [(size, until) for size, until in enumerate(piece.head, 1) if until >= 0]
-        edges[text] = (
-            len(text), [piece.id], piece.score, piece.rank, piece.cut, len(text) - piece.cut, head, piece.tail
-        )
-
-    def pieces_ending(text: str) -> Iterator[str]:
-        return (text[start:] for start in range(len(text)) if text[start:] in edges)
-
-    endings = {
-        "ending": list(reach),
-        "preceded_by": ["".join(sorted(set(characters))) for characters in preceded_by.values()],
-        "reach": pa.array(reach.values(), pa.int32()),
-        "id": [model.pieces[next(pieces_ending(ending))].id for ending in reach],
-    }
-    numbers = {text: number for number, text in enumerate(edges)}
-    listed = pa.array([[numbers[ending] for ending in pieces_ending(text)] for text in edges])
-    bundles = pa.ListArray.from_arrays(listed.offsets, pa.array(edges.values(), _EDGE).take(listed.values))
-    return pa.table(endings), pa.table({"id": [piece.id for piece in model.pieces.values()], "edges": bundles})
+    for ending, characters in preceded_by.items():
+        yield ending, "".join(sorted(set(characters))), reach[ending], pieces[next(_pieces_ending(ending, pieces))].id
+
+
+def _edge_lists(pieces: dict[str, Piece]) -> Iterator[tuple]:
+    """Per piece, the edges of all pieces that end it."""
+    by_rank = sorted(pieces.items(), key=lambda item: -item[1].rank)
+    first_taken = {text[piece.cut :]: piece.rank for text, piece in by_rank if piece.cut}
+
+    def edge(text: str) -> tuple:
+        piece = pieces[text]
+        # Only the beginnings that some merge could take away in time need watching.
+        head = [(n, until) for n, until in enumerate(piece.head, 1) if first_taken.get(text[:n], NEVER + 1) <= until]
+        return len(text), [piece.id], piece.score, piece.rank, piece.cut, len(text) - piece.cut, head, piece.tail
+
+    return ((piece.id, list(map(edge, _pieces_ending(text, pieces)))) for text, piece in pieces.items())
+
+
+def _pieces_ending(text: str, pieces: dict[str, Piece]) -> Iterator[str]:
+    return (text[start:] for start in range(len(text)) if text[start:] in pieces)
 
 
 def _byte_edge(character: Column, model: PieceModel) -> Column:
@@ -130,10 +150,8 @@ def _byte_edge(character: Column, model: PieceModel) -> Column:
 
 
 def _viterbi(lattice: Column) -> Column:
-    """Fold each position's edges into the best path to it, and give the ids of the path to the last."""
-
-    def path(score: Column, ids: Column, tail: Column) -> Column:
-        return F.struct(score.alias("score"), ids.alias("ids"), tail.alias("tail"))
+    """Fold each position's edges into the best score and last edge of a path to it, then trace the ids back."""
+    arrival = f"struct<score: double, edge: {from_arrow_type(_EDGE).simpleString()}>"
 
     def advance(best: Column, edges: Column) -> Column:
         def relax(chosen: Column, edge: Column) -> Column:
@@ -146,18 +164,26 @@ def _viterbi(lattice: Column) -> Column:
                     F.element_at(lattice, start + head["size"]),
                     lambda merge: (merge.right == head["size"])
                     & (merge.rank <= head.until)
-                    & (merge.rank < F.get(before.tail, merge.left - 1)),
+                    & (merge.rank < F.get(before.edge.tail, merge.left - 1)),
                 )
 
-            refused = (chosen.score >= before.score + edge.score) | ((start > 0) & F.exists(edge.head, taken_away))
-            return F.when(refused, chosen).otherwise(
-                path(before.score + edge.score, F.concat(before.ids, edge.ids), edge.tail)
-            )
+            score = before.score + edge.score
+            refused = (chosen.score >= score) | ((start > 0) & F.exists(edge.head, taken_away))
+            return F.when(refused, chosen).otherwise(F.struct(score.alias("score"), edge.alias("edge")))
+
+        return F.array_append(best, F.aggregate(edges, F.lit(None).cast(arrival), relax))
+
+    def trace_back(best: Column) -> Column:
+        def step(walk: Column, _: Column) -> Column:
+            edge = best[walk.at].edge
+            earlier = F.struct((walk.at - edge["size"]).alias("at"), F.concat(edge.ids, walk.ids).alias("ids"))
+            return F.when(walk.at == 0, walk).otherwise(earlier)
 
-        return F.concat(best, F.array(F.aggregate(edges, F.lit(None).cast(_PATH), relax)))
+        from_the_end = F.struct(F.size(lattice).alias("at"), F.array().cast("array<int>").alias("ids"))
+        return F.aggregate(best, from_the_end, step).ids
 
-    empty_path = F.array(path(F.lit(0.0), F.array(), F.array())).cast(f"array<{_PATH}>")
-    return F.aggregate(lattice, empty_path, advance, lambda best: F.element_at(best, -1).ids)
+    origin = F.array(F.struct(F.lit(0.0), F.lit(None))).cast(f"array<{arrival}>")
+    return F.aggregate(lattice, origin, advance, trace_back)
 
 
 def _long_path(word: str, model: PieceModel) -> list[int]:

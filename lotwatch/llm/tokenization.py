@@ -21,7 +21,6 @@ from lotwatch.llm.lattice import segment_words
 from lotwatch.llm.pieces import SPACE_MARK, PieceModel
 from lotwatch.llm.tables import stored, texts_of
 from lotwatch.llm.text import BLOCK_BYTES, Words, from_utf8, pack_texts, text_blocks, unpacked_blocks, utf8
-from lotwatch.operators.frames import skew_join
 
 BROADCAST_WORDS = 1 << 18
 _MAX_BROADCAST_WORD_BYTES = 48
@@ -79,7 +78,10 @@ def encode(
     # Rows that share a key merely receive each other's words as well.
     keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     answers = (
-        skew_join(keyed.mapInArrow(rare_words, "key long, word string"), lexicon, ["word"])
+        keyed.mapInArrow(rare_words, "key long, word string")
+        .join(lexicon, "word")
+        # After the join, hardly any two rows of a task share a key, so gathering them there would be wasted.
+        .repartition("key")
         .groupBy("key")
         .agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
     )
