@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +42,25 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash).alias("row_key")
 
 
-def release_memory() -> None:
-    """Return what earlier steps have freed to the system. This process shares its allowance with Spark's."""
+def release_memory(spark: SparkSession) -> None:
+    """Return what earlier steps have freed to the system. This process and its JVM share one allowance."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+    # Java has the command since 17.0.9. Without it, a job merely holds more memory.
+    with suppress(Py4JError):
+        trim_native_heap(spark)
+
+
+def trim_native_heap(spark: SparkSession) -> str:
+    """Have the session's JVM give back the scratch memory of its compilers, and return its report."""
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    # Their class is closed to Py4J, so the method is taken from their public interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    return next(method for method in methods if method.getName() == "invoke").invoke(beans, arguments)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -51,8 +69,8 @@ def stored(df: DataFrame) -> DataFrame:
     Nothing needs the shuffles behind a finished table, so Spark is told to drop them at once. A job
     then needs disk for its largest step, not for the sum of its steps.
     """
-    release_memory()
     spark = for_texts(df.sparkSession)
+    release_memory(spark)
     path, setting = scratch_folder(spark, "table"), spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:

@@ -46,7 +46,7 @@ def collect_examples(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.nd
 
     Rows are copied straight to their places, so the sample is never held more than twice.
     """
-    release_memory()
+    release_memory(examples.sparkSession)
     table = examples.toArrow()
     order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
     offsets = offsets_of(pc.list_value_length(table["features"]).to_numpy()[order])
