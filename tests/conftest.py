@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.features.table import labelled_features
@@ -88,3 +90,17 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 def like_a_cluster(settings: Callable[[dict[str, str]], None]) -> None:
     """Plan small inputs as if they were large: no broadcasts, and no merging of small partitions."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def collected_bytes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Receives the size of every result that is collected from an RDD."""
+    collect, sizes = RDD.collect, []
+
+    def collect_and_measure(rdd: RDD) -> list:
+        result = collect(rdd)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", collect_and_measure)
+    return sizes

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lotwatch.features import codes
+from lotwatch.model.ensemble import Ensemble
 from lotwatch.model.growth import BoostSettings
 from lotwatch.plans import sql
 from lotwatch.sources.schemas import SCHEMAS
@@ -149,3 +150,7 @@ def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
+
+
+def tree_bytes(ensembles: list[Ensemble]) -> int:
+    return sum(each.feature.nbytes + each.threshold.nbytes + each.value.nbytes for each in ensembles)

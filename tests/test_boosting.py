@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -15,9 +17,11 @@ from lotwatch.model.boosting import Fit, fit_ensembles
 from lotwatch.model.ensemble import Ensemble, loss_by_tree_count
 from lotwatch.model.growth import L2_PENALTY, BoostSettings
 from lotwatch.model.histograms import Candidates
+from tests.helpers import tree_bytes
 
 WEIGHT = 3.0
 SPLIT_POINTS = [[0.0, 1.0, 2.0, 3.0, 4.0]] * 3 + [[0.0], [], [0.0]]
+FINE_SPLITS = Candidates([np.linspace(0, 1, 64)] * 8)
 FULL_SAMPLES = BoostSettings(4, 3, 0.3, subsample=1.0, colsample_bytree=1.0, min_child_weight=2, look_ahead=0)
 
 _chance = np.random.default_rng(8)
@@ -201,3 +205,38 @@ def test_the_loss_after_each_tree_is_that_of_the_shorter_ensemble(matrix):
         assert rows == len(X)
         assert (positive, negative) == pytest.approx((-np.log(p[Y == 1]).mean(), -np.log1p(-p[Y == 0]).mean()))
         assert weighted == pytest.approx((positive + negative) / 2)
+
+
+@pytest.fixture(scope="module")
+def fine_matrix(spark) -> DataFrame:
+    """Made-up rows that fill the many cells of ``FINE_SPLITS``, so their histograms dwarf the trees."""
+    values = np.random.default_rng(3).random((3000, 8))
+    rows = [(i, int(row[0] + row[1] * row[2] > 0.9), i % 3, row.tolist()) for i, row in enumerate(values)]
+    return spark.createDataFrame(rows, "id int, label int, fold int, features array<double>").checkpoint()
+
+
+def test_cross_validated_fits_collect_no_more_than_their_trees(fine_matrix, collected_bytes):
+    fits = [Fit(BoostSettings(10, depth), WEIGHT, fold) for depth in (4, 7) for fold in range(3)]
+    ensembles = fit_ensembles(fine_matrix, "id", FINE_SPLITS, fits)
+    assert 0 < sum(collected_bytes) < tree_bytes(ensembles)
+
+
+def test_histograms_are_restored_from_their_checkpoint(matrix, monkeypatch):
+    one_pass, fit, checkpoints = boosting._one_pass, Fit(BoostSettings(10, 4), WEIGHT), set()
+    (undisturbed,) = fitted(matrix, fit)
+
+    def pass_and_lose_the_cache(*arguments):
+        decisions, decider = one_pass(*arguments), arguments[-1]
+        checkpoints.add(decider._latest.getCheckpointFile())
+        decider._latest.unpersist(True)
+        return decisions
+
+    monkeypatch.setattr(boosting, "PASSES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(boosting, "_one_pass", pass_and_lose_the_cache)
+    assert_same_trees(undisturbed, *fitted(matrix, fit))
+    assert [Path(urlparse(folder).path).exists() for folder in checkpoints - {None}] == [False] * 3
+
+
+def test_a_task_may_hold_nothing_but_held_out_rows(matrix):
+    few, fit = matrix.where("id < 2 OR fold = 2"), Fit(BoostSettings(2, 2), WEIGHT)
+    assert_same_trees(*fitted(few, replace(fit, held_out_fold=2)), *fitted(few.where("fold != 2"), fit))
