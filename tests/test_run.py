@@ -14,14 +14,15 @@ import pytest
 from lotwatch.__main__ import main
 from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN, PROBABILITY
 from lotwatch.findings import HEADLINE_METRICS, PARCEL_MEASURES
+from lotwatch.model.growth import BoostSettings
 from lotwatch.model.risk import RiskModel
-from lotwatch.model.validation import SEARCH_SPACE
+from lotwatch.model.validation import SEARCH_SPACE, Search
 from lotwatch.outputs import TOP_LIST_COLUMNS, VALIDATION_COLUMNS
 from lotwatch.plans import market, modelling, runs
 from lotwatch.run import RunResult, run_risk_job
 from lotwatch.sources.tables import SourceFolder
 from tests import brute_force
-from tests.helpers import FEW_TREES, assert_same_rows, rows_of
+from tests.helpers import FEW_TREES, assert_same_rows, rows_of, tree_bytes
 
 
 def read_rows(path: Path | str) -> list[dict]:
@@ -133,6 +134,12 @@ def test_a_tuned_run_trains_with_the_winning_setting(spark, city, tmp_path):
     assert best.roc_auc > 0.80
 
 
+def test_a_tuned_run_collects_no_more_than_its_trees(spark, town, tmp_path, collected_bytes):
+    search, settings = Search({"learning_rate": (0.1, 0.2)}, trials=2), BoostSettings(n_estimators=10)
+    tuned = run_risk_job(SourceFolder(spark, town), str(tmp_path), tune=True, search=search, settings=settings)
+    assert 0 < sum(collected_bytes) < (search.trials * search.folds + 1) * tree_bytes([tuned.model.ensemble])
+
+
 def test_the_findings_restate_the_saved_files(spark, city, result, tmp_path):
     rows = rows_of(runs.risk_run_findings(spark, city, output=str(tmp_path), settings=FEW_TREES))
     found = {row[:3]: row[4] if row[3] is None else row[3] for row in rows}
