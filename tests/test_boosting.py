@@ -240,3 +240,16 @@ def test_histograms_are_restored_from_their_checkpoint(matrix, monkeypatch):
 def test_a_task_may_hold_nothing_but_held_out_rows(matrix):
     few, fit = matrix.where("id < 2 OR fold = 2"), Fit(BoostSettings(2, 2), WEIGHT)
     assert_same_trees(*fitted(few, replace(fit, held_out_fold=2)), *fitted(few.where("fold != 2"), fit))
+
+
+def test_what_a_fit_collects_does_not_grow_with_its_tasks(fine_matrix, collected_bytes, monkeypatch):
+    fits = [Fit(BoostSettings(10, 4), WEIGHT)]
+    (in_few_tasks,) = fit_ensembles(fine_matrix, "id", FINE_SPLITS, fits)
+    from_few_tasks = sum(collected_bytes)
+    collected_bytes.clear()
+
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 300)
+    monkeypatch.setattr(boosting, "MAX_BLOCKS_PER_TASK", 1)
+    monkeypatch.setattr(boosting, "SUMS_PER_MERGE", 3)
+    assert_same_trees(in_few_tasks, *fit_ensembles(fine_matrix, "id", FINE_SPLITS, fits))
+    assert sum(collected_bytes) < 1.05 * from_few_tasks < 3 * tree_bytes([in_few_tasks])
