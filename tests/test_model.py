@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import weakref
 from collections import Counter
 from datetime import date
 from itertools import groupby
@@ -13,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN, PROBABILITY
+from lotwatch.model import boosting
 from lotwatch.model.balance import TooFewExamples
 from lotwatch.model.encoding import Encoder
+from lotwatch.model.growth import Booster
 from lotwatch.model.profiles import PROFILE_FEATURES, demolition_profiles
 from lotwatch.model.risk import RiskModel
-from lotwatch.model.validation import SEARCH_SPACE, Search, out_of_fold_scores
+from lotwatch.model.validation import SEARCH_SPACE, Search, out_of_fold_scores, random_search
 from lotwatch.plans import modelling, sql
 from tests import brute_force
 from tests.helpers import FEW_TREES, rows_of, run_sql
@@ -245,3 +248,23 @@ def test_profiles_are_a_settled_split_of_standardised_features(spark, town, mode
 def test_identical_parcels_form_one_profile(spark):
     alike = spark.range(3).select(F.col("id").alias(PIN), *(F.lit(1.0).alias(c) for c in (LABEL, *PROFILE_FEATURES)))
     assert rows_of(demolition_profiles(alike)) == [(i, [0.0] * 8, 0, 0.0) for i in range(3)]
+
+
+def test_the_search_lets_go_of_the_trees_that_have_scored_their_fold(features, monkeypatch):
+    search, encoder = Search({"n_estimators": (1, 4), "max_depth": (1, 2)}, trials=3), Encoder.fit(features)
+    in_one_group = random_search(features, encoder, search)
+    ensemble, alive, counts = Booster.ensemble, weakref.WeakSet(), []
+
+    def build_and_count(booster):
+        alive.add(trees := ensemble(booster))
+        counts.append(len(alive))
+        return trees
+
+    monkeypatch.setattr(Booster, "ensemble", build_and_count)
+    monkeypatch.setattr(boosting, "CELLS_PER_PASS", 1)
+    monkeypatch.setattr(boosting, "CONCURRENT_PASSES", 1)
+    one_by_one = random_search(features, encoder, search)
+    assert counts == [1] * search.trials * search.folds
+    for apart, together in zip(one_by_one, in_one_group, strict=True):
+        assert (apart.settings, apart.sample_rows) == (together.settings, together.sample_rows)
+        assert apart.mean_average_precision == pytest.approx(together.mean_average_precision, abs=1e-12)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from threading import Event
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -162,3 +164,17 @@ def test_the_broadcast_threshold_is_read_in_any_unit(spark, settings, setting, s
 def test_a_setting_of_the_caller_is_left_alone(spark, settings):
     settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     assert session.configure(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
+@pytest.mark.parametrize("refused", [False, True])
+def test_freed_memory_is_returned_while_concurrent_steps_run(spark, monkeypatch, refused):
+    trim, asked = session.trim_native_heap, Event()
+
+    def note_and_trim(own):
+        asked.set()
+        if refused:
+            raise Py4JError("made-up refusal")
+        return trim(own)
+
+    monkeypatch.setattr(session, "trim_native_heap", note_and_trim)
+    assert session.concurrently(spark, [lambda: asked.wait(10), lambda: "quick"]) == [True, "quick"]
