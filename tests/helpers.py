@@ -90,11 +90,12 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 class TaskRows(NamedTuple):
     read: int
     shuffled: int
+    result_bytes: int
 
 
 @contextmanager
 def tasks_of(spark: SparkSession) -> Iterator[list[TaskRows]]:
-    """A list that afterwards tells how many rows each task of the block read from files and shuffled."""
+    """A list that afterwards tells how much each task of the block read from files, shuffled and returned."""
     context, tasks = spark.sparkContext._jsc.sc(), []
 
     def last_stage() -> int:
@@ -108,7 +109,8 @@ def tasks_of(spark: SparkSession) -> Iterator[list[TaskRows]]:
     for stage in range(first, last_stage() + 1):
         listed = context.statusStore().taskList(stage, 0, 10_000)
         for metrics in (listed.apply(number).taskMetrics().get() for number in range(listed.size())):
-            tasks.append(TaskRows(metrics.inputMetrics().recordsRead(), metrics.shuffleWriteMetrics().recordsWritten()))
+            read, shuffled = metrics.inputMetrics().recordsRead(), metrics.shuffleWriteMetrics().recordsWritten()
+            tasks.append(TaskRows(read, shuffled, metrics.resultSize()))
 
 
 def run_sql(folder: Path | str, statement: str) -> tuple[list[str], list[tuple]]:
