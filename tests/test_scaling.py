@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch import session
-from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN
+from lotwatch.features.columns import LABEL, NUMERIC_FEATURES, PIN, PROBABILITY
 from lotwatch.features.table import build_feature_table
 from lotwatch.model.encoding import CATEGORIES
 from lotwatch.model.growth import BoostSettings
+from lotwatch.model.risk import RiskModel
 from lotwatch.model.validation import out_of_fold_scores
 from lotwatch.operators import frames
 from lotwatch.operators.frames import fan_out_join, skew_join, union_all
@@ -166,6 +167,21 @@ def test_no_task_returns_rows_or_histograms_while_folds_are_trained_and_scored(s
     assert 0 < max(task.result_bytes for task in tasks) < 100_000
 
 
+def test_no_task_returns_rows_or_histograms_while_a_model_is_trained_scored_and_explained(spark, like_a_cluster):
+    # Made-up parcels with random features.
+    features = spark.range(20_000, numPartitions=2).select(
+        F.col("id").cast("string").alias(PIN),
+        (F.col("id") % 10 == 0).cast("double").alias(LABEL),
+        *(F.rand(seed).alias(name) for seed, name in enumerate(NUMERIC_FEATURES)),
+        *((F.col("id") % 7).cast("string").alias(category.column) for category in CATEGORIES),
+    )
+    with tasks_of(spark) as tasks:
+        model = RiskModel.train(features, BoostSettings(10, 4))
+        assert model.score(features).where(F.col(PROBABILITY).between(0, 1)).count() == 20_000
+        assert len(model.importance(features).collect()) == len(model.encoder.feature_names)
+    assert 0 < max(task.result_bytes for task in tasks) < 100_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
